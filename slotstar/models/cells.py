@@ -1,0 +1,107 @@
+"""Sufficient statistics per combination of categories, and the 0/1 terms that encode the categories."""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slotstar.session import pin
+
+# Up to this many cells are fetched, so that a step of a fit costs no Spark job. More stay distributed.
+FETCHED_CELLS = 10_000
+
+# A model has a term per level and a matrix entry per pair of terms; a column with more is an id.
+MAX_LEVELS = 2_048
+
+# A term is redundant when the earlier terms leave less than this share of it unexplained.
+_REDUNDANT = 1e-10
+
+
+class CellTable:
+    """An aggregate with one row, or *cell*, per combination of the non-null text columns `factors`."""
+
+    def __init__(self, cells: DataFrame, factors: Sequence[str], fetched_cells: int = FETCHED_CELLS):
+        head = cells.limit(fetched_cells + 1).toArrow().to_pandas()
+        self._distributed = pin(cells) if len(head) > fetched_cells else None
+        self._fetched = head if self._distributed is None else head[:0]
+        self.levels = {factor: self._find_levels(factor) for factor in factors}
+
+    def _find_levels(self, factor: str) -> tuple[str, ...]:
+        if self._distributed is None:
+            levels = set(self._fetched[factor])
+        else:
+            levels = {row[0] for row in self._distributed.select(factor).distinct().take(MAX_LEVELS + 1)}
+        if len(levels) > MAX_LEVELS:
+            raise ValueError(f"Column {factor} has over {MAX_LEVELS} values, too many for a category.")
+        return tuple(sorted(levels))
+
+    def total(self, statistic: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+        """Sum an additive statistic over all cells. It maps any batch of them to an array of fixed shape."""
+        result = np.array(statistic(self._fetched), dtype=float)
+        if self._distributed is None:
+            return result
+
+        def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                values = np.ravel(statistic(batch)).astype(float)
+                places = np.flatnonzero(values)
+                yield pd.DataFrame({"place": places, "value": values[places]})
+
+        parts = self._distributed.mapInPandas(entries, "place bigint, value double")
+        sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        result.flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
+        return result
+
+
+def level_codes(cells: pd.DataFrame, factor: str, levels: Sequence[str]) -> np.ndarray:
+    """Each cell's place among `levels`, and -1 for another value."""
+    return pd.Index(levels, dtype=object).get_indexer(cells[factor])
+
+
+@dataclass(frozen=True)
+class Indicators:
+    """One 0/1 term per level of each factor, except the first: that and any unknown level are the baseline."""
+
+    levels: Mapping[str, Sequence[str]]
+
+    @property
+    def terms(self) -> list[str]:
+        return [f"{factor}={level}" for factor, levels in self.levels.items() for level in levels[1:]]
+
+    def matrix(self, cells: pd.DataFrame) -> np.ndarray:
+        """A row per cell and a column per term."""
+        blocks = [
+            level_codes(cells, factor, levels)[:, None] == np.arange(1, len(levels))
+            for factor, levels in self.levels.items()
+        ]
+        return np.hstack([np.empty((len(cells), 0)), *blocks])
+
+    def effects(self, coefficients: Mapping[str, float]) -> list[Column]:
+        """Per factor, the coefficient of a row's level; 0 for the baseline and for a term without one."""
+
+        def effect(factor: str, levels: Sequence[str]) -> Column:
+            entries = ((level, float(coefficients.get(f"{factor}={level}", 0))) for level in levels)
+            return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*entries))), factor), F.lit(0.0))
+
+        return [effect(factor, levels[1:]) for factor, levels in self.levels.items() if levels[1:]]
+
+
+def independent_terms(products: np.ndarray) -> list[int]:
+    """From the terms' cross products, the places of those that are no linear combination of earlier ones."""
+    remainder, kept = products.astype(float), []
+    for place in range(len(products)):
+        if remainder[place, place] > _REDUNDANT * products[place, place]:
+            kept.append(place)
+            remainder -= np.outer(remainder[place], remainder[place] / remainder[place, place])
+    return kept
+
+
+def invert(products: np.ndarray) -> np.ndarray:
+    """Invert cross products at unit diagonal, so terms of very different size lose no precision."""
+    lengths = np.sqrt(np.maximum(np.diag(products), np.finfo(float).tiny))
+    scale = np.outer(lengths, lengths)
+    return np.linalg.pinv(products / scale, hermitian=True) / scale
