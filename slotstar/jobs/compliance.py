@@ -79,5 +79,5 @@ def college_compliance_report(
     """
     check_inputs(spark, input_dir, COLLEGE_ACTIVITIES)
     output = OutputFolder(spark, output_dir)
-    cleaned = inputs.college_sessions(spark, input_dir).select(*college.SESSION_COLUMNS, "seconds")
-    return output.save("report", college.college_rates(output.save("sessions", cleaned), limits))
+    sessions = output.save("sessions", inputs.college_sessions(spark, input_dir).select(*college.SESSION_COLUMNS))
+    return output.save("report", college.college_rates(college.with_weekday_and_length(sessions), limits))

@@ -1,6 +1,6 @@
 """Folders of workbooks as one typed table. Tasks decode a file at a time; Spark types the cells."""
 
-import sys
+import math
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -42,8 +42,9 @@ def _cell_text(cell: Cell | None, column: SheetColumn) -> str | None:
     """Whole numbers become plain digits, so a code stored as a number stays a code. Text is never a number."""
     if not isinstance(cell, Decimal):
         return cell if column.data_type == "string" else None
-    whole = cell.adjusted() <= sys.float_info.max_10_exp and cell == cell.to_integral_value()
-    return str(int(cell) if whole else cell)
+    if math.isinf(cell):
+        return None
+    return str(int(cell) if cell == cell.to_integral_value() else cell)
 
 
 def _sheet_records(content: bytes, layout: SheetFormat) -> Iterator[dict]:

@@ -46,8 +46,14 @@ RATED_SEGMENTS = ("all", "part_time")
 FULL_TIME_MARK = "V"
 
 
+def with_weekday_and_length(lessons: DataFrame) -> DataFrame:
+    """Add the `weekday` (Sunday is 1), and the length in `seconds` and `hours`, null without both times."""
+    seconds = seconds_between(lessons["start_ts"], lessons["end_ts"])
+    return lessons.withColumns({"weekday": F.dayofweek("session_date"), "seconds": seconds, "hours": in_hours(seconds)})
+
+
 def parse_lessons(sheet: DataFrame, origin: datetime.date = SPREADSHEET_ORIGIN) -> DataFrame:
-    """One typed row per sheet row. The length is null when either time is."""
+    """One typed row per sheet row."""
     date = serial_to_date(sheet["date_serial"], origin)
     timed = sheet.withColumns(
         {
@@ -56,12 +62,8 @@ def parse_lessons(sheet: DataFrame, origin: datetime.date = SPREADSHEET_ORIGIN)
             "end_ts": at_clock(date, fraction_to_seconds(sheet["end_fraction"])),
         }
     )
-    seconds = seconds_between(timed["start_ts"], timed["end_ts"])
-    return (
-        timed.withColumns({"weekday": F.dayofweek("session_date"), "seconds": seconds, "hours": in_hours(seconds)})
-        .withColumnsRenamed({"educ_code": "programme", "course_code": "course", "teacher_name": "teacher"})
-        .drop("date_serial", "start_fraction", "end_fraction")
-    )
+    named = timed.withColumnsRenamed({"educ_code": "programme", "course_code": "course", "teacher_name": "teacher"})
+    return with_weekday_and_length(named.drop("date_serial", "start_fraction", "end_fraction"))
 
 
 def college_sessions(lessons: DataFrame) -> DataFrame:

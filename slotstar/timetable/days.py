@@ -114,28 +114,34 @@ def break_table(days: DataFrame, programmes: DataFrame) -> DataFrame:
     return named.select(*COHORT_DAY, "programme_name", "long_breaks", in_hours("break_seconds").alias("break_hours"))
 
 
+def _cohort_rules(limits: Limits) -> dict[str, Column]:
+    return {**_student_rules(HAS_SPAN, limits), "long_break": F.col("long_breaks") > 0}
+
+
 def cohort_rates(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The share of cohort days that break each student rule, and the total hours spent waiting."""
-    rates = violation_rates(days, {**_student_rules(HAS_SPAN, limits), "long_break": F.col("long_breaks") > 0})
     waiting = days.agg(in_hours(sum_or_zero("break_seconds"))).scalar()
-    return rates.withColumn("break_hours", F.when(F.col("kpi") == "long_break", waiting))
-
-
-def scorecard(days: DataFrame, programmes: DataFrame) -> DataFrame:
-    """Per programme and year, the cohort days that break each rule and the share that breaks none."""
-    counts = {
-        "cohort_days": "count(*)",
-        "under_4_days": "count_if(under_4)",
-        "over_6_days": "count_if(over_6)",
-        "over_limit_days": "count_if(over_limit)",
-        "long_break_days": "count_if(long_breaks > 0)",
-        "compliant_days": "count_if(NOT (under_4 OR over_6 OR over_limit OR long_breaks > 0))",
+    rates = violation_rates(days, _cohort_rules(limits))
+    return rates.withColumn("break_hours", F.when(rates["kpi"] == "long_break", waiting))
+
+
+def scorecard(days: DataFrame, programmes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per programme and year, the cohort days that break each of four rules and the share that breaks none."""
+    rules = _cohort_rules(limits)
+    scored = {
+        "under_4_days": rules["contact_under_4"],
+        "over_6_days": rules["contact_over_6"],
+        "over_limit_days": rules["span_over_limit"],
+        "long_break_days": rules["long_break"],
     }
     years = days.groupBy("programme", F.year("session_date").alias("year")).agg(
-        *(F.expr(f"{count} AS {name}") for name, count in counts.items())
+        F.count("*").alias("cohort_days"),
+        *(F.count_if(broken).alias(name) for name, broken in scored.items()),
+        F.count_if(~F.greatest(*scored.values())).alias("compliant_days"),
     )
     score = percentage("compliant_days", "cohort_days").alias("compliant_percentage")
-    return with_programme_names(years, programmes).select("programme", "year", "programme_name", *counts, score)
+    named = with_programme_names(years, programmes)
+    return named.select("programme", "year", "programme_name", "cohort_days", *scored, "compliant_days", score)
 
 
 def limit_sweep(days: DataFrame, rules: DataFrame) -> DataFrame:
