@@ -26,32 +26,44 @@ _YEAR = "(?!0000)[0-9]{4}"
 _DAY_OR_MONTH = "[0-9]{1,2}"
 
 
-def parse_hyphenated_date(text: Column | str) -> Column:
-    """`3-2-2015` (day first) or `2015-02-03`; a time after the first space is ignored."""
-    day = first_word(text)
-    year_first = F.when(matches(day, f"{_YEAR}-{_DAY_OR_MONTH}-{_DAY_OR_MONTH}"), day).when(
-        matches(day, f"{_DAY_OR_MONTH}-{_DAY_OR_MONTH}-{_YEAR}"), F.array_join(F.reverse(F.split(day, "-")), "-")
+def _three_parts(hyphenated: Column) -> tuple[Column, Column, Column]:
+    """The parts of `a-b-c`, cut from the bytes; `split` would decode the text once for each of them."""
+    middle = F.substring_index(F.substring_index(hyphenated, "-", 2), "-", -1)
+    return F.substring_index(hyphenated, "-", 1), middle, F.substring_index(hyphenated, "-", -1)
+
+
+def year_first(text: Column | str) -> Column:
+    """`3-2-2015` (day first) or `2015-02-03` as year-month-day text. A time after the first space is ignored.
+
+    Only the form is checked; `parse_date` and `parse_timestamp` find the impossible dates.
+    """
+    date = first_word(text)
+    day, month, year = _three_parts(date)
+    return F.when(matches(date, f"{_YEAR}-{_DAY_OR_MONTH}-{_DAY_OR_MONTH}"), date).when(
+        matches(date, f"{_DAY_OR_MONTH}-{_DAY_OR_MONTH}-{_YEAR}"), F.concat_ws("-", year, month, day)
     )
-    return year_first.try_cast("date")
+
+
+def parse_date(year_month_day: Column) -> Column:
+    """The date of year-month-day text."""
+    return year_month_day.try_cast("date")
+
+
+def parse_timestamp(year_month_day: Column, clock: Column) -> Column:
+    """The moment of an `H:mm:ss` time on the date of year-month-day text."""
+    readable = matches(clock, "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]")
+    return F.when(readable, F.concat(year_month_day, F.lit(" "), clock)).try_cast("timestamp_ntz")
 
 
 def parse_year_last_date(text: Column, day_first: bool, century_pivot: int = CENTURY_PIVOT) -> Column:
     """`3/2/2015` or `03-02-15`, with the day or the month first."""
-    parts = F.split(F.replace(text, F.lit("/"), F.lit("-")), "-")
-    first, second, year = (F.get(parts, place) for place in range(3))
+    first, second, year = _three_parts(F.replace(text, F.lit("/"), F.lit("-")))
     day, month = (first, second) if day_first else (second, first)
-    century = F.when(F.length(year) == 4, "").when(year >= f"{century_pivot:02d}", "19").otherwise("20")
-    readable = matches(text, f"{_DAY_OR_MONTH}[/-]{_DAY_OR_MONTH}[/-](?:{_YEAR}|[0-9]{{2}})")
-    return F.when(readable, F.concat_ws("-", F.concat(century, year), month, day)).try_cast("date")
-
-
-def parse_clock_seconds(text: Column) -> Column:
-    """Seconds after midnight of an `H:mm:ss` time."""
-    hour = F.substring_index(text, ":", 1).cast("int")
-    minute = F.substring(text, -5, 2).cast("int")
-    second = F.substring(text, -2, 2).cast("int")
-    readable = matches(text, "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]")
-    return F.when(readable, hour * SECONDS_PER_HOUR + minute * 60 + second)
+    before_year = f"{_DAY_OR_MONTH}[/-]{_DAY_OR_MONTH}[/-]"
+    century = F.when(matches(text, before_year + _YEAR), "").when(
+        matches(text, before_year + "[0-9]{2}"), F.when(year >= f"{century_pivot:02d}", "19").otherwise("20")
+    )
+    return parse_date(F.concat(century, F.concat_ws("-", year, month, day)))
 
 
 def serial_to_date(serial: Column, origin: datetime.date = SPREADSHEET_ORIGIN) -> Column:

@@ -11,11 +11,6 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def mask_prefixed(text: Column, prefix: str) -> Column:
-    """Null for a value that starts with `prefix`, else the value."""
-    return F.when(~text.startswith(prefix), text)
-
-
 def first_word(text: Column | str) -> Column:
     """The text before the first space, or all of it without one."""
     return F.substring_index(text, " ", 1)
@@ -26,6 +21,11 @@ def digit_runs(*texts: Column | str) -> Column:
     return F.regexp_extract_all(F.concat_ws(" ", *texts), F.lit("[0-9]+"), 0)
 
 
+def first_digit_run(*texts: Column | str) -> Column:
+    """The first of `digit_runs`, or empty text without one."""
+    return F.regexp_extract(F.concat_ws(" ", *texts), "[0-9]+", 0)
+
+
 def without_first(text: Column | str, part: str) -> Column:
     """The text less the first occurrence of `part`, wherever that stands."""
     return F.regexp_replace(text, rf"(?s)\A(.*?){re.escape(part)}", "$1")

@@ -1,14 +1,15 @@
 """Jobs that keep a stored table up to date from yearly batches.
 
 A batch is known by its year and applied once: a later run skips the years that are already in the
-table. Each run ends by writing the whole table as a plain Parquet snapshot for other tools to read.
+table, and writes only the rows that the new ones change.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.plans import inputs
-from slotstar.session import map_concurrently
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import STORE_ORDER_LINES, UNI_ACTIVITIES, UNI_PROGRAMMES, check_inputs
@@ -21,6 +22,16 @@ _CUSTOMER_SCHEMA = """customer_id bigint, customer_name string, province string,
     customer_segment string, lines bigint, first_order_date date, last_order_date date"""
 
 
+def session_store(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The session table that `cohort_sessions_upsert` keeps in a folder."""
+    return UpsertTable(spark, f"{output_dir}/sessions", cohorts.SESSION_SCHEMA, cohorts.SESSION_KEY)
+
+
+def customer_store(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The customer dimension that `store_customer_upsert` keeps in a folder."""
+    return UpsertTable(spark, f"{output_dir}/customers", _CUSTOMER_SCHEMA, store.CUSTOMER.attributes)
+
+
 def _years(rows: DataFrame, column: str) -> list:
     """The batches' labels in ascending order, null last."""
     labels = [row[0] for row in rows.select(column).distinct().collect()]
@@ -38,17 +49,15 @@ def cohort_sessions_upsert(spark: SparkSession, input_dir: str, output_dir: str
     parsed = inputs.uni_parsed(spark, input_dir).withColumn("export_no", export_no)
     cleaned = cohorts.session_table(parsed, UNI_PROGRAMMES.read(spark, input_dir), "export_no")
     staged = OutputFolder(spark).save("exports", cleaned, partition_by=["export_no"])
-    offers = [staged.where(f"export_no = {number}").drop("export_no") for number, _ in enumerate(exports, start=1)]
 
-    table = UpsertTable(spark, output.path("sessions"), staged.drop("export_no").schema, cohorts.SESSION_KEY)
+    table = session_store(spark, output.root)
+    stored_rows = cache(lambda version: table.read(version).count())
     log = []
-    for export, offer in zip(exports, offers):
+    for number, export in enumerate(exports, start=1):
+        offer = staged.where(staged["export_no"] == number).drop("export_no")
         version = table.upsert(export, cohorts.session_changes(table.read(), offer))
-        counted = (offer, table.read(version - 1), table.read(version))
-        offered, rows_before, rows_after = map_concurrently(spark, DataFrame.count, counted)
-        inserted = rows_after - rows_before
-        log.append((export, offered, inserted, offered - inserted, rows_after))
-    table.snapshot()
+        offered, inserted = offer.count(), stored_rows(version) - stored_rows(version - 1)
+        log.append((export, offered, inserted, offered - inserted, stored_rows(version)))
     return output.save("merge_log", inline_table(spark, log, _MERGE_LOG_SCHEMA))
 
 
@@ -58,12 +67,10 @@ def store_customer_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     lines = inputs.store_lines(spark, input_dir).withColumn("year", F.year("order_date"))
     staged = OutputFolder(spark).save("years", store.customer_activity(lines, "year"), partition_by=["year"])
 
-    path = OutputFolder(spark, output_dir).path("customers")
-    table = UpsertTable(spark, path, _CUSTOMER_SCHEMA, store.CUSTOMER.attributes)
+    table = customer_store(spark, OutputFolder(spark, output_dir).root)
     for year in _years(staged, "year"):
         batch = f"orders of {year or 'no date'}"
         if not table.has_batch(batch):
             activity = staged.where(staged["year"].eqNullSafe(year)).drop("year")
             table.upsert(batch, store.customer_changes(table.read(), activity))
-    table.snapshot()
     return table.read()

@@ -1,12 +1,12 @@
 """Who gives birth at home: a logistic model and a tree on parity, age, ethnicity and urbanisation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import CellTable
-from slotstar.models.logistic import ClassCounts, LogisticModel, fit_logistic
+from slotstar.models.cells import CellTable, Sample
+from slotstar.models.logistic import LogisticModel, fit_logistic
 from slotstar.models.metrics import Confusion
 from slotstar.models.tree import DEFAULT_GROWTH, Growth, Tree, fit_tree, predicts_event
 from slotstar.operators.sampling import stratified_split, with_bootstrap_draws
@@ -56,23 +56,13 @@ def train_and_test(recoded: DataFrame, name: str, seed: int = SEED) -> tuple[Dat
     return marked.where(marked[name] == "train"), marked.where(marked[name] == "test")
 
 
-def count_cells(rows: DataFrame, weights: Mapping[str, str] | None = None) -> CellTable:
-    """Count complete rows per combination of predictors, as `home_births` and `not_home_births`.
+def count_cells(rows: DataFrame, *samples: Column) -> CellTable:
+    """Count complete rows as `births` per label and combination of predictors, with any further `samples`."""
+    return CellTable(rows.groupBy(*PREDICTORS, "home").agg(F.count("*").alias("births"), *samples), PREDICTORS)
 
-    `weights` asks for other samples instead: each name maps to a row's weight in it, as SQL.
-    """
-    weights = weights or {"births": "1"}
-    sums = [F.expr(f"sum({weight}) AS {sample}") for sample, weight in weights.items()]
-    by_class = [
-        F.expr(f"sum(if(home = '{label}', {sample}, 0)) AS {label}_{sample}")
-        for sample in weights
-        for label in (HOME, NOT_HOME)
-    ]
-    return CellTable(rows.groupBy(*PREDICTORS, "home").agg(*sums).groupBy(*PREDICTORS).agg(*by_class), PREDICTORS)
 
-
-def _elsewhere(sample: str) -> ClassCounts:
-    return ClassCounts(events=f"{NOT_HOME}_{sample}", others=f"{HOME}_{sample}")
+def _elsewhere(sample: str) -> Sample:
+    return Sample(sample, label="home", event=NOT_HOME)
 
 
 def fit_place_of_birth(cells: CellTable, sample: str = "births") -> LogisticModel:
@@ -106,11 +96,12 @@ def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed:
     """
     numbers = range(1, resamples + 1)
     drawn = with_bootstrap_draws(training, "birth_id", [f"draws_{number}" for number in numbers], seed)
-    weights = {"births": "1"}
-    for number in numbers:
-        weights |= {f"drawn_{number}": f"draws_{number}", f"left_out_{number}": f"int(draws_{number} = 0)"}
-    cells = count_cells(drawn, weights)
-    training_rows = int(cells.total(lambda batch: sum(_elsewhere("births").of(batch)).sum()))
+    cells = count_cells(
+        drawn,
+        *(F.expr(f"sum(draws_{number}) AS drawn_{number}") for number in numbers),
+        *(F.expr(f"count_if(draws_{number} = 0) AS left_out_{number}") for number in numbers),
+    )
+    training_rows = sum(_elsewhere("births").class_sizes(cells))
 
     def validate(number: int) -> tuple:
         confusion = home_confusion(fit_place_of_birth(cells, f"drawn_{number}"), cells, f"left_out_{number}")
@@ -121,7 +112,7 @@ def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed:
 
 def fit_home_tree(training: DataFrame, growth: Growth = DEFAULT_GROWTH) -> Tree:
     """Grow the tree for `home`."""
-    return fit_tree(count_cells(training), ClassCounts(events="home_births", others="not_home_births"), growth)
+    return fit_tree(count_cells(training), Sample("births", label="home", event=HOME), growth)
 
 
 def node_table(spark: SparkSession, tree: Tree) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from slotstar.session import pin
 
+INTERCEPT = "intercept"
+
 # Up to this many cells are fetched, so that a step of a fit costs no Spark job. More stay distributed.
 FETCHED_CELLS = 10_000
 
@@ -22,7 +24,7 @@ _REDUNDANT = 1e-10
 
 
 class CellTable:
-    """An aggregate with one row, or *cell*, per combination of the non-null text columns `factors`."""
+    """An aggregate whose rows, or *cells*, are grouped by the non-null text columns `factors` and any label."""
 
     def __init__(self, cells: DataFrame, factors: Sequence[str], fetched_cells: int = FETCHED_CELLS):
         head = cells.limit(fetched_cells + 1).toArrow().to_pandas()
@@ -57,6 +59,24 @@ class CellTable:
         return result
 
 
+@dataclass(frozen=True)
+class Sample:
+    """Rows of two classes in a cell table: `weight` counts them, and `label` holds `event` in one class."""
+
+    weight: str
+    label: str
+    event: str
+
+    def of(self, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Each cell's rows with the event, and its other rows."""
+        rows, has_event = cells[self.weight].to_numpy(float), (cells[self.label] == self.event).to_numpy()
+        return rows * has_event, rows * ~has_event
+
+    def class_sizes(self, table: CellTable) -> list[int]:
+        """The same two counts over all cells."""
+        return [int(rows) for rows in table.total(lambda cells: np.sum(self.of(cells), axis=1))]
+
+
 def level_codes(cells: pd.DataFrame, factor: str, levels: Sequence[str]) -> np.ndarray:
     """Each cell's place among `levels`, and -1 for another value."""
     return pd.Index(levels, dtype=object).get_indexer(cells[factor])

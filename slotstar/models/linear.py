@@ -10,11 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import FETCHED_CELLS, CellTable, Indicators, independent_terms, invert
+from slotstar.models.cells import FETCHED_CELLS, INTERCEPT, CellTable, Indicators, independent_terms, invert
 from slotstar.models.distributions import f_upper_tail, reported, t_two_sided
 
-INTERCEPT = "intercept"
-
 
 @dataclass(frozen=True)
 class Formula:

@@ -3,16 +3,14 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import CellTable, Indicators, independent_terms, invert, level_codes
+from slotstar.models.cells import INTERCEPT, CellTable, Indicators, Sample, independent_terms, invert, level_codes
 from slotstar.models.distributions import normal_two_sided, reported
-from slotstar.models.linear import INTERCEPT
 from slotstar.models.metrics import Confusion
 
 # A fit takes under ten steps unless some level holds only one class. That level's coefficient has no
@@ -21,16 +19,6 @@ _MAX_STEPS = 30
 _CONVERGED = 1e-10
 
 
-class ClassCounts(NamedTuple):
-    """The names of the two cell columns that count a sample's rows with and without the modelled event."""
-
-    events: str
-    others: str
-
-    def of(self, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return cells[self.events].to_numpy(float), cells[self.others].to_numpy(float)
-
-
 def _design(indicators: Indicators, cells: pd.DataFrame) -> np.ndarray:
     return np.column_stack([np.ones(len(cells)), indicators.matrix(cells)])
 
@@ -68,7 +56,7 @@ class LogisticModel:
 
         return [test(term) for term in self.terms]
 
-    def confusion(self, table: CellTable, sample: ClassCounts) -> Confusion:
+    def confusion(self, table: CellTable, sample: Sample) -> Confusion:
         """Score a sample's cells. The event is the positive class and is predicted from even odds on."""
         coefficients = np.array([self.estimates.get(term, 0.0) for term in self.terms])
 
@@ -80,7 +68,7 @@ class LogisticModel:
         return Confusion(*map(int, table.total(counts)))
 
 
-def _sampled_levels(table: CellTable, factor: str, sample: ClassCounts) -> list[str]:
+def _sampled_levels(table: CellTable, factor: str, sample: Sample) -> list[str]:
     """The levels that the sample holds; those of other rows must not shape the model."""
     levels = table.levels[factor]
     rows = table.total(lambda cells: np.bincount(level_codes(cells, factor, levels), sum(sample.of(cells)), len(levels)))
@@ -88,7 +76,7 @@ def _sampled_levels(table: CellTable, factor: str, sample: ClassCounts) -> list[
 
 
 def _evaluate(
-    table: CellTable, sample: ClassCounts, indicators: Indicators, coefficients: np.ndarray
+    table: CellTable, sample: Sample, indicators: Indicators, coefficients: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The deviance, score and information matrix at these coefficients."""
 
@@ -105,7 +93,7 @@ def _evaluate(
     return float(totals[0]), totals[1 : size + 1], totals[size + 1 :].reshape(size, size)
 
 
-def fit_logistic(table: CellTable, sample: ClassCounts) -> LogisticModel:
+def fit_logistic(table: CellTable, sample: Sample) -> LogisticModel:
     """Fit the event on an intercept and all the table's factors, without a penalty."""
     indicators = Indicators({factor: _sampled_levels(table, factor, sample) for factor in table.levels})
     terms = [INTERCEPT, *indicators.terms]
@@ -125,11 +113,11 @@ def fit_logistic(table: CellTable, sample: ClassCounts) -> LogisticModel:
         deviance, score, information = trial
 
     variances = np.diag(invert(information[np.ix_(used, used)]))
-    classes = table.total(lambda cells: np.sum(sample.of(cells), axis=1))
+    classes = sample.class_sizes(table)
     return LogisticModel(
         indicators,
         estimates={terms[place]: float(coefficients[place]) for place in used},
         std_errors={terms[place]: math.sqrt(max(variance, 0)) for place, variance in zip(used, variances)},
         deviance=deviance,
-        null_deviance=float(2 * sum(count * math.log(classes.sum() / count) for count in classes if count)),
+        null_deviance=float(2 * sum(count * math.log(sum(classes) / count) for count in classes if count)),
     )

@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import CellTable, level_codes
-from slotstar.models.logistic import ClassCounts
+from slotstar.models.cells import CellTable, Sample, level_codes
 
 ROOT = 1
 
@@ -86,7 +85,7 @@ def _reached_nodes(tree: Tree, cells: pd.DataFrame) -> np.ndarray:
     return reached
 
 
-def _count_levels(table: CellTable, sample: ClassCounts, tree: Tree, node_ids: Sequence[int]) -> np.ndarray:
+def _count_levels(table: CellTable, sample: Sample, tree: Tree, node_ids: Sequence[int]) -> np.ndarray:
     """Rows by node, factor, level and class."""
     levels = table.levels
     shape = (len(node_ids), len(levels), max(map(len, levels.values()), default=0), 2)
@@ -127,9 +126,9 @@ def _prune(tree: Tree, per_leaf: float, node_id: int = ROOT) -> Tree:
     return branch if _errors(branch, per_leaf) < _errors(leaf, per_leaf) else leaf
 
 
-def fit_tree(table: CellTable, sample: ClassCounts, growth: Growth = DEFAULT_GROWTH) -> Tree:
+def fit_tree(table: CellTable, sample: Sample, growth: Growth = DEFAULT_GROWTH) -> Tree:
     """Grow a tree for the event on all the table's factors, and prune it."""
-    tree = {ROOT: Node(*map(int, table.total(lambda cells: np.sum(sample.of(cells), axis=1))))}
+    tree = {ROOT: Node(*sample.class_sizes(table))}
     for depth in range(growth.max_depth):
         frontier = [
             node_id

@@ -18,8 +18,8 @@ from slotstar.session import pin
 LINKS_PER_TASK = 250_000
 
 
-def _proper_links(links: DataFrame) -> DataFrame:
-    return pin(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return pin(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _choose_roots(links: DataFrame, step: int) -> DataFrame:
@@ -56,12 +56,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Returns each `node` with the first node of its component (`component`) and the component's `size`.
     """
-    links = pin(links.select("a", "b").distinct())
-    remaining = _proper_links(links)
+    links = _distinct_links(links)
+    remaining = links.where("a <> b")
     steps = []
     while remaining.count() > links_per_task:
         steps.append(pin(_choose_roots(remaining, len(steps))))
-        remaining = _proper_links(_relabel(_relabel(remaining, "a", steps[-1]), "b", steps[-1]))
+        remaining = _distinct_links(_relabel(_relabel(remaining, "a", steps[-1]), "b", steps[-1]).where("a <> b"))
 
     roots = remaining.coalesce(1).mapInArrow(_union_find, "node string, root string")
     for step in reversed(steps):

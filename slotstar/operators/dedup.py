@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the lowest `order`. Null keys equal each other.
+    """For each key, the row with the lowest `order`, key columns first. Null keys equal each other.
 
     `order` must be non-null, and rows of one key that tie on it must be alike.
 
     This is an aggregate, not a window: each task reduces a hot key to one row before the shuffle,
     it works on streams, and the columns that the caller never uses are pruned down to the scan.
     """
-    columns = rows.columns
-    firsts = [F.expr(f"min_by(`{name}`, `{order}`) AS `{name}`") for name in columns if name not in keys]
-    return rows.groupBy(*keys).agg(*firsts).select(*columns)
+    firsts = [F.expr(f"min_by(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*firsts)

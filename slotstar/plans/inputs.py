@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.models import births
+from slotstar.session import pin
 from slotstar.sources import tables
 from slotstar.timetable import activities, cohorts, college, teachers
 from slotstar.warehouse import store, wholesale
@@ -51,8 +52,16 @@ def store_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return store.clean_lines(tables.STORE_ORDER_LINES.read(spark, input_dir))
 
 
-def store_lines_with_returns(spark: SparkSession, input_dir: str) -> DataFrame:
-    return store.with_return_status(store_lines(spark, input_dir), tables.STORE_RETURNS.read(spark, input_dir))
+def store_fact_rows(spark: SparkSession, input_dir: str, reused: bool = False) -> DataFrame:
+    """The cleaned lines and the stray returns. For rows that are `reused`, the strays are looked for only once."""
+    lines = store_lines(spark, input_dir)
+    strays = store.stray_returns(lines, tables.STORE_RETURNS.read(spark, input_dir))
+    return store.fact_rows(lines, pin(strays) if reused else strays)
+
+
+def store_rows_with_status(spark: SparkSession, input_dir: str, reused: bool = False) -> DataFrame:
+    returns = tables.STORE_RETURNS.read(spark, input_dir)
+    return store.with_return_status(store_fact_rows(spark, input_dir, reused), returns)
 
 
 def recoded_births(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -48,8 +48,7 @@ def activity_cohort_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The level and study year that each distinct activity name stands for."""
     named = activities.mask_placeholders(UNI_ACTIVITIES.read(spark, input_dir)).where("activity_name IS NOT NULL")
     names = named.groupBy("activity_name").agg(F.count("*").alias("lines"))
-    name = names["activity_name"]
-    return names.select(name, cohorts.level_of(name).alias("level"), cohorts.cohort_of(name).alias("cohort"), "lines")
+    return cohorts.with_cohort(names).select("activity_name", "level", "cohort", "lines")
 
 
 def cohort_sessions(spark: SparkSession, input_dir: str) -> DataFrame:

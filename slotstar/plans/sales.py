@@ -31,35 +31,35 @@ def store_lines_cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def store_lines_with_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     """The retailer's order lines with their return status, and the returns that have no order."""
-    lines = inputs.store_lines_with_returns(spark, input_dir)
+    lines = inputs.store_rows_with_status(spark, input_dir)
     return lines.select("order_id", "row_id", "product_subcategory", "sales_amount", "return_status")
 
 
 def store_customer_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
     """The retailer's customers, densely numbered in sorted order."""
-    return store.CUSTOMER.build(inputs.store_lines_with_returns(spark, input_dir))
+    return store.CUSTOMER.build(inputs.store_fact_rows(spark, input_dir))
 
 
 def store_star_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type, rows, nulls and distinct values of every column of the retail star."""
-    lines = inputs.store_lines_with_returns(spark, input_dir)
+    lines = inputs.store_rows_with_status(spark, input_dir, reused=True)
     dimensions = store.STAR.build_dimensions(lines)
     return profile_tables({FACT: store.STAR.build_fact(lines, dimensions), **dimensions})
 
 
 def profit_by_subcategory(spark: SparkSession, input_dir: str) -> DataFrame:
     """The retailer's profit or loss per product subcategory."""
-    return reports.total_by(inputs.store_lines_with_returns(spark, input_dir), "product_subcategory", "profit")
+    return reports.total_by(inputs.store_fact_rows(spark, input_dir), "product_subcategory", "profit")
 
 
 def returns_by_subcategory(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many of each product subcategory's lines come back."""
-    return reports.returns_by(inputs.store_lines_with_returns(spark, input_dir), "product_subcategory")
+    return reports.returns_by(inputs.store_rows_with_status(spark, input_dir), "product_subcategory")
 
 
 def late_by_subcategory(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many of each product subcategory's lines ship late."""
-    return reports.lateness_by(inputs.store_lines_with_returns(spark, input_dir), "product_subcategory")
+    return reports.lateness_by(inputs.store_fact_rows(spark, input_dir), "product_subcategory")
 
 
 def approx_profit_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ class UpsertTable:
         rows = reduce(DataFrame.union, (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)))
         if matching is not None:
             rows = null_safe_join(rows, matching, matching.columns, "semi")
-        return (keep_first(rows, self._keys, "_age") if len(layers) > 1 else rows).drop("_age")
+        return (keep_first(rows, self._keys, "_age") if len(layers) > 1 else rows).select(*self._schema.names)
 
     def upsert(self, batch: str, rows: DataFrame) -> int:
         """Add or replace `rows`, one per key, unless the named batch was applied before. Returns its version."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
 from slotstar.functions.numeric import parse_whole_number
-from slotstar.functions.temporal import at_clock, in_hours, parse_clock_seconds, parse_hyphenated_date, seconds_between
-from slotstar.functions.text import digit_runs, digits_exceed, first_word, mask_prefixed
+from slotstar.functions.temporal import in_hours, parse_date, parse_timestamp, seconds_between, year_first
+from slotstar.functions.text import digit_runs, digits_exceed, first_word
 
 # The fields of an export line, in file order.
 EXPORT_FIELDS = (
@@ -29,14 +29,23 @@ PLACEHOLDER_MARK = "#"
 COURSE_CODE_FLOOR = 10_000_000
 
 # Two lines that agree in these columns describe the same activity.
-_ACTIVITY = ("course", "activity_name", "description", "activity_type", "session_date", "start_ts", "end_ts")
-_ACTIVITY_BOOKING = (*_ACTIVITY, "group_size", "room")
+_ACTIVITY_KEY = (
+    "course",
+    "activity_name",
+    "description",
+    "activity_type",
+    "session_date",
+    "start_ts",
+    "end_ts",
+    "group_size",
+    "room",
+)
 
 
 def mask_placeholders(lines: DataFrame) -> DataFrame:
     """Turn placeholders into nulls, so their digits are never read as codes, and add `programme`."""
-    masked = lines.withColumns({name: mask_prefixed(lines[name], PLACEHOLDER_MARK) for name in EXPORT_FIELDS})
-    return masked.withColumn("programme", first_word("activity_name"))
+    masks = {name: F.expr(f"if(startswith({name}, '{PLACEHOLDER_MARK}'), NULL, {name})") for name in EXPORT_FIELDS}
+    return lines.withColumns(masks).withColumn("programme", first_word("activity_name"))
 
 
 def with_year_and_length(activities: DataFrame) -> DataFrame:
@@ -47,15 +56,16 @@ def with_year_and_length(activities: DataFrame) -> DataFrame:
 
 def parse_activities(lines: DataFrame) -> DataFrame:
     """One typed row per raw line. What cannot be read becomes null; no line is dropped."""
-    dated = mask_placeholders(lines).withColumn("session_date", evaluated_once(parse_hyphenated_date("activity_date")))
+    dated = mask_placeholders(lines).withColumn("day", evaluated_once(year_first("activity_date")))
     typed = dated.withColumns(
         {
-            "start_ts": at_clock(dated["session_date"], parse_clock_seconds(dated["time_from"])),
-            "end_ts": at_clock(dated["session_date"], parse_clock_seconds(dated["time_to"])),
+            "session_date": parse_date(dated["day"]),
+            "start_ts": parse_timestamp(dated["day"], dated["time_from"]),
+            "end_ts": parse_timestamp(dated["day"], dated["time_to"]),
             "group_size": parse_whole_number(dated["group_size"], max_digits=9),
         }
     )
-    return with_year_and_length(typed.drop("activity_date", "time_from", "time_to"))
+    return with_year_and_length(typed.drop("day", "activity_date", "time_from", "time_to"))
 
 
 def course_codes() -> Column:
@@ -65,7 +75,7 @@ def course_codes() -> Column:
 
 def has_course_code() -> Column:
     """Whether `course_codes` is not empty, without building the list."""
-    return F.concat_ws(" ", "hostkey_1", "hostkey_2").rlike("[0-9]")
+    return F.expr("(hostkey_1 RLIKE '[0-9]' OR hostkey_2 RLIKE '[0-9]') IS TRUE")
 
 
 def is_valid_code(code: Column | str = "course", floor: int = COURSE_CODE_FLOOR) -> Column:
@@ -88,7 +98,7 @@ def course_activities(parsed: DataFrame) -> DataFrame:
     """One row per distinct activity and course, under the first line that lists it."""
     distinct = (
         course_lines(parsed)
-        .groupBy(*_ACTIVITY_BOOKING)
+        .groupBy(*_ACTIVITY_KEY)
         .agg(F.min("line_no").alias("line_no"), F.min_by("code_no", "line_no").alias("code_no"))
     )
     return with_year_and_length(distinct).withColumn("programme", first_word("activity_name"))

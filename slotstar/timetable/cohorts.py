@@ -1,79 +1,71 @@
 """The university's cohorts: who an activity is for, and the session table that follows from it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotstar.functions.evaluation import evaluated_once
+from slotstar.functions.text import first_digit_run
 from slotstar.operators.dedup import keep_first
 from slotstar.operators.joins import null_safe_join
-from slotstar.timetable.activities import course_codes, has_course_code
+from slotstar.timetable.activities import has_course_code, with_year_and_length
 
 # A cohort attends one session per start; parallel groups and second rooms are the same session.
 SESSION_KEY = ("programme", "cohort", "start_ts")
 COHORT_DAY = ("session_date", "programme", "cohort")
 
 # The published session table.
-SESSION_COLUMNS = (
-    "line_no",
-    "programme",
-    "programme_name",
-    "level",
-    "cohort",
-    "course",
-    "activity_type",
-    "session_date",
-    "year",
-    "start_ts",
-    "end_ts",
-    "hours",
-    "group_size",
-    "room",
-)
+SESSION_SCHEMA = """line_no bigint, programme string, programme_name string, level string, cohort string, course string,
+    activity_type string, session_date date, year int, start_ts timestamp_ntz, end_ts timestamp_ntz, hours double,
+    group_size bigint, room string"""
 
 # Tokens in activity names that mark a bachelor's year or one of its four modules. The latest year wins.
 BACHELOR_TOKENS = {
-    "b4": "B4|MOD0?1[3-6]",
-    "b3": "B3|MOD0?9|MOD10|MOD0?1[12]",
-    "b2": "B2|MOD0?[5-8]",
-    "b1": "B1|MOD0?[1-4]",
+    "b4": ("B4", "MOD13", "MOD14", "MOD15", "MOD16", "MOD013", "MOD014", "MOD015", "MOD016"),
+    "b3": ("B3", "MOD9", "MOD10", "MOD11", "MOD12", "MOD09", "MOD011", "MOD012"),
+    "b2": ("B2", "MOD5", "MOD6", "MOD7", "MOD8", "MOD05", "MOD06", "MOD07", "MOD08"),
+    "b1": ("B1", "MOD1", "MOD2", "MOD3", "MOD4", "MOD01", "MOD02", "MOD03", "MOD04"),
 }
 
+# A word that could be a token, with the space before it. Tokens need a space on both sides.
+_CANDIDATE_TOKEN = "(?s) [MmBb](?:[Oo][Dd][0-9]+|.?)(?= )"
 
-def _has_token(name: Column, tokens: str) -> Column:
-    """Whether one of the tokens stands between two spaces, in either case."""
-    return name.rlike(f"(?i) (?:{tokens}) ")
 
+def with_cohort(named: DataFrame) -> DataFrame:
+    """Add the `level` and `cohort` that the tokens in `activity_name` stand for.
 
-def _is_master(name: Column) -> Column:
-    """Whether some token is a capital M, alone or with one more character."""
-    return name.rlike("(?s) M.? ")
+    A capital M, alone or with one more character, makes the level `Master`. The cohort is then `m1`,
+    or `m2` with the token M2; a `Bachelor` gets the year of its token. The cohort is null with the
+    token M3, or without any.
 
+    One scan of the name keeps only its candidate tokens, so all further tests read a few bytes.
+    """
 
-def level_of(name: Column) -> Column:
-    """`Master` or `Bachelor`."""
-    return F.when(_is_master(name), "Master").otherwise("Bachelor")
+    def has(*tokens: str) -> str:
+        return " OR ".join(f"contains(_capitals, ' {token} ')" for token in tokens)
 
-
-def cohort_of(name: Column) -> Column:
-    """The study year `b1` to `b4`, `m1` or `m2`; null for the third master's year or without a token."""
-    cohort = F.when(_has_token(name, "M3"), None)
-    cohort = cohort.when(_is_master(name), F.when(_has_token(name, "M2"), "m2").otherwise("m1"))
-    for year, tokens in BACHELOR_TOKENS.items():
-        cohort = cohort.when(_has_token(name, tokens), year)
-    return cohort
-
-
-def cohort_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that can be a cohort's session: those with a course code, a cohort and a date."""
-    name = parsed["activity_name"]
-    labelled = parsed.where(has_course_code()).withColumn("cohort", evaluated_once(cohort_of(name)))
-    eligible = labelled.where("cohort IS NOT NULL AND session_date IS NOT NULL")
-    return eligible.withColumns({"level": level_of(name), "course": F.get(course_codes(), 0)})
+    candidates = F.expr(f"concat(array_join(regexp_extract_all(activity_name, '{_CANDIDATE_TOKEN}', 0), ''), ' ')")
+    levelled = named.withColumn("_tokens", candidates).selectExpr(
+        "*",
+        "translate(_tokens, 'bdmo', 'BDMO') AS _capitals",
+        "if(_tokens RLIKE '(?s) M.? ', 'Master', 'Bachelor') AS level",
+    )
+    bachelor_years = " ".join(f"WHEN {has(*tokens)} THEN '{year}'" for year, tokens in BACHELOR_TOKENS.items())
+    cohort = f"""CASE
+        WHEN {has("M3")} THEN NULL
+        WHEN level = 'Master' THEN if({has("M2")}, 'm2', 'm1')
+        {bachelor_years}
+    END"""
+    return levelled.withColumn("cohort", evaluated_once(F.expr(cohort))).drop("_tokens", "_capitals")
 
 
 def cohort_sessions(parsed: DataFrame, *also_by: str) -> DataFrame:
-    """The first line per programme, cohort and start, with that line's first course code."""
-    return keep_first(cohort_lines(parsed), [*SESSION_KEY, *also_by], "line_no")
+    """The first line with a course code and a date per programme, cohort and start, with its first code."""
+    lines = with_cohort(parsed.where(has_course_code())).where("cohort IS NOT NULL AND session_date IS NOT NULL")
+    coded = lines.withColumn("course", first_digit_run("hostkey_1", "hostkey_2"))
+    carried = ("line_no", "level", "course", "activity_type", "session_date", "end_ts", "group_size", "room")
+    key = [*SESSION_KEY, *also_by]
+    return with_year_and_length(keep_first(coded.select(*dict.fromkeys([*key, *carried])), key, "line_no"))
 
 
 def programme_names(programmes: DataFrame) -> DataFrame:
@@ -90,7 +82,8 @@ def with_programme_names(rows: DataFrame, programmes: DataFrame) -> DataFrame:
 
 def session_table(parsed: DataFrame, programmes: DataFrame, *also_by: str) -> DataFrame:
     """The cohort sessions as they are published and stored."""
-    return with_programme_names(cohort_sessions(parsed, *also_by), programmes).select(*SESSION_COLUMNS, *also_by)
+    named = with_programme_names(cohort_sessions(parsed, *also_by), programmes)
+    return named.select(*StructType.fromDDL(SESSION_SCHEMA).names, *also_by)
 
 
 def session_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:

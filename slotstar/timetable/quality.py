@@ -8,7 +8,7 @@ from slotstar.operators.joins import null_safe_join, with_group_total
 from slotstar.operators.numbering import number_within
 from slotstar.operators.profile import value_counts
 from slotstar.timetable.activities import has_course_code
-from slotstar.timetable.cohorts import SESSION_KEY, cohort_of, programme_names
+from slotstar.timetable.cohorts import SESSION_KEY, programme_names, with_cohort
 
 KEPT = "kept"
 
@@ -21,7 +21,6 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
 
     The lines that are missing from the result are duplicates of a kept line.
     """
-    labelled = parsed.withColumn("cohort", cohort_of(parsed["activity_name"]))
     outcome = (
         F.when(~has_course_code(), "no_course_code")
         .when(F.isnull("cohort"), "no_cohort")
@@ -30,7 +29,7 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
     )
     # Usable lines compete for their session; every other line forms a group of its own.
     alone = F.when(F.col("outcome") != KEPT, F.col("line_no"))
-    firsts = labelled.withColumn("outcome", outcome).groupBy("outcome", *SESSION_KEY, alone)
+    firsts = with_cohort(parsed).withColumn("outcome", outcome).groupBy("outcome", *SESSION_KEY, alone)
     verdicts = firsts.agg(F.min("line_no").alias("line_no"))
     return verdicts.select("line_no", "outcome")
 

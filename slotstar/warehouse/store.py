@@ -42,10 +42,20 @@ def clean_lines(lines: DataFrame, max_ship_days: int = MAX_SHIP_DAYS) -> DataFra
     return typed.withColumns({"ship_days": ship_days, "late": late})
 
 
-def with_return_status(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Every line with its order's `return_status`, plus an otherwise empty row per return without an order."""
+def stray_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """The distinct `order_id` values that were returned but have no line."""
+    return returns.select("order_id").distinct().join(lines.select("order_id").distinct(), "order_id", "anti")
+
+
+def fact_rows(lines: DataFrame, strays: DataFrame) -> DataFrame:
+    """The lines, and an otherwise empty row per stray return so that no return is lost."""
+    return lines.unionByName(strays, allowMissingColumns=True)
+
+
+def with_return_status(rows: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add the order's `return_status`: the first in sorted order, however often the order is listed."""
     statuses = returns.groupBy("order_id").agg(F.min("status").alias("return_status"))
-    return null_safe_join(lines, statuses, ["order_id"], "full").fillna({"return_status": NOT_RETURNED})
+    return null_safe_join(rows, statuses, ["order_id"]).fillna({"return_status": NOT_RETURNED})
 
 
 def customer_activity(cleaned: DataFrame, *also_by: str) -> DataFrame:
@@ -63,14 +73,13 @@ def customer_changes(stored: DataFrame, activity: DataFrame) -> DataFrame:
     Known customers keep their id and add to their totals; new ones take the next ids in sorted order.
     """
     earlier = stored.withColumnsRenamed({"lines": "_lines", "first_order_date": "_first", "last_order_date": "_last"})
-    known = null_safe_join(activity, earlier, CUSTOMER.attributes, "inner").withColumns(
-        {
-            "lines": F.expr("lines + _lines"),
-            "first_order_date": F.least("first_order_date", "_first"),
-            "last_order_date": F.greatest("last_order_date", "_last"),
-        }
-    )
+    matched = null_safe_join(activity, earlier, CUSTOMER.attributes)
+    new_ones_first = number_rows(matched, [F.asc_nulls_first(CUSTOMER.key), *CUSTOMER.attributes], "_place")
     last_id = stored.agg(F.coalesce(F.max(CUSTOMER.key), F.lit(0))).scalar()
-    arrivals = null_safe_join(activity, stored, CUSTOMER.attributes, "anti")
-    new = number_rows(arrivals, CUSTOMER.attributes, "_arrival").withColumn(CUSTOMER.key, F.col("_arrival") + last_id)
-    return known.select(*stored.columns).unionByName(new.select(*stored.columns))
+    return new_ones_first.select(
+        F.coalesce(CUSTOMER.key, F.col("_place") + last_id).alias(CUSTOMER.key),
+        *CUSTOMER.attributes,
+        F.expr("lines + coalesce(_lines, 0) AS lines"),
+        F.expr("least(first_order_date, _first) AS first_order_date"),
+        F.expr("greatest(last_order_date, _last) AS last_order_date"),
+    )

@@ -74,8 +74,7 @@ def test_merged_sessions_equal_those_cleaned_at_once_and_a_rerun_changes_nothing
     for _ in range(2):
         log = merges.cohort_sessions_upsert(spark, odd_dir, str(tmp_path))
         assert_matches_sql(log, odd_dir, "cohort_sessions_upsert")
-        (snapshot,) = (tmp_path / "sessions" / "snapshots").iterdir()
-        assert_matches_sql(spark.read.parquet(str(snapshot)), odd_dir, "cohort_sessions")
+        assert_matches_sql(merges.session_store(spark, str(tmp_path)).read(), odd_dir, "cohort_sessions")
 
 
 def test_a_later_year_never_changes_a_customer_id(spark, tmp_path):
