@@ -21,10 +21,12 @@ _MODULES = (
     "plans.sales",
     "plans.studies",
     "jobs.ingest",
+    "jobs.imports",
     "jobs.audits",
     "jobs.compliance",
     "jobs.occupancy",
     "jobs.stars",
+    "jobs.dashboards",
     "jobs.merges",
     "jobs.studies",
     "streaming.timetable",

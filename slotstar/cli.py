@@ -19,6 +19,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     if dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_option(parser, field, value)
+    elif isinstance(default, bool):
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"default: {default}")
     else:

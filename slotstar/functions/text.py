@@ -31,13 +31,11 @@ def without_first(text: Column | str, part: str) -> Column:
     return F.regexp_replace(text, rf"(?s)\A(.*?){re.escape(part)}", "$1")
 
 
-def without_leading_zeros(digits: Column | str) -> Column:
+def without_leading_zeros(column: str) -> Column:
     """A key under which digit strings of any length are equal when their numbers are."""
-    return F.ltrim(digits, F.lit("0"))
+    return F.expr(f"trim(LEADING '0' FROM `{column}`)")
 
 
-def digits_exceed(digits: Column | str, bound: int) -> Column:
-    """Whether a digit string of any length, read as a number, is above the positive `bound`."""
-    number, limit = without_leading_zeros(digits), str(bound)
-    width = F.length(number)
-    return (width > len(limit)) | ((width == len(limit)) & (number > limit))
+def digits_exceed(digits: Column, bound: int) -> Column:
+    """Whether a digit string of any length is above `bound`. Exact for any bound below 2^53."""
+    return digits.try_cast("double") > bound

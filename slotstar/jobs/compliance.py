@@ -70,6 +70,12 @@ def teacher_compliance_report(
     return output.save("report", uni_rates.union(violation_rates(college_days, {"college_span_over_8": "over_8"})))
 
 
+def _save_college_sessions(output: OutputFolder, input_dir: str) -> DataFrame:
+    check_inputs(output.spark, input_dir, COLLEGE_ACTIVITIES)
+    sessions = inputs.college_sessions(output.spark, input_dir).select(*college.SESSION_COLUMNS)
+    return college.with_weekday_and_length(output.save("sessions", sessions))
+
+
 def college_compliance_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -77,7 +83,18 @@ def college_compliance_report(
 
     Also writes `sessions`.
     """
-    check_inputs(spark, input_dir, COLLEGE_ACTIVITIES)
     output = OutputFolder(spark, output_dir)
-    sessions = output.save("sessions", inputs.college_sessions(spark, input_dir).select(*college.SESSION_COLUMNS))
-    return output.save("report", college.college_rates(college.with_weekday_and_length(sessions), limits))
+    return output.save("report", college.college_rates(_save_college_sessions(output, input_dir), limits))
+
+
+def college_study_mode_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Full-time against part-time students on the college's rules, including the one on long breaks.
+
+    Also writes `sessions`.
+    """
+    output = OutputFolder(spark, output_dir)
+    sessions, modes = _save_college_sessions(output, input_dir), college.STUDY_MODES
+    rates = college.college_rates(sessions, limits, modes).union(college.break_rates(sessions, limits, modes))
+    return output.save("report", rates)

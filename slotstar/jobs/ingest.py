@@ -6,31 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.session import map_concurrently
-from slotstar.sources import delimited, deliveries, filesystem, workbooks
-from slotstar.sources.landing import landed_files
+from slotstar.sources import deliveries, filesystem, landing
 from slotstar.sources.outputs import OutputFolder
-from slotstar.sources.tables import EXPORT_FILES, WORKBOOK_FILES
-
-Layout = delimited.DelimitedFormat | workbooks.SheetFormat
 
 _TIMETABLE_LAYOUTS = (deliveries.ACTIVITY_EXPORT, deliveries.TEACHER_WORKBOOK, deliveries.COLLEGE_WORKBOOK)
 
 
-def _landed(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    area = EXPORT_FILES if isinstance(layout, delimited.DelimitedFormat) else WORKBOOK_FILES
-    return landed_files(spark, input_dir, area).where(F.col("kind") == layout.kind)
-
-
-def _rows_and_rejects(files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    if isinstance(layout, delimited.DelimitedFormat):
-        records = delimited.parse_records(files, layout)
-        return delimited.accepted(records), delimited.rejected(records)
-    sheets = workbooks.parse_sheets(files, layout)
-    return workbooks.accepted(sheets), workbooks.unreadable(sheets)
-
-
-def _read(spark: SparkSession, input_dir: str, output_dir: str | None, layout: Layout) -> DataFrame:
-    rows, rejects = _rows_and_rejects(_landed(spark, input_dir, layout), layout)
+def _read(spark: SparkSession, input_dir: str, output_dir: str | None, layout: landing.Layout) -> DataFrame:
+    rows, rejects = landing.decode(landing.files_of(spark, input_dir, layout), layout)
     OutputFolder(spark, output_dir).save(f"quarantine/{layout.kind}", rejects)
     return rows
 
@@ -60,7 +43,7 @@ def read_college_workbooks(spark: SparkSession, input_dir: str, output_dir: str
     return _read(spark, input_dir, output_dir, deliveries.COLLEGE_WORKBOOK)
 
 
-def _append_new_files(output: OutputFolder, files: DataFrame, layout: Layout) -> None:
+def _append_new_files(output: OutputFolder, files: DataFrame, layout: landing.Layout) -> None:
     """Load the files that no finished load has taken, as the next `load_no` partition of their table.
 
     A load is finished when its ledger, the list of its files, is committed. After a stop the same
@@ -69,13 +52,15 @@ def _append_new_files(output: OutputFolder, files: DataFrame, layout: Layout) ->
     spark, ledger = output.spark, f"ledger/{layout.kind}"
     loads = (output.path(f"{ledger}/{name}") for name in filesystem.subfolders(spark, output.path(ledger)))
     finished = [load for load in loads if filesystem.is_committed(spark, load)]
-    if finished:
-        files = files.join(spark.read.schema("file_name string").parquet(*finished), "file_name", "anti")
-
     partition = f"load_no={len(finished) + 1}"
-    rows, rejects = _rows_and_rejects(files, layout)
-    tables = {layout.kind: rows, f"quarantine/{layout.kind}": rejects, ledger: files.select("file_name")}
-    output.save_all({f"{name}/{partition}": table for name, table in tables.items()})
+
+    # New files are picked by name first, so that only the short list of them is joined to the bytes.
+    names = files.select("file_name")
+    if finished:
+        names = names.join(spark.read.schema(names.schema).parquet(*finished), "file_name", "anti")
+    names = output.save(f"{ledger}/{partition}", names)
+    rows, rejects = landing.decode(files.join(names, "file_name", "semi") if finished else files, layout)
+    output.save_all({f"{layout.kind}/{partition}": rows, f"quarantine/{layout.kind}/{partition}": rejects})
     filesystem.commit(spark, output.path(f"{ledger}/{partition}"))
 
 
@@ -86,10 +71,11 @@ def timetable_sources_load(spark: SparkSession, input_dir: str, output_dir: str
     """
     output = OutputFolder(spark, output_dir)
 
-    def load(layout: Layout) -> DataFrame:
-        files = _landed(spark, input_dir, layout)
+    def load(layout: landing.Layout) -> DataFrame:
+        files = landing.files_of(spark, input_dir, layout)
         _append_new_files(output, files, layout)
-        stored = output.read(layout.kind, "file_name string").groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
+        table = output.read(layout.kind, "file_name string")
+        stored = table.groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
         return files.join(stored, "file_name", "left").select("kind", "file_name", "rows_loaded").fillna(0)
 
     return reduce(DataFrame.union, map_concurrently(spark, load, _TIMETABLE_LAYOUTS))

@@ -9,7 +9,7 @@ from slotstar.models.cells import CellTable, Sample
 from slotstar.models.logistic import LogisticModel, fit_logistic
 from slotstar.models.metrics import Confusion
 from slotstar.models.tree import DEFAULT_GROWTH, Growth, Tree, fit_tree, predicts_event
-from slotstar.operators.sampling import stratified_split, with_bootstrap_draws
+from slotstar.operators.sampling import lottery_number, never_drawn, stratified_split, times_drawn
 from slotstar.sources.inline import inline_table
 
 HOME, NOT_HOME = "home", "not_home"
@@ -95,11 +95,11 @@ def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed:
     One scan counts the draws and the left-out rows of all resamples.
     """
     numbers = range(1, resamples + 1)
-    drawn = with_bootstrap_draws(training, "birth_id", [f"draws_{number}" for number in numbers], seed)
+    lotteries = {f"lottery_{number}": lottery_number("birth_id", seed, f"resample {number}") for number in numbers}
     cells = count_cells(
-        drawn,
-        *(F.expr(f"sum(draws_{number}) AS drawn_{number}") for number in numbers),
-        *(F.expr(f"count_if(draws_{number} = 0) AS left_out_{number}") for number in numbers),
+        training.withColumns(lotteries),
+        *(F.sum(times_drawn(f"lottery_{number}")).alias(f"drawn_{number}") for number in numbers),
+        *(F.count_if(never_drawn(f"lottery_{number}")).alias(f"left_out_{number}") for number in numbers),
     )
     training_rows = sum(_elsewhere("births").class_sizes(cells))
 

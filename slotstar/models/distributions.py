@@ -29,7 +29,8 @@ def _log_beta_kernel(x: float, y: float, a: float, b: float) -> float:
         return weight * (math.log1p(ratio) if ratio > -0.5 else math.log(share * (a + b) / weight))
 
     errors = _stirling_error(a + b) - _stirling_error(a) - _stirling_error(b)
-    return weighted_log(x, a, excess) + weighted_log(y, b, -excess) + 0.5 * math.log(a * b / (a + b) / math.tau) + errors
+    at_the_mean = 0.5 * math.log(a * b / (a + b) / math.tau) + errors
+    return at_the_mean + weighted_log(x, a, excess) + weighted_log(y, b, -excess)
 
 
 def beta_cdf(x: float, a: float, b: float, complement: float | None = None) -> float:

@@ -71,7 +71,11 @@ class LogisticModel:
 def _sampled_levels(table: CellTable, factor: str, sample: Sample) -> list[str]:
     """The levels that the sample holds; those of other rows must not shape the model."""
     levels = table.levels[factor]
-    rows = table.total(lambda cells: np.bincount(level_codes(cells, factor, levels), sum(sample.of(cells)), len(levels)))
+
+    def rows_per_level(cells: pd.DataFrame) -> np.ndarray:
+        return np.bincount(level_codes(cells, factor, levels), cells[sample.weight], len(levels))
+
+    rows = table.total(rows_per_level)
     return [level for level, count in zip(levels, rows) if count]
 
 

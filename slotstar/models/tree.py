@@ -103,7 +103,7 @@ def _count_levels(table: CellTable, sample: Sample, tree: Tree, node_ids: Sequen
 
 def _splits(node: Node, factor: str, levels: Sequence[str], counts: np.ndarray) -> Iterator[tuple[Node, Node, Node]]:
     """Each cut of the factor's levels in order of event rate, as the split node and its two children."""
-    present = {level: Node(int(events), int(others)) for level, (events, others) in zip(levels, counts) if events + others}
+    present = {level: Node(*map(int, classes)) for level, classes in zip(levels, counts) if classes.any()}
     ordered = sorted(present, key=lambda level: present[level].events / present[level].rows, reverse=True)
     left = Node(0, 0)
     for cut, level in enumerate(ordered[:-1], start=1):

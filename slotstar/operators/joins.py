@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None, how: str = "left") -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None, how: str = "left"
+) -> DataFrame:
     """Join on `keys`, by default all shared columns, and keep one copy of each key.
 
     `how` is `left`, `inner`, `semi`, `anti` or `full`.

@@ -17,6 +17,12 @@ from slotstar.operators.selection import select_positions
 # Poisson(1) puts less than 1e-14 of its mass beyond this many draws of one row.
 _MOST_DRAWS = 16
 
+# A row is drawn at most k times when its lottery number is below the k-th of these, counted from 0.
+_DRAW_BOUNDS = [
+    int(share * 2**64) - 2**63
+    for share in itertools.accumulate(math.exp(-1) / math.factorial(draws) for draws in range(_MOST_DRAWS))
+]
+
 
 def lottery_number(row_id: str, seed: int, purpose: str) -> Column:
     """A uniform bigint per row, independent between purposes.
@@ -47,18 +53,20 @@ def stratified_split(
     return rows.withColumns({name: F.when(chosen, "train").otherwise("test") for name, chosen in in_training.items()})
 
 
-def with_bootstrap_draws(rows: DataFrame, row_id: str, names: Sequence[str], seed: int) -> DataFrame:
-    """Add one column per resample with the number of times that it draws the row.
+def times_drawn(lottery: str) -> Column:
+    """How often a bootstrap resample draws a row, from the row's column of `lottery_number`.
 
     Drawing n of n rows with replacement takes each row a Poisson(1) number of times as n grows, and
     that count can be decided row by row.
     """
-    cumulative = itertools.accumulate(math.exp(-1) / math.factorial(draws) for draws in range(_MOST_DRAWS))
-    bounds = [int(share * 2**64) - 2**63 for share in cumulative]
+    steps = " ".join(f"WHEN `{lottery}` < {bound} THEN {draws}" for draws, bound in enumerate(_DRAW_BOUNDS))
+    return F.expr(f"CASE {steps} ELSE {_MOST_DRAWS} END")
+
 
-    def draws(name: str) -> Column:
-        steps = " ".join(f"WHEN `{name}` < {bound} THEN {count}" for count, bound in enumerate(bounds))
-        return F.expr(f"CASE {steps} ELSE {_MOST_DRAWS} END")
+def never_drawn(lottery: str) -> Column:
+    """Whether `times_drawn` is 0.
 
-    numbered = rows.withColumns({name: lottery_number(row_id, seed, name) for name in names})
-    return numbered.withColumns({name: draws(name) for name in names})
+    A test of its own matters for speed: Spark inlines an expression that two aggregates share, and
+    with many resamples that makes one method too long for the JVM to compile.
+    """
+    return F.expr(f"`{lottery}` < {_DRAW_BOUNDS[0]}")

@@ -13,19 +13,19 @@ def college_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def college_study_modes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sessions of part-time and of full-time students, told apart by end time and class code."""
-    segmented = college.in_segments(inputs.college_sessions(spark, input_dir), ["part_time", "full_time"])
+    segmented = college.in_segments(inputs.college_sessions(spark, input_dir), college.STUDY_MODES)
     return segmented.select("segment", "line_no", "programme", "class_code", "start_ts", "end_ts")
 
 
 def college_programme_day_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """The length of each programme's days, flagged when too short, for all and for part-time sessions."""
-    days = college.programme_days(inputs.college_sessions(spark, input_dir)).where("span_seconds IS NOT NULL")
+    days = college.programme_days(inputs.college_segments(spark, input_dir)).where("span_seconds IS NOT NULL")
     return days.select("segment", "session_date", "programme", "first_start", "last_end", "span_hours", "under_4")
 
 
 def college_weekly_spread(spark: SparkSession, input_dir: str) -> DataFrame:
     """The days per week on which a class has a course or a programme, flagged when too many."""
-    return college.weekly_spread(inputs.college_sessions(spark, input_dir))
+    return college.weekly_spread(inputs.college_segments(spark, input_dir))
 
 
 def college_long_breaks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from slotstar.timetable.cohorts import COHORT_DAY
 
 def _days_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
     cohort_days = days.cohort_days(inputs.uni_sessions(spark, input_dir))
-    return trends.days_by_source(cohort_days, college.programme_days(inputs.college_sessions(spark, input_dir)))
+    return trends.days_by_source(cohort_days, college.programme_days(inputs.college_segments(spark, input_dir)))
 
 
 def _programme_months(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def rank_programmes_by_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rank_programmes_by_span(spark: SparkSession, input_dir: str) -> DataFrame:
     """Programmes ranked by summed day length, at the university, the college and its evening classes."""
-    return rankings.rank_by_time(_days_by_source(spark, input_dir), "programme", "span_seconds", "span_hours", ["source"])
+    all_days = _days_by_source(spark, input_dir)
+    return rankings.rank_by_time(all_days, "programme", "span_seconds", "span_hours", ["source"])
 
 
 def rank_teachers_by_hours(spark: SparkSession, input_dir: str) -> DataFrame:

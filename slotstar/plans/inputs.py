@@ -44,6 +44,10 @@ def college_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     return college.college_sessions(college_lessons(spark, input_dir))
 
 
+def college_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    return college.in_segments(college_sessions(spark, input_dir))
+
+
 def wholesale_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return wholesale.clean_lines(tables.WHOLESALE_LINES.read(spark, input_dir))
 

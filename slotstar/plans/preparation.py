@@ -12,7 +12,8 @@ from slotstar.sources.landing import landed_files
 from slotstar.sources.tables import COLLEGE_ACTIVITIES, EXPORT_FILES, UNI_ACTIVITIES, UNI_PROGRAMMES
 from slotstar.timetable import activities, cohorts, dimensions, quality
 
-_TYPED_COLUMNS = ("activity_type", "programme", "session_date", "year", "start_ts", "end_ts", "hours", "group_size", "room")
+_TIMES = ("session_date", "year", "start_ts", "end_ts", "hours")
+_TYPED_COLUMNS = ("activity_type", "programme", *_TIMES, "group_size", "room")
 
 
 def export_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def course_activities(spark: SparkSession, input_dir: str) -> DataFrame:
 def course_code_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Course codes grouped with all that they are timetabled with, directly or through other codes."""
     links = activities.code_links(activities.mask_placeholders(UNI_ACTIVITIES.read(spark, input_dir)))
-    return connected_components(links).selectExpr("node AS course", "component AS group_course", "size AS group_courses")
+    return connected_components(links).toDF("course", "group_course", "group_courses")
 
 
 def activity_cohort_labels(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def room_day_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     attended = activities.course_lines(parsed).where(activities.is_valid_code() & activities.is_attended())
 
     def on_basis(basis: str, sessions: DataFrame) -> DataFrame:
-        return rooms.room_days(sessions).select(F.lit(basis).alias("basis"), "room", "session_date", "bookings", "hours")
+        days = rooms.room_days(sessions)
+        return days.select(F.lit(basis).alias("basis"), "room", "session_date", "bookings", "hours")
 
     return on_basis("cohort", cohorts.cohort_sessions(parsed)).union(on_basis("attended", attended))
 
@@ -30,7 +31,8 @@ def room_occupancy_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 def room_occupancy_day_evening(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each room's occupancy by staffed activities, with and without the evening hours."""
     timetabled = activities.course_lines(inputs.uni_parsed(spark, input_dir))
-    return rooms.day_and_evening_occupancy(teachers.staffed_activities(timetabled, inputs.teacher_list(spark, input_dir)))
+    staffed = teachers.staffed_activities(timetabled, inputs.teacher_list(spark, input_dir))
+    return rooms.day_and_evening_occupancy(staffed)
 
 
 def room_occupancy_yearly(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -43,6 +45,13 @@ def building_occupancy_yearly(spark: SparkSession, input_dir: str) -> DataFrame:
     return rooms.building_hours(_bookings(spark, input_dir))
 
 
+def building_occupancy_targets(
+    spark: SparkSession, input_dir: str, target_percentage: float = rooms.TARGET_PERCENTAGE
+) -> DataFrame:
+    """How many of each building's rooms reach the occupancy target per year, and how much room is left."""
+    return rooms.target_attainment(room_occupancy_yearly(spark, input_dir), target_percentage)
+
+
 def building_activity_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """What each building is used for in each calendar year."""
     return rooms.activity_mix(_bookings(spark, input_dir, "activity_type"))

@@ -51,7 +51,8 @@ def home_birth_logistic_coefficients(spark: SparkSession, input_dir: str) -> Dat
 def home_birth_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every birth's probability of being at home under that model, and its predicted class."""
     recoded = inputs.recoded_births(spark, input_dir)
-    return births.logistic_predictions(recoded, births.fit_place_of_birth(births.count_cells(recoded.where("complete"))))
+    model = births.fit_place_of_birth(births.count_cells(recoded.where("complete")))
+    return births.logistic_predictions(recoded, model)
 
 
 def home_birth_classifier_metrics(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
 from slotstar.operators.joins import null_safe_join
+from slotstar.sources.tables import spread
 
 # Text between quotes may hold line breaks. A quote that is never closed is an ordinary character.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
@@ -37,12 +38,17 @@ class DelimitedFormat:
     missing_values: tuple[str, ...] = ("", "NA")
 
 
-def _field_value(place: int, layout: DelimitedFormat) -> Column:
-    """One of a record's `_fields`, unquoted, or null if it is absent or spells a missing value."""
-    raw = f"get(_fields, {place})"
-    unquoted = f"""if({raw} LIKE '"%"', replace(substr({raw}, 2, length({raw}) - 2), '""', '"'), {raw})"""
-    spellings = [spelling for value in layout.missing_values for spelling in (value, f'"{value}"')]
-    return F.when(~F.expr(raw).isin(spellings), F.expr(unquoted))
+def _field_values(record: str, layout: DelimitedFormat) -> Column:
+    """A record's fields without their quotes; null where they spell a missing value."""
+    separator = re.escape(layout.separator)
+    one_field = f"({_QUOTED_FIELD}|[^{separator}]*+){separator}"
+    missing = [spelling for value in layout.missing_values for spelling in (value, f'"{value}"')]
+
+    def value_of(raw: Column) -> Column:
+        inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.isin(missing), None).when(raw.like('"%"'), inside).otherwise(raw)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(layout.separator)), F.lit(one_field), 1), value_of)
 
 
 def parse_records(files: DataFrame, layout: DelimitedFormat) -> DataFrame:
@@ -53,12 +59,10 @@ def parse_records(files: DataFrame, layout: DelimitedFormat) -> DataFrame:
     text = F.decode("file_bytes", layout.encoding)
     numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("place", "record")
     records = files.where(F.col("kind") == layout.kind).select("file_name", numbered).where("place > 0")
+    records = spread(records, F.expr("hash(file_name, place div 256)"))
 
-    separator = re.escape(layout.separator)
-    one_field = f"({_QUOTED_FIELD}|[^{separator}]*+){separator}"
-    fields = F.regexp_extract_all(F.concat("record", F.lit(layout.separator)), F.lit(one_field), 1)
-    texts = records.withColumn("_fields", evaluated_once(fields)).withColumns(
-        {name: _field_value(place, layout) for place, name in enumerate(layout.columns)}
+    texts = records.withColumn("_fields", evaluated_once(_field_values("record", layout))).withColumns(
+        {name: F.get("_fields", place) for place, name in enumerate(layout.columns)}
     )
     typed = texts.withColumns({name: parse(texts[name]) for name, parse in layout.parsers.items()})
 
@@ -84,9 +88,12 @@ def audit_files(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFra
 
     Files are compared by SHA-256 digest, so their bytes are never shuffled.
     """
-    verdicts = reduce(DataFrame.union, (parse_records(files, layout).select("file_name", "reason") for layout in layouts))
+    per_kind = (parse_records(files, layout).select("file_name", "reason") for layout in layouts)
+    verdicts = reduce(DataFrame.union, per_kind)
     counts = verdicts.groupBy("file_name").agg(
-        F.expr("count(*) AS records"), F.expr("count_if(reason IS NULL) AS accepted"), F.expr("count(reason) AS rejected")
+        F.expr("count(*) AS records"),
+        F.expr("count_if(reason IS NULL) AS accepted"),
+        F.expr("count(reason) AS rejected"),
     )
     listed = files.where(F.col("kind").isin([layout.kind for layout in layouts])).selectExpr(
         "file_name", "kind", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS digest"

@@ -54,6 +54,12 @@ TEACHER_WORKBOOK = SheetFormat(
     ),
 )
 
+PROGRAMME_WORKBOOK = SheetFormat(
+    kind="programmes",
+    header_row=1,
+    columns=(SheetColumn("abbreviation", header="Abbreviation"), SheetColumn("full_name", header="Name")),
+)
+
 # The headers are spelled as the college spells them.
 COLLEGE_WORKBOOK = SheetFormat(
     kind="college",

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotstar.sources import filesystem
-from slotstar.sources.tables import Table
+from slotstar.sources import delimited, filesystem, workbooks
+from slotstar.sources.tables import EXPORT_FILES, WORKBOOK_FILES, Table
+
+Layout = delimited.DelimitedFormat | workbooks.SheetFormat
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +23,29 @@ def landed_files(spark: SparkSession, input_dir: str, table: Table) -> DataFrame
     if filesystem.exists(spark, table.path(input_dir)):
         return table.read(spark, input_dir)
     return read_folder(spark, f"{input_dir}/{table.name}")
+
+
+def _landing_area(layout: Layout) -> Table:
+    """Where files of this layout are delivered."""
+    return EXPORT_FILES if isinstance(layout, delimited.DelimitedFormat) else WORKBOOK_FILES
+
+
+def files_of(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
+    """The landed files of one kind."""
+    return landed_files(spark, input_dir, _landing_area(layout)).where(F.col("kind") == layout.kind)
+
+
+def has_files(spark: SparkSession, input_dir: str, layout: Layout) -> bool:
+    """Whether any file of one kind has landed."""
+    area = _landing_area(layout)
+    has_area = any(filesystem.exists(spark, path) for path in (area.path(input_dir), f"{input_dir}/{area.name}"))
+    return has_area and not files_of(spark, input_dir, layout).isEmpty()
+
+
+def decode(files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The files' typed rows, and the records or whole files that belong in quarantine."""
+    if isinstance(layout, delimited.DelimitedFormat):
+        records = delimited.parse_records(files, layout)
+        return delimited.accepted(records), delimited.rejected(records)
+    sheets = workbooks.parse_sheets(files, layout)
+    return workbooks.accepted(sheets), workbooks.unreadable(sheets)

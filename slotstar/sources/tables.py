@@ -8,6 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slotstar.sources import filesystem
+
+# By default Spark cuts a file into no smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
@@ -20,6 +25,11 @@ class Table:
     name: str
     schema: str
 
+    @property
+    def fields(self) -> dict[str, str]:
+        """Each column's type by name."""
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+
     def path(self, input_dir: str) -> str:
         return f"{input_dir}/{self.name}.parquet"
 
@@ -31,9 +41,9 @@ class Table:
         """Raise `SchemaMismatch` now, rather than let a missing column read as nulls."""
         stored = dict(spark.read.parquet(self.path(input_dir)).dtypes)
         problems = [
-            f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-            for field in StructType.fromDDL(self.schema)
-            if stored.get(field.name) != field.dataType.simpleString()
+            f"{name} should be {data_type} but is {stored.get(name, 'missing')}"
+            for name, data_type in self.fields.items()
+            if stored.get(name) != data_type
         ]
         if problems:
             raise SchemaMismatch(f"{self.path(input_dir)}: {'; '.join(problems)}")
@@ -45,15 +55,15 @@ def check_inputs(spark: SparkSession, input_dir: str, *tables: Table) -> None:
         table.check(spark, input_dir)
 
 
-def spread(scan: DataFrame, key: Column | str) -> DataFrame:
-    """Deal a scan out over the cores by `key`, if it has too few splits to keep half of them busy.
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Deal rows out over the cores by `key`, if their files have too few splits to keep half of them busy.
 
     For use before costly parsing. A large table has splits enough and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 >= cores:
-        return scan
-    return scan.repartition(cores, key)
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    splits = (max(filesystem.file_size(spark, file) / _SMALLEST_SPLIT_BYTES, 1) for file in files)
+    return rows if len(files) * 2 >= cores or sum(splits) * 2 >= cores else rows.repartition(cores, key)
 
 
 UNI_ACTIVITIES = Table(
@@ -98,3 +108,18 @@ BIRTHS = Table(
 )
 EXPORT_FILES = Table("export_files", "file_name string, kind string, file_bytes binary")
 WORKBOOK_FILES = Table("workbook_files", "file_name string, kind string, file_bytes binary")
+
+ALL_TABLES = (
+    UNI_ACTIVITIES,
+    UNI_PROGRAMMES,
+    COURSE_TEACHERS_EN,
+    COURSE_TEACHERS_NL,
+    COLLEGE_ACTIVITIES,
+    WHOLESALE_LINES,
+    STORE_ORDER_LINES,
+    STORE_RETURNS,
+    CHOLESTEROL_EXAMS,
+    BIRTHS,
+    EXPORT_FILES,
+    WORKBOOK_FILES,
+)

@@ -3,7 +3,7 @@
 import math
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -17,7 +17,17 @@ from slotstar.sources.tables import spread
 from slotstar.sources.xlsx import Cell, first_sheet_rows
 
 # What a cut-off, encrypted or otherwise damaged workbook raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 @dataclass(frozen=True)
@@ -68,14 +78,17 @@ def parse_sheets(files: DataFrame, layout: SheetFormat) -> DataFrame:
     names = ["file_name", *(column.name for column in layout.columns), "reason"]
     decoded_fields = pa.schema([("row_no", pa.int64()), *((name, pa.string()) for name in names)])
 
+    def as_batch(file_name: str, records: Iterable[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"file_name": file_name, **record} for record in records], decoded_fields)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
                 try:
-                    records = list(_sheet_records(content.as_py(), layout))
+                    sheet = as_batch(file_name, _sheet_records(content.as_py(), layout))
                 except _DAMAGE as error:
-                    records = [{"reason": f"{type(error).__name__}: {error}"}]
-                yield pa.RecordBatch.from_pylist([{"file_name": file_name, **row} for row in records], decoded_fields)
+                    sheet = as_batch(file_name, [{"reason": repr(error)}])
+                yield sheet
 
     workbooks = spread(files.where(F.col("kind") == layout.kind).select("file_name", "file_bytes"), "file_name")
     decoded = workbooks.mapInArrow(decode, ", ".join(["row_no bigint", *(f"`{name}` string" for name in names)]))

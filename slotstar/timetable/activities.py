@@ -78,9 +78,9 @@ def has_course_code() -> Column:
     return F.expr("(hostkey_1 RLIKE '[0-9]' OR hostkey_2 RLIKE '[0-9]') IS TRUE")
 
 
-def is_valid_code(code: Column | str = "course", floor: int = COURSE_CODE_FLOOR) -> Column:
-    """Whether a digit run is a real course code."""
-    return digits_exceed(code, floor)
+def is_valid_code(code: Column | None = None, floor: int = COURSE_CODE_FLOOR) -> Column:
+    """Whether a digit run, by default the column `course`, is a real course code."""
+    return digits_exceed(F.col("course") if code is None else code, floor)
 
 
 def is_attended() -> Column:
@@ -106,7 +106,8 @@ def course_activities(parsed: DataFrame) -> DataFrame:
 
 def code_summary(activities: DataFrame) -> DataFrame:
     """Per course code: whether it is `valid`, its number of `activities` and their first line."""
-    counted = activities.groupBy("course").agg(F.expr("count(*) AS activities"), F.expr("min(line_no) AS first_line_no"))
+    codes = activities.groupBy("course")
+    counted = codes.agg(F.count("*").alias("activities"), F.min("line_no").alias("first_line_no"))
     return counted.select("course", is_valid_code().alias("valid"), "activities", "first_line_no")
 
 

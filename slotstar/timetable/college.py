@@ -39,8 +39,11 @@ SESSION_COLUMNS = (
     "room",
 )
 
-# Every rule is rated for all sessions and again for the evening ones.
+PROGRAMME_DAY = ("session_date", "programme")
+
+# By default every rule is rated for all sessions and again for the evening ones.
 RATED_SEGMENTS = ("all", "part_time")
+STUDY_MODES = ("part_time", "full_time")
 
 # A class code with this letter among its last three characters belongs to a full-time class.
 FULL_TIME_MARK = "V"
@@ -88,34 +91,31 @@ def in_segments(
     return sessions.withColumn("segment", F.explode(memberships)).where("segment IS NOT NULL")
 
 
-def programme_days(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def programme_days(segmented: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each programme's days per segment, over all its classes; `under_4` marks a day too short to travel for."""
-    segmented = in_segments(sessions.where("session_date IS NOT NULL"), limits=limits)
-    days = daily_load(segmented, ["segment", "session_date", "programme"])
+    days = daily_load(segmented.where("session_date IS NOT NULL"), ["segment", *PROGRAMME_DAY])
     return days.withColumn("under_4", under("span_seconds", limits.min_span_hours))
 
 
 def weekly_spread(
-    sessions: DataFrame, limits: Limits = DEFAULT_LIMITS, counted: Sequence[str] = ("session_date",)
+    segmented: DataFrame, limits: Limits = DEFAULT_LIMITS, counted: Sequence[str] = ("session_date",)
 ) -> DataFrame:
     """On how many days of a week a class has a course, and a programme, per segment.
 
     `counted` says what makes a teaching day; add `activity` to count each lesson type of a date apart.
     """
     week = ["segment", "basis", "subject", "class_code", "school_year", "calendar_week"]
-    subjects = in_segments(sessions, limits=limits).selectExpr(
-        "*", "stack(2, 'course', course, 'programme', programme) AS (basis, subject)"
-    )
-    weeks = subjects.dropna(subset=[*week, *counted]).groupBy(*week).agg(F.count_distinct(*counted).alias("teaching_days"))
-    return weeks.withColumn("over_4", F.col("teaching_days") > limits.max_days_per_week)
+    subjects = segmented.selectExpr("*", "stack(2, 'course', course, 'programme', programme) AS (basis, subject)")
+    teaching_days = F.count_distinct(*counted).alias("teaching_days")
+    weeks = subjects.dropna(subset=[*week, *counted]).groupBy(*week).agg(teaching_days)
+    return weeks.withColumn("over_4", weeks["teaching_days"] > limits.max_days_per_week)
 
 
-def long_breaks(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def long_breaks(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS, day: Sequence[str] = PROGRAMME_DAY) -> DataFrame:
     """Breaks per programme day, with the sessions of all its classes in one sequence."""
-    day = ["session_date", "programme"]
     dated = sessions.where("session_date IS NOT NULL")
     breaks = daily_breaks(dated, day, "line_no", whole_seconds(limits.long_break_hours))
-    flagged = F.col("long_breaks") >= limits.flagged_long_breaks
+    flagged = breaks["long_breaks"] >= limits.flagged_long_breaks
     return breaks.select(*day, in_hours("break_seconds").alias("break_hours"), "long_breaks", flagged.alias("flagged"))
 
 
@@ -126,13 +126,24 @@ def course_contact_hours(lessons: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     return rated.where("contact_seconds <> 0").drop("contact_seconds")
 
 
-def college_rates(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def college_rates(
+    sessions: DataFrame, limits: Limits = DEFAULT_LIMITS, segments: Sequence[str] = RATED_SEGMENTS
+) -> DataFrame:
     """Per segment, the share of weeks spread over too many days and of days that are too short."""
+    segmented, per_segment = in_segments(sessions, segments, limits), ("segment", segments)
+    weeks = weekly_spread(segmented, limits)
     week_rules = {
-        f"{basis}_week_over_4_days": F.when(F.col("basis") == basis, F.col("over_4"))
+        f"{basis}_week_over_4_days": F.when(weeks["basis"] == basis, weeks["over_4"])
         for basis in ("course", "programme")
     }
-    days = programme_days(sessions, limits).where("span_seconds IS NOT NULL")
-    per_segment = ("segment", RATED_SEGMENTS)
-    week_rates = violation_rates(weekly_spread(sessions, limits), week_rules, per_segment)
-    return week_rates.unionByName(violation_rates(days, {"day_under_4_hours": "under_4"}, per_segment))
+    days = programme_days(segmented, limits).where("span_seconds IS NOT NULL")
+    day_rates = violation_rates(days, {"day_under_4_hours": "under_4"}, per_segment)
+    return violation_rates(weeks, week_rules, per_segment).union(day_rates)
+
+
+def break_rates(
+    sessions: DataFrame, limits: Limits = DEFAULT_LIMITS, segments: Sequence[str] = RATED_SEGMENTS
+) -> DataFrame:
+    """Per segment, the share of programme days with several long breaks."""
+    days = long_breaks(in_segments(sessions, segments, limits), limits, ["segment", *PROGRAMME_DAY])
+    return violation_rates(days, {"day_with_long_breaks": "flagged"}, ("segment", segments))

@@ -13,7 +13,8 @@ TEACHER = Dimension("teacher", ("course", "teachernr"))
 
 def activity_dimension(parsed: DataFrame) -> DataFrame:
     """Every distinct time slot of a host key, numbered by key, clock times and then date."""
-    slots = parsed.selectExpr("coalesce(hostkey_1, hostkey_2) AS course", "session_date", "start_ts", "end_ts").distinct()
+    course = F.coalesce("hostkey_1", "hostkey_2").alias("course")
+    slots = parsed.select(course, "session_date", "start_ts", "end_ts").distinct()
     midnight = F.col("session_date").cast("timestamp_ntz")
     clock_times = [seconds_between(midnight, F.col(name)).asc_nulls_last() for name in ("start_ts", "end_ts")]
     numbered = number_rows(slots, ["course", *clock_times, "session_date"], "activity_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.numeric import percentage
-from slotstar.operators.joins import null_safe_join, with_group_total
+from slotstar.operators.joins import with_group_total
 from slotstar.operators.numbering import number_within
 from slotstar.operators.profile import value_counts
 from slotstar.timetable.activities import has_course_code

@@ -23,6 +23,9 @@ TEACHING_DAY_HOURS = 8.75
 OFFICE_DAY_HOURS = 8
 FULL_DAY_HOURS = 14
 
+# A room should be booked for this percentage of office hours.
+TARGET_PERCENTAGE = 70.0
+
 # Some rooms carry this mark so that they sort last; it is no part of the building's code.
 SORT_LAST_MARK = "ZZ "
 
@@ -83,6 +86,17 @@ def yearly_occupancy(bookings: DataFrame, day_hours: int = OFFICE_DAY_HOURS) ->
     return rooms.withColumn("percentage", percentage("hours", "available_hours"))
 
 
+def target_attainment(yearly: DataFrame, target: float = TARGET_PERCENTAGE) -> DataFrame:
+    """From `yearly_occupancy`, per year and building: the rooms on target, and the hours that the others lack."""
+    missing = F.greatest(yearly["available_hours"] * (target / 100) - yearly["hours"], F.lit(0.0))
+    buildings = yearly.groupBy("year", building_of("room").alias("building")).agg(
+        F.count("*").alias("rooms"),
+        F.count_if(yearly["percentage"] >= target).alias("rooms_on_target"),
+        F.sum(missing).alias("missing_hours"),
+    )
+    return buildings.withColumn("percentage_on_target", percentage("rooms_on_target", "rooms"))
+
+
 def building_hours(bookings: DataFrame) -> DataFrame:
     """Rooms in use and booked hours per calendar year and building."""
     rooms = booked_time(bookings.where("session_date IS NOT NULL"), ["year", "room"])
@@ -94,7 +108,8 @@ def activity_mix(typed_bookings: DataFrame) -> DataFrame:
     """Each activity type's share of a building's bookings per year, from bookings told apart by type."""
     complete = typed_bookings.where("session_date IS NOT NULL AND room IS NOT NULL AND activity_type IS NOT NULL")
     types = complete.groupBy("year", building_of("room").alias("building"), "activity_type")
-    mix = with_group_total(types.agg(F.count("*").alias("bookings")), "bookings", ["year", "building"], "building_total")
+    counted = types.agg(F.count("*").alias("bookings"))
+    mix = with_group_total(counted, "bookings", ["year", "building"], "building_total")
     return mix.withColumn("percentage", percentage("bookings", "building_total"))
 
 

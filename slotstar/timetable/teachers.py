@@ -15,7 +15,12 @@ from slotstar.timetable.limits import DEFAULT_LIMITS, Limits
 TEACHER_DAY = ("teacher", "session_date")
 
 # The headers of the English course-teacher lists, and those that later Dutch lists use instead.
-DUTCH_HEADERS = {"collegeyear": "collegejaar", "course": "cursus", "coursename": "cursusnaam", "teachernr": "medewerker"}
+DUTCH_HEADERS = {
+    "collegeyear": "collegejaar",
+    "course": "cursus",
+    "coursename": "cursusnaam",
+    "teachernr": "medewerker",
+}
 
 # Names entered while a course has no teacher yet.
 PLACEHOLDER_TEACHERS = ("Docent",)
@@ -96,5 +101,6 @@ def unstaffed_courses(activities: DataFrame, teacher_list: DataFrame) -> DataFra
 def teaching_hours(activities: DataFrame, types: Sequence[str] = TEACHING_TYPES) -> DataFrame:
     """Described lessons of the given types and their hours per course; a lesson in two rooms counts once."""
     described = activities.where(F.col("activity_type").isin(list(types))).where("description IS NOT NULL")
-    lessons = described.select("course", "session_date", "start_ts", "seconds", "activity_name", "description").distinct()
+    lesson = ("course", "session_date", "start_ts", "seconds", "activity_name", "description")
+    lessons = described.select(*lesson).distinct()
     return lessons.groupBy("course").agg(F.count("*").alias("lessons"), in_hours(F.sum("seconds")).alias("hours"))

@@ -65,7 +65,9 @@ def programme_trend(months: DataFrame) -> DataFrame:
 def top_programmes(months: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The leading programmes of each `top_list`: by contact and size at the university, by span at the college."""
     totals = months.groupBy("source", "programme").agg(
-        F.expr("sum(contact_seconds) AS contact"), F.expr("sum(total_size) AS size"), F.expr("sum(span_seconds) AS span")
+        F.expr("sum(contact_seconds) AS contact"),
+        F.expr("sum(total_size) AS size"),
+        F.expr("sum(span_seconds) AS span"),
     )
     scores = totals.selectExpr(
         "source",
@@ -76,7 +78,8 @@ def top_programmes(months: DataFrame, places: int = TOP_PLACES) -> DataFrame:
             source, span, source <> 'uni' AND span <> 0
         ) AS (top_list, score, competes)""",
     )
-    return top_with_ties(scores.where("competes"), "score", ["top_list"], places).select("top_list", "source", "programme")
+    leaders = top_with_ties(scores.where("competes"), "score", ["top_list"], places)
+    return leaders.select("top_list", "source", "programme")
 
 
 def top_programme_trend(months: DataFrame, places: int = TOP_PLACES) -> DataFrame:

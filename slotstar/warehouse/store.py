@@ -13,7 +13,17 @@ PRODUCT = Dimension("product", ("product_name", "product_category", "product_sub
 CUSTOMER = Dimension("customer", ("customer_name", "province", "sales_region", "customer_segment"))
 RETURN_STATUS = Dimension("return_status", ("return_status",))
 STAR = Star(
-    ("order_id", "row_id", "order_date", "order_quantity", "sales_amount", "profit", "unit_price", "shipping_cost", "late"),
+    (
+        "order_id",
+        "row_id",
+        "order_date",
+        "order_quantity",
+        "sales_amount",
+        "profit",
+        "unit_price",
+        "shipping_cost",
+        "late",
+    ),
     (PRODUCT, CUSTOMER, RETURN_STATUS),
 )
 

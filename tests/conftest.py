@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from slotstar.session import build_session
+from slotstar.sources.tables import ALL_TABLES
 from tests import odd_data
-from tests.support import ALL_TABLES, write_table
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")

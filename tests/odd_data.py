@@ -60,7 +60,8 @@ def _export_line(rng: _Picker) -> dict:
     programme = rng.pick(["AB", "AB", "CD", f"P{rng.randrange(14)}"], ["ab", "", "#AB", "�", "\U0001f600"], 0.05)
     name = f"{programme} {rng.pick(['MOD07', 'M 1A'], ODD_TOKENS, 0.2)} {rng.choice(['Signals/HC01', 'Ethics/WC02'])}"
     keys = ["410000001", "410000002", "410000008"]
-    dates = [f"{day}-2-2015 00:00" for day in range(2, 8)] + ["2015-03-29 00:00:00", "2014-12-31", "2016-01-01 00:00:00"]
+    dates = [f"{day}-2-2015 00:00" for day in range(2, 8)]
+    dates += ["2015-03-29 00:00:00", "2014-12-31", "2016-01-01 00:00:00"]
     return {
         "export_year": rng.choice(["2013-2014", "2014-2015", "", "odd/label=*"]),
         "activity_name": rng.pick([name], ["MOD07", "AB MOD07", "MOD07 Signals", *ODD_TEXT], 0.04),
@@ -168,7 +169,8 @@ def _text_file(rng: _Picker, separator: str, usual: Sequence[str], odd: Sequence
         return '"' + value.replace('"', '""') + '"' if needs_quotes or rng.random() < 0.2 else value
 
     def record() -> str:
-        values = [rng.pick([value], [*odd, "", "NA", " NA", "#7", "é\x85ÿ", 'a;b,"c"', "a\r\nb\r", '"']) for value in usual]
+        awkward = ["", "NA", " NA", "#7", "é\x85ÿ", 'a;b,"c"', "a\r\nb\r", '"']
+        values = [rng.pick([value], [*odd, *awkward]) for value in usual]
         values = rng.pick([values], [values[:-1], [*values, ""], [], [" "]]) or []
         return separator.join(field(value or "") for value in values)
 
@@ -189,7 +191,7 @@ def _export_files(rng: _Picker) -> list[dict]:
     contents = [(kind, _text_file(rng, *layout)) for kind, layout in layouts.items() for _ in range(8)]
     contents += [*contents[::5], *((kind, b"") for kind in layouts)]
     rng.shuffle(contents)
-    return [{"file_name": f"{n}.csv", "kind": kind, "file_bytes": content} for n, (kind, content) in enumerate(contents)]
+    return _named_files(contents, "csv")
 
 
 def _workbook_files() -> list[dict]:
@@ -200,7 +202,14 @@ def _workbook_files() -> list[dict]:
         *(("college", content) for content in (college, b"not a workbook")),
         ("other", college),
     ]
-    return [{"file_name": f"{n}.xlsx", "kind": kind, "file_bytes": content} for n, (kind, content) in enumerate(contents)]
+    return _named_files(contents, "xlsx")
+
+
+def _named_files(contents: list[tuple[str, bytes]], extension: str) -> list[dict]:
+    return [
+        {"file_name": f"{number}.{extension}", "kind": kind, "file_bytes": content}
+        for number, (kind, content) in enumerate(contents)
+    ]
 
 
 def tables(seed: int = 1) -> dict[inputs.Table, list[dict]]:
@@ -208,7 +217,8 @@ def tables(seed: int = 1) -> dict[inputs.Table, list[dict]]:
     rng = _Picker(seed)
     english = ("collegeyear", "course", "coursename", "teachernr", "teacher_lastname")
     dutch = ("collegejaar", "cursus", "cursusnaam", "medewerker")
-    names = [("AB", "B Zoology"), ("AB", "B Art"), ("AB", None), ("CD", "B"), ("P1", None), (None, "M Lost"), ("X", "M Unused")]
+    names = [("AB", "B Zoology"), ("AB", "B Art"), ("AB", None), ("CD", "B"), ("P1", None)]
+    names += [(None, "M Lost"), ("X", "M Unused")]
     sessionless_export = {"export_year": "2099-2100"}
     return {
         inputs.UNI_ACTIVITIES: rng.numbered([sessionless_export, *(_export_line(rng) for _ in range(2500))], "line_no"),
@@ -222,7 +232,10 @@ def tables(seed: int = 1) -> dict[inputs.Table, list[dict]]:
         inputs.WHOLESALE_LINES: [_wholesale_line(rng) for _ in range(200)] * 2,
         inputs.STORE_ORDER_LINES: rng.numbered([_store_line(rng) for _ in range(400)], "row_id"),
         inputs.STORE_RETURNS: [
-            {"order_id": rng.choice([7, rng.randrange(200)]), "status": rng.pick(["Returned"], ["Lost", "returned"], 0.4)}
+            {
+                "order_id": rng.choice([7, rng.randrange(200)]),
+                "status": rng.pick(["Returned"], ["Lost", "returned"], 0.4),
+            }
             for _ in range(120)
         ],
         inputs.CHOLESTEROL_EXAMS: rng.numbered([_exam(rng) for _ in range(400)], "exam_id"),

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from slotstar import catalog
 from slotstar.sources import tables
 
-ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, tables.Table)]
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -60,10 +58,11 @@ def export_line(line_no: int, **changes) -> dict:
 def sql_result(folder: str, name: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for one of the library's SQL statements."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
+        for table in tables.ALL_TABLES:
             path = Path(table.path(str(folder)))
             if path.exists():
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
         result = connection.execute(catalog.duckdb_sql(name))
         return [column[0] for column in result.description], result.fetchall()
 

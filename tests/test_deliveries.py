@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import datetime
 from decimal import Decimal
@@ -34,7 +35,8 @@ def month_first_date(text):
 
 
 def amount(text):
-    return Decimal(text).quantize(Decimal("0.01")) + 0 if re.fullmatch(r"-?[0-9]{1,16}(\.[0-9]{1,2})?", text or "") else None
+    readable = re.fullmatch(r"-?[0-9]{1,16}(\.[0-9]{1,2})?", text or "")
+    return Decimal(text) + Decimal("0.00") if readable else None
 
 
 def typed_record(kind, fields):
@@ -112,7 +114,8 @@ def test_teacher_sheets_read_the_same_however_text_is_stored(spark, tmp_path):
         9: [2017.5, "007"],
         10: [2**31, Decimal("12.0")],
     }
-    folder = land(tmp_path, WORKBOOK_FILES, "teachers", shared=workbook(sheet), inline=workbook(sheet, share_text=False))
+    files = {"shared": workbook(sheet), "inline": workbook(sheet, share_text=False)}
+    folder = land(tmp_path, WORKBOOK_FILES, "teachers", **files)
     rows = [
         (5, 2017, "410000001", " Señales <&> ", "T1", "Öğüt"),
         (6, None, "410000002", None, "1" + "0" * 21, None),
@@ -132,14 +135,20 @@ def test_college_sheets_go_by_header(spark, tmp_path):
         5: [None, None, Decimal("1E+999"), Decimal("1E+999")],
     }
     found = ingest.read_college_workbooks(spark, land(tmp_path, WORKBOOK_FILES, "college", sheet=workbook(sheet)))
-    expected = [(2, "EA1VA", 0.3541666666666667, 42038, None), (3, "12", *[None] * 3), (4, *[None] * 4), (5, *[None] * 4)]
+    expected = [
+        (2, "EA1VA", 0.3541666666666667, 42038, None),
+        (3, "12", None, None, None),
+        (4, None, None, None, None),
+        (5, None, None, None, None),
+    ]
     assert_same_rows(found.select("row_no", "class_code", "start_fraction", "date_serial", "end_fraction"), expected, 0)
 
 
 def test_formatted_runs_formulas_and_cells_without_addresses(spark, tmp_path):
     runs = "<si><r><t>Sig</t></r><r><t>nals_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     cells = '<c><v>2017</v></c><c t="str"><f>"C"&amp;1</f><v>C1</v></c><c t="s"><v>0</v></c>'
-    folder = land(tmp_path, WORKBOOK_FILES, "teachers", sheet=workbook_from_xml(f'<row r="4"/><row>{cells}</row>', runs))
+    sheet = workbook_from_xml(f'<row r="4"/><row>{cells}</row>', runs)
+    folder = land(tmp_path, WORKBOOK_FILES, "teachers", sheet=sheet)
     assert_same_rows(ingest.read_teacher_workbooks(spark, folder), [("sheet", 5, 2017, "C1", "Signals\r", None, None)])
 
 
@@ -159,6 +168,19 @@ def test_a_damaged_workbook_gives_no_rows_and_is_quarantined(spark, tmp_path):
     assert {row["file_name"] for row in quarantine.collect()} == set(damaged)
 
 
+def test_no_random_damage_stops_the_workbook_reader(spark, tmp_path):
+    # The damage is made up for the test: a few bytes of each copy are overwritten.
+    rng, whole = random.Random(1), workbook({5: [2017, "C1"]})
+    copies = {f"copy{number}": bytearray(whole) for number in range(3000)}
+    for copy in copies.values():
+        for _ in range(rng.choice([1, 3])):
+            copy[rng.randrange(len(whole))] = rng.choice([0, 12, 14, 255, rng.randrange(256)])
+    folder = land(tmp_path, WORKBOOK_FILES, "teachers", **copies)
+    rows = ingest.read_teacher_workbooks(spark, folder, f"{folder}/out")
+    assert rows.drop("file_name").distinct().collect() == [(5, 2017, "C1", None, None, None)]
+    assert rows.count() + OutputFolder(spark, f"{folder}/out").read("quarantine/teachers").count() == len(copies)
+
+
 def test_the_load_stores_what_the_readers_read(spark, any_dir, tmp_path):
     manifest = ingest.timetable_sources_load(spark, any_dir, str(tmp_path))
     readers = {

@@ -161,7 +161,9 @@ def test_a_split_is_exact_per_stratum_and_ignores_row_order(spark):
 
 
 def test_bootstrap_draws_are_independent_poisson_counts(spark):
-    draws = sampling.with_bootstrap_draws(spark.range(40_000), "id", ["one", "two"], seed=7).toPandas()
+    lotteries = [sampling.lottery_number("id", 7, name).alias(name) for name in ("one", "two")]
+    numbered = spark.range(40_000).select(*lotteries)
+    draws = numbered.select(*(sampling.times_drawn(name).alias(name) for name in numbered.columns)).toPandas()
     for count in range(4):
         assert (draws["one"] == count).mean() == pytest.approx(math.exp(-1) / math.factorial(count), abs=0.01)
     assert abs(draws["one"].corr(draws["two"])) < 0.02
@@ -194,5 +196,9 @@ def test_histogram_lists_empty_bins_and_closes_the_last(spark):
 
 def test_profile_counts_null_as_a_value_and_lists_empty_tables(spark):
     rows = inline_table(spark, [(1, "a"), (2, "A"), (3, None), (4, None)], "id bigint, name string")
-    expected = [("full", "id", "bigint", 4, 0, 4), ("full", "name", "string", 4, 2, 3), ("none", "id", "bigint", 0, 0, 0)]
+    expected = [
+        ("full", "id", "bigint", 4, 0, 4),
+        ("full", "name", "string", 4, 2, 3),
+        ("none", "id", "bigint", 0, 0, 0),
+    ]
     assert_same_rows(profile_tables({"full": rows, "none": spark.range(0)}), expected)
