@@ -7,6 +7,8 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from slotstar import catalog
 from slotstar.session import build_session
 from slotstar.sources.database import Connection
@@ -64,8 +66,7 @@ def _value_of(parameter: inspect.Parameter, options: argparse.Namespace) -> obje
     return dataclasses.replace(parameter.default, **{field: getattr(options, field) for field in fields})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def _run(options: argparse.Namespace) -> None:
     query = catalog.queries()[options.name]
     settings = {parameter.name: _value_of(parameter, options) for parameter in _settings_of(query)}
 
@@ -75,3 +76,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = OutputFolder(spark, options.output_dir).save(options.name, result)
     if options.show:
         result.show(options.show, truncate=False)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    try:
+        _run(options)
+    except (ValueError, AnalysisException) as error:
+        raise SystemExit(f"slotstar {options.name}: {error}") from error

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.plans import inputs
-from slotstar.session import pin
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import UNI_ACTIVITIES, check_inputs
 from slotstar.timetable import activities, quality
@@ -26,7 +25,6 @@ def course_code_validation(spark: SparkSession, input_dir: str, output_dir: str
 def activity_reject_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each export's lines by outcome, and write the dropped ones with their reason to `quarantine`."""
     check_inputs(spark, input_dir, UNI_ACTIVITIES)
-    verdicts = pin(quality.line_verdicts(inputs.uni_parsed(spark, input_dir)))
-    audited = quality.with_outcomes(inputs.uni_lines(spark, input_dir), verdicts)
-    OutputFolder(spark, output_dir).save("quarantine", audited.where(audited["outcome"] != quality.KEPT))
-    return quality.outcome_shares(audited)
+    lines = UNI_ACTIVITIES.read(spark, input_dir)
+    dropped = quality.dropped_lines(lines, inputs.uni_parsed(spark, input_dir))
+    return quality.outcome_shares(lines, OutputFolder(spark, output_dir).save("quarantine", dropped))

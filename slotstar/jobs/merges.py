@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.plans import inputs
+from slotstar.sources import filesystem
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import STORE_ORDER_LINES, UNI_ACTIVITIES, UNI_PROGRAMMES, check_inputs
@@ -38,27 +39,38 @@ def _years(rows: DataFrame, column: str) -> list:
     return sorted(labels, key=lambda label: (label is None, label))
 
 
+def _cleaned_exports(spark: SparkSession, input_dir: str, exports: list[str]) -> dict[str, DataFrame]:
+    """Each export's sessions, cleaned on its own. One pass stages them all, and a merge reads only its partition."""
+    if not exports:
+        return {}
+    parsed = inputs.uni_parsed(spark, input_dir).where(F.col("export_year").isin(exports))
+    numbered = parsed.withColumn("export_no", F.array_position(F.lit(exports), parsed["export_year"]))
+    sessions = cohorts.session_table(numbered, UNI_PROGRAMMES.read(spark, input_dir), "export_no")
+    staged = OutputFolder(spark).save("exports", sessions, partition_by=["export_no"])
+    return {export: staged.where(f"export_no = {number}").drop("export_no") for number, export in enumerate(exports, 1)}
+
+
 def cohort_sessions_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the yearly exports one by one into the table `sessions`, and return the `merge_log`."""
     check_inputs(spark, input_dir, UNI_ACTIVITIES, UNI_PROGRAMMES)
     output = OutputFolder(spark, output_dir)
-    exports = _years(UNI_ACTIVITIES.read(spark, input_dir), "export_year")
-
-    # One pass cleans every export on its own; each merge then reads only its export's partition.
-    export_no = F.array_position(F.lit(exports).cast("array<string>"), F.col("export_year"))
-    parsed = inputs.uni_parsed(spark, input_dir).withColumn("export_no", export_no)
-    cleaned = cohorts.session_table(parsed, UNI_PROGRAMMES.read(spark, input_dir), "export_no")
-    staged = OutputFolder(spark).save("exports", cleaned, partition_by=["export_no"])
-
     table = session_store(spark, output.root)
     stored_rows = cache(lambda version: table.read(version).count())
-    log = []
-    for number, export in enumerate(exports, start=1):
-        offer = staged.where(staged["export_no"] == number).drop("export_no")
-        version = table.upsert(export, cohorts.session_changes(table.read(), offer))
-        offered, inserted = offer.count(), stored_rows(version) - stored_rows(version - 1)
-        log.append((export, offered, inserted, offered - inserted, stored_rows(version)))
-    return output.save("merge_log", inline_table(spark, log, _MERGE_LOG_SCHEMA))
+
+    log = {}
+    if filesystem.is_committed(spark, output.path("merge_log")):
+        log = {entry["export_year"]: tuple(entry) for entry in output.read("merge_log").collect()}
+    unlogged = [export for export in _years(UNI_ACTIVITIES.read(spark, input_dir), "export_year") if export not in log]
+
+    # An export that a stopped run merged but did not log is not merged again, only counted at its version.
+    for export, sessions in _cleaned_exports(spark, input_dir, unlogged).items():
+        version = table.upsert(export, cohorts.session_changes(table.read(), sessions))
+        offered, inserted = sessions.count(), stored_rows(version) - stored_rows(version - 1)
+        log[export] = (export, offered, inserted, offered - inserted, stored_rows(version))
+
+    stored_log = output.save("merge_log", inline_table(spark, log.values(), _MERGE_LOG_SCHEMA))
+    filesystem.commit(spark, output.path("merge_log"))
+    return stored_log
 
 
 def store_customer_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

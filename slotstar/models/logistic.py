@@ -13,10 +13,13 @@ from slotstar.models.cells import INTERCEPT, CellTable, Indicators, Sample, inde
 from slotstar.models.distributions import normal_two_sided, reported
 from slotstar.models.metrics import Confusion
 
-# A fit takes under ten steps unless some level holds only one class. That level's coefficient has no
-# finite optimum and grows by about 1 per step, so the limit leaves its probability at 0 or 1.
-_MAX_STEPS = 30
-_CONVERGED = 1e-10
+# A fit ends when a step lowers the deviance by less than this. That takes under ten steps, or about
+# thirty if some level holds only one class, whose coefficient has no finite optimum.
+_CONVERGED = 1e-9
+_MAX_STEPS = 200
+
+# No coefficient moves further in one step, so none jumps to where the likelihood is too flat to return.
+_LONGEST_STEP = 3.0
 
 
 def _design(indicators: Indicators, cells: pd.DataFrame) -> np.ndarray:
@@ -108,13 +111,15 @@ def fit_logistic(table: CellTable, sample: Sample) -> LogisticModel:
     for _ in range(_MAX_STEPS):
         step = np.zeros(len(terms))
         step[used] = invert(information[np.ix_(used, used)]) @ score[used]
-        if np.abs(step).max() < _CONVERGED:
-            break
+        expected_gain = score @ step
+        step /= max(np.abs(step).max() / _LONGEST_STEP, 1)
         # A step that overshoots is halved until the deviance no longer rises beyond rounding.
         while (trial := _evaluate(table, sample, indicators, coefficients + step))[0] > deviance * (1 + 1e-12):
             step /= 2
         coefficients = coefficients + step
         deviance, score, information = trial
+        if expected_gain < _CONVERGED:
+            break
 
     variances = np.diag(invert(information[np.ix_(used, used)]))
     classes = sample.class_sizes(table)

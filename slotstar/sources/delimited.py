@@ -8,7 +8,6 @@ quantifiers are possessive: they take linear time and constant stack on fields o
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,39 +37,55 @@ class DelimitedFormat:
     missing_values: tuple[str, ...] = ("", "NA")
 
 
-def _field_values(record: str, layout: DelimitedFormat) -> Column:
-    """A record's fields without their quotes; null where they spell a missing value."""
+def _by_kind(layouts: Sequence[DelimitedFormat], expression: Callable[[DelimitedFormat], Column]) -> Column:
+    """An expression that follows the layout of each row's own kind."""
+    return F.coalesce(*(F.when(F.col("kind") == layout.kind, expression(layout)) for layout in layouts))
+
+
+def _field_texts(layout: DelimitedFormat) -> Column:
+    """The fields of a `record` without their quotes; null where they spell a missing value."""
     separator = re.escape(layout.separator)
     one_field = f"({_QUOTED_FIELD}|[^{separator}]*+){separator}"
     missing = [spelling for value in layout.missing_values for spelling in (value, f'"{value}"')]
 
-    def value_of(raw: Column) -> Column:
+    def text_of(raw: Column) -> Column:
         inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.isin(missing), None).when(raw.like('"%"'), inside).otherwise(raw)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(layout.separator)), F.lit(one_field), 1), value_of)
+    return F.transform(F.regexp_extract_all(F.concat("record", F.lit(layout.separator)), F.lit(one_field), 1), text_of)
 
 
-def parse_records(files: DataFrame, layout: DelimitedFormat) -> DataFrame:
-    """Every record after the header of the files of this kind; empty lines are not records.
+def _of_kinds(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
+    return files.where(files["kind"].isin([layout.kind for layout in layouts]))
 
-    Has `file_name`, `record_no`, the raw `record`, the declared columns, and the `reason` for a rejection.
-    """
-    text = F.decode("file_bytes", layout.encoding)
-    numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("place", "record")
-    records = files.where(F.col("kind") == layout.kind).select("file_name", numbered).where("place > 0")
-    records = spread(records, F.expr("hash(file_name, place div 256)"))
 
-    texts = records.withColumn("_fields", evaluated_once(_field_values("record", layout))).withColumns(
-        {name: F.get("_fields", place) for place, name in enumerate(layout.columns)}
-    )
-    typed = texts.withColumns({name: parse(texts[name]) for name, parse in layout.parsers.items()})
+def _split(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
+    """Every `record` after the header, with its `record_no` and its `fields`. Empty lines are not records."""
+    text = _by_kind(layouts, lambda layout: F.decode("file_bytes", layout.encoding))
+    numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record")
+    records = _of_kinds(files, layouts).select("file_name", "kind", numbered).where("record_no > 0")
+    dealt_out = spread(records, F.expr("hash(file_name, record_no div 256)"))
+    return dealt_out.withColumn("fields", evaluated_once(_by_kind(layouts, _field_texts)))
+
 
-    reason = F.when(F.size("_fields") != len(layout.columns), "wrong_field_count")
+def _value(layout: DelimitedFormat, name: str) -> Column:
+    text = F.get("fields", layout.columns.index(name))
+    return layout.parsers[name](text) if name in layout.parsers else text
+
+
+def _rejection(layout: DelimitedFormat) -> Column:
+    """Why a record is rejected, or null."""
+    reason = F.when(F.size("fields") != len(layout.columns), "wrong_field_count")
     for name in layout.required:
-        reason = reason.when(F.isnull(name), f"unreadable_{name}")
-    record_no = F.expr("bigint(place) AS record_no")
-    return typed.select("file_name", record_no, *layout.columns, "record", reason.alias("reason"))
+        reason = reason.when(_value(layout, name).isNull(), f"unreadable_{name}")
+    return reason
+
+
+def parse_records(files: DataFrame, layout: DelimitedFormat) -> DataFrame:
+    """The records of one kind of file: their place, declared columns, raw text and any `reason` to reject them."""
+    place = ("file_name", F.col("record_no").cast("bigint"))
+    values = (_value(layout, name).alias(name) for name in layout.columns)
+    return _split(files, [layout]).select(*place, *values, "record", _rejection(layout).alias("reason"))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -88,14 +103,13 @@ def audit_files(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFra
 
     Files are compared by SHA-256 digest, so their bytes are never shuffled.
     """
-    per_kind = (parse_records(files, layout).select("file_name", "reason") for layout in layouts)
-    verdicts = reduce(DataFrame.union, per_kind)
+    verdicts = _split(files, layouts).withColumn("reason", _by_kind(layouts, _rejection))
     counts = verdicts.groupBy("file_name").agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(reason IS NULL) AS accepted"),
         F.expr("count(reason) AS rejected"),
     )
-    listed = files.where(F.col("kind").isin([layout.kind for layout in layouts])).selectExpr(
+    listed = _of_kinds(files, layouts).selectExpr(
         "file_name", "kind", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS digest"
     )
     originals = listed.groupBy("digest").agg(F.min("file_name").alias("original"))

@@ -1,10 +1,12 @@
 """Reading an input table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from slotstar.session import runs_on_one_machine
 from slotstar.sources import filesystem
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import Table
@@ -13,6 +15,8 @@ from slotstar.sources.upserts import UpsertTable
 # The number of micro-batches over which a first run spreads the backlog.
 BATCHES = 3
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def _split_file(table: Table, input_dir: str, output: OutputFolder, batches: int) -> str:
     """Copy a table that is one file into a folder of many, once, because a stream advances by whole files."""
@@ -27,6 +31,8 @@ def _split_file(table: Table, input_dir: str, output: OutputFolder, batches: int
 
 def read_stream(table: Table, input_dir: str, output: OutputFolder, batches: int = BATCHES) -> DataFrame:
     """Stream a table's files with its declared schema. Files added to its folder come in on the next run."""
+    if batches < 1:
+        raise ValueError("A stream needs at least one batch.")
     spark, folder = output.spark, table.path(input_dir)
     table.check(spark, input_dir)
     if not filesystem.is_folder(spark, folder):
@@ -36,19 +42,36 @@ def read_stream(table: Table, input_dir: str, output: OutputFolder, batches: int
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """In local mode, give a stream that starts in the block at most one state partition per core.
+
+    State partitions are never merged and each commits files in every batch, so Spark's default of 200
+    would take most of a local run. A cluster's setting is left alone.
+    """
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    if runs_on_one_machine(spark):
+        spark.conf.set(_PARTITIONS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
+
+
 def catch_up(updates: DataFrame, output: OutputFolder, apply_batch: Callable[[DataFrame, str], object]) -> None:
     """Hand each batch of changed aggregate rows, with the batch's name, to `apply_batch`.
 
     After a stop Spark replays the unfinished batch with the same rows under the same name, so
     applying each name once gives exactly-once results.
     """
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: apply_batch(rows, f"micro-batch {batch_id}"))
         .option("checkpointLocation", output.path("progress"))
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_sized_for_machine(output.spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -157,7 +157,9 @@ def limit_sweep(days: DataFrame, rules: DataFrame) -> DataFrame:
     )
     sides = {"days_under": "<", "days_at": "=", "days_over": ">"}
     counts = [F.expr(f"sum(if(seconds {side} limit_seconds, days, 0)) AS {name}") for name, side in sides.items()]
-    return rules.distinct().join(lengths, "measure", "left").groupBy(*rules.columns).agg(*counts)
+    # The bare rules are appended, so that a rule without any days still gets its row.
+    compared = lengths.join(rules.distinct(), "measure").unionByName(rules, allowMissingColumns=True)
+    return compared.groupBy(*rules.columns).agg(*counts)
 
 
 def programme_days(activities: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

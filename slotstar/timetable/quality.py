@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.numeric import percentage
-from slotstar.operators.joins import with_group_total
 from slotstar.operators.numbering import number_within
 from slotstar.operators.profile import value_counts
 from slotstar.timetable.activities import has_course_code
@@ -16,11 +15,8 @@ KEPT = "kept"
 _SKETCH_BITS = 14
 
 
-def line_verdicts(parsed: DataFrame) -> DataFrame:
-    """The `outcome` of every line that is kept as a cohort session or cannot be one.
-
-    The lines that are missing from the result are duplicates of a kept line.
-    """
+def _line_verdicts(parsed: DataFrame) -> DataFrame:
+    """The `outcome` of every line that is kept as a cohort session or cannot be one; the rest are duplicates."""
     outcome = (
         F.when(~has_course_code(), "no_course_code")
         .when(F.isnull("cohort"), "no_cohort")
@@ -29,21 +25,27 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
     )
     # Usable lines compete for their session; every other line forms a group of its own.
     alone = F.when(F.col("outcome") != KEPT, F.col("line_no"))
-    firsts = with_cohort(parsed).withColumn("outcome", outcome).groupBy("outcome", *SESSION_KEY, alone)
-    verdicts = firsts.agg(F.min("line_no").alias("line_no"))
-    return verdicts.select("line_no", "outcome")
+    rivals = with_cohort(parsed).withColumn("outcome", outcome).groupBy("outcome", *SESSION_KEY, alone)
+    return rivals.agg(F.min("line_no").alias("line_no")).select("line_no", "outcome")
 
 
-def with_outcomes(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every raw line with its `outcome`. The join is on the unique line number, so it has no hot key."""
-    return lines.join(verdicts, "line_no", "left").fillna({"outcome": "duplicate"})
+def dropped_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The raw lines that do not become a cohort session, unchanged, with the reason as `outcome`.
 
-
-def outcome_shares(audited: DataFrame) -> DataFrame:
-    """Lines per export and outcome, and their percentage of the export."""
-    counts = audited.groupBy("export_year", "outcome").agg(F.count("*").alias("lines"))
-    shares = with_group_total(counts, "lines", ["export_year"], "export_lines")
-    return shares.withColumn("percentage", percentage("lines", "export_lines")).drop("export_lines")
+    The verdicts are joined back on the unique line number, so a much repeated session is no hot key.
+    """
+    judged = lines.join(_line_verdicts(parsed), "line_no", "left").fillna({"outcome": "duplicate"})
+    return judged.where(judged["outcome"] != KEPT)
+
+
+def outcome_shares(lines: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Lines per export and outcome, and their percentage of the export. What was not dropped is kept."""
+    totals = lines.groupBy("export_year").agg(F.count("*").alias("total"))
+    reasons = dropped.groupBy("export_year", "outcome").agg(F.count("*").alias("lines"))
+    balance = totals.union(reasons.selectExpr("export_year", "-lines"))
+    kept = balance.groupBy("export_year").agg(F.lit(KEPT), F.sum("total"))
+    outcomes = reasons.union(kept).where("lines > 0").join(totals, "export_year")
+    return outcomes.withColumn("percentage", percentage("lines", "total")).drop("total")
 
 
 def reconcile_programmes(activities: DataFrame, programmes: DataFrame) -> DataFrame:

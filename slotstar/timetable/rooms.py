@@ -49,9 +49,9 @@ def booked_time(bookings: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return totals.withColumn("hours", in_hours("seconds"))
 
 
-def room_days(sessions: DataFrame) -> DataFrame:
-    """Booked time per room and date, counting only the first session per room and start."""
-    firsts = keep_first(sessions.where("room IS NOT NULL"), ["room", "start_ts"], "line_no")
+def room_days(sessions: DataFrame, same_booking: Sequence[str] = ("start_ts",)) -> DataFrame:
+    """Booked time per room and date. Of a room's sessions that agree in `same_booking`, the first counts."""
+    firsts = keep_first(sessions.where("room IS NOT NULL"), ["room", *same_booking], "line_no")
     return booked_time(firsts, ["room", "session_date"])
 
 

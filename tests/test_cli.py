@@ -28,6 +28,19 @@ def test_limits_are_options_of_a_job(spark, sample_dir, tmp_path):
     assert {row["percentage"] for row in report.collect()} == {100}
 
 
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["stream_store_returns", "--batches", "0"], "at least one batch"),
+        (["cohort_compliance_report", "--cohort-day-ends-at", "noon"], "last_end"),
+        (["sales_by_product"], "Path does not exist"),
+    ],
+)
+def test_a_mistake_ends_in_one_line(spark, tmp_path, arguments, message):
+    with pytest.raises(SystemExit, match=message):
+        cli.main([*arguments, "--input", str(tmp_path)])
+
+
 def test_a_connection_comes_from_a_file(spark, sample_dir, tmp_path):
     connection = embedded_connection(spark)
     (tmp_path / "mart.json").write_text(json.dumps({"url": connection.url, "schema": connection.schema}))
