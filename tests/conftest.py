@@ -17,9 +17,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # The tests run many small plans several times each, so compiling is most of their work.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

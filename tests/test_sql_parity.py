@@ -1,11 +1,28 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slotstar import catalog
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, running a few at a time; on tables this small one alone keeps a single core busy."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(catalog.queries()[name](spark, folders[tables]), folders[tables], name)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in catalog.queries() if catalog.has_sql(name)])
-def test_query_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(catalog.queries()[name](spark, any_dir), any_dir, name)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
