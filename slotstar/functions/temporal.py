@@ -94,6 +94,11 @@ def in_hours(seconds: Column | str) -> Column:
     return F.try_divide(seconds, F.lit(float(SECONDS_PER_HOUR)))
 
 
+def sum_hours(hours: Column) -> Column:
+    """Aggregate: the sum of published hours, exact to the second."""
+    return in_hours(F.sum(F.rint(hours * SECONDS_PER_HOUR)))
+
+
 def whole_seconds(hours: float) -> int:
     """A limit in decimal hours as whole seconds: 8.15 is 29340."""
     return round(hours * SECONDS_PER_HOUR)

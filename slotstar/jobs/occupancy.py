@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotstar.functions.temporal import SECONDS_PER_HOUR, in_hours
+from slotstar.functions.temporal import sum_hours
 from slotstar.plans import inputs
 from slotstar.session import pin
 from slotstar.sources.outputs import OutputFolder
@@ -14,11 +14,8 @@ from slotstar.timetable import rooms
 
 
 def _control_totals(name: str, report: DataFrame) -> DataFrame:
-    """Rows and summed hours, or else bookings, per year. Hours add up as seconds, so reports agree exactly."""
-    if "hours" in report.columns:
-        total = in_hours(F.sum(F.round(report["hours"] * SECONDS_PER_HOUR)))
-    else:
-        total = F.sum("bookings").cast("double")
+    """Per year, a report's rows and its summed hours or, if it has none, bookings."""
+    total = sum_hours(report["hours"]) if "hours" in report.columns else F.sum("bookings").cast("double")
     years = report.groupBy("year").agg(F.count("*").alias("row_count"), total.alias("total"))
     return years.select(F.lit(name).alias("report"), "*")
 
@@ -33,11 +30,10 @@ def occupancy_report_export(
     check_inputs(spark, input_dir, UNI_ACTIVITIES)
     output = OutputFolder(spark, output_dir, file_format)
     typed_bookings = pin(rooms.distinct_bookings(inputs.uni_parsed(spark, input_dir), "activity_type"))
-    bookings = typed_bookings.drop("activity_type").distinct()
     reports = {
-        "rooms": rooms.yearly_occupancy(bookings),
-        "buildings": rooms.building_hours(bookings),
+        "rooms": rooms.yearly_occupancy(typed_bookings.drop("activity_type").distinct()),
         "activity_mix": rooms.activity_mix(typed_bookings),
     }
     stored = output.save_all(reports, partition_by=["year"])
+    stored["buildings"] = output.save("buildings", rooms.building_hours(stored["rooms"]), partition_by=["year"])
     return reduce(DataFrame.union, (_control_totals(name, report) for name, report in stored.items()))

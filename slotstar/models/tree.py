@@ -2,7 +2,7 @@
 
 The tree grows a level at a time; each level needs the counts per node and category, one sum over the
 cells. Ordering a factor's categories by event rate and cutting that order finds the best of all
-their subsets, so every split is exact.
+their subsets, so every split is exact. Spark ML's two-class tree can miss that subset.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

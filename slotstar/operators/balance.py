@@ -1,0 +1,19 @@
+"""Keeping all cores busy on inputs that are small but costly to parse."""
+
+from pyspark.sql import Column, DataFrame
+
+# By default Spark cuts a stored table into no smaller pieces than this.
+SCAN_PIECE_BYTES = 4 * 2**20
+
+# A delivered file cannot be cut at all. The largest that Spark can hold takes about this much, compressed.
+DELIVERY_PIECE_BYTES = 256 * 2**20
+
+
+def spread(rows: DataFrame, key: Column | str, piece_bytes: int = SCAN_PIECE_BYTES) -> DataFrame:
+    """Deal rows out over the cores by `key`, if they may come in too few pieces to occupy half of them.
+
+    A large table has pieces enough and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, key) if stored_bytes < piece_bytes * cores / 2 else rows

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.models import births
+from slotstar.operators.balance import spread
 from slotstar.session import pin
 from slotstar.sources import tables
 from slotstar.timetable import activities, cohorts, college, teachers
@@ -12,7 +13,7 @@ from slotstar.warehouse import store, wholesale
 
 def uni_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The raw export lines. If spread, they move in runs, so neighbouring duplicates still share a task."""
-    return tables.spread(tables.UNI_ACTIVITIES.read(spark, input_dir), F.shiftright("line_no", 8))
+    return spread(tables.UNI_ACTIVITIES.read(spark, input_dir), F.shiftright("line_no", 8))
 
 
 def uni_parsed(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def room_occupancy_yearly(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def building_occupancy_yearly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each building's booked hours per calendar year."""
-    return rooms.building_hours(_bookings(spark, input_dir))
+    return rooms.building_hours(rooms.room_years(_bookings(spark, input_dir)))
 
 
 def building_occupancy_targets(

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
+from slotstar.operators.balance import DELIVERY_PIECE_BYTES, spread
 from slotstar.operators.joins import null_safe_join
-from slotstar.sources.tables import spread
 
 # Text between quotes may hold line breaks. A quote that is never closed is an ordinary character.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
@@ -64,7 +64,7 @@ def _split(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
     text = _by_kind(layouts, lambda layout: F.decode("file_bytes", layout.encoding))
     numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record")
     records = _of_kinds(files, layouts).select("file_name", "kind", numbered).where("record_no > 0")
-    dealt_out = spread(records, F.expr("hash(file_name, record_no div 256)"))
+    dealt_out = spread(records, F.expr("hash(file_name, record_no div 256)"), DELIVERY_PIECE_BYTES)
     return dealt_out.withColumn("fields", evaluated_once(_by_kind(layouts, _field_texts)))
 
 

@@ -1,7 +1,5 @@
 """The few file operations that Spark's readers do not offer, on any file system that Spark can reach."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -31,12 +29,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named by a percent-encoded URI as `DataFrame.inputFiles` gives it."""
-    system, location = _resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside `path`; none if it does not exist."""
     system, location = _resolve(spark, path)

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotstar.operators.balance import DELIVERY_PIECE_BYTES, spread
 from slotstar.session import pin
-from slotstar.sources.tables import spread
 from slotstar.sources.xlsx import Cell, first_sheet_rows
 
 # What a cut-off, encrypted or otherwise damaged workbook raises.
@@ -90,7 +90,8 @@ def parse_sheets(files: DataFrame, layout: SheetFormat) -> DataFrame:
                     sheet = as_batch(file_name, [{"reason": repr(error)}])
                 yield sheet
 
-    workbooks = spread(files.where(F.col("kind") == layout.kind).select("file_name", "file_bytes"), "file_name")
+    of_kind = files.where(F.col("kind") == layout.kind).select("file_name", "file_bytes")
+    workbooks = spread(of_kind, "file_name", DELIVERY_PIECE_BYTES)
     decoded = workbooks.mapInArrow(decode, ", ".join(["row_no bigint", *(f"`{name}` string" for name in names)]))
     typed = (f"try_cast(`{column.name}` AS {column.data_type}) AS `{column.name}`" for column in layout.columns)
     return pin(decoded.selectExpr("file_name", "row_no", *typed, "reason"))

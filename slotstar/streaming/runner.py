@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotstar.operators.balance import spread
 from slotstar.session import runs_on_one_machine
 from slotstar.sources import filesystem
 from slotstar.sources.outputs import OutputFolder
@@ -24,7 +26,8 @@ def _split_file(table: Table, input_dir: str, output: OutputFolder, batches: int
     if not filesystem.is_committed(spark, folder):
         rows = table.read(spark, input_dir)
         rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        runs_of_ids = F.shiftright(rows.columns[0], 8)
+        spread(rows, runs_of_ids).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
         filesystem.commit(spark, folder)
     return folder
 

@@ -57,7 +57,7 @@ def stream_room_occupancy(
     parsed = activities.parse_activities(read_stream(UNI_ACTIVITIES, input_dir, output, batches))
     bookings = rooms.distinct_bookings(parsed.where("room IS NOT NULL AND session_date IS NOT NULL"))
     month = F.date_format("session_date", "yyyy/MM").alias("month")
-    months = rooms.booked_time(bookings, ["room", month]).drop("seconds")
+    months = rooms.booked_time(bookings, ["room", month])
 
     table = UpsertTable(spark, output.path("room_months"), months.schema, ["room", "month"])
     catch_up(months, output, partial(store_updates, table))

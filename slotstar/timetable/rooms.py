@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.numeric import percentage
-from slotstar.functions.temporal import in_hours
+from slotstar.functions.temporal import in_hours, sum_hours
 from slotstar.functions.text import without_first
 from slotstar.operators.dedup import keep_first
 from slotstar.operators.intervals import daily_coverage
@@ -43,10 +43,9 @@ def distinct_bookings(parsed: DataFrame, *also_by: str) -> DataFrame:
 
 
 def booked_time(bookings: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """The number of `bookings` that have a room, and their `seconds` and `hours`, per group."""
-    totals = bookings.where("room IS NOT NULL").groupBy(*by)
-    totals = totals.agg(F.count("*").alias("bookings"), F.sum("seconds").alias("seconds"))
-    return totals.withColumn("hours", in_hours("seconds"))
+    """The number of `bookings` that have a room, and their `hours`, per group."""
+    groups = bookings.where("room IS NOT NULL").groupBy(*by)
+    return groups.agg(F.count("*").alias("bookings"), in_hours(F.sum("seconds")).alias("hours"))
 
 
 def room_days(sessions: DataFrame, same_booking: Sequence[str] = ("start_ts",)) -> DataFrame:
@@ -62,7 +61,7 @@ def _date_count(sessions: DataFrame) -> Column:
 def session_occupancy(sessions: DataFrame, day_hours: float = TEACHING_DAY_HOURS) -> DataFrame:
     """Each room's hours of cohort sessions, and their fraction of all teaching days."""
     sessions = pin(sessions.select("line_no", "room", "session_date", "start_ts", "seconds"))
-    rooms = room_days(sessions).groupBy("room").agg(in_hours(F.sum("seconds")).alias("hours"))
+    rooms = room_days(sessions).groupBy("room").agg(sum_hours(F.col("hours")).alias("hours"))
     return rooms.withColumn("occupancy", F.col("hours") / (_date_count(sessions) * day_hours))
 
 
@@ -78,11 +77,15 @@ def day_and_evening_occupancy(
     )
 
 
+def room_years(bookings: DataFrame) -> DataFrame:
+    """Bookings and hours per calendar year and room."""
+    return booked_time(bookings.where("session_date IS NOT NULL"), ["year", "room"])
+
+
 def yearly_occupancy(bookings: DataFrame, day_hours: int = OFFICE_DAY_HOURS) -> DataFrame:
-    """Bookings, hours and percentage of the year's office hours per calendar year and room."""
-    dated = bookings.where("session_date IS NOT NULL")
-    available = dated.groupBy("year").agg((F.count_distinct("session_date") * day_hours).alias("available_hours"))
-    rooms = null_safe_join(booked_time(dated, ["year", "room"]).drop("seconds"), available, ["year"])
+    """`room_years` with the year's office hours and the percentage of them that is booked."""
+    available = bookings.groupBy("year").agg((F.count_distinct("session_date") * day_hours).alias("available_hours"))
+    rooms = null_safe_join(room_years(bookings), available, ["year"])
     return rooms.withColumn("percentage", percentage("hours", "available_hours"))
 
 
@@ -97,11 +100,10 @@ def target_attainment(yearly: DataFrame, target: float = TARGET_PERCENTAGE) -> D
     return buildings.withColumn("percentage_on_target", percentage("rooms_on_target", "rooms"))
 
 
-def building_hours(bookings: DataFrame) -> DataFrame:
-    """Rooms in use and booked hours per calendar year and building."""
-    rooms = booked_time(bookings.where("session_date IS NOT NULL"), ["year", "room"])
-    buildings = rooms.groupBy("year", building_of("room").alias("building"))
-    return buildings.agg(F.count("*").alias("rooms"), in_hours(F.sum("seconds")).alias("hours"))
+def building_hours(yearly: DataFrame) -> DataFrame:
+    """From `room_years`, the rooms in use and their hours per year and building."""
+    buildings = yearly.groupBy("year", building_of("room").alias("building"))
+    return buildings.agg(F.count("*").alias("rooms"), sum_hours(yearly["hours"]).alias("hours"))
 
 
 def activity_mix(typed_bookings: DataFrame) -> DataFrame:

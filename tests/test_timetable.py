@@ -42,7 +42,7 @@ def test_lines_that_are_sent_again_change_nothing(spark, odd_dir, clean):
 def test_a_session_in_two_rooms_counts_once_for_its_cohort_and_once_in_each_room(spark):
     lines = parsed(spark, export_line(1), export_line(2, room="ZZ CR 2"), export_line(3, hostkey_2="410000002"))
     assert_same_rows(cohorts.cohort_sessions(lines).select("line_no", "hours"), [(1, 1.75)])
-    buildings = rooms.building_hours(rooms.distinct_bookings(lines))
+    buildings = rooms.building_hours(rooms.room_years(rooms.distinct_bookings(lines)))
     assert_same_rows(buildings, [(2015, "NH", 1, 1.75), (2015, "CR", 1, 1.75)])
 
 
