@@ -1,12 +1,12 @@
 """Jobs that keep a stored table up to date from yearly batches.
 
-A batch is known by its year and applied once: a later run skips the years that are already in the
-table, and writes only the rows that the new ones change.
+The input may grow between runs. A run merges the years that are new or have gained late rows, skips
+the others, and writes only the rows that change. Merging a year again never counts a row twice.
 """
 
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.plans import inputs
@@ -18,9 +18,8 @@ from slotstar.sources.upserts import UpsertTable
 from slotstar.timetable import cohorts
 from slotstar.warehouse import store
 
-_MERGE_LOG_SCHEMA = "export_year string, offered bigint, inserted bigint, matched bigint, table_rows bigint"
-_CUSTOMER_SCHEMA = """customer_id bigint, customer_name string, province string, sales_region string,
-    customer_segment string, lines bigint, first_order_date date, last_order_date date"""
+_MERGE_LOG_SCHEMA = """batch string, export_year string, offered bigint, inserted bigint, matched bigint,
+    table_rows bigint"""
 
 
 def session_store(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -30,13 +29,13 @@ def session_store(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 def customer_store(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The customer dimension that `store_customer_upsert` keeps in a folder."""
-    return UpsertTable(spark, f"{output_dir}/customers", _CUSTOMER_SCHEMA, store.CUSTOMER.attributes)
+    return UpsertTable(spark, f"{output_dir}/customers", store.CUSTOMER_HISTORY_SCHEMA, store.CUSTOMER.attributes)
 
 
-def _years(rows: DataFrame, column: str) -> list:
-    """The batches' labels in ascending order, null last."""
-    labels = [row[0] for row in rows.select(column).distinct().collect()]
-    return sorted(labels, key=lambda label: (label is None, label))
+def _batches(rows: DataFrame, year: str, lines: Column) -> dict:
+    """Each year, in ascending order with null last, and a name for its batch that changes when it grows."""
+    sizes = sorted(rows.groupBy(year).agg(lines).collect(), key=lambda size: (size[year] is None, size[year]))
+    return {label: f"{label} with {count} lines" for label, count in sizes}
 
 
 def _cleaned_exports(spark: SparkSession, input_dir: str, exports: list[str]) -> dict[str, DataFrame]:
@@ -59,18 +58,20 @@ def cohort_sessions_upsert(spark: SparkSession, input_dir: str, output_dir: str
 
     log = {}
     if filesystem.is_committed(spark, output.path("merge_log")):
-        log = {entry["export_year"]: tuple(entry) for entry in output.read("merge_log").collect()}
-    unlogged = [export for export in _years(UNI_ACTIVITIES.read(spark, input_dir), "export_year") if export not in log]
+        log = {entry["export_year"]: entry for entry in output.read("merge_log").collect()}
+    logged = {entry["batch"] for entry in log.values()}
+    batches = _batches(UNI_ACTIVITIES.read(spark, input_dir), "export_year", F.count("*"))
+    pending = [export for export, batch in batches.items() if batch not in logged]
 
     # An export that a stopped run merged but did not log is not merged again, only counted at its version.
-    for export, sessions in _cleaned_exports(spark, input_dir, unlogged).items():
-        version = table.upsert(export, cohorts.session_changes(table.read(), sessions))
+    for export, sessions in _cleaned_exports(spark, input_dir, pending).items():
+        version = table.upsert(batches[export], cohorts.session_changes(table.read(), sessions))
         offered, inserted = sessions.count(), stored_rows(version) - stored_rows(version - 1)
-        log[export] = (export, offered, inserted, offered - inserted, stored_rows(version))
+        log[export] = (batches[export], export, offered, inserted, offered - inserted, stored_rows(version))
 
     stored_log = output.save("merge_log", inline_table(spark, log.values(), _MERGE_LOG_SCHEMA))
     filesystem.commit(spark, output.path("merge_log"))
-    return stored_log
+    return stored_log.drop("batch")
 
 
 def store_customer_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,9 +81,8 @@ def store_customer_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     staged = OutputFolder(spark).save("years", store.customer_activity(lines, "year"), partition_by=["year"])
 
     table = customer_store(spark, OutputFolder(spark, output_dir).root)
-    for year in _years(staged, "year"):
-        batch = f"orders of {year or 'no date'}"
+    for year, batch in _batches(staged, "year", F.sum("lines")).items():
         if not table.has_batch(batch):
             activity = staged.where(staged["year"].eqNullSafe(year)).drop("year")
-            table.upsert(batch, store.customer_changes(table.read(), activity))
-    return table.read()
+            table.upsert(batch, store.customer_changes(table.read(), activity, str(year or "undated")))
+    return table.read().drop("lines_by_period")

@@ -10,9 +10,9 @@ Layout = delimited.DelimitedFormat | workbooks.SheetFormat
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at `<folder>/<kind>/<name>`, each named `<kind>/<name>`. Spark skips files of 0 bytes."""
+    """The files anywhere below `<folder>/<kind>/`, named by their path from `<kind>` on. Spark skips empty ones."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    name = F.substring_index("path", "/", -2)
+    name = F.substr("path", F.lit(len(f"{filesystem.qualified(spark, folder)}/") + 1))
     return files.select(
         name.alias("file_name"), F.substring_index(name, "/", 1).alias("kind"), F.col("content").alias("file_bytes")
     )

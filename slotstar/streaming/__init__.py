@@ -2,5 +2,5 @@
 
 Each run works through whatever is new and then stops; run it again with the same `output_dir` to
 continue. Corrections come years late and must still count, so there are no watermarks and state grows
-with the number of distinct keys. Use the RocksDB state store for that on a cluster.
+with the number of distinct keys.
 """

@@ -1,14 +1,13 @@
 """Reading an input table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.operators.balance import spread
-from slotstar.session import runs_on_one_machine
+from slotstar.session import runs_on_one_machine, settings
 from slotstar.sources import filesystem
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import Table
@@ -18,6 +17,8 @@ from slotstar.sources.upserts import UpsertTable
 BATCHES = 3
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _split_file(table: Table, input_dir: str, output: OutputFolder, batches: int) -> str:
@@ -45,20 +46,16 @@ def read_stream(table: Table, input_dir: str, output: OutputFolder, batches: int
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-@contextmanager
-def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """In local mode, give a stream that starts in the block at most one state partition per core.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a new stream keeps its state. A resumed stream stays with what it started with.
 
-    State partitions are never merged and each commits files in every batch, so Spark's default of 200
-    would take most of a local run. A cluster's setting is left alone.
+    On a cluster the state goes to disk, since it can outgrow the heap. On one machine it gets at most
+    a partition per core: each commits files in every batch, so 200 would take most of a local run.
     """
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    if runs_on_one_machine(spark):
-        spark.conf.set(_PARTITIONS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+    if not runs_on_one_machine(spark):
+        return {_STORE_SETTING: spark.conf.get(_STORE_SETTING, _ON_DISK_STORE)}
+    partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+    return {_PARTITIONS_SETTING: str(partitions)}
 
 
 def catch_up(updates: DataFrame, output: OutputFolder, apply_batch: Callable[[DataFrame, str], object]) -> None:
@@ -73,7 +70,7 @@ def catch_up(updates: DataFrame, output: OutputFolder, apply_batch: Callable[[Da
         .option("checkpointLocation", output.path("progress"))
         .trigger(availableNow=True)
     )
-    with _state_sized_for_machine(output.spark):
+    with settings(output.spark, _state_settings(output.spark)):
         query = writer.start()
     try:
         query.awaitTermination()

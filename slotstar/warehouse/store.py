@@ -27,6 +27,11 @@ STAR = Star(
     (PRODUCT, CUSTOMER, RETURN_STATUS),
 )
 
+# The customer dimension as it is kept up to date from batches.
+CUSTOMER_HISTORY_SCHEMA = """customer_id bigint, customer_name string, province string, sales_region string,
+    customer_segment string, lines bigint, first_order_date date, last_order_date date,
+    lines_by_period map<string,bigint>"""
+
 # An order should ship within this many days.
 MAX_SHIP_DAYS = 2
 
@@ -77,19 +82,24 @@ def customer_activity(cleaned: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def customer_changes(stored: DataFrame, activity: DataFrame) -> DataFrame:
-    """The dimension rows that a batch's `customer_activity` adds or updates.
+def customer_changes(stored: DataFrame, activity: DataFrame, period: str) -> DataFrame:
+    """The dimension rows that one period's `customer_activity` adds or updates.
 
-    Known customers keep their id and add to their totals; new ones take the next ids in sorted order.
+    Known customers keep their id; new ones take the next ids in sorted order. The period's line count
+    replaces the one stored for it, so a period can be applied again, with or without late lines.
     """
-    earlier = stored.withColumnsRenamed({"lines": "_lines", "first_order_date": "_first", "last_order_date": "_last"})
+    earlier = stored.drop("lines").withColumnsRenamed({"first_order_date": "_first", "last_order_date": "_last"})
     matched = null_safe_join(activity, earlier, CUSTOMER.attributes)
     new_ones_first = number_rows(matched, [F.asc_nulls_first(CUSTOMER.key), *CUSTOMER.attributes], "_place")
     last_id = stored.agg(F.coalesce(F.max(CUSTOMER.key), F.lit(0))).scalar()
-    return new_ones_first.select(
+
+    this_period = F.create_map(F.lit(period), "lines")
+    other_periods = F.map_filter("lines_by_period", lambda other, _: other != period)
+    changed = new_ones_first.select(
         F.coalesce(CUSTOMER.key, F.col("_place") + last_id).alias(CUSTOMER.key),
         *CUSTOMER.attributes,
-        F.expr("lines + coalesce(_lines, 0) AS lines"),
-        F.expr("least(first_order_date, _first) AS first_order_date"),
-        F.expr("greatest(last_order_date, _last) AS last_order_date"),
+        F.least("first_order_date", "_first").alias("first_order_date"),
+        F.greatest("last_order_date", "_last").alias("last_order_date"),
+        F.coalesce(F.map_concat(other_periods, this_period), this_period).alias("lines_by_period"),
     )
+    return changed.withColumn("lines", F.expr("aggregate(map_values(lines_by_period), 0L, (sum, n) -> sum + n)"))

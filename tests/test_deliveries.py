@@ -97,11 +97,11 @@ def test_huge_fields_and_stray_quotes_do_not_stop_the_reader(spark, tmp_path):
 
 
 def test_a_plain_folder_of_files_is_a_landing_area_too(spark, tmp_path):
-    folder = tmp_path / "export_files" / "returns"
+    folder = tmp_path / "landing é" / "export_files" / "returns" / "2012"
     folder.mkdir(parents=True)
     (folder / "week 1.csv").write_bytes(b"Order ID;Status\r7;Returned\r8;NA")
-    expected = [("returns/week 1.csv", 1, 7, "Returned"), ("returns/week 1.csv", 2, 8, None)]
-    assert_same_rows(ingest.read_returns_exports(spark, str(tmp_path)), expected)
+    expected = [("returns/2012/week 1.csv", 1, 7, "Returned"), ("returns/2012/week 1.csv", 2, 8, None)]
+    assert_same_rows(ingest.read_returns_exports(spark, str(tmp_path / "landing é")), expected)
 
 
 def test_teacher_sheets_read_the_same_however_text_is_stored(spark, tmp_path):

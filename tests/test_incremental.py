@@ -11,11 +11,12 @@ from slotstar import catalog
 from slotstar.jobs import merges
 from slotstar.sources import filesystem
 from slotstar.sources.inline import inline_table
-from slotstar.sources.tables import STORE_ORDER_LINES, STORE_RETURNS, UNI_ACTIVITIES
+from slotstar.sources.tables import STORE_ORDER_LINES, STORE_RETURNS, UNI_ACTIVITIES, UNI_PROGRAMMES
 from slotstar.sources.upserts import UpsertTable
+from slotstar.streaming import runner
 from slotstar.streaming.orders import stream_store_returns
 from slotstar.streaming.timetable import stream_cohort_day_hours
-from tests.support import assert_matches_sql, assert_same_rows, export_line, write_table
+from tests.support import assert_matches_sql, assert_same_rows, export_line, rows_of, write_table
 
 INCREMENTAL_JOBS = (
     "cohort_sessions_upsert",
@@ -77,7 +78,7 @@ def test_merged_sessions_equal_those_cleaned_at_once_and_a_rerun_changes_nothing
         assert_matches_sql(merges.session_store(spark, str(tmp_path)).read(), odd_dir, "cohort_sessions")
 
 
-def test_a_later_year_never_changes_a_customer_id(spark, tmp_path):
+def test_later_years_and_late_lines_never_change_a_customer_id(spark, tmp_path):
     def customers_after(part, *orders):
         lines = [{"row_id": n, "order_id": n, "customer_name": name, "order_date": day} for n, name, day in orders]
         write_table(tmp_path, STORE_ORDER_LINES, lines, part)
@@ -87,6 +88,29 @@ def test_a_later_year_never_changes_a_customer_id(spark, tmp_path):
     assert_same_rows(customers_after("2010", (1, "Zoe", "1/1/2010")), [(1, "Zoe", 1, date(2010, 1, 1))])
     expected = [(1, "Zoe", 2, date(2011, 1, 1)), (2, "Ann", 1, date(2011, 1, 2))]
     assert_same_rows(customers_after("2011", (2, "Zoe", "1/1/2011"), (3, "Ann", "2/1/2011")), expected)
+    with_late_lines = [(1, "Zoe", 3, date(2011, 1, 1)), expected[1], (3, "Abe", 1, date(2010, 6, 1))]
+    assert_same_rows(customers_after("late", (4, "Zoe", "1/5/2010"), (5, "Abe", "1/6/2010")), with_late_lines)
+    assert_same_rows(customers_after("nothing new"), with_late_lines)
+
+
+def test_an_export_that_gains_lines_is_merged_again(spark, tmp_path):
+    def merged_after(part, *lines):
+        write_table(tmp_path, UNI_ACTIVITIES, lines, part)
+        log = merges.cohort_sessions_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(log), rows_of(merges.session_store(spark, str(tmp_path / "out")).read().select("line_no"))
+
+    write_table(tmp_path, UNI_PROGRAMMES, [])
+    assert merged_after("first", export_line(5)) == ([("2014-2015", 1, 1, 0, 1)], [(5,)])
+    late = (export_line(2), export_line(9, time_from="13:45:00"))
+    assert merged_after("late", *late) == ([("2014-2015", 2, 1, 1, 2)], [(2,), (9,)])
+
+
+def test_on_a_cluster_state_is_kept_on_disk(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "runs_on_one_machine", lambda spark: False)
+    before = spark.conf.getAll
+    assert_matches_sql(stream_store_returns(spark, sample_dir, str(tmp_path)), sample_dir, "stream_store_returns")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
 
 
 def test_a_late_earlier_line_replaces_its_session(spark, tmp_path):

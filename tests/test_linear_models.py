@@ -10,10 +10,11 @@ from slotstar.jobs.studies import cholesterol_regression_study
 from slotstar.models import cholesterol, distributions
 from slotstar.models.linear import Formula, fit_linear
 from slotstar.plans import studies
+from slotstar.session import settings
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import CHOLESTEROL_EXAMS
-from tests.support import AS_IF_LARGE, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows
 
 
 class DirectFit(NamedTuple):

@@ -20,8 +20,9 @@ from slotstar.operators.joins import null_safe_join
 from slotstar.operators.profile import profile_tables
 from slotstar.operators.rates import violation_rates
 from slotstar.operators.star import FACT, Dimension, Star
+from slotstar.session import settings
 from slotstar.sources.inline import inline_table
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
 few_examples = hypothesis_settings(max_examples=8, deadline=None, derandomize=True, database=None)
 labels = st.none() | st.text("aB �\U0001f600", max_size=2)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from slotstar import catalog
 from slotstar.operators.numbering import number_rows
 from slotstar.plans import sales, students
+from slotstar.session import settings
 from slotstar.timetable import dimensions, teachers
 from slotstar.warehouse import store
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 LAZY_QUERIES = [name for name, query in catalog.queries().items() if query.__module__.startswith("slotstar.plans.")]
 
