@@ -12,9 +12,9 @@ from slotstar.sources.inline import inline_table
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `row_count` of every `value` (as text, null included) of every `field`, from one scan."""
-    texts = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in columns))
-    cells = texts.unpivot([], list(columns), "field", "value")
-    return cells.groupBy("field", "value").agg(F.count("*").alias("row_count"))
+    texts = F.array(*(F.expr(f"string(`{name}`)") for name in columns))
+    counts = rows.select(F.posexplode(texts).alias("place", "value")).groupBy("place", "value").count()
+    return counts.select(F.get(F.lit(list(columns)), "place"), "value", "count").toDF("field", "value", "row_count")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from slotstar.sources.upserts import UpsertTable
 BATCHES = 3
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_CHECKSUM_SETTING = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
 _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,13 +50,14 @@ def read_stream(table: Table, input_dir: str, output: OutputFolder, batches: int
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """How a new stream keeps its state. A resumed stream stays with what it started with.
 
-    On a cluster the state goes to disk, since it can outgrow the heap. On one machine it gets at most
-    a partition per core: each commits files in every batch, so 200 would take most of a local run.
+    On a cluster the state goes to disk, since it can outgrow the heap. On one machine, committing state
+    files would take most of a run; there it gets at most a partition per core, and no checksum files
+    on top of those that Hadoop writes.
     """
     if not runs_on_one_machine(spark):
         return {_STORE_SETTING: spark.conf.get(_STORE_SETTING, _ON_DISK_STORE)}
     partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-    return {_PARTITIONS_SETTING: str(partitions)}
+    return {_PARTITIONS_SETTING: str(partitions), _CHECKSUM_SETTING: "false"}
 
 
 def catch_up(updates: DataFrame, output: OutputFolder, apply_batch: Callable[[DataFrame, str], object]) -> None:
