@@ -5,27 +5,26 @@ fixed share of the linked nodes whatever the graph's shape, so even one long cha
 logarithmic number of ever smaller steps. A hub costs a partial aggregate and a splittable join.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.operators.joins import null_safe_join
 from slotstar.session import pin
 
-# Once this few links are left (tens of megabytes), one task finishes sooner than further steps.
-LINKS_PER_TASK = 250_000
-
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     return pin(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _choose_roots(links: DataFrame, step: int) -> DataFrame:
-    """Map each linked `node` to the `root` that it merges into: a neighbour, or itself."""
+    """Map each linked `node` to the `root` that it merges into: a neighbour, or itself.
+
+    Priorities hold for two steps, in which a star of any size collapses. The first two steps go by
+    the nodes' own order, as links often point at the first node of their group already.
+    """
+    priority = f"struct(xxhash64({step // 2}, root), root)" if step > 1 else "root"
     candidates = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, root)")
-    return candidates.groupBy("node").agg(F.expr(f"min_by(root, struct(xxhash64({step}, root), root)) AS root"))
+    return candidates.groupBy("node").agg(F.expr(f"min_by(root, {priority}) AS root"))
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -34,40 +33,20 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return null_safe_join(rows, moves, [column]).withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root_of(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root_of(a), root_of(b)))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch({"node": list(parent), "root": [root_of(node) for node in parent]})
-
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Group the text nodes of `links` (non-null columns `a` and `b`); a lone node links to itself.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Group the nodes of `links` (non-null columns `a` and `b`); a lone node links to itself.
 
     Returns each `node` with the first node of its component (`component`) and the component's `size`.
     """
-    links = _distinct_links(links)
-    remaining = links.where("a <> b")
     steps = []
-    while remaining.count() > links_per_task:
-        steps.append(pin(_choose_roots(remaining, len(steps))))
+    remaining = _distinct_links(links)
+    while not (steps and remaining.isEmpty()):
+        steps.append(_choose_roots(remaining, len(steps)))
         remaining = _distinct_links(_relabel(_relabel(remaining, "a", steps[-1]), "b", steps[-1]).where("a <> b"))
 
-    roots = remaining.coalesce(1).mapInArrow(_union_find, "node string, root string")
-    for step in reversed(steps):
-        roots = pin(_relabel(step, "root", roots))
-
-    nodes = links.selectExpr("explode(array(a, b)) AS node").distinct()
-    members = pin(_relabel(nodes.selectExpr("node", "node AS root"), "root", roots))
+    members = steps.pop()
+    for earlier in reversed(steps):
+        members = _relabel(earlier, "root", members)
+    members = pin(members)
     components = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return null_safe_join(members, components, ["root"]).drop("root")

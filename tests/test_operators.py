@@ -170,8 +170,7 @@ def test_bootstrap_draws_are_independent_poisson_counts(spark):
     assert abs(draws["one"].corr(draws["two"])) < 0.02
 
 
-@pytest.mark.parametrize("links_per_task", [0, 40, 10_000])
-def test_components_of_a_chain_a_hub_and_lone_nodes(spark, links_per_task):
+def test_components_of_a_chain_a_hub_and_lone_nodes(spark):
     rng = random.Random(5)
     chain = [f"c{n}" for n in rng.sample(range(70), 70)]
     links = [
@@ -184,10 +183,15 @@ def test_components_of_a_chain_a_hub_and_lone_nodes(spark, links_per_task):
     for a, b in links:
         merged = groups[a] | groups[b] | {a, b}
         groups.update(dict.fromkeys(merged, merged))
-    found = connected_components(inline_table(spark, links * 2, "a string, b string"), links_per_task)
+    found = connected_components(inline_table(spark, links * 2, "a string, b string"))
     assert_same_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
+def test_a_long_chain_of_numbers_is_one_component(spark):
+    found = connected_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"))
+    assert found.groupBy("component", "size").count().collect() == [(0, 3001, 3001)]
+
+
 def test_histogram_lists_empty_bins_and_closes_the_last(spark):
     rows = inline_table(spark, [(0.0,), (1.0,), (4.0,), (4.0,), (None,)], "x double")
     expected = [(1, 0.0, 1.0, 1), (2, 1.0, 2.0, 1), (3, 2.0, 3.0, 0), (4, 3.0, 4.0, 2)]
