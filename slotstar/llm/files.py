@@ -1,0 +1,45 @@
+"""Files in formats that Spark has no writer for, written and read by tasks on shared storage.
+
+Every task attempt writes under a name of its own and reports that name as a row. Spark keeps the
+rows of one successful attempt per task, so the list of files is the commit: what a lost executor
+leaves behind is never listed and never read.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+
+def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a path with a scheme, as Spark spells it, and the path in its terms."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def new_file_name(extension: str) -> str:
+    """A name that no other attempt uses and that sorts by the running task's partition."""
+    return f"part-{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}.{extension}"
+
+
+@contextmanager
+def create(path: str) -> Iterator[pa.NativeFile]:
+    system, location = _resolve(path)
+    system.create_dir(location.rpartition("/")[0])
+    with system.open_output_stream(location, compression=None, buffer_size=2**20) as sink:
+        yield sink
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open for random access: memory-mapped on mounted storage, by ranged reads on any other."""
+    system, location = _resolve(path)
+    return pa.memory_map(location) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(location)
+
+
+def one_task_each(listing: DataFrame) -> DataFrame:
+    """Deal a list of files out, since its own small size would put all of them in one task."""
+    return listing.repartition(max(1, listing.count()))
