@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotstar.llm import bpe
 from slotstar.llm.bpe_model import default_tokenizer_file, load_model
-from slotstar.llm.columns import or_empty
+from slotstar.llm.columns import with_fields
 from slotstar.llm.decontamination import find_contamination
 from slotstar.llm.jaccard_join import drop_near_duplicates
 from slotstar.llm.line_dedup import dedup_lines
@@ -46,9 +46,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token `ids`. `round_trips` says that they decode to the text, with null as empty."""
     model = load_model(default_tokenizer_file())
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", model).alias("ids"))
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trips": bpe.decode("ids", model) == or_empty("text")}
-    return encoded.withColumns(checks).drop("text")
+    checks = "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trips"
+    return with_fields(docs, bpe.round_trip("text", model)).selectExpr("doc_id", "lang", "source", "ids", *checks)
 
 
 STAGES = [

@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotstar.llm.batches import cut_bytes, lists_of, offsets_of
+from slotstar.llm.batches import PIECE_BYTES, cut_bytes, lists_of, offsets_of, pieces, records_of
 from slotstar.llm.bpe_model import BpeModel
 from slotstar.llm.bpe_transducer import StreamDecoder, StreamEncoder
 
@@ -24,9 +25,23 @@ def _feed_whole(feed: Callable, value: Sequence) -> list:
     return [feed(value[at : at + _CHUNK], at + _CHUNK > len(value)) for at in range(0, len(value) + 1, _CHUNK)]
 
 
-def _flat_ids(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids end to end, with null as -1, and the offset of each list."""
-    return id_lists.flatten().fill_null(-1).to_numpy(), offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+def _encoded(model: BpeModel, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    encoder = StreamEncoder(model)
+    for texts in (batch.fill_null("") for batch in batches):
+        for run in pieces(pc.binary_length(texts).to_numpy(), PIECE_BYTES):
+            encoded = [np.concatenate(_feed_whole(encoder.feed, text)) for text in texts[run].to_pylist()]
+            yield lists_of(np.concatenate(encoded), np.array([len(ids) for ids in encoded]))
+
+
+def _decoded(decoder: StreamDecoder, id_lists: pa.ListArray) -> pa.Array:
+    offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    each = np.split(id_lists.flatten().fill_null(-1).to_numpy(), offsets[1:-1])
+    return pa.array("".join(_feed_whole(decoder.feed, ids)) for ids in each)
+
+
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    data = id_lists.values.to_numpy().astype("<u4").view(np.uint8)
+    return cut_bytes(data, 4 * id_lists.offsets[:-1].to_numpy().astype(np.int64)).cast(pa.binary())
 
 
 def encode(text: Column | str, model: BpeModel) -> Column:
@@ -36,10 +51,7 @@ def encode(text: Column | str, model: BpeModel) -> Column:
     """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = StreamEncoder(model)
-        for texts in batches:
-            encoded = [np.concatenate(_feed_whole(encoder.feed, text.as_py() or "")) for text in texts]
-            yield lists_of(np.concatenate(encoded), np.array([len(ids) for ids in encoded]))
+        return _encoded(model, batches)
 
     return F.arrow_udf(encode_batches, "array<int>")(text)
 
@@ -53,17 +65,29 @@ def decode(ids: Column | str, model: BpeModel) -> Column:
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = StreamDecoder(model)
-        for flat, offsets in map(_flat_ids, batches):
-            yield pa.array("".join(_feed_whole(decoder.feed, own)) for own in np.split(flat, offsets[1:-1]))
+        return (_decoded(decoder, id_lists) for id_lists in batches)
 
     return F.arrow_udf(decode_batches, "string")(ids)
 
 
+def round_trip(text: Column | str, model: BpeModel, packed: bool = False) -> Column:
+    """A struct of the `ids` that `encode` gives and the text `decoded` from them, made by one Python worker.
+
+    If `packed`, the ids are little-endian unsigned 32-bit integers in one binary value.
+    """
+
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = StreamDecoder(model)
+        for ids in _encoded(model, batches):
+            yield records_of(ids=_packed(ids) if packed else ids, decoded=_decoded(decoder, ids))
+
+    return F.arrow_udf(encode_and_decode, f"ids {'binary' if packed else 'array<int>'}, decoded string")(text)
+
+
 def packed_ids(ids: Column | str) -> Column:
     """An array of ids as little-endian unsigned 32-bit integers, for checksums and binary sinks."""
 
     def pack(id_lists: pa.Array) -> pa.Array:
-        flat, offsets = _flat_ids(id_lists)
-        return cut_bytes(flat.astype("<i4", copy=False).view(np.uint8), 4 * offsets[:-1]).cast(pa.binary())
+        return _packed(id_lists)
 
     return F.arrow_udf(pack, "binary")(ids)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotstar.llm import bpe, warc
 from slotstar.llm.bpe_model import default_tokenizer_file, load_model
-from slotstar.llm.columns import or_empty
+from slotstar.llm.columns import or_empty, with_fields
 from slotstar.llm.content_archive import ContentArchive
 from slotstar.llm.decontamination import find_contamination
 from slotstar.llm.identifiers import IDENTIFIERS
@@ -84,13 +84,9 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_file: str = "") -> DataFrame:
     """Encode and decode each document: its token count, and digests of the ids and of the decoded text."""
     model = load_model(tokenizer_file or default_tokenizer_file())
-    encoded = DOCUMENTS.read(spark, input_dir).select("doc_id", bpe.encode("text", model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", model), 256).alias("decoded_sha256"),
-    )
+    encoded = with_fields(DOCUMENTS.read(spark, input_dir), bpe.round_trip("text", model, packed=True))
+    digests = (f"sha2({name}, 256) AS {name}_sha256" for name in ("ids", "decoded"))
+    return encoded.selectExpr("doc_id", "length(ids) div 4 AS n_tokens", *digests)
 
 
 def token_file_export(

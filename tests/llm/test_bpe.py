@@ -92,10 +92,10 @@ def test_any_ids_decode_like_in_the_library(model, library_tokenizer, ids, size)
 def test_columns_of_odd_and_long_texts_round_trip(spark, model, library_tokenizer):
     texts = [*ODD_TEXTS * 2, prose(1, 60_000), "y" * 16_384, "a<|endoftext|>b"]
     docs = documents(spark, [(None, text) for text in texts]).withColumn("ids", bpe.encode("text", model))
-    rows = docs.select("text", "ids", bpe.decode("ids", model)).collect()
+    rows = docs.select("text", "ids", bpe.decode("ids", model), bpe.round_trip("text", model)).collect()
     assert len(rows) == len(texts)
-    for text, ids, decoded in rows:
-        assert (ids, decoded) == (library_tokenizer.encode(text or "").ids, text or "")
+    for text, ids, decoded, both in rows:
+        assert (ids, decoded) == both == (library_tokenizer.encode(text or "").ids, text or "")
     assert documents(spark, []).select(bpe.encode("text", model)).collect() == []
 
 
