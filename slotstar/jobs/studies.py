@@ -47,7 +47,7 @@ def home_birth_logistic_study(
     """
     check_inputs(spark, input_dir, BIRTHS)
     training, test = births.train_and_test(inputs.recoded_births(spark, input_dir), births.LOGISTIC_SPLIT, seed)
-    model = births.fit_place_of_birth(births.count_cells(training))
+    model = births.fit_place_of_birth(training)
     predictions = births.logistic_predictions(test, model)
     return _evaluate(OutputFolder(spark, output_dir), predictions, coefficients=births.coefficient_table(spark, model))
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import CellTable, Sample
-from slotstar.models.logistic import LogisticModel, fit_logistic
-from slotstar.models.metrics import Confusion
+from slotstar.models.logistic import LogisticModel, fit_logistic, fit_samples, log_odds_by_sample
+from slotstar.models.metrics import Confusion, confusion_counts
 from slotstar.models.tree import DEFAULT_GROWTH, Growth, Tree, fit_tree, predicts_event
 from slotstar.operators.sampling import lottery_number, never_drawn, stratified_split, times_drawn
+from slotstar.session import pin
 from slotstar.sources.inline import inline_table
 
 HOME, NOT_HOME = "home", "not_home"
@@ -56,23 +56,20 @@ def train_and_test(recoded: DataFrame, name: str, seed: int = SEED) -> tuple[Dat
     return marked.where(marked[name] == "train"), marked.where(marked[name] == "test")
 
 
-def count_cells(rows: DataFrame, *samples: Column) -> CellTable:
-    """Count complete rows as `births` per label and combination of predictors, with any further `samples`."""
-    return CellTable(rows.groupBy(*PREDICTORS, "home").agg(F.count("*").alias("births"), *samples), PREDICTORS)
+def _count_cells(rows: DataFrame, *counts: Column) -> DataFrame:
+    """The one scan of a fit: complete rows reduced to `counts` per label and combination of predictors."""
+    return pin(rows.groupBy(*PREDICTORS, "home").agg(*counts))
 
 
-def _elsewhere(sample: str) -> Sample:
-    return Sample(sample, label="home", event=NOT_HOME)
+def _by_class(cells: DataFrame, event: str) -> DataFrame:
+    """Tell each cell's `births` apart as `events` or `others`."""
+    events = F.when(cells["home"] == event, cells["births"]).otherwise(0)
+    return cells.withColumns({"events": events, "others": cells["births"] - events})
 
 
-def fit_place_of_birth(cells: CellTable, sample: str = "births") -> LogisticModel:
+def fit_place_of_birth(training: DataFrame) -> LogisticModel:
     """Model the log-odds of *not* giving birth at home, `home` being the label's baseline level."""
-    return fit_logistic(cells, _elsewhere(sample))
-
-
-def home_confusion(model: LogisticModel, cells: CellTable, sample: str = "births") -> Confusion:
-    """How the model does on a counted sample, with `home` as the positive class."""
-    return Confusion(*reversed(model.confusion(cells, _elsewhere(sample))))
+    return fit_logistic(_by_class(_count_cells(training, F.count("*").alias("births")), NOT_HOME), PREDICTORS)
 
 
 def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
@@ -92,27 +89,30 @@ def logistic_predictions(recoded: DataFrame, model: LogisticModel) -> DataFrame:
 def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
     """Accuracy and kappa of the logistic model on the rows that each resample leaves out.
 
-    One scan counts the draws and the left-out rows of all resamples.
+    One scan counts the draws and the left-out rows of all resamples, and their fits advance together.
     """
-    numbers = range(1, resamples + 1)
-    lotteries = {f"lottery_{number}": lottery_number("birth_id", seed, f"resample {number}") for number in numbers}
-    cells = count_cells(
-        training.withColumns(lotteries),
-        *(F.sum(times_drawn(f"lottery_{number}")).alias(f"drawn_{number}") for number in numbers),
-        *(F.count_if(never_drawn(f"lottery_{number}")).alias(f"left_out_{number}") for number in numbers),
+    lotteries = {f"lottery_{n}": lottery_number("birth_id", seed, f"resample {n}") for n in range(1, resamples + 1)}
+    counts = (
+        F.struct(F.sum(times_drawn(lottery)).alias("births"), F.count_if(never_drawn(lottery)).alias("left_out"))
+        for lottery in lotteries
     )
-    training_rows = sum(_elsewhere("births").class_sizes(cells))
-
-    def validate(number: int) -> tuple:
-        confusion = home_confusion(fit_place_of_birth(cells, f"drawn_{number}"), cells, f"left_out_{number}")
-        return number, training_rows, confusion.rows, confusion.accuracy, confusion.kappa
+    counted = _count_cells(training.withColumns(lotteries), F.count("*").alias("rows"), F.array(*counts).alias("draws"))
+    cells = counted.select("*", F.posexplode("draws").alias("sample", "draw")).select("*", "draw.*")
+    models = fit_samples(_by_class(cells, NOT_HOME), PREDICTORS, resamples)
 
-    return inline_table(training.sparkSession, map(validate, numbers), _RESAMPLE_SCHEMA)
+    scored = cells.withColumn("said_home", log_odds_by_sample(models, PREDICTORS) < 0)
+    outcomes = confusion_counts(scored["said_home"], scored["home"] == HOME, scored["left_out"])
+    rows = []
+    for sample, training_rows, *outcome in sorted(scored.groupBy("sample").agg(F.sum("rows"), *outcomes).collect()):
+        confusion = Confusion(*outcome)
+        rows.append((sample + 1, training_rows, confusion.rows, confusion.accuracy, confusion.kappa))
+    without_births = [(number, 0, 0, None, None) for number in range(1, resamples + 1)]
+    return inline_table(training.sparkSession, rows or without_births, _RESAMPLE_SCHEMA)
 
 
 def fit_home_tree(training: DataFrame, growth: Growth = DEFAULT_GROWTH) -> Tree:
     """Grow the tree for `home`."""
-    return fit_tree(count_cells(training), Sample("births", label="home", event=HOME), growth)
+    return fit_tree(_by_class(_count_cells(training, F.count("*").alias("births")), HOME), PREDICTORS, growth)
 
 
 def node_table(spark: SparkSession, tree: Tree) -> DataFrame:

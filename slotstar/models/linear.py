@@ -3,15 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import FETCHED_CELLS, INTERCEPT, CellTable, Indicators, independent_terms, invert
 from slotstar.models.distributions import f_upper_tail, reported, t_two_sided
+from slotstar.models.terms import INTERCEPT, Indicators, independent_terms, invert, term_name
 
 
 @dataclass(frozen=True)
@@ -84,42 +83,46 @@ class LinearModel:
 
 
 def _moments(
-    rows: DataFrame, variables: Sequence[str], factors: Sequence[str], fetched_cells: int
+    rows: DataFrame, variables: Sequence[str], factors: Sequence[str]
 ) -> tuple[Indicators, int, np.ndarray, np.ndarray]:
     """The row count, means and centred cross products of the variables followed by the factors' terms.
 
-    Products are centred within each cell by Spark and between cells here, so large means cancel nothing.
+    One aggregate groups by no factor, by each factor and by every two, so each row that it returns
+    fills entries of the model's matrix. Spark centres the products, so large means cancel nothing.
     """
-    pairs = list(combinations_with_replacement(range(len(variables)), 2))
-    aggregated = rows.groupBy(*factors).agg(
-        F.expr("count(*) AS rows"),
-        *(F.expr(f"avg(`{name}`) AS mean_{i}") for i, name in enumerate(variables)),
-        *(F.expr(f"regr_sxy(`{variables[i]}`, `{variables[j]}`) AS product_{i}_{j}") for i, j in pairs),
+    groupings = [grouping for size in range(3) for grouping in combinations(factors, size)]
+    centred = (F.array(*(F.regr_sxy(one, other) for other in variables)) for one in variables)
+    groups = rows.groupingSets(groupings, *factors).agg(
+        F.count("*").alias("rows"), F.array(*map(F.avg, variables)).alias("means"), F.array(*centred).alias("products")
     )
-    table = CellTable(aggregated.where("rows > 0"), factors, fetched_cells)
-    indicators = Indicators(table.levels)
-
-    def cell_means(cells: pd.DataFrame) -> np.ndarray:
-        return np.column_stack([*(cells[f"mean_{i}"] for i in range(len(variables))), indicators.matrix(cells)])
-
-    count = int(table.total(lambda cells: cells["rows"].sum()))
-    means = table.total(lambda cells: cells["rows"].to_numpy() @ cell_means(cells)) / max(count, 1)
-
-    def centred_products(cells: pd.DataFrame) -> np.ndarray:
-        offsets = cell_means(cells) - means
-        products = (offsets.T * cells["rows"].to_numpy()) @ offsets
-        for i, j in pairs:
-            products[i, j] = products[j, i] = products[i, j] + cells[f"product_{i}_{j}"].sum()
-        return products
-
-    return indicators, count, means, table.total(centred_products)
-
-
-def fit_linear(rows: DataFrame, formula: Formula, fetched_cells: int = FETCHED_CELLS) -> LinearModel:
+    by_levels = {tuple((f, group[f]) for f in factors if group[f] is not None): group for group in groups.collect()}
+    singles = sorted(levels[0] for levels in by_levels if len(levels) == 1)
+    indicators = Indicators({factor: [level for own, level in singles if own == factor] for factor in factors})
+    places = {term: place for place, term in enumerate(indicators.terms, start=len(variables))}
+    size, numbers = len(variables) + len(places), slice(len(variables))
+    means, products = np.zeros(size), np.zeros((size, size))
+    whole = by_levels.pop((), None)
+    if not whole or not whole["rows"]:
+        return indicators, 0, means, products
+
+    for levels, group in by_levels.items():
+        first, last = (places.get(term_name(*levels[end])) for end in (0, -1))
+        if first is not None and last is not None:
+            products[first, last] = products[last, first] = group["rows"]
+        if first is not None and first == last:
+            means[first] = group["rows"] / whole["rows"]
+            offsets = np.subtract(group["means"], whole["means"])
+            products[first, numbers] = products[numbers, first] = group["rows"] * offsets
+    products -= whole["rows"] * np.outer(means, means)
+    means[numbers], products[numbers, numbers] = whole["means"], whole["products"]
+    return indicators, whole["rows"], means, products
+
+
+def fit_linear(rows: DataFrame, formula: Formula) -> LinearModel:
     """Fit the formula on its complete rows."""
     variables = (formula.response, *formula.numbers)
     complete = rows.where(formula.is_complete())
-    indicators, count, means, products = _moments(complete, variables, formula.factors, fetched_cells)
+    indicators, count, means, products = _moments(complete, variables, formula.factors)
     if not count:
         return LinearModel(formula, indicators, {}, {}, 0, 0.0, 0.0)
 

@@ -1,29 +1,35 @@
-"""Maximum-likelihood logistic regression on categories, fitted by Newton's method on class counts."""
+"""Maximum-likelihood logistic regression on categories, fitted by Newton's method on class counts.
+
+The input is a table of *cells*: non-null text factors, with their `events` and `others`. Each step
+is one Spark aggregate over the cells, and advances the fits of all samples together.
+"""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Generator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import INTERCEPT, CellTable, Indicators, Sample, independent_terms, invert, level_codes
+from slotstar.functions.constants import constant
 from slotstar.models.distributions import normal_two_sided, reported
-from slotstar.models.metrics import Confusion
+from slotstar.models.terms import INTERCEPT, Indicators, independent_terms, invert, term_name
+from slotstar.session import pin
 
 # A fit ends when a step lowers the deviance by less than this. That takes under ten steps, or about
 # thirty if some level holds only one class, whose coefficient has no finite optimum.
 _CONVERGED = 1e-9
-_MAX_STEPS = 200
+MAX_STEPS = 200
 
 # No coefficient moves further in one step, so none jumps to where the likelihood is too flat to return.
 _LONGEST_STEP = 3.0
 
 
-def _design(indicators: Indicators, cells: pd.DataFrame) -> np.ndarray:
-    return np.column_stack([np.ones(len(cells)), indicators.matrix(cells)])
+class NotConverged(ValueError):
+    """A fit was still improving when it ran out of steps."""
 
 
 @dataclass(frozen=True)
@@ -59,74 +65,111 @@ class LogisticModel:
 
         return [test(term) for term in self.terms]
 
-    def confusion(self, table: CellTable, sample: Sample) -> Confusion:
-        """Score a sample's cells. The event is the positive class and is predicted from even odds on."""
-        coefficients = np.array([self.estimates.get(term, 0.0) for term in self.terms])
-
-        def counts(cells: pd.DataFrame) -> np.ndarray:
-            events, others = sample.of(cells)
-            said = _design(self.indicators, cells) @ coefficients >= 0
-            return np.array([events @ said, others @ said, events @ ~said, others @ ~said])
-
-        return Confusion(*map(int, table.total(counts)))
-
-
-def _sampled_levels(table: CellTable, factor: str, sample: Sample) -> list[str]:
-    """The levels that the sample holds; those of other rows must not shape the model."""
-    levels = table.levels[factor]
 
-    def rows_per_level(cells: pd.DataFrame) -> np.ndarray:
-        return np.bincount(level_codes(cells, factor, levels), cells[sample.weight], len(levels))
+def log_odds_by_sample(models: Sequence[LogisticModel], factors: Sequence[str]) -> Column:
+    """The event's log-odds for a row under the model that its `sample` numbers."""
+    own = constant([model.estimates for model in models], "array<map<string,double>>")[F.col("sample")]
+    return sum(F.coalesce(F.try_element_at(own, term), F.lit(0.0)) for term in _terms_of_row(factors))
 
-    rows = table.total(rows_per_level)
-    return [level for level, count in zip(levels, rows) if count]
 
+def _terms_of_row(factors: Sequence[str]) -> list[Column]:
+    return [F.lit(INTERCEPT), *(F.concat(F.lit(term_name(factor, "")), factor) for factor in factors)]
 
-def _evaluate(
-    table: CellTable, sample: Sample, indicators: Indicators, coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The deviance, score and information matrix at these coefficients."""
 
-    def statistics(cells: pd.DataFrame) -> np.ndarray:
-        events, others = sample.of(cells)
-        design = _design(indicators, cells)
-        log_odds = design @ coefficients
-        log_p, log_q = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-        score = design.T @ (events * np.exp(log_q) - others * np.exp(log_p))
-        information = (design.T * (events + others) * np.exp(log_p + log_q)) @ design
-        return np.concatenate([[-2 * (events @ log_p + others @ log_q)], score, information.ravel()])
+class _Likelihood(NamedTuple):
+    deviance: float
+    score: np.ndarray
+    information: np.ndarray
+
+    @classmethod
+    def of(cls, sums: pd.DataFrame, size: int) -> "_Likelihood":
+        """From one sample's rows of `_sum_over_cells`."""
+        score, information, diagonal = np.zeros(size), np.zeros((size, size)), sums[sums["i"] == sums["j"]]
+        score[diagonal["i"]] = diagonal["residual"]
+        information[sums["i"], sums["j"]] = information[sums["j"], sums["i"]] = sums["weight"]
+        return cls(float(diagonal["deviance"][diagonal["i"] == 0].sum()), score, information)
+
+
+def _sum_over_cells(coded: DataFrame, width: int, coefficients: Sequence[list[float] | None]) -> pd.DataFrame:
+    """The likelihood's sums per sample that has coefficients, and per pair `i` <= `j` of terms."""
+    log_odds = " + ".join(f"own[terms[{place}]]" for place in range(width))
+    scored = coded.withColumn("own", constant(coefficients, "array<array<double>>")[F.col("sample")]).selectExpr(
+        "*",
+        f"{log_odds} AS log_odds",
+        "least(log_odds, 0) - log1p(exp(-abs(log_odds))) AS log_p",
+        "least(-log_odds, 0) - log1p(exp(-abs(log_odds))) AS log_q",
+    )
+    pairs = scored.where("own IS NOT NULL").withColumn("i", F.explode("terms")).withColumn("j", F.explode("terms"))
+    sums = (
+        F.expr("sum((events + others) * exp(log_p + log_q)) AS weight"),
+        F.expr("sum(events * exp(log_q) - others * exp(log_p)) AS residual"),
+        F.expr("-2 * sum(events * log_p + others * log_q) AS deviance"),
+    )
+    return pairs.where("i <= j").groupBy("sample", "i", "j").agg(*sums).toArrow().to_pandas()
 
-    size, totals = len(coefficients), table.total(statistics)
-    return float(totals[0]), totals[1 : size + 1], totals[size + 1 :].reshape(size, size)
 
+def _newton(
+    levels: Mapping[str, Sequence[str]], places: Mapping[str, int], max_steps: int
+) -> Generator[np.ndarray, _Likelihood, LogisticModel]:
+    """One sample's fit. It yields coefficients to try, and is sent the likelihood at them."""
+    coefficients = np.zeros(len(places))
+    deviance, score, information = yield coefficients
 
-def fit_logistic(table: CellTable, sample: Sample) -> LogisticModel:
-    """Fit the event on an intercept and all the table's factors, without a penalty."""
-    indicators = Indicators({factor: _sampled_levels(table, factor, sample) for factor in table.levels})
-    terms = [INTERCEPT, *indicators.terms]
-    coefficients = np.zeros(len(terms))
-    deviance, score, information = _evaluate(table, sample, indicators, coefficients)
-    used = independent_terms(information)
+    # At even odds every row adds a quarter to the information, and plus or minus a half to the score.
+    rows = 4 * np.diag(information)
+    classes = [round(rows[0] / 2 + sign * score[0]) for sign in (1, -1)]
+    held = {f: [level for level in own if rows[places[term_name(f, level)]]] for f, own in levels.items()}
+    candidates = [places[term] for term in (INTERCEPT, *Indicators(held).terms)]
+    used = [candidates[place] for place in independent_terms(information[np.ix_(candidates, candidates)])]
 
-    for _ in range(_MAX_STEPS):
-        step = np.zeros(len(terms))
+    for _ in range(max_steps):
+        step = np.zeros(len(places))
         step[used] = invert(information[np.ix_(used, used)]) @ score[used]
         expected_gain = score @ step
         step /= max(np.abs(step).max() / _LONGEST_STEP, 1)
         # A step that overshoots is halved until the deviance no longer rises beyond rounding.
-        while (trial := _evaluate(table, sample, indicators, coefficients + step))[0] > deviance * (1 + 1e-12):
+        while (trial := (yield coefficients + step)).deviance > deviance * (1 + 1e-12):
             step /= 2
         coefficients = coefficients + step
         deviance, score, information = trial
         if expected_gain < _CONVERGED:
             break
+    else:
+        raise NotConverged(f"The logistic fit has not converged after {max_steps} steps.")
 
-    variances = np.diag(invert(information[np.ix_(used, used)]))
-    classes = sample.class_sizes(table)
+    terms, variances = list(places), np.diag(invert(information[np.ix_(used, used)]))
     return LogisticModel(
-        indicators,
+        Indicators(held),
         estimates={terms[place]: float(coefficients[place]) for place in used},
         std_errors={terms[place]: math.sqrt(max(variance, 0)) for place, variance in zip(used, variances)},
         deviance=deviance,
         null_deviance=float(2 * sum(count * math.log(sum(classes) / count) for count in classes if count)),
     )
+
+
+def fit_samples(
+    cells: DataFrame, factors: Sequence[str], samples: int, max_steps: int = MAX_STEPS
+) -> list[LogisticModel]:
+    """One unpenalised fit per `sample`, numbered from 0, on an intercept and the levels that the sample holds."""
+    found = cells.unpivot([], list(factors), "factor", "level").distinct().collect()
+    levels = {factor: sorted(level for own, level in found if own == factor) for factor in factors}
+    names = [INTERCEPT, *(term_name(factor, level) for factor in factors for level in levels[factor])]
+    places = {name: place for place, name in enumerate(names)}
+    terms = F.array(*(constant(places, "map<string,int>")[term] for term in _terms_of_row(factors)))
+    coded = pin(cells.select("sample", "events", "others", terms.alias("terms")))
+
+    fits = {sample: _newton(levels, places, max_steps) for sample in range(samples)}
+    trials, models = [next(fit).tolist() for fit in fits.values()], {}
+    while unfinished := fits.keys() - models.keys():
+        sums = _sum_over_cells(coded, len(factors) + 1, trials)
+        for sample in unfinished:
+            try:
+                trials[sample] = fits[sample].send(_Likelihood.of(sums[sums["sample"] == sample], len(names))).tolist()
+            except StopIteration as finished:
+                trials[sample], models[sample] = None, finished.value
+    return [models[sample] for sample in range(samples)]
+
+
+def fit_logistic(cells: DataFrame, factors: Sequence[str], max_steps: int = MAX_STEPS) -> LogisticModel:
+    """The fit of all cells as one sample."""
+    return fit_samples(cells.withColumn("sample", F.lit(0)), factors, 1, max_steps)[0]

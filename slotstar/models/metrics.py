@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.models.distributions import binomial_at_least, exact_binomial_interval, normal_two_sided, reported
@@ -68,11 +68,16 @@ class Confusion(NamedTuple):
         }
 
 
+def confusion_counts(said: Column, was: Column, rows: Column | int = 1) -> list[Column]:
+    """The four aggregates of a `Confusion`, where each input row stands for `rows` rows."""
+    cells = (said & was, said & ~was, ~said & was, ~said & ~was)
+    return [F.coalesce(F.sum(F.when(cell, rows)), F.lit(0)) for cell in cells]
+
+
 def count_confusion(predictions: DataFrame, positive: str) -> Confusion:
     """Compare the columns `predicted` and `actual`, skipping rows where either is null."""
     said, was = F.col("predicted") == positive, F.col("actual") == positive
-    counts = (F.count_if(cell) for cell in (said & was, said & ~was, ~said & was, ~said & ~was))
-    return Confusion(*predictions.agg(*counts).first())
+    return Confusion(*predictions.agg(*confusion_counts(said, was)).first())
 
 
 def measure_table(spark: SparkSession, confusion: Confusion) -> DataFrame:

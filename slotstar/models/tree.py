@@ -1,19 +1,18 @@
 """A two-class tree on categories (Breiman, Friedman, Olshen and Stone, 1984), grown from class counts.
 
-The tree grows a level at a time; each level needs the counts per node and category, one sum over the
-cells. Ordering a factor's categories by event rate and cutting that order finds the best of all
-their subsets, so every split is exact. Spark ML's two-class tree can miss that subset.
+The tree grows by one Spark job per depth, which counts per node and category and returns only each
+node's best split. Ordering a factor's categories by event rate and cutting that order finds the best
+of all their subsets, so every split is exact. Spark ML's two-class tree can miss that subset.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotstar.models.cells import CellTable, Sample, level_codes
+from slotstar.functions.constants import constant
+from slotstar.functions.evaluation import evaluated_once
 
 ROOT = 1
 
@@ -57,11 +56,6 @@ class Node:
     def predicts_event(self) -> bool:
         return self.events >= self.others
 
-    @property
-    def impurity(self) -> float:
-        """Gini impurity times the number of rows."""
-        return 2 * self.events * self.others / self.rows
-
 
 # Nodes by id. The children of node k are 2k (left) and 2k + 1.
 Tree = Mapping[int, Node]
@@ -76,40 +70,44 @@ def predicts_event(tree: Tree, node_id: int = ROOT) -> Column:
     return F.when(goes_left, predicts_event(tree, 2 * node_id)).otherwise(predicts_event(tree, 2 * node_id + 1))
 
 
-def _reached_nodes(tree: Tree, cells: pd.DataFrame) -> np.ndarray:
-    reached = np.full(len(cells), ROOT)
-    for node_id, node in sorted(tree.items()):
-        if node.factor is not None:
-            here = reached == node_id
-            reached[here] = 2 * node_id + ~cells[node.factor][here].isin(node.left_levels)
-    return reached
+def _leaf_of_cell(tree: Tree, factors: Sequence[str], depth: int) -> Column:
+    """The id of the leaf that a cell reaches. The tree is data here, so the plan does not grow with it."""
+    splits = {
+        node_id: {"factor": factors.index(node.factor), "left": node.left_levels}
+        for node_id, node in tree.items()
+        if node.factor is not None
+    }
+    table = constant(splits, "map<string, struct<factor: int, left: array<string>>>")
 
+    def descend(node_id: Column, _: Column) -> Column:
+        split = F.try_element_at(table, node_id.cast("string"))
+        goes_right = ~F.array_contains(split["left"], F.get(F.array(*factors), split["factor"]))
+        return F.coalesce(2 * node_id + goes_right.cast("int"), node_id)
 
-def _count_levels(table: CellTable, sample: Sample, tree: Tree, node_ids: Sequence[int]) -> np.ndarray:
-    """Rows by node, factor, level and class."""
-    levels = table.levels
-    shape = (len(node_ids), len(levels), max(map(len, levels.values()), default=0), 2)
+    return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(ROOT).cast("bigint"), descend)
 
-    def counts(cells: pd.DataFrame) -> np.ndarray:
-        nodes = pd.Index(node_ids).get_indexer(_reached_nodes(tree, cells))
-        inside, tally = cells[nodes >= 0], np.zeros(shape)
-        for place, factor in enumerate(levels):
-            entry = (nodes[nodes >= 0], place, level_codes(inside, factor, levels[factor]))
-            np.add.at(tally, entry, np.column_stack(sample.of(inside)))
-        return tally
 
-    return table.total(counts)
+def _best_splits(cells: DataFrame, factors: Sequence[str], min_leaf_rows: int) -> DataFrame:
+    """Per `node`: the `factor` and `left_levels` that lower Gini impurity most, and the left child's classes.
 
-
-def _splits(node: Node, factor: str, levels: Sequence[str], counts: np.ndarray) -> Iterator[tuple[Node, Node, Node]]:
-    """Each cut of the factor's levels in order of event rate, as the split node and its two children."""
-    present = {level: Node(*map(int, classes)) for level, classes in zip(levels, counts) if classes.any()}
-    ordered = sorted(present, key=lambda level: present[level].events / present[level].rows, reverse=True)
-    left = Node(0, 0)
-    for cut, level in enumerate(ordered[:-1], start=1):
-        left = Node(left.events + present[level].events, left.others + present[level].others)
-        right = Node(node.events - left.events, node.others - left.others)
-        yield replace(node, factor=factor, left_levels=tuple(sorted(ordered[:cut]))), left, right
+    The windows run over one row per level of a factor in a node.
+    """
+    stacked = cells.select("node", "events", "others", F.posexplode(F.array(*factors)).alias("factor", "level"))
+    counts = stacked.groupBy("node", "factor", "level").agg(F.sum("events").alias("e"), F.sum("others").alias("o"))
+    whole = Window.partitionBy("node", "factor")
+    by_rate = whole.orderBy(F.expr("e / (e + o)").desc(), "level")
+    left = {"cut": F.row_number().over(by_rate), "events": F.sum("e").over(by_rate), "others": F.sum("o").over(by_rate)}
+    cuts = counts.where("e + o > 0").repartition("node").withColumns(left)
+
+    events, others = F.col("events"), F.col("others")
+    sides = [(events, others), (F.sum("e").over(whole) - events, F.sum("o").over(whole) - others)]
+    impurity = sum(F.try_divide(2.0 * e * o, e + o) for e, o in sides)
+    is_allowed = F.least(*(e + o for e, o in sides)) >= max(min_leaf_rows, 1)
+    rated = cuts.withColumn("split", F.when(is_allowed, F.struct(impurity, "factor", "cut", "events", "others")))
+    chosen = rated.withColumn("best", F.min("split").over(Window.partitionBy("node")))
+    going_left = chosen.where("factor = best.factor AND cut <= best.cut")
+    listed = going_left.groupBy("node", "best").agg(F.sort_array(F.collect_list("level")).alias("left_levels"))
+    return listed.select("node", "best.factor", "left_levels", "best.events", "best.others")
 
 
 def _errors(tree: Tree, per_leaf: float = 0.0) -> float:
@@ -126,9 +124,9 @@ def _prune(tree: Tree, per_leaf: float, node_id: int = ROOT) -> Tree:
     return branch if _errors(branch, per_leaf) < _errors(leaf, per_leaf) else leaf
 
 
-def fit_tree(table: CellTable, sample: Sample, growth: Growth = DEFAULT_GROWTH) -> Tree:
-    """Grow a tree for the event on all the table's factors, and prune it."""
-    tree = {ROOT: Node(*sample.class_sizes(table))}
+def fit_tree(cells: DataFrame, factors: Sequence[str], growth: Growth = DEFAULT_GROWTH) -> Tree:
+    """Grow and prune a tree on *cells*: non-null text `factors`, with their `events` and `others`."""
+    tree = {ROOT: Node(*(total or 0 for total in cells.agg(F.sum("events"), F.sum("others")).first()))}
     for depth in range(growth.max_depth):
         frontier = [
             node_id
@@ -137,16 +135,12 @@ def fit_tree(table: CellTable, sample: Sample, growth: Growth = DEFAULT_GROWTH)
         ]
         if not frontier:
             break
-        for node_id, by_factor in zip(frontier, _count_levels(table, sample, dict(tree), frontier)):
-            allowed = [
-                (split, left, right)
-                for (factor, levels), counts in zip(table.levels.items(), by_factor)
-                for split, left, right in _splits(tree[node_id], factor, levels, counts)
-                if min(left.rows, right.rows) >= growth.min_leaf_rows
-            ]
-            if allowed:
-                best = min(allowed, key=lambda nodes: nodes[1].impurity + nodes[2].impurity)
-                tree.update(zip((node_id, 2 * node_id, 2 * node_id + 1), best))
+        placed = cells.withColumn("node", evaluated_once(_leaf_of_cell(tree, factors, depth)))
+        splitting = placed.where(F.array_contains(constant(frontier, "array<bigint>"), F.col("node")))
+        for node_id, factor, levels, events, others in _best_splits(splitting, factors, growth.min_leaf_rows).collect():
+            node = tree[node_id] = replace(tree[node_id], factor=factors[factor], left_levels=tuple(levels))
+            tree[2 * node_id] = Node(events, others)
+            tree[2 * node_id + 1] = Node(node.events - events, node.others - others)
 
     per_leaf = growth.complexity * tree[ROOT].errors
     tolerated = _errors(tree) + growth.max_accuracy_loss * tree[ROOT].rows

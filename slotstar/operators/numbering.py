@@ -1,11 +1,11 @@
 """Dense numbering, ranking and top-k over tables too large for one task."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotstar.functions.constants import constant
 from slotstar.operators.joins import null_safe_join
 from slotstar.session import pin
 
@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     for block, first_tick, size in blocks:
         shifts[block] = start - first_tick
         start += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_block")
+    shift = F.get(constant(shifts, "array<bigint>"), "_block")
     return placed.withColumn(name, F.col("_tick") + shift).drop("_block", "_tick")
 
 

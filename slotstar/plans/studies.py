@@ -44,21 +44,20 @@ def births_stratified_split(spark: SparkSession, input_dir: str, seed: int = bir
 
 def home_birth_logistic_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
     """The logistic model of all complete births, with coefficient tests, deviance and AIC."""
-    cells = births.count_cells(inputs.recoded_births(spark, input_dir).where("complete"))
-    return births.coefficient_table(spark, births.fit_place_of_birth(cells))
+    complete = inputs.recoded_births(spark, input_dir).where("complete")
+    return births.coefficient_table(spark, births.fit_place_of_birth(complete))
 
 
 def home_birth_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every birth's probability of being at home under that model, and its predicted class."""
     recoded = inputs.recoded_births(spark, input_dir)
-    model = births.fit_place_of_birth(births.count_cells(recoded.where("complete")))
+    model = births.fit_place_of_birth(recoded.where("complete"))
     return births.logistic_predictions(recoded, model)
 
 
 def home_birth_classifier_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """That model's confusion counts and classification measures on the births it was fitted to."""
-    cells = births.count_cells(inputs.recoded_births(spark, input_dir).where("complete"))
-    return metrics.measure_table(spark, births.home_confusion(births.fit_place_of_birth(cells), cells))
+    return metrics.measure_table(spark, metrics.count_confusion(home_birth_predictions(spark, input_dir), births.HOME))
 
 
 def home_birth_bootstrap_validation(

@@ -41,7 +41,7 @@ def test_least_squares(spark, odd_dir):
 
 def test_logistic_regression(spark, odd_dir):
     rows = inputs.recoded_births(spark, odd_dir).where("complete")
-    model = births.fit_place_of_birth(births.count_cells(rows))
+    model = births.fit_place_of_birth(rows)
     summary = assert_same_tests(model.coefficient_tests(), rows, rows["home"] == births.NOT_HOME, "binomial")
     expected = (summary.deviance, summary.nullDeviance, summary.aic)
     assert (model.deviance, model.null_deviance, model.aic) == pytest.approx(expected)

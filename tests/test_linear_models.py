@@ -78,13 +78,19 @@ def test_residuals_and_their_histogram(spark, folder):
     assert_same_rows(studies.cholesterol_residual_histogram(spark, folder), expected, 1e-9)
 
 
-def test_cells_that_stay_distributed_give_the_same_fit(spark, odd_dir):
+def test_rows_in_many_partitions_give_the_same_fit(spark, odd_dir):
     exams, formula = CHOLESTEROL_EXAMS.read(spark, odd_dir), cholesterol.FORMULAS["full"]
     with settings(spark, AS_IF_LARGE):
-        distributed = fit_linear(exams, formula, fetched_cells=2)
+        distributed = fit_linear(exams.repartition(5), formula)
     assert_same_rows(distributed.coefficient_tests(), fit_linear(exams, formula).coefficient_tests())
 
 
+def test_a_factor_may_have_thousands_of_levels(spark):
+    rows = spark.range(6300).selectExpr("double(id div 2100) AS x", "string(id % 2100) AS a", "2 * x + id % 2100 AS y")
+    estimates = fit_linear(rows, Formula("y", ("x",), ("a",))).estimates
+    assert (len(estimates), estimates["x"], estimates["a=2099"]) == pytest.approx((2101, 2, 2099))
+
+
 def test_a_huge_mean_costs_no_precision_and_a_redundant_term_gets_no_estimate(spark):
     points = [(3.0 * n + (-1) ** n, 1e9 + n, 2.0 * n) for n in range(101)]
     model = fit_linear(inline_table(spark, points, "y double, x double, twice double"), Formula("y", ("x", "twice")))
