@@ -1,6 +1,6 @@
 """Reading numbers from text, and the sums and ratios that reports share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.text import matches
@@ -41,6 +41,13 @@ def strict_sum(values: Column | str) -> Column:
     return F.when(F.count(values) == F.count("*"), F.sum(values))
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """Aggregate: a text that changes with any value of any row, but not with the order of the rows."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.concat_ws("/", F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+
+
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole, unrounded, and null when the whole is 0."""
     return F.try_divide(F.try_multiply(F.lit(100.0), part), whole)

@@ -102,3 +102,8 @@ def sum_hours(hours: Column) -> Column:
 def whole_seconds(hours: float) -> int:
     """A limit in decimal hours as whole seconds: 8.15 is 29340."""
     return round(hours * SECONDS_PER_HOUR)
+
+
+def month_number(moment: Column | str) -> Column:
+    """The month as yymm, and 0 for null: a partition key with few values even where dates are wild."""
+    return F.coalesce(F.year(moment) % 100 * 100 + F.month(moment), F.lit(0))

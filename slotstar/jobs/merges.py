@@ -1,30 +1,34 @@
 """Jobs that keep a stored table up to date from yearly batches.
 
-The input may grow between runs. A run merges the years that are new or have gained late rows, skips
-the others, and writes only the rows that change. Merging a year again never counts a row twice.
+A batch is all that the input holds of one year, not an addition to it. A run merges the years whose
+content is new or has changed in any way, skips the others, and writes only the rows that change.
+Merging a year again never counts a row twice, and no merge deletes a row.
 """
 
-from functools import cache
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from slotstar.functions.numeric import fingerprint
+from slotstar.functions.temporal import month_number
+from slotstar.operators.joins import null_safe_join
 from slotstar.plans import inputs
-from slotstar.sources import filesystem
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import STORE_ORDER_LINES, UNI_ACTIVITIES, UNI_PROGRAMMES, check_inputs
 from slotstar.sources.upserts import UpsertTable
-from slotstar.timetable import cohorts
+from slotstar.timetable import activities, cohorts
 from slotstar.warehouse import store
 
-_MERGE_LOG_SCHEMA = """batch string, export_year string, offered bigint, inserted bigint, matched bigint,
-    table_rows bigint"""
+_EXPORT_LOG = "export_year string, content string, offered bigint, inserted bigint, matched bigint, table_rows bigint"
+_ORDER_LOG = "year int, content string"
 
 
 def session_store(spark: SparkSession, output_dir: str) -> UpsertTable:
-    """The session table that `cohort_sessions_upsert` keeps in a folder."""
-    return UpsertTable(spark, f"{output_dir}/sessions", cohorts.SESSION_SCHEMA, cohorts.SESSION_KEY)
+    """The session table that `cohort_sessions_upsert` keeps in a folder, by month."""
+    path = f"{output_dir}/sessions"
+    return UpsertTable(spark, path, cohorts.SESSION_SCHEMA, cohorts.SESSION_KEY, month_number("start_ts"))
 
 
 def customer_store(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -32,57 +36,67 @@ def customer_store(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/customers", store.CUSTOMER_HISTORY_SCHEMA, store.CUSTOMER.attributes)
 
 
-def _batches(rows: DataFrame, year: str, lines: Column) -> dict:
-    """Each year, in ascending order with null last, and a name for its batch that changes when it grows."""
-    sizes = sorted(rows.groupBy(year).agg(lines).collect(), key=lambda size: (size[year] is None, size[year]))
-    return {label: f"{label} with {count} lines" for label, count in sizes}
+def _pending(output: OutputFolder, log: UpsertTable, rows: DataFrame, year: str, content: Column) -> DataFrame:
+    """The years whose `content` is not the one that the log has for them."""
+    years = rows.groupBy(year).agg(content.alias("content"))
+    return output.stage("pending", null_safe_join(years, log.read(), years.columns, "anti"))
 
 
-def _cleaned_exports(spark: SparkSession, input_dir: str, exports: list[str]) -> dict[str, DataFrame]:
-    """Each export's sessions, cleaned on its own. One pass stages them all, and a merge reads only its partition."""
-    if not exports:
-        return {}
-    parsed = inputs.uni_parsed(spark, input_dir).where(F.col("export_year").isin(exports))
-    numbered = parsed.withColumn("export_no", F.array_position(F.lit(exports), parsed["export_year"]))
-    sessions = cohorts.session_table(numbered, UNI_PROGRAMMES.read(spark, input_dir), "export_no")
-    staged = OutputFolder(spark).save("exports", sessions, partition_by=["export_no"])
-    return {export: staged.where(f"export_no = {number}").drop("export_no") for number, export in enumerate(exports, 1)}
+def _in_turn(pending: DataFrame, log: UpsertTable) -> Iterator[tuple[str, Row]]:
+    """The pending years in ascending order with null last, each with a name for its batch.
+
+    The name holds the log's position. A merge that a stopped run did not log is thus recognised,
+    while a year that changes back to earlier content is merged anew.
+    """
+    for entry in pending.orderBy(F.asc_nulls_last(pending.columns[0])).toLocalIterator():
+        yield f"{log.version} {entry}", entry
+
+
+def _inserted(table: UpsertTable, versions: range) -> int:
+    """How many sessions these merges added, from one stored flag and without merging their layers."""
+    return table.changes(versions, "is_new boolean").where("is_new").count() if versions else 0
 
 
 def cohort_sessions_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the yearly exports one by one into the table `sessions`, and return the `merge_log`."""
+    """Merge the yearly exports one by one into the table `sessions`, and return the `merge_log`.
+
+    A change in the programme lookup makes every export count as changed, which refreshes the stored names.
+    """
     check_inputs(spark, input_dir, UNI_ACTIVITIES, UNI_PROGRAMMES)
     output = OutputFolder(spark, output_dir)
     table = session_store(spark, output.root)
-    stored_rows = cache(lambda version: table.read(version).count())
-
-    log = {}
-    if filesystem.is_committed(spark, output.path("merge_log")):
-        log = {entry["export_year"]: entry for entry in output.read("merge_log").collect()}
-    logged = {entry["batch"] for entry in log.values()}
-    batches = _batches(UNI_ACTIVITIES.read(spark, input_dir), "export_year", F.count("*"))
-    pending = [export for export, batch in batches.items() if batch not in logged]
-
-    # An export that a stopped run merged but did not log is not merged again, only counted at its version.
-    for export, sessions in _cleaned_exports(spark, input_dir, pending).items():
-        version = table.upsert(batches[export], cohorts.session_changes(table.read(), sessions))
-        offered, inserted = sessions.count(), stored_rows(version) - stored_rows(version - 1)
-        log[export] = (batches[export], export, offered, inserted, offered - inserted, stored_rows(version))
-
-    stored_log = output.save("merge_log", inline_table(spark, log.values(), _MERGE_LOG_SCHEMA))
-    filesystem.commit(spark, output.path("merge_log"))
-    return stored_log.drop("batch")
+    log = UpsertTable(spark, output.path("merge_log"), _EXPORT_LOG, ["export_year"])
+    lines, programmes = UNI_ACTIVITIES.read(spark, input_dir), UNI_PROGRAMMES.read(spark, input_dir)
+    content = F.concat_ws(" ", fingerprint(lines), F.lit(programmes.agg(fingerprint(programmes)).first()[0]))
+    pending = _pending(output, log, lines, "export_year", content)
+
+    # One pass cleans all pending exports, each on its own, and a merge reads only its export's partition.
+    parsed = activities.parse_activities(lines.join(pending, "export_year", "semi"))
+    cleaned = cohorts.session_table(parsed, programmes, "export_year")
+    staged = output.stage("exports", cleaned.withColumn("export", F.md5("export_year")).drop("export_year"), ["export"])
+
+    stored_rows = None
+    for batch, entry in _in_turn(pending, log):
+        sessions = staged.where(staged["export"] == F.md5(F.lit(entry["export_year"]))).drop("export")
+        held = table.read(matching=sessions.select(*cohorts.SESSION_KEY))
+        version = table.upsert(batch, cohorts.session_changes(held, sessions))
+        offered, inserted = sessions.count(), _inserted(table, range(version, version + 1))
+        stored_rows = inserted + (_inserted(table, range(1, version)) if stored_rows is None else stored_rows)
+        counts = (offered, inserted, offered - inserted, stored_rows)
+        log.upsert(batch, inline_table(spark, [(*entry, *counts)], _EXPORT_LOG))
+    return log.read().drop("content")
 
 
 def store_customer_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each year's orders, then the undated ones, into the returned table `customers`. No id ever changes."""
     check_inputs(spark, input_dir, STORE_ORDER_LINES)
+    output = OutputFolder(spark, output_dir)
+    table, log = customer_store(spark, output.root), UpsertTable(spark, output.path("merge_log"), _ORDER_LOG, ["year"])
     lines = inputs.store_lines(spark, input_dir).withColumn("year", F.year("order_date"))
-    staged = OutputFolder(spark).save("years", store.customer_activity(lines, "year"), partition_by=["year"])
-
-    table = customer_store(spark, OutputFolder(spark, output_dir).root)
-    for year, batch in _batches(staged, "year", F.sum("lines")).items():
-        if not table.has_batch(batch):
-            activity = staged.where(staged["year"].eqNullSafe(year)).drop("year")
-            table.upsert(batch, store.customer_changes(table.read(), activity, str(year or "undated")))
-    return table.read().drop("lines_by_period")
+    staged = output.stage("years", store.customer_activity(lines, "year"), ["year"])
+
+    for batch, entry in _in_turn(_pending(output, log, staged, "year", fingerprint(staged)), log):
+        activity = staged.where(staged["year"].eqNullSafe(entry["year"])).drop("year")
+        table.upsert(batch, store.customer_changes(table.read(), activity, str(entry["year"] or "undated")))
+        log.upsert(batch, inline_table(spark, [entry], _ORDER_LOG))
+    return table.read().drop("periods")

@@ -30,11 +30,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly inside `path`; none if it does not exist."""
+    """The sorted names of the folders directly inside `path`, but for working ones, which start with an underscore."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+    names = (entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+    return sorted(name for name in names if not name.startswith("_"))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below `path`."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def commit(spark: SparkSession, folder: str) -> None:

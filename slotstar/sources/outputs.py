@@ -58,6 +58,10 @@ class OutputFolder:
         writer.save(self.path(name), self._format, **_FORMAT_OPTIONS[self._format])
         return self.read(name, rows.schema).select(*rows.columns)
 
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Save a working table, at a fixed place that the next run overwrites."""
+        return self.save(f"_staging/{name}", rows, partition_by)
+
     def save_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Save tables that do not depend on each other, at the same time."""
         stored = map_concurrently(self.spark, lambda name: self.save(name, tables[name], partition_by), tables)

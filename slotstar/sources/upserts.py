@@ -4,15 +4,15 @@ A batch writes only its changed rows, into a folder of its own, and reading take
 row. Nothing committed is ever rewritten, so a job that stops at any point leaves the table as it was
 after its last whole batch. There is one writer at a time.
 
-    <path>/changes/<version>-<batch digest>/    the rows that one batch added or replaced
-    <path>/snapshots/<version>/                 the whole table at a version, which keeps reads short
+    <path>/changes/<version>-<batch digest>/part_no=<n>/    the rows that one batch added or replaced
+    <path>/snapshots/<version>/part_no=<n>/                 a whole partition, which keeps its reads short
 """
 
 import hashlib
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from slotstar.operators.joins import null_safe_join
 from slotstar.sources import filesystem
 from slotstar.sources.inline import inline_table
 
-BATCHES_PER_SNAPSHOT = 16
+LAYERS_PER_PARTITION = 16
 
 
 def _digest(batch: str) -> str:
@@ -29,8 +29,18 @@ def _digest(batch: str) -> str:
     return hashlib.sha256(batch.encode()).hexdigest()[:16]
 
 
+class _Layer(NamedTuple):
+    version: int
+    is_snapshot: bool
+    folder: str
+    partitions: list[int]
+
+
 class UpsertTable:
-    """The table at `path`, empty if nothing is stored there. Null keys equal each other."""
+    """The table at `path`, empty if nothing is stored there. Null keys equal each other.
+
+    `partition` is a non-null integer that follows from the keys and has at most some thousands of values.
+    """
 
     def __init__(
         self,
@@ -38,74 +48,87 @@ class UpsertTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        partition: Column | int = 0,
+        layers_per_partition: int = LAYERS_PER_PARTITION,
     ):
-        self._spark, self._path, self._keys = spark, path, list(keys)
+        self._spark, self._path, self._keys, self._partition = spark, path, list(keys), F.lit(partition)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._batches_per_snapshot = batches_per_snapshot
-        self._batches = [name.partition("-")[2] for name in self._committed("changes")]
-        self._snapshots = [int(name) for name in self._committed("snapshots")]
-
-    def _committed(self, area: str) -> list[str]:
-        names = filesystem.subfolders(self._spark, f"{self._path}/{area}")
-        return [name for name in names if filesystem.is_committed(self._spark, f"{self._path}/{area}/{name}")]
-
-    def _changes_folder(self, version: int, digest: str) -> str:
-        return f"{self._path}/changes/{version:010d}-{digest}"
-
-    def _snapshot_folder(self, version: int) -> str:
-        return f"{self._path}/snapshots/{version:010d}"
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def _write(self, folder: str, rows: DataFrame) -> None:
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(folder)
-        filesystem.commit(self._spark, folder)
+        self._layers_per_partition = layers_per_partition
+        areas = (f"{path}/changes", f"{path}/snapshots")
+        folders = (f"{area}/{name}" for area in areas for name in filesystem.subfolders(spark, area))
+        self._layers = sorted(self._layer(folder) for folder in folders if filesystem.is_committed(spark, folder))
+
+    def _layer(self, folder: str) -> _Layer:
+        *_, area, name = folder.split("/")
+        partitions = [int(part.removeprefix("part_no=")) for part in filesystem.subfolders(self._spark, folder)]
+        return _Layer(int(name.partition("-")[0]), area == "snapshots", folder, partitions)
+
+    def _write(self, name: str, version: int, rows: DataFrame) -> None:
+        placed = rows.withColumns({"version_no": F.lit(version), "part_no": self._partition})
+        placed.hint("rebalance", "part_no").write.parquet(f"{self._path}/{name}", "overwrite", "part_no")
+        filesystem.commit(self._spark, f"{self._path}/{name}")
+        self._layers.append(self._layer(f"{self._path}/{name}"))
+
+    def _folders_by_partition(self, version: int) -> dict[int, list[str]]:
+        """What must be read of each partition: its last snapshot and the changes since."""
+        folders = {}
+        for layer in (layer for layer in self._layers if layer.version <= version):
+            for partition in layer.partitions:
+                beneath = [] if layer.is_snapshot else folders.get(partition, [])
+                folders[partition] = [*beneath, f"{layer.folder}/part_no={partition}"]
+        return folders
+
+    def _merge(self, stacks: Iterable[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        stacks = [stack for stack in stacks if stack]
+        if not stacks:
+            return inline_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(StructType(list(self._schema)).add("version_no", "integer"))
+        rows = reader.parquet(*(folder for stack in stacks for folder in stack))
+        if matching is not None:
+            rows = null_safe_join(rows, matching, matching.columns, "semi")
+        if max(map(len, stacks)) > 1:
+            rows = keep_first(rows.withColumn("version_no", -rows["version_no"]), self._keys, "version_no")
+        return rows.select(*self._schema.names)
 
     @property
     def version(self) -> int:
         """The number of batches applied so far."""
-        return len(self._batches)
+        return self._layers[-1].version if self._layers else 0
 
-    def has_batch(self, batch: str) -> bool:
-        return _digest(batch) in self._batches
+    def version_of(self, batch: str) -> int | None:
+        """The version that the named batch made, if it was applied."""
+        return next((layer.version for layer in self._layers if layer.folder.endswith(f"-{_digest(batch)}")), None)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one batch added or replaced."""
-        return self._scan(self._changes_folder(version, self._batches[version - 1]))
+    def changes(self, versions: Sequence[int], schema: StructType | str | None = None) -> DataFrame:
+        """The rows that some batches wrote, unmerged. `schema` may name columns of theirs that the table lacks."""
+        layers = [layer for layer in self._layers if layer.version in versions and not layer.is_snapshot]
+        reader = self._spark.read.schema(schema or self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(layer.folder for layer in layers))
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was at `version`.
 
-        `matching` holds some of the key columns; rows without a match are dropped before any shuffle.
+        `matching` holds key columns, at least those that decide the partition. Only their partitions
+        are read, and rows without a match are dropped before the layers are merged.
         """
-        version = self.version if version is None else version
-        base = max((snapshot for snapshot in self._snapshots if snapshot <= version), default=0)
-        layers = [self.changes(number) for number in range(version, base, -1)]
-        if base:
-            layers.append(self._scan(self._snapshot_folder(base)))
-        if not layers:
-            return inline_table(self._spark, [], self._schema)
-
-        rows = reduce(DataFrame.union, (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)))
-        if matching is not None:
-            rows = null_safe_join(rows, matching, matching.columns, "semi")
-        return (keep_first(rows, self._keys, "_age") if len(layers) > 1 else rows).select(*self._schema.names)
+        folders = self._folders_by_partition(self.version if version is None else version)
+        if matching is None or not folders:
+            return self._merge(folders.values())
+        touched = matching.select(self._partition).distinct().collect()
+        return self._merge((folders.get(partition) for (partition,) in touched), matching)
 
     def upsert(self, batch: str, rows: DataFrame) -> int:
         """Add or replace `rows`, one per key, unless the named batch was applied before. Returns its version."""
-        if not self.has_batch(batch):
-            self._write(self._changes_folder(self.version + 1, _digest(batch)), rows)
-            self._batches.append(_digest(batch))
-            if self.version - max(self._snapshots, default=0) >= self._batches_per_snapshot:
-                self.snapshot()
-        return self._batches.index(_digest(batch)) + 1
-
-    def snapshot(self) -> str:
-        """Write the whole table as one plain Parquet folder, and return its path."""
-        folder = self._snapshot_folder(self.version)
-        if self.version not in self._snapshots:
-            self._write(folder, self.read())
-            self._snapshots.append(self.version)
-        return folder
+        if self.version_of(batch) is None:
+            version = self.version + 1
+            self._write(f"changes/{version:010d}-{_digest(batch)}", version, rows)
+            stacks = self._folders_by_partition(version).values()
+            if too_deep := [stack for stack in stacks if len(stack) > self._layers_per_partition]:
+                self._write(f"snapshots/{version:010d}", version, self._merge(too_deep))
+        return self.version_of(batch)
+
+    def superseded_snapshots(self) -> list[str]:
+        """The folders that a later snapshot has replaced. A retention job may remove them between runs."""
+        in_use = {folder for stack in self._folders_by_partition(self.version).values() for folder in stack}
+        snapshots = (layer for layer in self._layers if layer.is_snapshot)
+        return sorted({f"{layer.folder}/part_no={part}" for layer in snapshots for part in layer.partitions} - in_use)

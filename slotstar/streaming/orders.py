@@ -9,12 +9,12 @@ from slotstar.functions.numeric import sum_or_zero
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import STORE_ORDER_LINES, STORE_RETURNS
 from slotstar.sources.upserts import UpsertTable
-from slotstar.streaming.runner import BATCHES, catch_up, read_stream, store_updates
+from slotstar.streaming.runner import DEFAULT_PACE, Pace, catch_up, read_stream, store_updates
 from slotstar.warehouse import store
 
 
 def stream_store_returns(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Keep the returned table `orders` current: each order's lines, late lines, amount and return status.
 
@@ -22,8 +22,8 @@ def stream_store_returns(
     order however many lines it has, and neither side waits for the other.
     """
     output = OutputFolder(spark, output_dir)
-    lines = store.clean_lines(read_stream(STORE_ORDER_LINES, input_dir, output, batches))
-    events = lines.unionByName(read_stream(STORE_RETURNS, input_dir, output, batches), allowMissingColumns=True)
+    lines = store.clean_lines(read_stream(STORE_ORDER_LINES, input_dir, output, pace))
+    events = lines.unionByName(read_stream(STORE_RETURNS, input_dir, output, pace), allowMissingColumns=True)
     orders = events.groupBy("order_id").agg(
         F.count("row_id").alias("lines"),
         F.count_if(events["late"] == store.LATE).alias("late_lines"),

@@ -2,69 +2,76 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from slotstar.operators.balance import spread
-from slotstar.session import runs_on_one_machine, settings
+from slotstar.functions.numeric import fingerprint
+from slotstar.session import settings
 from slotstar.sources import filesystem
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import Table
 from slotstar.sources.upserts import UpsertTable
 
-# The number of micro-batches over which a first run spreads the backlog.
-BATCHES = 3
-
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_CHECKSUM_SETTING = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
 _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _split_file(table: Table, input_dir: str, output: OutputFolder, batches: int) -> str:
-    """Copy a table that is one file into a folder of many, once, because a stream advances by whole files."""
-    spark, folder = output.spark, output.path(f"landing/{table.name}")
-    if not filesystem.is_committed(spark, folder):
-        rows = table.read(spark, input_dir)
-        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        runs_of_ids = F.shiftright(rows.columns[0], 8)
-        spread(rows, runs_of_ids).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        filesystem.commit(spark, folder)
-    return folder
+@dataclass(frozen=True)
+class Pace:
+    """A micro-batch takes about a `batches`-th of a table, and never more than `max_batch_bytes` or one file."""
 
+    batches: int = 3
+    max_batch_bytes: int = 64 * 2**30
 
-def read_stream(table: Table, input_dir: str, output: OutputFolder, batches: int = BATCHES) -> DataFrame:
-    """Stream a table's files with its declared schema. Files added to its folder come in on the next run."""
-    if batches < 1:
-        raise ValueError("A stream needs at least one batch.")
-    spark, folder = output.spark, table.path(input_dir)
-    table.check(spark, input_dir)
-    if not filesystem.is_folder(spark, folder):
-        folder = _split_file(table, input_dir, output, batches)
-    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    files_per_batch = max(math.ceil(len(files) / batches), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    def __post_init__(self) -> None:
+        if self.batches < 1:
+            raise ValueError("A stream needs at least one batch.")
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """How a new stream keeps its state. A resumed stream stays with what it started with.
+DEFAULT_PACE = Pace()
 
-    On a cluster the state goes to disk, since it can outgrow the heap. On one machine, committing state
-    files would take most of a run; there it gets at most a partition per core, and no checksum files
-    on top of those that Hadoop writes.
-    """
-    if not runs_on_one_machine(spark):
-        return {_STORE_SETTING: spark.conf.get(_STORE_SETTING, _ON_DISK_STORE)}
-    partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-    return {_PARTITIONS_SETTING: str(partitions), _CHECKSUM_SETTING: "false"}
+
+def _land_new_rows(table: Table, input_dir: str, output: OutputFolder, batches: int) -> str:
+    """Copy what a single-file table has gained since the last run into new files, as a stream advances by files."""
+    spark, area = output.spark, output.path(f"landing/{table.name}")
+    folders = (f"{area}/{name}" for name in filesystem.subfolders(spark, area))
+    landings = [folder for folder in folders if filesystem.is_committed(spark, folder)]
+    rows = table.read(spark, input_dir)
+    if landings:
+        landed = spark.read.schema(table.schema).parquet(*landings)
+        if rows.agg(fingerprint(rows)).first() == landed.agg(fingerprint(landed)).first():
+            return area
+        if not landed.exceptAll(rows).isEmpty():
+            raise ValueError(f"Rows of {table.name} changed after they were streamed; start in a new output folder.")
+        rows = rows.exceptAll(landed)
+
+    folder = f"{area}/{len(landings) + 1:06d}"
+    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    filesystem.commit(spark, folder)
+    return area
+
+
+def read_stream(table: Table, input_dir: str, output: OutputFolder, pace: Pace = DEFAULT_PACE) -> DataFrame:
+    """Stream a table with its declared schema. Files added to its folder, or rows to its file, come in the next run."""
+    spark, folder = output.spark, table.path(input_dir)
+    table.check(spark, input_dir)
+    reader = spark.readStream.schema(table.schema)
+    if not filesystem.is_folder(spark, folder):
+        folder = _land_new_rows(table, input_dir, output, pace.batches)
+        reader = reader.option("recursiveFileLookup", True)
+    # Whole files rarely fill a batch, so each gets some slack lest a short one is left over at the end.
+    share = math.ceil(filesystem.stored_bytes(spark, folder) / (pace.batches - 0.5))
+    return reader.option("maxBytesPerTrigger", min(max(share, 1), pace.max_batch_bytes)).parquet(folder)
 
 
 def catch_up(updates: DataFrame, output: OutputFolder, apply_batch: Callable[[DataFrame, str], object]) -> None:
     """Hand each batch of changed aggregate rows, with the batch's name, to `apply_batch`.
 
     After a stop Spark replays the unfinished batch with the same rows under the same name, so
-    applying each name once gives exactly-once results.
+    applying each name once gives exactly-once results. The state can outgrow the heap, so it is kept
+    on disk unless the session names another store.
     """
     writer = (
         updates.writeStream.outputMode("update")
@@ -72,7 +79,7 @@ def catch_up(updates: DataFrame, output: OutputFolder, apply_batch: Callable[[Da
         .option("checkpointLocation", output.path("progress"))
         .trigger(availableNow=True)
     )
-    with settings(output.spark, _state_settings(output.spark)):
+    with settings(output.spark, {_STORE_SETTING: output.spark.conf.get(_STORE_SETTING, _ON_DISK_STORE)}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -86,6 +93,6 @@ def store_updates(table: UpsertTable, rows: DataFrame, batch: str) -> int:
     Spark commits a batch's state only as its rows are consumed, so a replayed batch that the table
     already holds is still read to the end.
     """
-    if table.has_batch(batch):
+    if table.version_of(batch):
         rows.write.format("noop").mode("append").save()
     return table.upsert(batch, rows)

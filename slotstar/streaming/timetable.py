@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotstar.functions.temporal import month_number
 from slotstar.sources.outputs import OutputFolder
 from slotstar.sources.tables import UNI_ACTIVITIES
 from slotstar.sources.upserts import UpsertTable
-from slotstar.streaming.runner import BATCHES, catch_up, read_stream, store_updates
+from slotstar.streaming.runner import DEFAULT_PACE, Pace, catch_up, read_stream, store_updates
 from slotstar.timetable import activities, cohorts, days, rooms
 from slotstar.timetable.cohorts import COHORT_DAY
 from slotstar.timetable.limits import DEFAULT_LIMITS, Limits
@@ -24,25 +25,26 @@ def stream_cohort_day_hours(
     input_dir: str,
     output_dir: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
-    batches: int = BATCHES,
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Keep the tables `sessions` and `cohort_days` current, and return the days that have contact hours.
 
     The stream's state holds the lowest line seen per session. A late line can replace a session, so
-    each batch totals the days that it touched anew instead of adding to them.
+    each batch totals the days that it touched anew, from the stored sessions of their months.
     """
     output = OutputFolder(spark, output_dir)
-    parsed = activities.parse_activities(read_stream(UNI_ACTIVITIES, input_dir, output, batches))
+    parsed = activities.parse_activities(read_stream(UNI_ACTIVITIES, input_dir, output, pace))
     session_key = [*COHORT_DAY, "start_ts"]
     timed = parsed.where("start_ts IS NOT NULL")
     firsts = cohorts.cohort_sessions(timed, "session_date").select(*session_key, "end_ts", "seconds")
 
-    sessions = UpsertTable(spark, output.path("sessions"), firsts.schema, session_key)
+    month = month_number("session_date")
+    sessions = UpsertTable(spark, output.path("sessions"), firsts.schema, session_key, month)
     day_schema = _contact_days(sessions.read(), limits).schema
-    cohort_days = UpsertTable(spark, output.path("cohort_days"), day_schema, COHORT_DAY)
+    cohort_days = UpsertTable(spark, output.path("cohort_days"), day_schema, COHORT_DAY, month)
 
     def refresh(changed: DataFrame, batch: str) -> None:
-        touched = sessions.changes(store_updates(sessions, changed, batch)).select(*COHORT_DAY).distinct()
+        touched = sessions.changes([store_updates(sessions, changed, batch)]).select(*COHORT_DAY).distinct()
         cohort_days.upsert(batch, _contact_days(sessions.read(matching=touched), limits))
 
     catch_up(firsts, output, refresh)
@@ -50,11 +52,11 @@ def stream_cohort_day_hours(
 
 
 def stream_room_occupancy(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Keep the returned table `room_months` of bookings and hours current, counting each booking once."""
     output = OutputFolder(spark, output_dir)
-    parsed = activities.parse_activities(read_stream(UNI_ACTIVITIES, input_dir, output, batches))
+    parsed = activities.parse_activities(read_stream(UNI_ACTIVITIES, input_dir, output, pace))
     bookings = rooms.distinct_bookings(parsed.where("room IS NOT NULL AND session_date IS NOT NULL"))
     month = F.date_format("session_date", "yyyy/MM").alias("month")
     months = rooms.booked_time(bookings, ["room", month])

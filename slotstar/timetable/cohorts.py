@@ -87,6 +87,8 @@ def session_table(parsed: DataFrame, programmes: DataFrame, *also_by: str) -> Da
 
 
 def session_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered sessions that are new, or that come from an earlier line than the stored one."""
-    held = stored.select(*SESSION_KEY, F.col("line_no").alias("_held"))
-    return null_safe_join(offered, held, SESSION_KEY).where("_held IS NULL OR line_no < _held").drop("_held")
+    """The offered sessions that are new (`is_new`), come from an earlier line, or amend the stored line."""
+    held = stored.select(*SESSION_KEY, F.struct(*offered.columns).alias("_held"))
+    paired = null_safe_join(offered, held, SESSION_KEY).withColumn("is_new", F.isnull("_held"))
+    supersedes = (F.col("line_no") <= F.col("_held.line_no")) & (F.struct(*offered.columns) != F.col("_held"))
+    return paired.where(paired["is_new"] | supersedes).drop("_held")

@@ -30,7 +30,7 @@ STAR = Star(
 # The customer dimension as it is kept up to date from batches.
 CUSTOMER_HISTORY_SCHEMA = """customer_id bigint, customer_name string, province string, sales_region string,
     customer_segment string, lines bigint, first_order_date date, last_order_date date,
-    lines_by_period map<string,bigint>"""
+    periods map<string, struct<lines: bigint, first_order_date: date, last_order_date: date>>"""
 
 # An order should ship within this many days.
 MAX_SHIP_DAYS = 2
@@ -85,21 +85,26 @@ def customer_activity(cleaned: DataFrame, *also_by: str) -> DataFrame:
 def customer_changes(stored: DataFrame, activity: DataFrame, period: str) -> DataFrame:
     """The dimension rows that one period's `customer_activity` adds or updates.
 
-    Known customers keep their id; new ones take the next ids in sorted order. The period's line count
-    replaces the one stored for it, so a period can be applied again, with or without late lines.
+    Known customers keep their id; new ones take the next ids in sorted order. The activity replaces
+    all that is stored for the period, so a period can be applied again, however it has changed.
     """
-    earlier = stored.drop("lines").withColumnsRenamed({"first_order_date": "_first", "last_order_date": "_last"})
-    matched = null_safe_join(activity, earlier, CUSTOMER.attributes)
-    new_ones_first = number_rows(matched, [F.asc_nulls_first(CUSTOMER.key), *CUSTOMER.attributes], "_place")
+    offered = activity.selectExpr(*CUSTOMER.attributes, "struct(lines, first_order_date, last_order_date) AS now")
+    earlier = stored.select(CUSTOMER.key, *CUSTOMER.attributes, "periods")
+    matched = null_safe_join(offered, earlier, CUSTOMER.attributes, "full")
+    changed = matched.where(~matched["now"].eqNullSafe(F.try_element_at("periods", F.lit(period))))
+    new_ones_first = number_rows(changed, [F.asc_nulls_first(CUSTOMER.key), *CUSTOMER.attributes], "_place")
     last_id = stored.agg(F.coalesce(F.max(CUSTOMER.key), F.lit(0))).scalar()
 
-    this_period = F.create_map(F.lit(period), "lines")
-    other_periods = F.map_filter("lines_by_period", lambda other, _: other != period)
-    changed = new_ones_first.select(
+    this_period = F.create_map(F.lit(period), "now")
+    other_periods = F.map_filter("periods", lambda other, _: other != period)
+    updated = new_ones_first.select(
         F.coalesce(CUSTOMER.key, F.col("_place") + last_id).alias(CUSTOMER.key),
         *CUSTOMER.attributes,
-        F.least("first_order_date", "_first").alias("first_order_date"),
-        F.greatest("last_order_date", "_last").alias("last_order_date"),
-        F.coalesce(F.map_concat(other_periods, this_period), this_period).alias("lines_by_period"),
+        F.coalesce(F.map_concat(other_periods, this_period), this_period).alias("periods"),
+    )
+    return updated.selectExpr(
+        "*",
+        "aggregate(map_values(periods).lines, 0L, (sum, lines) -> sum + coalesce(lines, 0)) AS lines",
+        "array_min(map_values(periods).first_order_date) AS first_order_date",
+        "array_max(map_values(periods).last_order_date) AS last_order_date",
     )
-    return changed.withColumn("lines", F.expr("aggregate(map_values(lines_by_period), 0L, (sum, n) -> sum + n)"))

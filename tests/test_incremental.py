@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotstar import catalog
 from slotstar.jobs import merges
@@ -13,9 +14,9 @@ from slotstar.sources import filesystem
 from slotstar.sources.inline import inline_table
 from slotstar.sources.tables import STORE_ORDER_LINES, STORE_RETURNS, UNI_ACTIVITIES, UNI_PROGRAMMES
 from slotstar.sources.upserts import UpsertTable
-from slotstar.streaming import runner
 from slotstar.streaming.orders import stream_store_returns
-from slotstar.streaming.timetable import stream_cohort_day_hours
+from slotstar.streaming.runner import Pace
+from slotstar.streaming.timetable import stream_cohort_day_hours, stream_room_occupancy
 from tests.support import assert_matches_sql, assert_same_rows, export_line, rows_of, write_table
 
 INCREMENTAL_JOBS = (
@@ -48,7 +49,7 @@ def test_upserts_replace_by_key_once_per_batch_across_snapshots(spark, tmp_path)
     schema = "key string, value bigint"
 
     def reopened():
-        return UpsertTable(spark, str(tmp_path), schema, ["key"], batches_per_snapshot=2)
+        return UpsertTable(spark, str(tmp_path), schema, ["key"], layers_per_partition=1)
 
     batches = {"one": [("a", 1), (None, 1)], "two": [("a", None), ("b", 2)], "none": [], "last": [(None, 4)], "": []}
     for name, rows in batches.items():
@@ -59,7 +60,34 @@ def test_upserts_replace_by_key_once_per_batch_across_snapshots(spark, tmp_path)
     assert_same_rows(table.read(), [("a", None), ("b", 2), (None, 4)])
     assert_same_rows(table.read(version=3), [("a", None), ("b", 2), (None, 1)])
     assert_same_rows(table.read(matching=inline_table(spark, [(None,)], "key string")), [(None, 4)])
-    assert_same_rows(spark.read.parquet(table.snapshot()), table.read())
+    assert table.superseded_snapshots() == [f"{tmp_path}/snapshots/0000000002/part_no=0"]
+
+
+def test_only_the_partitions_that_keep_changing_are_compacted(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], F.col("key") % 2, layers_per_partition=2)
+    for value, keys in enumerate([(0, 1, 3), (1,), (1,)]):
+        table.upsert(str(value), inline_table(spark, [(key, value) for key in keys], "key int, value int"))
+    assert [folder.name for folder in tmp_path.glob("snapshots/*/part_no=*")] == ["part_no=1"]
+    assert_same_rows(table.read(), [(0, 0), (1, 2), (3, 0)])
+
+
+@pytest.mark.parametrize("job", ["cohort_sessions_upsert", "stream_cohort_day_hours"])
+def test_a_batch_of_one_day_reads_only_its_own_month(spark, tmp_path, monkeypatch, job):
+    run, read, opened = catalog.queries()[job], UpsertTable.read, set()
+
+    def noting_files(table, **options):
+        rows = read(table, **options)
+        if options:
+            opened.update(file.split("/")[-2] for file in rows.inputFiles() if "/changes/0000000001-" in file)
+        return rows
+
+    write_table(tmp_path, UNI_PROGRAMMES, [])
+    write_table(tmp_path, UNI_ACTIVITIES, [export_line(n, activity_date=f"1-{n}-2015") for n in range(1, 7)], "term")
+    run(spark, str(tmp_path), str(tmp_path / "out"))
+    write_table(tmp_path, UNI_ACTIVITIES, [export_line(9, export_year="late")], "day")
+    monkeypatch.setattr(UpsertTable, "read", noting_files)
+    run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert opened == {"part_no=1502"}
 
 
 @pytest.mark.parametrize("just_after", [False, True], ids=["before_commit", "after_commit"])
@@ -105,8 +133,54 @@ def test_an_export_that_gains_lines_is_merged_again(spark, tmp_path):
     assert merged_after("late", *late) == ([("2014-2015", 2, 1, 1, 2)], [(2,), (9,)])
 
 
-def test_on_a_cluster_state_is_kept_on_disk(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "runs_on_one_machine", lambda spark: False)
+def test_an_export_that_changes_without_growing_is_merged_again(spark, tmp_path):
+    def stored_after(line, full_name):
+        write_table(tmp_path, UNI_ACTIVITIES, [line])
+        write_table(tmp_path, UNI_PROGRAMMES, [{"abbreviation": "AB", "full_name": full_name}])
+        merges.cohort_sessions_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+        stored = merges.session_store(spark, str(tmp_path / "out")).read()
+        return rows_of(stored.select("line_no", "hours", "programme_name"))
+
+    assert stored_after(export_line(5), "B Art") == [(5, 1.75, "Art")]
+    for name in ("Art", "Design", "Art"):
+        assert stored_after(export_line(2, time_to="12:30:00"), f"B {name}") == [(2, 3.75, name)]
+
+
+def test_a_year_of_orders_that_changes_without_growing_replaces_the_stored_one(spark, tmp_path):
+    def customers_after(name):
+        line = {"row_id": 1, "order_id": 1, "customer_name": name, "order_date": "1/1/2010"}
+        write_table(tmp_path, STORE_ORDER_LINES, [line])
+        merged = merges.store_customer_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(merged.select("customer_id", "customer_name", "lines", "first_order_date"))
+
+    customers_after("Zoe")
+    assert customers_after("Ann") == [(1, "Zoe", 0, None), (2, "Ann", 1, date(2010, 1, 1))]
+
+
+@pytest.mark.parametrize("job", [job for job in INCREMENTAL_JOBS if job.startswith("stream_")])
+def test_rows_added_to_a_single_file_are_streamed_once_and_changed_ones_refused(spark, tmp_path, job):
+    def run_on(*numbers):
+        lines = [export_line(n, room=f"NH {n}", activity_date=f"{n}-2-2015") for n in numbers]
+        write_table(tmp_path, UNI_ACTIVITIES, lines)
+        write_table(tmp_path, STORE_ORDER_LINES, [{"row_id": n, "order_id": 7} for n in numbers])
+        return catalog.queries()[job](spark, str(tmp_path), str(tmp_path / "out"))
+
+    write_table(tmp_path, STORE_RETURNS, [])
+    write_table(tmp_path, UNI_PROGRAMMES, [])
+    run_on(1)
+    assert_matches_sql(run_on(2, 1), str(tmp_path), job)
+    with pytest.raises(ValueError, match="changed after they were streamed"):
+        run_on(2, 3)
+
+
+def test_a_micro_batch_is_bounded_in_bytes(spark, tmp_path):
+    for number in range(3):
+        write_table(tmp_path, UNI_ACTIVITIES, [export_line(number)], f"part {number}")
+    stream_room_occupancy(spark, str(tmp_path), str(tmp_path / "out"), Pace(batches=1, max_batch_bytes=100))
+    assert len(list(tmp_path.glob("out/room_months/changes/*"))) == 3
+
+
+def test_state_is_kept_on_disk(spark, sample_dir, tmp_path):
     before = spark.conf.getAll
     assert_matches_sql(stream_store_returns(spark, sample_dir, str(tmp_path)), sample_dir, "stream_store_returns")
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
