@@ -1,21 +1,25 @@
 """Jobs that build an input folder from files, for data that is not yet in Parquet.
 
-Both write `<table>.parquet` folders that every other query and job can read, and `quarantine/<table>`.
+They write `<table>.parquet` folders that every other query and job can read, and `quarantine/<table>`.
 """
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.operators.numbering import number_rows
-from slotstar.session import map_concurrently, pin
-from slotstar.sources import deliveries, filesystem, landing, tables
-from slotstar.sources.csv_tables import DEFAULT_DIALECT, Dialect, read_csv_table
+from slotstar.session import map_concurrently
+from slotstar.sources import csv_tables, deliveries, filesystem, landing, tables
+from slotstar.sources.csv_tables import Dialect
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 
-_SUMMARY_SCHEMA = "table_name string, imported bigint, quarantined bigint"
+# The export year of a file whose name holds none.
+UNNAMED_EXPORT = "delivered"
+
+_SUMMARY_SCHEMA = "table_name string, imported bigint, quarantined bigint, origin string"
 
 # The input table keeps the order date as the supplier wrote it.
 _RAW_WHOLESALE_EXPORT = replace(
@@ -23,68 +27,130 @@ _RAW_WHOLESALE_EXPORT = replace(
     parsers={name: parse for name, parse in deliveries.WHOLESALE_EXPORT.parsers.items() if name != "order_date"},
 )
 
-_DELIVERED_TABLES = {
-    tables.UNI_ACTIVITIES: deliveries.ACTIVITY_EXPORT,
-    tables.UNI_PROGRAMMES: deliveries.PROGRAMME_WORKBOOK,
-    tables.COURSE_TEACHERS_EN: deliveries.TEACHER_WORKBOOK,
-    tables.COLLEGE_ACTIVITIES: deliveries.COLLEGE_WORKBOOK,
-    tables.WHOLESALE_LINES: _RAW_WHOLESALE_EXPORT,
-    tables.STORE_RETURNS: deliveries.RETURNS_EXPORT,
+# Each table's file layout, and its landing areas in order of precedence.
+_DELIVERIES = {
+    tables.UNI_ACTIVITIES: (deliveries.YEARLY_EXPORT, (tables.YEARLY_EXPORT_FILES, tables.EXPORT_FILES)),
+    tables.UNI_PROGRAMMES: (deliveries.PROGRAMME_WORKBOOK, (tables.PROGRAMME_FILES, tables.WORKBOOK_FILES)),
+    tables.COURSE_TEACHERS_EN: (deliveries.TEACHER_WORKBOOK, (tables.WORKBOOK_FILES,)),
+    tables.COLLEGE_ACTIVITIES: (deliveries.COLLEGE_WORKBOOK, (tables.WORKBOOK_FILES,)),
+    tables.WHOLESALE_LINES: (_RAW_WHOLESALE_EXPORT, (tables.EXPORT_FILES,)),
+    tables.STORE_RETURNS: (deliveries.RETURNS_EXPORT, (tables.EXPORT_FILES,)),
+}
+
+# The tables that are regularly delivered as CSV files, and how their suppliers write them.
+_CSV_DIALECTS = {
+    tables.STORE_ORDER_LINES: Dialect(separator=";"),
+    tables.COURSE_TEACHERS_NL: Dialect(),
+    tables.BIRTHS: Dialect(encoding="UTF-8"),
 }
 
 
 def _output_folder(spark: SparkSession, input_dir: str, output_dir: str | None) -> OutputFolder:
     output = OutputFolder(spark, output_dir)
+    if not filesystem.exists(spark, input_dir):
+        raise ValueError(f"Path does not exist: {input_dir}")
     if filesystem.qualified(spark, output.root) == filesystem.qualified(spark, input_dir):
         raise ValueError("Import into another folder; importing in place would replace the tables that are there.")
     return output
 
 
-def _store(output: OutputFolder, table: tables.Table, rows: DataFrame, rejects: DataFrame) -> tuple[str, int, int]:
-    """Write a table in its declared schema, with null for the columns that the files lack, and count it."""
-    declared = inline_table(output.spark, [], table.schema).unionByName(rows, allowMissingColumns=True)
-    written = {f"{table.name}.parquet": declared.select(*table.fields), f"quarantine/{table.name}": rejects}
-    imported, quarantined = output.save_all(written).values()
-    return table.name, imported.count(), quarantined.count()
+def _in_schema(rows: DataFrame, table: tables.Table) -> DataFrame:
+    """The table's declared columns, with null for those that the files lack."""
+    declared = inline_table(rows.sparkSession, [], table.schema)
+    return declared.unionByName(rows, allowMissingColumns=True).select(*table.fields)
+
+
+def _export_lines(records: DataFrame, unnamed_export: str, first_line_no: int = 1) -> DataFrame:
+    """Give each record the first school year in its file's name, and number all by year, file and place."""
+    named_year = F.regexp_substr("file_name", F.lit("[0-9]{4}-[0-9]{4}"))
+    dated = records.withColumn("export_year", F.coalesce(named_year, F.lit(unnamed_export)))
+    numbered = number_rows(dated, ["export_year", "file_name", "record_no"], "line_no", first_line_no)
+    return numbered.select("line_no", "export_year", *records.columns)
+
+
+def yearly_exports_import(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, separator: str = ""
+) -> DataFrame:
+    """Append the timetable exports of several years to the returned table `uni_activities`, split by export year.
+
+    A file belongs to the school year in its name. Without a `separator`, it is read with semicolons if
+    its header holds one, and else with commas. Of two files with one name, that in the yearly landing
+    area counts.
+    """
+    output, table = _output_folder(spark, input_dir, output_dir), tables.UNI_ACTIVITIES
+    layout, areas = _DELIVERIES[table]
+    layout = replace(layout, separators=(separator,)) if separator else layout
+    records, rejects = landing.decode(landing.files_across(spark, input_dir, areas, layout.kind), layout)
+    output.save(f"quarantine/{table.name}", rejects)
+    return output.save(f"{table.name}.parquet", _export_lines(records, UNNAMED_EXPORT), partition_by=["export_year"])
 
 
 def delivered_tables_import(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    export_year: str = "delivered",
+    export_year: str = UNNAMED_EXPORT,
     first_line_no: int = 1,
 ) -> DataFrame:
-    """Turn the landed exports and workbooks into input tables, one per kind that was delivered, and count them.
+    """Turn the landed exports and workbooks into a complete input folder, and count each table's rows.
 
-    Timetable lines are numbered by file name and place in the file. To add them to an existing
-    timetable, start `first_line_no` above its last line.
+    A table of which no file was delivered is carried over from `input_dir`, if it is there. Timetable
+    exports are read as by `yearly_exports_import`, with `export_year` for files that name no year. To
+    add their lines to an existing timetable, start `first_line_no` above its last line.
     """
     output = _output_folder(spark, input_dir, output_dir)
 
-    def load(table: tables.Table) -> tuple[str, int, int]:
-        layout = _DELIVERED_TABLES[table]
-        rows, rejects = landing.decode(landing.files_of(spark, input_dir, layout), layout)
-        rows = rows.withColumnsRenamed({"row_no": "record_no", "order_date": "order_date_day"})
-        if "line_no" in table.fields:
-            rows = number_rows(rows, ["file_name", "record_no"], "line_no", first_line_no)
-        return _store(output, table, rows.withColumn("export_year", F.lit(export_year)), rejects)
-
-    delivered = [table for table, layout in _DELIVERED_TABLES.items() if landing.has_files(spark, input_dir, layout)]
-    return inline_table(spark, map_concurrently(spark, load, delivered), _SUMMARY_SCHEMA)
+    def load(table: tables.Table, files: DataFrame, layout: landing.Layout) -> tuple:
+        rows, rejects = landing.decode(files, layout)
+        rows = rows.withColumnRenamed("order_date", "order_date_day")
+        if table == tables.UNI_ACTIVITIES:
+            rows = _export_lines(rows, export_year, first_line_no)
+        elif table == tables.COLLEGE_ACTIVITIES:
+            rows = number_rows(rows, ["file_name", "row_no"], "line_no", first_line_no)
+        written = {f"{table.name}.parquet": _in_schema(rows, table), f"quarantine/{table.name}": rejects}
+        return table.name, *(stored.count() for stored in output.save_all(written).values()), "delivered"
+
+    def load_or_carry_over(table: tables.Table) -> tuple | None:
+        if table in _DELIVERIES:
+            layout, areas = _DELIVERIES[table]
+            if not (files := landing.files_across(spark, input_dir, areas, layout.kind)).isEmpty():
+                return load(table, files, layout)
+        if not filesystem.exists(spark, table.path(input_dir)):
+            return None
+        table.check(spark, input_dir)
+        return table.name, output.save(f"{table.name}.parquet", table.read(spark, input_dir)).count(), 0, "carried over"
+
+    summary = map_concurrently(spark, load_or_carry_over, tables.DATA_TABLES)
+    return inline_table(spark, filter(None, summary), _SUMMARY_SCHEMA)
 
 
 def csv_tables_import(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, dialect: Dialect = DEFAULT_DIALECT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = "",
+    encoding: str = "",
+    line_breaks: bool = False,
+    range_bytes: int = csv_tables.RANGE_BYTES,
 ) -> DataFrame:
-    """Turn every `<table>.csv` file or folder into the input table of that name, and count them."""
-    output = _output_folder(spark, input_dir, output_dir)
-    paths = {table: f"{input_dir}/{table.name}.csv" for table in tables.ALL_TABLES}
-
-    def load(table: tables.Table) -> tuple[str, int, int]:
-        records = pin(read_csv_table(spark, paths[table], table, dialect))
-        rejects = records.where("malformed IS NOT NULL").selectExpr("malformed AS record")
-        return _store(output, table, records.where("malformed IS NULL"), rejects)
+    """Turn the CSV files below each `<input_dir>/<table>/` into that table, and return all stored rows.
 
-    present = [table for table, path in paths.items() if filesystem.exists(spark, path)]
-    return inline_table(spark, map_concurrently(spark, load, present), _SUMMARY_SCHEMA)
+    Order lines, Dutch course teachers and births are always written; any other table is if it has a
+    folder. `separator` and `encoding` replace the suppliers' usual ones. In the result, `table_name`
+    says where a row is stored, and the columns of the other tables are null.
+    """
+    output = _output_folder(spark, input_dir, output_dir)
+    files, kinds = landing.list_folder(spark, input_dir), filesystem.subfolders(spark, input_dir)
+
+    def load(table: tables.Table) -> DataFrame:
+        usual = _CSV_DIALECTS.get(table, Dialect())
+        dialect = Dialect(separator or usual.separator, encoding or usual.encoding, line_breaks=line_breaks)
+        parsed = csv_tables.parse_table(files.where(files["kind"] == table.name), table, dialect, range_bytes)
+        records = output.stage(table.name, parsed)
+        rows, rejects = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
+        output.save(f"quarantine/{table.name}", rejects.select("file_name", "reason", "record"))
+        stored = output.save(f"{table.name}.parquet", rows.select(*table.fields))
+        return stored.select(F.lit(table.name).alias("table_name"), "*")
+
+    wanted = dict.fromkeys([*_CSV_DIALECTS, *(table for table in tables.DATA_TABLES if table.name in kinds)])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map_concurrently(spark, load, wanted))

@@ -1,24 +1,31 @@
-"""Whole tables in CSV files of any size, through Spark's own reader, with columns found by header."""
+"""Whole tables in CSV files of any size, with the columns of each file found by its own header."""
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.sources.tables import SchemaMismatch, Table
+from slotstar.functions.constants import constant
+from slotstar.functions.evaluation import evaluated_once
+from slotstar.functions.text import matches
+from slotstar.sources.delimited import field_texts
+from slotstar.sources.records import parallel_runs
+from slotstar.sources.tables import Table
 
-# Other headers under which a column is delivered.
+# The columns that other headers stand for, once those are in lower case with underscores for spaces.
 HEADER_ALIASES = {
-    "sales_amount": "Sales",
-    "sales_region": "Region",
-    "full_name": "Name",
-    "age": "leeftijd",
-    "sex": "sekse",
+    "sales": "sales_amount",
+    "region": "sales_region",
+    "product_sub-category": "product_subcategory",
+    "name": "full_name",
+    "leeftijd": "age",
+    "sekse": "sex",
 }
 
-# Ids that only need to be unique, and are made up for a file that has none.
-GENERATED_IDS = ("birth_id", "exam_id", "row_id")
+# A record without one of these cannot be told apart or joined, and is rejected.
+REQUIRED_IDS = ("row_id", "order_id", "birth_id", "exam_id", "line_no")
+
+RANGE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -27,45 +34,45 @@ class Dialect:
 
     separator: str = ","
     encoding: str = "ISO-8859-1"
-    missing_value: str = "NA"
+    missing_values: tuple[str, ...] = ("", "NA")
     line_breaks: bool = False
 
 
-DEFAULT_DIALECT = Dialect()
+def _column_names(dialect: Dialect) -> Column:
+    def named(header: Column) -> Column:
+        name = F.translate(F.lower(header), " ", "_")
+        return F.coalesce(F.try_element_at(constant(HEADER_ALIASES, "map<string,string>"), name), name)
+
+    return F.transform(field_texts(F.col("header"), dialect.separator, dialect.missing_values), named)
 
 
-def _bare(header: str) -> str:
-    """A header without case and punctuation, so that `Product Sub-Category` finds `product_subcategory`."""
-    return re.sub("[^a-z0-9]", "", header.lower())
+def _typed(text: Column, data_type: str) -> Column:
+    """Whole numbers and amounts must be plain digits, so that nothing is rounded or guessed."""
+    if data_type in ("string", "double"):
+        return text.try_cast(data_type)
+    cents = r"(\.[0-9]{1,2})?" if data_type.startswith("decimal") else ""
+    return F.when(matches(text, f"-?[0-9]+{cents}"), text.try_cast(data_type))
 
 
-def read_csv_table(spark: SparkSession, path: str, table: Table, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
-    """A file, or a folder of files with one header, in the table's declared schema.
+def parse_table(files: DataFrame, table: Table, dialect: Dialect, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records of files on storage in the table's declared schema, with any `reason` to reject them.
 
-    A value that does not fit its column's type becomes null. A record with too few or too many
-    fields has its text in the further column `malformed`.
+    Unknown columns are ignored. A missing column, or a value that does not fit its type, is null. A
+    rejected row also has its `file_name` and its raw `record`.
     """
-    reader = spark.read.options(
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        sep=dialect.separator,
-        encoding=dialect.encoding,
-        nullValue=dialect.missing_value,
-        multiLine=dialect.line_breaks,
-        columnNameOfCorruptRecord="malformed",
-        # A parser that skips unused columns cannot count a record's fields.
-        columnPruning=False,
-    )
-    as_text = reader.csv(path).schema
-    headers = {_bare(header): header for header in as_text.names}
-    rows = reader.schema(as_text.add("malformed", "string")).csv(path)
-
-    columns = []
-    for name, data_type in table.fields.items():
-        header = headers.get(_bare(name)) or headers.get(_bare(HEADER_ALIASES.get(name, name)))
-        if header is None and name not in GENERATED_IDS:
-            raise SchemaMismatch(f"{path}: no header for {name} among {', '.join(headers.values())}")
-        value = F.monotonically_increasing_id() if header is None else rows[f"`{header}`"].try_cast(data_type)
-        columns.append(value.alias(name))
-    return rows.select(*columns, "malformed")
+    runs = parallel_runs(files, dialect.encoding, dialect.line_breaks, range_bytes)
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in table.fields))
+    headed = runs.withColumn("names", _column_names(dialect)).withColumns({"places": places, "width": F.size("names")})
+    records = headed.select("file_name", "places", "width", F.explode("records").alias("record"))
+    fields = field_texts(F.col("record"), dialect.separator, dialect.missing_values)
+    values = {
+        name: _typed(F.get("fields", F.col("places")[place]), data_type)
+        for place, (name, data_type) in enumerate(table.fields.items())
+    }
+    typed = records.withColumn("fields", evaluated_once(fields)).withColumns(values)
+
+    reason = F.when(F.size("fields") != F.col("width"), "wrong_field_count")
+    for name in (name for name in REQUIRED_IDS if name in values):
+        reason = reason.when(F.col(name).isNull(), f"unreadable_{name}")
+    source = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("file_name", "record"))
+    return typed.select(*values, reason.alias("reason"), *source)

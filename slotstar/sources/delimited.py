@@ -1,8 +1,8 @@
-"""Delimited text files, split into numbered records and fields inside the JVM.
+"""Delimited text files, split into numbered records and fields.
 
 Spark's CSV reader cannot say which record of its file a row was, and a quarantine is of little use
-without that. So the files are read as bytes and cut up with two regular expressions. Their
-quantifiers are possessive: they take linear time and constant stack on fields of any length.
+without that. So the files are cut into numbered runs of records, and a regular expression finds the
+fields. Its quantifiers are possessive: it takes linear time and constant stack on fields of any length.
 """
 
 import re
@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
-from slotstar.operators.balance import DELIVERY_PIECE_BYTES, spread
 from slotstar.operators.joins import null_safe_join
+from slotstar.session import pin
+from slotstar.sources.records import numbered_runs
 
-# Text between quotes may hold line breaks. A quote that is never closed is an ordinary character.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
@@ -25,11 +24,12 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 class DelimitedFormat:
     """The declared layout of one kind of file. Fields go by position; the header is skipped unread.
 
+    A file is split at the first of the `separators` that its header holds, or else at the last.
     `parsers` type some columns, and a record is rejected when a `required` one comes out null.
     """
 
     kind: str
-    separator: str
+    separators: tuple[str, ...]
     columns: tuple[str, ...]
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     required: tuple[str, ...] = ()
@@ -42,30 +42,37 @@ def _by_kind(layouts: Sequence[DelimitedFormat], expression: Callable[[Delimited
     return F.coalesce(*(F.when(F.col("kind") == layout.kind, expression(layout)) for layout in layouts))
 
 
-def _field_texts(layout: DelimitedFormat) -> Column:
-    """The fields of a `record` without their quotes; null where they spell a missing value."""
-    separator = re.escape(layout.separator)
-    one_field = f"({_QUOTED_FIELD}|[^{separator}]*+){separator}"
-    missing = [spelling for value in layout.missing_values for spelling in (value, f'"{value}"')]
+def field_texts(record: Column, separator: str, missing_values: Sequence[str]) -> Column:
+    """The fields of a record without their quotes; null where they spell a missing value."""
+    one_field = f"({_QUOTED_FIELD}|[^{re.escape(separator)}]*+){re.escape(separator)}"
+    missing = [spelling for value in missing_values for spelling in (value, f'"{value}"')]
 
     def text_of(raw: Column) -> Column:
         inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.isin(missing), None).when(raw.like('"%"'), inside).otherwise(raw)
 
-    return F.transform(F.regexp_extract_all(F.concat("record", F.lit(layout.separator)), F.lit(one_field), 1), text_of)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(one_field), 1), text_of)
 
 
-def _of_kinds(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
-    return files.where(files["kind"].isin([layout.kind for layout in layouts]))
+def _separator(layout: DelimitedFormat) -> Column:
+    held = (F.when(F.col("header").contains(separator), separator) for separator in layout.separators)
+    return F.coalesce(*held, F.lit(layout.separators[-1]))
+
+
+def _fields(layout: DelimitedFormat) -> Column:
+    def split_at(separator: str) -> Column:
+        return F.when(F.col("separator") == separator, field_texts(F.col("record"), separator, layout.missing_values))
+
+    return F.coalesce(*map(split_at, layout.separators))
 
 
 def _split(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
-    """Every `record` after the header, with its `record_no` and its `fields`. Empty lines are not records."""
-    text = _by_kind(layouts, lambda layout: F.decode("file_bytes", layout.encoding))
-    numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record")
-    records = _of_kinds(files, layouts).select("file_name", "kind", numbered).where("record_no > 0")
-    dealt_out = spread(records, F.expr("hash(file_name, record_no div 256)"), DELIVERY_PIECE_BYTES)
-    return dealt_out.withColumn("fields", evaluated_once(_by_kind(layouts, _field_texts)))
+    """Every `record` after the header, with its `record_no` and `fields`, and each file's row without a record."""
+    runs = numbered_runs(files, {layout.kind: layout.encoding for layout in layouts})
+    separated = runs.withColumn("separator", _by_kind(layouts, _separator))
+    records = separated.select("*", F.posexplode_outer("records").alias("place", "record"))
+    numbered = records.withColumn("record_no", records["first_no"] + records["place"])
+    return numbered.withColumn("fields", evaluated_once(_by_kind(layouts, _fields)))
 
 
 def _value(layout: DelimitedFormat, name: str) -> Column:
@@ -82,10 +89,14 @@ def _rejection(layout: DelimitedFormat) -> Column:
 
 
 def parse_records(files: DataFrame, layout: DelimitedFormat) -> DataFrame:
-    """The records of one kind of file: their place, declared columns, raw text and any `reason` to reject them."""
-    place = ("file_name", F.col("record_no").cast("bigint"))
+    """The records of one kind of file, parsed once into a checkpoint.
+
+    Has their place and declared columns, and the `reason` and raw `record` of those that are rejected.
+    """
     values = (_value(layout, name).alias(name) for name in layout.columns)
-    return _split(files, [layout]).select(*place, *values, "record", _rejection(layout).alias("reason"))
+    judged = _split(files, [layout]).where("record IS NOT NULL").withColumn("reason", _rejection(layout))
+    raw = F.when(judged["reason"].isNotNull(), judged["record"]).alias("record")
+    return pin(judged.select("file_name", "record_no", *values, raw, "reason"))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -103,15 +114,16 @@ def audit_files(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFra
 
     Files are compared by SHA-256 digest, so their bytes are never shuffled.
     """
-    verdicts = _split(files, layouts).withColumn("reason", _by_kind(layouts, _rejection))
-    counts = verdicts.groupBy("file_name").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count_if(reason IS NULL) AS accepted"),
-        F.expr("count(reason) AS rejected"),
-    )
-    listed = _of_kinds(files, layouts).selectExpr(
-        "file_name", "kind", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS digest"
+    reason = F.when(F.col("record").isNotNull(), _by_kind(layouts, _rejection))
+    verdicts = _split(files, layouts).withColumn("reason", reason)
+    listed = pin(
+        verdicts.groupBy("file_name", "kind").agg(
+            F.expr("max(size_bytes) AS size_bytes"),
+            F.expr("count(record) AS records"),
+            F.expr("count(record) - count(reason) AS accepted"),
+            F.expr("count(reason) AS rejected"),
+            F.expr("max(digest) AS digest"),
+        )
     )
-    originals = listed.groupBy("digest").agg(F.min("file_name").alias("original"))
-    audited = null_safe_join(listed, originals, ["digest"]).join(counts, "file_name", "left").fillna(0)
+    audited = null_safe_join(listed, listed.groupBy("digest").agg(F.min("file_name").alias("original")), ["digest"])
     return audited.withColumn("copy_of", F.nullif("original", "file_name")).drop("digest", "original")

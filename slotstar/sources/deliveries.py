@@ -8,11 +8,14 @@ from slotstar.sources.delimited import DelimitedFormat
 from slotstar.sources.workbooks import SheetColumn, SheetFormat
 from slotstar.timetable.activities import EXPORT_FIELDS
 
-ACTIVITY_EXPORT = DelimitedFormat(kind="activities", separator=",", columns=EXPORT_FIELDS)
+ACTIVITY_EXPORT = DelimitedFormat(kind="activities", separators=(",",), columns=EXPORT_FIELDS)
+
+# The scheduling system has written its exports with either separator over the years.
+YEARLY_EXPORT = DelimitedFormat(kind="activities", separators=(";", ","), columns=EXPORT_FIELDS)
 
 WHOLESALE_EXPORT = DelimitedFormat(
     kind="wholesale",
-    separator=";",
+    separators=(";",),
     columns=(
         "order_id",
         "order_date",
@@ -34,7 +37,7 @@ WHOLESALE_EXPORT = DelimitedFormat(
 
 RETURNS_EXPORT = DelimitedFormat(
     kind="returns",
-    separator=";",
+    separators=(";",),
     columns=("order_id", "status"),
     parsers={"order_id": parse_whole_number},
     required=("order_id",),

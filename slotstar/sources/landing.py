@@ -1,46 +1,51 @@
-"""Undecoded deliveries, as rows of `file_name`, `kind` and `file_bytes`."""
+"""Undecoded deliveries, as rows of `file_name`, `kind`, and either the `file_bytes` or a `path` to them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotstar.sources import delimited, filesystem, workbooks
+from slotstar.sources import delimited, filesystem, task_files, workbooks
+from slotstar.sources.inline import inline_table
 from slotstar.sources.tables import EXPORT_FILES, WORKBOOK_FILES, Table
 
 Layout = delimited.DelimitedFormat | workbooks.SheetFormat
 
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files anywhere below `<folder>/<kind>/`, named by their path from `<kind>` on. Spark skips empty ones."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    name = F.substr("path", F.lit(len(f"{filesystem.qualified(spark, folder)}/") + 1))
-    return files.select(
-        name.alias("file_name"), F.substring_index(name, "/", 1).alias("kind"), F.col("content").alias("file_bytes")
-    )
+_LANDED = "file_name string, kind string, file_bytes binary, path string"
 
 
-def landed_files(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    """A landing area: the Parquet table of its files if there is one, else the plain folder of that name."""
-    if filesystem.exists(spark, table.path(input_dir)):
-        table.check(spark, input_dir)
-        return table.read(spark, input_dir)
-    return read_folder(spark, f"{input_dir}/{table.name}")
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file anywhere below `<folder>/<kind>/`, named by its path from `<kind>` on, with its `size_bytes`."""
+    if not filesystem.exists(spark, folder):
+        raise ValueError(f"Path does not exist: {folder}")
+    root = filesystem.qualified(spark, folder)
+    sizes = task_files.sizes_below(root)
+    rows = ((name, name.partition("/")[0], None, f"{root}/{name}", size) for name, size in sizes.items())
+    return inline_table(spark, rows, f"{_LANDED}, size_bytes bigint")
 
 
-def _landing_area(layout: Layout) -> Table:
-    """Where files of this layout are delivered."""
-    return EXPORT_FILES if isinstance(layout, delimited.DelimitedFormat) else WORKBOOK_FILES
+def landed_files(spark: SparkSession, input_dir: str, area: Table) -> DataFrame:
+    """A landing area: the Parquet table of its files if there is one, else the plain folder of that name."""
+    if filesystem.exists(spark, area.path(input_dir)):
+        area.check(spark, input_dir)
+        return area.read(spark, input_dir).withColumn("path", F.lit(None).cast("string"))
+    return list_folder(spark, f"{input_dir}/{area.name}").drop("size_bytes")
 
 
 def files_of(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    """The landed files of one kind."""
-    return landed_files(spark, input_dir, _landing_area(layout)).where(F.col("kind") == layout.kind)
-
-
-def has_files(spark: SparkSession, input_dir: str, layout: Layout) -> bool:
-    """Whether any file of one kind has landed."""
-    area = _landing_area(layout)
-    has_area = any(filesystem.exists(spark, path) for path in (area.path(input_dir), f"{input_dir}/{area.name}"))
-    return has_area and not files_of(spark, input_dir, layout).isEmpty()
+    """The files of one kind in the usual landing area for text files or for workbooks."""
+    area = EXPORT_FILES if isinstance(layout, delimited.DelimitedFormat) else WORKBOOK_FILES
+    return landed_files(spark, input_dir, area).where(F.col("kind") == layout.kind)
+
+
+def files_across(spark: SparkSession, input_dir: str, areas: Sequence[Table], kind: str) -> DataFrame:
+    """The files of one kind in those of the areas that exist. Of two with one name, the earlier area's counts."""
+    files = inline_table(spark, [], _LANDED)
+    for area in areas:
+        if any(filesystem.exists(spark, path) for path in (area.path(input_dir), f"{input_dir}/{area.name}")):
+            own = landed_files(spark, input_dir, area).where(F.col("kind") == kind)
+            files = files.unionByName(own.join(files.select("file_name"), "file_name", "anti"))
+    return files
 
 
 def decode(files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ An input folder holds each table as `<name>.parquet`, either one file or a folde
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ class Table:
     name: str
     schema: str
 
-    @property
+    @cached_property
     def fields(self) -> dict[str, str]:
         """Each column's type by name."""
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
@@ -30,7 +31,7 @@ class Table:
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
         """Scan the table with its declared schema; further stored columns are ignored."""
-        return spark.read.schema(self.schema).parquet(self.path(input_dir))
+        return spark.read.schema(self.schema).parquet(self.path(input_dir)).select(*self.fields)
 
     def check(self, spark: SparkSession, input_dir: str) -> None:
         """Raise `SchemaMismatch` now, rather than let a missing column read as nulls."""
@@ -90,10 +91,16 @@ BIRTHS = Table(
     """birth_id bigint, province string, urban string, child_birth string, age_cat string, age int, parity int,
     etnicity string""",
 )
-EXPORT_FILES = Table("export_files", "file_name string, kind string, file_bytes binary")
-WORKBOOK_FILES = Table("workbook_files", "file_name string, kind string, file_bytes binary")
 
-ALL_TABLES = (
+_UNDECODED = "file_name string, kind string, file_bytes binary"
+EXPORT_FILES = Table("export_files", _UNDECODED)
+WORKBOOK_FILES = Table("workbook_files", _UNDECODED)
+
+# Further landing areas, which the imports also look in.
+YEARLY_EXPORT_FILES = Table("yearly_export_files", _UNDECODED)
+PROGRAMME_FILES = Table("programme_files", _UNDECODED)
+
+DATA_TABLES = (
     UNI_ACTIVITIES,
     UNI_PROGRAMMES,
     COURSE_TEACHERS_EN,
@@ -104,6 +111,5 @@ ALL_TABLES = (
     STORE_RETURNS,
     CHOLESTEROL_EXAMS,
     BIRTHS,
-    EXPORT_FILES,
-    WORKBOOK_FILES,
 )
+ALL_TABLES = (*DATA_TABLES, EXPORT_FILES, WORKBOOK_FILES)

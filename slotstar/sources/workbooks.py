@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.operators.balance import DELIVERY_PIECE_BYTES, spread
-from slotstar.session import pin
+from slotstar.session import pin, shuffle_width
+from slotstar.sources.task_files import open_landed
 from slotstar.sources.xlsx import Cell, first_sheet_rows
 
 # What a cut-off, encrypted or otherwise damaged workbook raises.
@@ -82,16 +82,16 @@ def parse_sheets(files: DataFrame, layout: SheetFormat) -> DataFrame:
         return pa.RecordBatch.from_pylist([{"file_name": file_name, **record} for record in records], decoded_fields)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                try:
-                    sheet = as_batch(file_name, _sheet_records(content.as_py(), layout))
-                except _DAMAGE as error:
-                    sheet = as_batch(file_name, [{"reason": repr(error)}])
-                yield sheet
-
-    of_kind = files.where(F.col("kind") == layout.kind).select("file_name", "file_bytes")
-    workbooks = spread(of_kind, "file_name", DELIVERY_PIECE_BYTES)
+        for file_name, _, source in open_landed(batches):
+            content = source.read()
+            try:
+                sheet = as_batch(file_name, _sheet_records(content, layout))
+            except _DAMAGE as error:
+                sheet = as_batch(file_name, [{"reason": repr(error)}])
+            yield sheet
+
+    # Workbooks are small for the work that they hold, so they are dealt out by number rather than by size.
+    workbooks = files.where(F.col("kind") == layout.kind).repartition(shuffle_width(files.sparkSession), "file_name")
     decoded = workbooks.mapInArrow(decode, ", ".join(["row_no bigint", *(f"`{name}` string" for name in names)]))
     typed = (f"try_cast(`{column.name}` AS {column.data_type}) AS `{column.name}`" for column in layout.columns)
     return pin(decoded.selectExpr("file_name", "row_no", *typed, "reason"))

@@ -12,7 +12,9 @@ import pytest
 from slotstar.jobs import ingest
 from slotstar.plans.preparation import export_file_audit
 from slotstar.sources import filesystem
+from slotstar.sources.landing import landed_files
 from slotstar.sources.outputs import OutputFolder
+from slotstar.sources.records import numbered_runs
 from slotstar.sources.tables import EXPORT_FILES, WORKBOOK_FILES
 from tests.support import assert_same_rows, read_rows, rows_of, write_table
 from tests.workbook_builder import workbook, workbook_from_xml
@@ -104,6 +106,27 @@ def test_a_plain_folder_of_files_is_a_landing_area_too(spark, tmp_path):
     assert_same_rows(ingest.read_returns_exports(spark, str(tmp_path / "landing é")), expected)
 
 
+def test_empty_and_underscored_files_of_a_folder_are_audited_and_loaded(spark, tmp_path):
+    contents = {"plain.csv": b"h\na,b,c,d,e,f,g,h,i,j", "empty.csv": b"", "_late.csv": b"h\nx\n1,2,3,4,5,6,7,8,9,0"}
+    (tmp_path / "export_files" / "activities").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "export_files" / "activities" / name).write_bytes(content)
+    land(tmp_path, WORKBOOK_FILES, "teachers")
+    expected = [("activities/plain.csv", 1), ("activities/empty.csv", 0), ("activities/_late.csv", 1)]
+    assert_same_rows(export_file_audit(spark, str(tmp_path)).select("file_name", "accepted"), expected)
+    assert_same_rows(ingest.timetable_sources_load(spark, str(tmp_path)).drop("kind"), expected)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 64])
+def test_records_leave_a_file_in_runs_no_longer_than_a_block_allows(spark, tmp_path, block_bytes):
+    records = [f'{n};"é\r\n""{n}"""' for n in range(40)]
+    folder = land(tmp_path, EXPORT_FILES, "returns", file="\r\n\n".join(["", "header", *records]).encode())
+    runs = numbered_runs(landed_files(spark, folder, EXPORT_FILES), {"returns": "UTF-8"}, block_bytes)
+    runs = runs.where("header = 'header'").collect()
+    assert max(len(run.records) for run in runs) <= block_bytes // 15 + 1
+    assert dict(pair for run in runs for pair in enumerate(run.records, run.first_no)) == dict(enumerate(records, 1))
+
+
 def test_teacher_sheets_read_the_same_however_text_is_stored(spark, tmp_path):
     sheet = {
         2: ["Printed", 42948],

@@ -1,18 +1,19 @@
 """Building an input folder from files."""
 
 import csv
+import io
 
 import pytest
 
+from slotstar import catalog
 from slotstar.jobs import ingest
-from slotstar.jobs.imports import csv_tables_import, delivered_tables_import
+from slotstar.jobs.imports import csv_tables_import, delivered_tables_import, yearly_exports_import
 from slotstar.plans.preparation import cohort_sessions
 from slotstar.sources import tables
-from slotstar.sources.csv_tables import Dialect
 from slotstar.sources.outputs import OutputFolder
 from slotstar.timetable.activities import EXPORT_FIELDS
 from slotstar.warehouse import wholesale
-from tests.support import assert_same_rows, export_line, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, export_line, read_rows, rows_of, write_table
 from tests.workbook_builder import workbook
 
 
@@ -23,7 +24,7 @@ def test_imported_tables_hold_the_delivered_rows_in_file_order(spark, odd_dir, t
         if table.name in summary:
             table.check(spark, output)
             assert table.read(spark, output).count() == summary[table.name] > 0
-    assert len(summary) == 5
+    assert len(summary) == len(tables.DATA_TABLES)
 
     records = sorted(ingest.read_activity_exports(spark, odd_dir).collect())
     expected = [(line_no, "2017-2018", *record[2:]) for line_no, record in enumerate(records, start=500)]
@@ -51,27 +52,65 @@ def test_importing_in_place_is_refused(spark, tmp_path):
         delivered_tables_import(spark, str(tmp_path), f"file://{tmp_path}/")
 
 
-def test_csv_round_trip_keeps_every_value(spark, odd_dir, tmp_path):
-    table = tables.STORE_ORDER_LINES
-    rows = [tuple(None if value == "" else value for value in row.values()) for row in read_rows(odd_dir, table)]
-    with open(tmp_path / "store_order_lines.csv", "w", encoding="utf-8", newline="") as file:
-        csv.writer(file, delimiter=";").writerows([table.fields, *rows])
-    dialect = Dialect(separator=";", encoding="UTF-8", missing_value="", line_breaks=True)
-    summary = csv_tables_import(spark, str(tmp_path), str(tmp_path / "out"), dialect)
-    assert_same_rows(summary, [(table.name, len(rows), 0)])
-    assert_same_rows(table.read(spark, str(tmp_path / "out")), rows)
+def test_every_report_runs_on_the_imported_folder(spark, sample_dir, tmp_path):
+    origins = dict(delivered_tables_import(spark, sample_dir, str(tmp_path)).select("table_name", "origin").collect())
+    assert (origins["uni_activities"], origins["store_order_lines"]) == ("delivered", "carried over")
+    for name in ("cohort_compliance_report", "staffed_activities", "profit_by_subcategory"):
+        assert_matches_sql(catalog.queries()[name](spark, str(tmp_path)), str(tmp_path), name)
+
 
+def test_yearly_exports_are_numbered_by_the_year_in_their_name_whatever_their_separator(spark, tmp_path):
+    def export(name, separator, *rooms):
+        lines = ["", "a" + separator + "b", *(separator.join([*"123456789", room]) for room in rooms)]
+        return {"file_name": name, "kind": "activities", "file_bytes": "\n".join(lines).encode()}
 
-def test_csv_columns_go_by_header_and_bad_records_are_set_aside(spark, tmp_path):
-    text = "Sekse,note,CHOL,leeftijd,bmi,alcohol\rmâle,x,5.5,61,high,NA\rtoo,short\rfemale,x,4,30,20,none,extra\r"
-    (tmp_path / "cholesterol_exams.csv").write_bytes(text.encode("latin-1"))
+    yearly = [export("a 2015-2016 (2013-2014)", ";", "x,y", "too;many", "z"), export("b_2014-2015", ",", "x;y")]
+    write_table(tmp_path, tables.YEARLY_EXPORT_FILES, yearly)
+    write_table(tmp_path, tables.EXPORT_FILES, [export("b_2014-2015", ",", "superseded"), export("c", ",", "NA")])
+    expected = [(1, "2014-2015", 1, "x;y"), (2, "2015-2016", 1, "x,y"), (3, "2015-2016", 3, "z")]
+    expected.append((4, "delivered", 1, None))
     output = OutputFolder(spark, tmp_path / "out")
-    assert_same_rows(csv_tables_import(spark, str(tmp_path), output.root), [("cholesterol_exams", 1, 2)])
-    assert_same_rows(tables.CHOLESTEROL_EXAMS.read(spark, output.root), [(0, 5.5, 61.0, None, "mâle", None)])
-    assert_same_rows(output.read("quarantine/cholesterol_exams"), [("too,short",), ("female,x,4,30,20,none,extra",)])
+    assert yearly_exports_import(spark, str(tmp_path), output.root, separator=",").count() == 2
+    stored = yearly_exports_import(spark, str(tmp_path), output.root)
+    assert_same_rows(stored.select("line_no", "export_year", "record_no", "room"), expected)
+    assert_same_rows(output.read("quarantine/uni_activities").select("record_no"), [(2,)])
+    assert tables.UNI_ACTIVITIES.read(spark, output.root).where("export_year = '2015-2016'").count() == 2
+
+
+def deliver(folder, table, **contents):
+    (folder / "csv" / table.name).mkdir(parents=True)
+    for name, content in contents.items():
+        (folder / "csv" / table.name / name).write_bytes(content)
+    return str(folder / "csv")
 
 
-def test_a_csv_file_without_a_declared_column_is_refused(spark, tmp_path):
-    (tmp_path / "store_returns.csv").write_text("Order ID\n7\n")
-    with pytest.raises(tables.SchemaMismatch, match="no header for status"):
-        csv_tables_import(spark, str(tmp_path))
+def test_csv_round_trip_keeps_every_value(spark, odd_dir, tmp_path):
+    table, text = tables.STORE_ORDER_LINES, io.StringIO()
+    rows = [[None if value in ("", "NA") else value for value in row.values()] for row in read_rows(odd_dir, table)]
+    csv.writer(text, delimiter=";").writerows([table.fields, *rows])
+    folder = deliver(tmp_path, table, lines=text.getvalue().encode())
+    stored = csv_tables_import(spark, folder, str(tmp_path / "out"), encoding="UTF-8", line_breaks=True)
+    assert_same_rows(stored.groupBy("table_name").count(), [(table.name, len(rows))])
+    assert_same_rows(table.read(spark, str(tmp_path / "out")), rows)
+
+
+def test_csv_columns_go_by_each_files_header_and_bad_records_are_set_aside(spark, tmp_path):
+    first = 'Exam ID,Sekse,note,"CHOL",leeftijd,bmi\r1,mâle,x,5.5,61,high\rtoo,short\rone,female,x,4,30,20\r'
+    files = {"first": first.encode("latin-1"), "_second": b"alcohol,exam_id\nNA,-2\nnone,3,4"}
+    output = OutputFolder(spark, tmp_path / "out")
+    csv_tables_import(spark, deliver(tmp_path, tables.CHOLESTEROL_EXAMS, empty=b"", bare=b"h", **files), output.root)
+    expected = [(1, 5.5, 61.0, None, "mâle", None), (-2, None, None, None, None, None)]
+    assert_same_rows(tables.CHOLESTEROL_EXAMS.read(spark, output.root), expected)
+    assert rows_of(output.read("quarantine/cholesterol_exams")) == [
+        ("cholesterol_exams/_second", "wrong_field_count", "none,3,4"),
+        ("cholesterol_exams/first", "unreadable_exam_id", "one,female,x,4,30,20"),
+        ("cholesterol_exams/first", "wrong_field_count", "too,short"),
+    ]
+
+
+@pytest.mark.parametrize("range_bytes", [1, 11, 1000])
+def test_a_csv_file_gives_each_record_once_wherever_its_ranges_end(spark, tmp_path, range_bytes):
+    text = "\r\nbirth_id,urban,age\r\n1,é漢,2147483648\r\n\n2,\"a,b\",-3\r2,\"a,b\",-3\n4,,1.5"
+    stored = csv_tables_import(spark, deliver(tmp_path, tables.BIRTHS, file=text.encode()), range_bytes=range_bytes)
+    expected = [(1, "é漢", None), (2, "a,b", -3), (2, "a,b", -3), (4, None, None)]
+    assert_same_rows(stored.select("birth_id", "urban", "age"), expected)
