@@ -52,4 +52,4 @@ def sales_dashboard_load(
         stored[sheet].selectExpr(f"'{sheet}' AS sheet", f"{label} AS label", f"{amount} AS amount")
         for sheet, (label, amount) in _LEADERS.items()
     )
-    return top_with_ties(reduce(DataFrame.union, entries).where("amount > 0"), "amount", ["sheet"], places)
+    return top_with_ties(reduce(DataFrame.union, entries), "amount", ["sheet"], places)

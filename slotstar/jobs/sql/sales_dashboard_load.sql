@@ -8,5 +8,4 @@ WITH entries (sheet, label, amount) AS (
 )
 SELECT *
 FROM entries
-WHERE amount > 0
 QUALIFY rank() OVER (PARTITION BY sheet ORDER BY amount DESC) <= 10
