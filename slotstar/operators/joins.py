@@ -1,10 +1,13 @@
 """Equi-joins in which null matches null."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotstar.functions.constants import constant
+from slotstar.session import shuffle_width
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None, how: str = "left"
@@ -29,6 +32,32 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """Into how many parts to cut each key that would fill over a quarter of a task, by the key's hash.
+
+    There are fewer than four such keys per shuffle partition, whatever the size of the table.
+    """
+    counts = rows.groupBy(_key_hash(keys)).count()
+    parts = F.ceil(counts["count"] * (4.0 * shuffle_width(rows.sparkSession)) / rows.agg(F.count("*")).scalar())
+    return dict(counts.withColumn("count", parts).where("count > 1").collect())
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).cast("string")
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Mapping[str, int]) -> DataFrame:
+    """A null-safe left join that deals the left rows of the `hot_keys` out over tasks by their content.
+
+    Adaptive execution splits a key only by its compressed input bytes, and misses one whose rows
+    compress well or multiply in the join.
+    """
+    parts = F.coalesce(F.try_element_at(constant(hot, "map<string,int>"), _key_hash(keys)), F.lit(1))
+    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), parts))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(dealt, repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_total(rows: DataFrame, measure: str, within: Sequence[str], name: str) -> DataFrame:
     """Put the sum of `measure` over each group on the group's rows, without a window per group."""
     return null_safe_join(rows, rows.groupBy(*within).agg(F.sum(measure).alias(name)), within)

@@ -1,23 +1,15 @@
 """The first steps that queries and jobs share: an input folder's tables, read and cleaned."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotstar.models import births
-from slotstar.operators.balance import spread
-from slotstar.session import pin
 from slotstar.sources import tables
 from slotstar.timetable import activities, cohorts, college, teachers
 from slotstar.warehouse import store, wholesale
 
 
-def uni_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw export lines. If spread, they move in runs, so neighbouring duplicates still share a task."""
-    return spread(tables.UNI_ACTIVITIES.read(spark, input_dir), F.shiftright("line_no", 8))
-
-
 def uni_parsed(spark: SparkSession, input_dir: str) -> DataFrame:
-    return activities.parse_activities(uni_lines(spark, input_dir))
+    return activities.parse_activities(tables.UNI_ACTIVITIES.read(spark, input_dir))
 
 
 def uni_course_activities(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,16 +49,15 @@ def store_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return store.clean_lines(tables.STORE_ORDER_LINES.read(spark, input_dir))
 
 
-def store_fact_rows(spark: SparkSession, input_dir: str, reused: bool = False) -> DataFrame:
-    """The cleaned lines and the stray returns. For rows that are `reused`, the strays are looked for only once."""
+def store_fact_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cleaned lines and the stray returns."""
     lines = store_lines(spark, input_dir)
-    strays = store.stray_returns(lines, tables.STORE_RETURNS.read(spark, input_dir))
-    return store.fact_rows(lines, pin(strays) if reused else strays)
+    return store.fact_rows(lines, store.stray_returns(lines, tables.STORE_RETURNS.read(spark, input_dir)))
 
 
-def store_rows_with_status(spark: SparkSession, input_dir: str, reused: bool = False) -> DataFrame:
+def store_rows_with_status(spark: SparkSession, input_dir: str) -> DataFrame:
     returns = tables.STORE_RETURNS.read(spark, input_dir)
-    return store.with_return_status(store_fact_rows(spark, input_dir, reused), returns)
+    return store.with_return_status(store_fact_rows(spark, input_dir), returns)
 
 
 def recoded_births(spark: SparkSession, input_dir: str) -> DataFrame:

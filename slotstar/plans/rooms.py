@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotstar.plans import inputs
+from slotstar.session import pin
 from slotstar.timetable import activities, cohorts, rankings, rooms, teachers
 
 
@@ -13,7 +14,8 @@ def _bookings(spark: SparkSession, input_dir: str, *also_by: str) -> DataFrame:
 
 def room_day_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Booked hours per room and date, once from cohort sessions and once from all attended activities."""
-    parsed = inputs.uni_parsed(spark, input_dir)
+    coded = inputs.uni_parsed(spark, input_dir).where(activities.has_course_code())
+    parsed = pin(coded.where("session_date IS NOT NULL").drop("description", "export_year", "year", "hours"))
     attended = activities.course_lines(parsed).where(activities.is_valid_code() & activities.is_attended())
 
     def on_basis(basis: str, sessions: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def room_occupancy_day_evening(spark: SparkSession, input_dir: str) -> DataFrame
 
 def room_occupancy_yearly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each room's bookings, hours and occupancy percentage per calendar year."""
-    return rooms.yearly_occupancy(_bookings(spark, input_dir))
+    return rooms.yearly_occupancy(pin(_bookings(spark, input_dir)))
 
 
 def building_occupancy_yearly(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotstar.operators.profile import profile_tables
 from slotstar.operators.star import FACT
 from slotstar.plans import inputs
+from slotstar.sources.outputs import OutputFolder
 from slotstar.warehouse import reports, store
 
 
@@ -42,7 +43,8 @@ def store_customer_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def store_star_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type, rows, nulls and distinct values of every column of the retail star."""
-    lines = inputs.store_rows_with_status(spark, input_dir, reused=True)
+    cleaned = inputs.store_rows_with_status(spark, input_dir)
+    lines = OutputFolder(spark).stage("lines", cleaned.select(*store.STAR.source_columns))
     dimensions = store.STAR.build_dimensions(lines)
     return profile_tables({FACT: store.STAR.build_fact(lines, dimensions), **dimensions})
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.temporal import seconds_between
-from slotstar.operators.joins import null_safe_join
+from slotstar.operators.joins import hot_keys, salted_join
 from slotstar.operators.numbering import number_rows
 from slotstar.operators.star import Dimension
 
@@ -23,6 +23,7 @@ def activity_dimension(parsed: DataFrame) -> DataFrame:
 
 def overview(activities: DataFrame, teachers: DataFrame) -> DataFrame:
     """Each activity with each teacher of its course, and the rows of either side that have no partner."""
-    paired = null_safe_join(activities, teachers.where("course IS NOT NULL"), ["course"], "full")
-    everyone = paired.unionByName(teachers.where("course IS NULL"), allowMissingColumns=True)
+    paired = salted_join(activities, teachers.where("course IS NOT NULL"), ["course"], hot_keys(activities, ["course"]))
+    idle = teachers.join(activities.select("course").distinct(), "course", "anti")
+    everyone = paired.unionByName(idle, allowMissingColumns=True)
     return everyone.select("activity_id", "teacher_id", "course", "start_ts", "end_ts", "teachernr")

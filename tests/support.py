@@ -1,13 +1,14 @@
 """Writing input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from slotstar import catalog
 from slotstar.sources import tables
@@ -96,5 +97,25 @@ def assert_matches_sql(found: DataFrame, folder: str, name: str) -> None:
     assert_same_rows(found.select(*columns), expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plans_run_by(job: Callable[[], DataFrame]) -> str:
+    """The plans of every checkpoint and table that a query or job makes on its way, and of its result."""
+    plans, frame = [], type(SparkSession.active().range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        patch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+        noted(job())
+    return "\n".join(plans)
+
+
 # Makes small inputs take the paths of large ones: no broadcasts, and no merging of small partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -1,19 +1,23 @@
 """The plans have the shapes that large and skewed inputs need."""
 
 import re
+from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotstar import catalog
+from slotstar.jobs.ingest import timetable_sources_load
 from slotstar.operators.numbering import number_rows
+from slotstar.operators.star import Dimension, Star
 from slotstar.plans import sales, students
 from slotstar.session import settings
 from slotstar.timetable import dimensions, teachers
 from slotstar.warehouse import store
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, physical_plan, plans_run_by
 
-LAZY_QUERIES = [name for name, query in catalog.queries().items() if query.__module__.startswith("slotstar.plans.")]
+BATCH_QUERIES = [name for name in catalog.queries() if not name.startswith("stream_")]
 
 # Makes a few thousand rows of one key count as skew.
 AS_IF_SKEWED = {
@@ -24,26 +28,44 @@ AS_IF_SKEWED = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def final_plan_of(rows) -> str:
     rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_no_plan_pairs_all_rows_forces_a_broadcast_or_windows_a_whole_table(spark, empty_dir, name):
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_no_step_pairs_all_rows_forces_a_broadcast_or_runs_in_one_task(spark, empty_dir, name):
     with settings(spark, AS_IF_LARGE):
-        plan = plan_of(catalog.queries()[name](spark, empty_dir))
-    assert not re.search("Cartesian|Broadcast|EvalPython|collect_list|collect_set", plan)
-    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
+        plans = plans_run_by(lambda: catalog.queries()[name](spark, empty_dir))
+    assert not re.search("Cartesian|Broadcast|EvalPython|collect_list|collect_set|Coalesce 1", plans)
+    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plans)
+    assert "file_bytes" in plans or not re.search("MapIn(Arrow|Pandas)", plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("room_occupancy_yearly", "uni_activities", 1),
+        ("building_occupancy_targets", "uni_activities", 1),
+        ("room_day_hours", "uni_activities", 1),
+        ("store_star_load", "store_order_lines", 2),
+        ("wholesale_star_load", "wholesale_lines", 1),
+        ("export_file_audit", "export_files", 1),
+        ("read_activity_exports", "export_files", 1),
+    ],
+)
+def test_a_large_input_is_not_scanned_over_and_over(spark, odd_dir, name, table, scans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert plans_run_by(lambda: catalog.queries()[name](spark, odd_dir)).count(f"/{table}.parquet]") == scans
+
+
+def test_the_load_cuts_each_text_file_into_records_once(spark, odd_dir):
+    assert plans_run_by(lambda: timetable_sources_load(spark, odd_dir)).count("MapInArrow read(") == 1
 
 
 def test_contact_hours_read_only_their_columns_and_aggregate_before_each_shuffle(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(students.cohort_day_contact_hours(spark, sample_dir))
+        plan = physical_plan(students.cohort_day_contact_hours(spark, sample_dir))
     (read,) = re.findall("ReadSchema: (.*)", plan)
     assert "time_from" in read and not re.search("description|room|activity_type", read)
     assert "partial_min_by" in plan and "partial_sum" in plan and not re.search("Window|Sort", plan)
@@ -51,7 +73,7 @@ def test_contact_hours_read_only_their_columns_and_aggregate_before_each_shuffle
 
 
 def test_a_sales_report_parses_only_what_it_sums(spark, sample_dir):
-    plan = plan_of(sales.profit_by_subcategory(spark, sample_dir))
+    plan = physical_plan(sales.profit_by_subcategory(spark, sample_dir))
     assert not re.search("order_date|discount|status", plan)
 
 
@@ -67,7 +89,7 @@ def test_a_hot_order_is_split_over_tasks(spark):
         assert "skew=true" in final_plan_of(store.with_return_status(hot_rows(spark, "order_id"), returns))
 
 
-def test_a_hot_course_is_split_over_tasks_in_every_join_on_course(spark):
+def test_a_hot_course_is_split_over_tasks_in_the_joins_with_teachers(spark):
     times = {name: F.col("id") for name in ("line_no", "activity_id", "session_date", "start_ts", "end_ts", "seconds")}
     sessions = hot_rows(spark, "code").selectExpr("*", "string(code) AS course", "code % 2 AS year").withColumns(times)
     staff = spark.range(500).selectExpr("string(id) AS course", "id AS teacher_id", "md5(string(id)) AS teachernr")
@@ -76,9 +98,24 @@ def test_a_hot_course_is_split_over_tasks_in_every_join_on_course(spark):
         joins = [
             teachers.teacher_sessions(sessions, staff.withColumnRenamed("teachernr", "teacher_lastname")),
             teachers.staffed_activities(sessions, teacher_list),
-            dimensions.overview(sessions, staff),
         ]
-        assert ["skew=true" in final_plan_of(joined) for joined in joins] == [True] * 3
+        assert ["skew=true" in final_plan_of(joined) for joined in joins] == [True] * 2
+
+
+def rows_per_task(rows) -> list[int]:
+    return list(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
+
+
+def test_a_hot_customer_or_course_is_salted_without_help_from_adaptive_execution(spark):
+    star = Star(("id",), (Dimension("customer", ("name",)),))
+    slots = hot_rows(spark, "course").selectExpr("id AS activity_id", "course", "id AS start_ts", "id AS end_ts")
+    staff = spark.range(1500).selectExpr("id AS teacher_id", "id % 500 AS course", "id AS teachernr")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
+        lines = hot_rows(spark, "name")
+        fact_tasks = rows_per_task(star.build_fact(lines, star.build_dimensions(lines)))
+        overview_tasks = rows_per_task(dimensions.overview(slots, staff))
+    assert (sum(fact_tasks), sum(overview_tasks)) == (30_000, 90_000)
+    assert all(len(tasks) == 32 and max(tasks) < 3 * median(tasks) for tasks in (fact_tasks, overview_tasks))
 
 
 def test_numbering_spreads_a_hot_leading_key_evenly(spark):
