@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from slotstar.llm.batches import count_per_run, covered, lists_of, offsets_of, records_of, text_function
 from slotstar.llm.columns import or_empty, with_fields
-from slotstar.llm.files import open_file
 from slotstar.llm.suffix_array import SuffixArray
 from slotstar.llm.words import FOLDED_ALPHANUMERIC, Words, split_words
 from slotstar.sources.outputs import OutputFolder
+from slotstar.sources.task_files import open_file
 
 _ITEMS_PER_BLOCK = 4096
 

@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from slotstar.llm import files
 from slotstar.llm.batches import PIECE_BYTES, lists_of, pieces
 from slotstar.llm.bulk_tokenizer import BulkTokenizer, can_cut_texts
 from slotstar.llm.columns import or_empty
-from slotstar.sources import filesystem
+from slotstar.sources import filesystem, task_files
 from slotstar.sources.outputs import OutputFolder
 
 _MANIFEST = "manifest"
@@ -103,9 +102,9 @@ class _FileWriter:
         runs = self._batched(self._encoded(batches))
         if (first := next(runs, None)) is None:
             return
-        name, schema = files.new_file_name("arrows"), self._sequences(first).schema
+        name, schema = task_files.new_file_name("arrows"), self._sequences(first).schema
         n_tokens, offsets = 0, [schema.serialize().size]
-        with files.create(f"{self.folder}/{name}") as sink, pa.ipc.new_stream(sink, schema) as stream:
+        with task_files.create(f"{self.folder}/{name}") as sink, pa.ipc.new_stream(sink, schema) as stream:
             for run in chain([first], runs):
                 stream.write_batch(self._sequences(run))
                 n_tokens += len(run.ids)
@@ -150,7 +149,7 @@ class TokenFile:
     """Random access to the sequences of one file, given its path with a scheme and its `batch_offsets`."""
 
     def __init__(self, path: str, batch_offsets: list[int]):
-        self._source, self._offsets = files.open_file(path), batch_offsets
+        self._source, self._offsets = task_files.open_file(path), batch_offsets
         self._schema = pa.ipc.read_schema(self._source.read_buffer(batch_offsets[0]))
         self._batch_rows = len(self.batch(0))
 
@@ -186,5 +185,5 @@ def _documents_in(folder: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[p
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's `doc_id`, its `start` among all ids, and its `ids` with the end id."""
     stored = OutputFolder(spark, filesystem.qualified(spark, folder))
-    manifest = files.one_task_each(stored.read(_MANIFEST))
+    manifest = task_files.one_task_each(stored.read(_MANIFEST))
     return manifest.mapInArrow(partial(_documents_in, stored.root), "doc_id bigint, start bigint, ids array<int>")

@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
-from slotstar.llm import files
 from slotstar.llm.batches import offsets_of, owners, ranges, records_of
 from slotstar.llm.columns import or_empty, with_fields
 from slotstar.session import pin
-from slotstar.sources import filesystem
+from slotstar.sources import filesystem, task_files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,8 +45,8 @@ class RuleIndex:
 
 def _write_shard(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if received := list(batches):
-        shard, path = pa.concat_batches(received), f"{folder}/{files.new_file_name('arrow')}"
-        with files.create(path) as sink, pa.ipc.new_file(sink, shard.schema) as writer:
+        shard, path = pa.concat_batches(received), f"{folder}/{task_files.new_file_name('arrow')}"
+        with task_files.create(path) as sink, pa.ipc.new_file(sink, shard.schema) as writer:
             writer.write_batch(shard)
         yield pa.record_batch({"first_digest": shard["digest"][:1], "path": [path]})
 
@@ -108,7 +107,7 @@ def _first_rule(candidates: Column, index: RuleIndex) -> Column:
     paths, shard_starts = index.paths, np.array(index.first_digests[1:], np.int64)
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        mapped = cache(lambda number: pa.ipc.open_file(files.open_file(paths[number])).get_batch(0))
+        mapped = cache(lambda number: pa.ipc.open_file(task_files.open_file(paths[number])).get_batch(0))
         for lists in batches:
             digests, texts = lists.flatten().flatten()
             if not len(digests):

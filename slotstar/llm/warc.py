@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotstar.llm import files
 from slotstar.llm.batches import PIECE_BYTES
 from slotstar.llm.columns import let, or_empty
-from slotstar.sources import filesystem
+from slotstar.sources import filesystem, task_files
 from slotstar.sources.outputs import OutputFolder
 
 PAGE_ID_FIELD = "Page-ID"
@@ -104,8 +103,8 @@ def revisit_head(head: Column | str, original: Column | str) -> Column:
 def _write_file(folder: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    path = f"{folder}/{files.new_file_name('warc.gz')}"
-    with files.create(path) as sink:
+    path = f"{folder}/{task_files.new_file_name('warc.gz')}"
+    with task_files.create(path) as sink:
         for batch in chain([first], batches):
             for head, payload in zip(batch["head"], batch["payload"]):
                 sink.write(gzip.compress(head.as_py() + (payload.as_py() or b"") + b"\r\n\r\n", level, mtime=0))
@@ -143,7 +142,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
 def _read_files(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, waiting_bytes = [], 0
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in listing):
-        with files.open_file(path) as source:
+        with task_files.open_file(path) as source:
             stream = io.BufferedReader(pa.CompressedInputStream(source, "gzip") if path.endswith(".gz") else source)
             for number, (head, payload) in enumerate(parse_records(stream)):
                 rows.append({"path": path, "record_no": number, "head": head, "payload": payload})
@@ -167,5 +166,5 @@ def read_warc(listing: DataFrame) -> DataFrame:
     The listing comes from `write_warc` or `list_files`. Files are streamed, so only a single record
     must fit in memory.
     """
-    paths = files.one_task_each(listing.select("path"))
+    paths = task_files.one_task_each(listing.select("path"))
     return paths.mapInArrow(_read_files, "path string, record_no bigint, head binary, payload binary")

@@ -59,7 +59,3 @@ def by_id(result: DataFrame) -> dict[int, Row]:
     rows = result.collect()
     assert len({row[0] for row in rows}) == len(rows)
     return {row[0]: row for row in rows}
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -13,8 +13,8 @@ from slotstar.llm.queries import contamination_report
 from slotstar.llm.suffix_array import SuffixArray
 from slotstar.llm.tables import BENCHMARK
 from slotstar.sources.inline import inline_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, folded_words, plan_of, prose, with_extra_columns
-from tests.support import assert_same_rows, read_rows
+from tests.llm.support import ODD_TEXTS, by_id, documents, folded_words, prose, with_extra_columns
+from tests.support import assert_same_rows, physical_plan, read_rows
 
 
 def brute_force(texts, items):
@@ -97,5 +97,5 @@ def test_the_report_matches_brute_force_without_a_shuffle(spark, larger_dir, cor
         for *counts, ids, contaminated in brute_force(corpus.items(), items)
     ]
     report = contamination_report(spark, larger_dir).drop("longest_match")
-    assert any(row[-1] for row in expected) and "Exchange" not in plan_of(report)
+    assert any(row[-1] for row in expected) and "Exchange" not in physical_plan(report)
     assert_same_rows(report, expected)

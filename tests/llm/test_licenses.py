@@ -9,8 +9,8 @@ from slotstar.llm.license_rules import RULES, parse_rules
 from slotstar.llm.licenses import scan_licenses
 from slotstar.llm.queries import license_report
 from slotstar.llm.tables import DOCUMENTS
-from tests.llm.support import ODD_TEXTS, by_id, documents, folded_words, plan_of, with_extra_columns
-from tests.support import write_table
+from tests.llm.support import ODD_TEXTS, by_id, documents, folded_words, with_extra_columns
+from tests.support import physical_plan, write_table
 
 NOTICES = {
     "Released under the MIT License.": ["mit"],
@@ -91,7 +91,7 @@ def test_the_report_keeps_base_phrases_that_a_longer_notice_suppresses(spark, tm
     texts = [*corpus.values(), *ODD_TEXTS, *NOTICES, " ".join(NOTICES)]
     write_table(tmp_path, DOCUMENTS, ({"doc_id": at, "text": text} for at, text in enumerate(texts)))
     report = license_report(spark, str(tmp_path))
-    assert not re.search("Python|Arrow|Exchange", plan_of(report))
+    assert not re.search("Python|Arrow|Exchange", physical_plan(report))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
     for doc_id, row in by_id(report).items():
         words = folded_words(texts[doc_id])

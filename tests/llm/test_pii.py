@@ -12,8 +12,8 @@ from slotstar.llm.identifiers import protected_words
 from slotstar.llm.pii import Policy, revealing_terms, sanitise
 from slotstar.llm.queries import personal_data_report
 from slotstar.session import settings
-from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, with_extra_columns
-from tests.support import AS_IF_LARGE
+from tests.llm.support import ODD_TEXTS, by_id, documents, with_extra_columns
+from tests.support import AS_IF_LARGE, physical_plan
 
 
 def digits(text):
@@ -110,7 +110,7 @@ def test_overlapping_spans_repeated_rows_clashing_columns_and_an_empty_table(spa
 
 def test_the_report_matches_brute_force_without_python(spark, larger_dir, corpus):
     report = personal_data_report(spark, larger_dir)
-    assert not re.search("Python|Arrow", plan_of(report))
+    assert not re.search("Python|Arrow", physical_plan(report))
     for doc_id, row in by_id(report).items():
         spans = brute_force(corpus[doc_id])
         spelled = ",".join(":".join(map(str, span)) for span in spans)
