@@ -82,12 +82,3 @@ def round_trip(text: Column | str, model: BpeModel, packed: bool = False) -> Col
             yield records_of(ids=_packed(ids) if packed else ids, decoded=_decoded(decoder, ids))
 
     return F.arrow_udf(encode_and_decode, f"ids {'binary' if packed else 'array<int>'}, decoded string")(text)
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, for checksums and binary sinks."""
-
-    def pack(id_lists: pa.Array) -> pa.Array:
-        return _packed(id_lists)
-
-    return F.arrow_udf(pack, "binary")(ids)

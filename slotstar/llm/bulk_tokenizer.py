@@ -2,77 +2,94 @@
 
 import json
 import string
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from slotstar.llm.batches import cut_bytes, raw_bytes
+from slotstar.llm.batches import cut_bytes, offsets_of, raw_bytes
 from slotstar.llm.bpe_model import is_plain_byte_level
 
-_REMEMBERED_SEGMENTS = 1_000_000
-_REMEMBERED_BYTES = 32
-_SEGMENTS_PER_CALL = 1024
+_REMEMBERED_BYTES = 64 * 2**20
+_SEGMENTS_PER_CALL = 256
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
     """Marks the bytes at which a byte-level tokenizer starts a word whatever else the text holds.
 
-    They are a space or line feed after a character that is not white space, and a sentence mark
-    after an ASCII letter or digit.
+    They are a space or line feed after a character that is not white space, an ASCII letter or digit
+    after such a line feed, and a common ASCII mark after an ASCII letter or digit.
     """
 
-    def among(wanted: bytes | range, back: int = 0) -> np.ndarray:
-        flags = bytes(back) + data.translate(bytes(byte in wanted for byte in range(256)))
-        return np.frombuffer(flags, bool, len(data))
+    def among(wanted: bytes | range) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+    def after(flags: np.ndarray, back: int = 1) -> np.ndarray:
+        return np.concatenate([np.zeros(back, bool), flags])[: len(data)]
 
     # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    after_ink = among(range(0x21, 0x7F), 1) | among(range(0xC3, 0xE0), 2) | among(bytes([0xE0, *range(0xE4, 0xF0)]), 3)
-    after_alphanumeric = among((string.ascii_letters + string.digits).encode(), 1)
-    return among(b" \n") & after_ink | among(b",.;:!?") & after_alphanumeric
+    first_bytes = {1: range(0x21, 0x7F), 2: range(0xC3, 0xE0), 3: bytes([0xE0, *range(0xE4, 0xF0)])}
+    after_ink = np.logical_or.reduce([after(among(first), width) for width, first in first_bytes.items()])
+    alphanumeric, line_end = among((string.ascii_letters + string.digits).encode()), among(b"\n") & after_ink
+    mark = among(b'!"#$%&()*,-./:;=?') & after(alphanumeric)
+    return among(b" ") & after_ink | line_end | alphanumeric & after(line_end) | mark
 
 
 def can_cut_texts(definition: str) -> bool:
     """Whether this tokenizer gives the same ids for a text that is encoded in segments."""
     parsed = json.loads(definition)
-    surrounded = (f"a{token['content']}".encode() for token in parsed["added_tokens"])
-    return is_plain_byte_level(parsed) and not any(_safe_cuts(spelling).any() for spelling in surrounded)
+    in_context = (f"a{token['content']}".encode() for token in parsed["added_tokens"])
+    return is_plain_byte_level(parsed) and all(text.isascii() and not _safe_cuts(text).any() for text in in_context)
 
 
 class BulkTokenizer:
     """Encodes without special tokens, truncation or padding. Without `cut_texts` it hands over whole texts."""
 
     def __init__(self, definition: str, cut_texts: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._cut_texts = Tokenizer.from_str(definition), cut_texts
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cut_texts = cut_texts
-        self._memory: dict[bytes, bytes] = {}
-
-    def _look_up(self, segments: np.ndarray) -> list[bytes]:
-        """The packed ids of distinct segments."""
-        if len(self._memory) > _REMEMBERED_SEGMENTS:
-            self._memory.clear()
-        packed = list(map(self._memory.get, segments))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            asked = unknown[first : first + _SEGMENTS_PER_CALL]
-            texts = [segment.decode() for segment in segments[asked]]
-            for at, encoding in zip(asked, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[at] = array("i", encoding.ids).tobytes()
-                if len(segments[at]) <= _REMEMBERED_BYTES:
-                    self._memory[segments[at]] = packed[at]
-        return packed
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_lengths = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._segments = self._packed_ids = pa.array([], pa.large_binary())
+
+    def _ask(self, parts: list[str]) -> list[int]:
+        """The library's ids for some parts, each of which it encodes on its own."""
+        return self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def _learn(self, segments: pa.Array) -> None:
+        """Encode new segments. Byte-level tokens spell the text, so their lengths show where each segment ends."""
+        texts = segments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (self._ask(texts[at : at + _SEGMENTS_PER_CALL]) for at in range(0, len(texts), _SEGMENTS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        firsts = np.searchsorted(offsets_of(self._token_lengths[ids]), raw_bytes(segments)[1][:-1])
+        self._segments = pa.concat_arrays([self._segments, segments])
+        self._packed_ids = pa.concat_arrays([self._packed_ids, cut_bytes(ids.view(np.uint8), 4 * firsts)])
+
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        """The packed ids of distinct segments. The memory of earlier ones starts afresh when it is full."""
+        if self._segments.nbytes + self._packed_ids.nbytes > _REMEMBERED_BYTES:
+            self._segments = self._packed_ids = pa.array([], pa.large_binary())
+        wanted_at = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
+        places = np.full(len(segments), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._segments) + np.arange(len(unknown))
+        self._learn(segments.take(unknown))
+        return self._packed_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and the offset of each text's ids."""
+        if not self._cut_texts:
+            whole = pa.array((self._ask([text.as_py()]) for text in texts), pa.list_(pa.int32()))
+            return whole.values.to_numpy(), whole.offsets.to_numpy()
+
         data, bounds = raw_bytes(texts)
-        opens = np.append(_safe_cuts(data.tobytes()) & self._cut_texts, True)
+        opens = np.append(_safe_cuts(data.tobytes()), True)
         opens[bounds] = True
         starts = np.flatnonzero(opens[:-1])
         segments = cut_bytes(data, starts).dictionary_encode()
-
-        distinct = pa.array(self._look_up(segments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, segment_offsets = raw_bytes(distinct.take(segments.indices))
+        packed, segment_offsets = raw_bytes(self._look_up(segments.dictionary).take(segments.indices))
         return packed.view(np.int32), segment_offsets[np.searchsorted(starts, bounds)] // 4

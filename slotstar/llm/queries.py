@@ -95,9 +95,8 @@ def token_file_export(
     """Write all documents as Arrow token files, and read back each one's place, length and checksum."""
     folder = OutputFolder(spark, output_dir).path("tokens")
     write_token_files(DOCUMENTS.read(spark, input_dir), folder, tokenizer_file or default_tokenizer_file(), end_id)
-    n_tokens, checksum = F.size("ids").cast("bigint"), F.crc32(bpe.packed_ids("ids"))
     stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), checksum.alias("ids_crc32"))
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from slotstar.llm.batches import PIECE_BYTES, lists_of, pieces
+from slotstar.llm.batches import PIECE_BYTES, cut_bytes, lists_of, pieces
 from slotstar.llm.bulk_tokenizer import BulkTokenizer, can_cut_texts
 from slotstar.llm.columns import or_empty
 from slotstar.sources import filesystem, task_files
@@ -67,7 +67,7 @@ class _FileWriter:
     def _encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
         tokenizer = BulkTokenizer(self.definition, self.cut_texts)
         for batch in batches:
-            for run in pieces(pc.binary_length(batch["text"]).to_numpy(), PIECE_BYTES):
+            for run in pieces(pc.binary_length(batch["text"]).to_numpy(), 2 * PIECE_BYTES):
                 ids, offsets = tokenizer.encode(batch["text"][run])
                 ends = (offsets + np.arange(len(offsets)))[1:]
                 yield _Run(np.insert(ids.astype(self.id_type), offsets[1:], self.end_id), batch["doc_id"][run], ends)
@@ -170,20 +170,23 @@ class TokenFile:
 
 def _documents_in(folder: str, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
-        start, begun = entry["first_token"], np.empty(0, np.int32)
+        start, begun = entry["first_token"], np.empty(0, "<u4")
         for batch in TokenFile(f"{folder}/{entry['file']}", entry["batch_offsets"]).batches():
             sequences, doc_ends = batch["input_ids"], batch["doc_ends"]
             row_starts = len(begun) + doc_ends.value_parent_indices().to_numpy() * sequences.type.list_size
             offsets = np.append(0, row_starts + doc_ends.flatten().to_numpy())
             unpadded = sequences.flatten().filter(batch["attention_mask"].flatten()).to_numpy()
-            ids, begun = np.split(np.concatenate([begun, unpadded], dtype=np.int32), offsets[-1:])
-            ended = [batch["doc_ids"].flatten(), start + offsets[:-1], lists_of(ids, np.diff(offsets))]
+            ids, begun = np.split(np.concatenate([begun, unpadded], dtype="<u4"), offsets[-1:])
+            ended = [batch["doc_ids"].flatten(), start + offsets[:-1], cut_bytes(ids.view(np.uint8), 4 * offsets[:-1])]
             yield pa.record_batch(ended, ["doc_id", "start", "ids"])
             start += len(ids)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's `doc_id`, its `start` among all ids, and its `ids` with the end id."""
+    """Each stored document's `doc_id`, its `start` among all ids, and its `ids` with the end id.
+
+    The ids are packed as little-endian unsigned 32-bit integers, which Spark moves as one value.
+    """
     stored = OutputFolder(spark, filesystem.qualified(spark, folder))
     manifest = task_files.one_task_each(stored.read(_MANIFEST))
-    return manifest.mapInArrow(partial(_documents_in, stored.root), "doc_id bigint, start bigint, ids array<int>")
+    return manifest.mapInArrow(partial(_documents_in, stored.root), "doc_id bigint, start bigint, ids binary")
