@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,12 +36,11 @@ _MODULES = (
 _SQL_FOLDERS = ("plans/sql", "jobs/sql", "streaming/sql")
 
 
-@cache
-def queries() -> dict[str, Query]:
-    """The queries and jobs, which all take a session and an input folder first."""
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of some modules that take a session and an input folder first."""
     return {
         name: member
-        for module in (import_module(f"slotstar.{path}") for path in _MODULES)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -49,6 +49,12 @@ def queries() -> dict[str, Query]:
     }
 
 
+@cache
+def queries() -> dict[str, Query]:
+    """The timetable, sales and model queries and jobs."""
+    return queries_in(*(import_module(f"slotstar.{path}") for path in _MODULES))
+
+
 @cache
 def _statements() -> dict[str, str]:
     files = (file for folder in _SQL_FOLDERS for file in resources.files("slotstar").joinpath(folder).iterdir())

@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -42,10 +42,10 @@ def _settings_of(query: catalog.Query) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, catalog.Query]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slotstar", description="Run one query or job.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, query in catalog.queries().items():
+    for name, query in queries.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
@@ -66,8 +66,7 @@ def _value_of(parameter: inspect.Parameter, options: argparse.Namespace) -> obje
     return dataclasses.replace(parameter.default, **{field: getattr(options, field) for field in fields})
 
 
-def _run(options: argparse.Namespace) -> None:
-    query = catalog.queries()[options.name]
+def _run(query: catalog.Query, options: argparse.Namespace) -> None:
     settings = {parameter.name: _value_of(parameter, options) for parameter in _settings_of(query)}
 
     spark = build_session()
@@ -78,9 +77,11 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, catalog.Query] | None = None) -> None:
+    """Run one of `queries`, by default those of the catalog."""
+    queries = queries or catalog.queries()
+    options = build_parser(queries).parse_args(arguments)
     try:
-        _run(options)
+        _run(queries[options.name], options)
     except (ValueError, AnalysisException) as error:
         raise SystemExit(f"slotstar {options.name}: {error}") from error

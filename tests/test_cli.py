@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql
 
 
 def test_help_lists_every_query():
-    help_text = cli.build_parser().format_help()
+    help_text = cli.build_parser(catalog.queries()).format_help()
     assert all(name in help_text for name in catalog.queries())
 
 
