@@ -8,6 +8,7 @@ than those of `documents` are dropped, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotstar import cli
 from slotstar.llm import bpe
 from slotstar.llm.bpe_model import default_tokenizer_file, load_model
 from slotstar.llm.columns import with_fields
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(queries={"run": run})
