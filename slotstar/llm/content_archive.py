@@ -1,15 +1,26 @@
 """A content-addressed web archive: each payload once under its SHA-256, and every record's head apart from it."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotstar.llm.batches import PIECE_BYTES, pieces
 from slotstar.llm.bloom import may_repeat_in
 from slotstar.llm.warc import header_field, revisit_head
 from slotstar.operators.joins import null_safe_join
+from slotstar.session import pin
+from slotstar.sources import filesystem
 from slotstar.sources.outputs import OutputFolder
+from slotstar.sources.task_files import open_file
 
-_HEADS = "entry bigint, record_no bigint, head binary, sha256 binary"
+_HEADS = "entry bigint, record_no bigint, head binary, sha256 binary, size bigint"
 _PAYLOADS = "sha256 binary, payload binary"
+_ROWS_PER_READ = 128
 
 
 def _address(payload: Column | str) -> Column:
@@ -21,6 +32,26 @@ def _checked(payload: str, is_sound: Column, fault: str) -> Column:
     return F.when(is_sound, F.col(payload)).otherwise(F.raise_error(complaint)).alias("payload")
 
 
+def _payloads_in(path: str) -> Iterator[pa.Scalar]:
+    with open_file(path) as source:
+        for batch in pq.ParquetFile(source).iter_batches(_ROWS_PER_READ, columns=["payload"], use_threads=False):
+            yield from batch["payload"]
+
+
+def _fetch(folder: str, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each file forwards once, for requests that are sorted by place. Without a place, a payload is empty."""
+    open_name, last_row = None, -1
+    for batch in (whole[run] for whole in requests for run in pieces(whole["size"].to_numpy(), PIECE_BYTES)):
+        found = []
+        for name, row in zip(batch["file_name"].to_pylist(), batch["row_index"].to_pylist()):
+            if name and name != open_name:
+                open_name, last_row, stored = name, -1, _payloads_in(f"{folder}/{name}")
+            if name and row != last_row:
+                last_row, payload = row, next(islice(stored, row - last_row - 1, None)).as_py()
+            found.append(payload if name else b"")
+        yield batch.select(["record_no", "head", "sha256"]).append_column("payload", pa.array(found, pa.binary()))
+
+
 class ContentArchive:
     """Two Parquet tables below one folder, `heads` and `payloads`, that meet on `sha256`."""
 
@@ -36,8 +67,8 @@ class ContentArchive:
         payload = F.coalesce("payload", F.lit(b""))
         number = F.col("record_no").cast("bigint")
         addressed = records.select(number, "head", _address(payload).alias("sha256"), payload.alias("payload"))
-        entries = addressed.drop("payload").withColumn("entry", F.monotonically_increasing_id())
-        repeats = may_repeat_in(self._tables.save("heads", entries), "sha256")
+        entries = addressed.selectExpr("*", "monotonically_increasing_id() AS entry", "bigint(length(payload)) AS size")
+        repeats = may_repeat_in(self._tables.save("heads", entries.drop("payload")), "sha256")
 
         payloads = addressed.select("sha256", "payload")
         extremes = F.min("payload").alias("lowest"), F.max("payload").alias("highest")
@@ -50,8 +81,16 @@ class ContentArchive:
         return self._tables.read("payloads", _PAYLOADS)
 
     def _with_payloads(self, heads: DataFrame) -> DataFrame:
+        """Join the heads to the places of their payloads, then fetch and verify those. No payload is shuffled."""
+        payloads, place = self.payloads(), ["file_name", "row_index", "entry"]
+        located = heads.join(payloads.select("sha256", "_metadata.file_name", "_metadata.row_index"), "sha256", "left")
+        wanted = pin(located.withColumn("file_name", F.when(F.col("size") > 0, F.col("file_name"))))
+        ordered = wanted.repartitionByRange(len(payloads.inputFiles()) or 1, *place).sortWithinPartitions(*place)
+
+        folder = filesystem.qualified(heads.sparkSession, self._tables.path("payloads"))
+        fetched = ordered.mapInArrow(partial(_fetch, folder), f"record_no bigint, head binary, {_PAYLOADS}")
         verified = _checked("payload", _address("payload") == F.col("sha256"), "A payload is missing or damaged")
-        return heads.join(self.payloads(), "sha256", "left").select("record_no", "head", verified)
+        return fetched.select("record_no", "head", verified)
 
     def records(self) -> DataFrame:
         """The stored records, byte for byte. A payload that no longer has its digest fails the job."""
@@ -66,9 +105,10 @@ class ContentArchive:
         heads = self._tables.read("heads", _HEADS)
         is_response = header_field("head", "WARC-Type").eqNullSafe("response")
         latest = F.max(F.struct("record_no", "head", "entry")).alias("original")
-        referred = null_safe_join(heads, heads.where(is_response).groupBy("sha256").agg(latest), ["sha256"])
+        originals = heads.where(is_response).groupBy("sha256").agg(latest, F.count("*").alias("copies"))
+        referred = pin(null_safe_join(heads, originals.where("copies > 1"), ["sha256"]))
 
-        is_revisit = is_response & (F.col("entry") != F.col("original.entry"))
+        is_revisit = F.coalesce(is_response & (F.col("entry") != F.col("original.entry")), F.lit(False))
         rewritten = revisit_head("head", "original.head").alias("head")
         revisits = referred.where(is_revisit).select("record_no", rewritten, F.lit(b"").alias("payload"))
-        return self._with_payloads(referred.where(~is_revisit)).unionByName(revisits)
+        return self._with_payloads(referred.where(~is_revisit).select(*heads.columns)).unionByName(revisits)

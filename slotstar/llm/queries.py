@@ -19,7 +19,6 @@ from slotstar.llm.quality import judge_quality, learn_quality_rules
 from slotstar.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from slotstar.llm.token_files import read_token_files, write_token_files
 from slotstar.llm.url_filter import ALLOW, BLOCK, build_rule_index, judge_urls
-from slotstar.session import pin
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 
@@ -126,13 +125,12 @@ def web_archive_export(spark: SparkSession, input_dir: str, output_dir: str | No
     exported = warc.write_warc(archive.deduplicated_records(), output.path("warc"))
 
     fields = {"page_id": warc.PAGE_ID_FIELD, "record_type": "WARC-Type", "id": "WARC-Record-ID", "to": "WARC-Refers-To"}
-    records = pin(
-        warc.read_warc(exported).select(
-            *(warc.header_field("head", field).alias(name) for name, field in fields.items()),
-            F.length("payload").cast("bigint").alias("payload_bytes"),
-            warc.payload_digest("payload").alias("payload_digest"),
-        )
+    described = warc.read_warc(exported).select(
+        *(warc.header_field("head", field).alias(name) for name, field in fields.items()),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        warc.payload_digest("payload").alias("payload_digest"),
     )
+    records = output.save("warc_index", described)
     responses = records.where("record_type = 'response'")
     payloads = responses.selectExpr("id AS source", "page_id AS source_page", "payload_bytes", "payload_digest")
     sourced = records.selectExpr("page_id", "record_type", "coalesce(to, id) AS source")
