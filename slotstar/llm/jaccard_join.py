@@ -3,11 +3,13 @@
 1. Documents with equal shingle sets are reduced to one representative.
 2. The paths of an LSH forest are range-sorted into tries, and paths without company are dropped.
 3. Documents that share trie nodes are packed into blocks of bounded size. Only their texts are shuffled.
+   In a crowd, those close to one central text are known to be linked, and are not compared further.
 4. Blocks that share a node form a tile, in which one task verifies the candidates exactly. The search
    starts with whole paths and shortens the prefix until the links found show the target recall.
 5. Classes are the connected components of the tiles' spanning links.
 
-No pair of documents is ever a row, and a crowded node is spread over as many tiles as it needs.
+No pair of documents is ever a row, and a crowded node is spread over as many tiles as it needs. Work is
+quadratic only in the documents of a crowd that are neither copies nor close to its centre.
 """
 
 from functools import partial, reduce
@@ -46,34 +48,61 @@ def _shared_paths(signatures: DataFrame, forest: Forest) -> DataFrame:
     return pin(tries.mapInArrow(forest.prune, "doc_id bigint, path binary"))
 
 
-def _assign_blocks(paths: DataFrame, representatives: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Give each representative that shares a node a `block`, mostly the same one as its neighbours.
+def _house(paths: DataFrame, representatives: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The representatives that share a node, each with the `load` that it puts on a block and its `home`.
 
-    Its home is the lowest hash of any id that it shares a node with; a large home is dealt into blocks.
+    The home is the lowest hash of any id that it shares a node with, so neighbours mostly have the same.
     """
     entries = paths.select("doc_id", _node(forest.shallowest))
     nodes = entries.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("home"), F.count("*").alias("entries"))
     homes = null_safe_join(entries, nodes.where("entries > 1"), ["node"], "inner")
     housed = homes.groupBy("doc_id").agg(F.min("home").alias("home")).join(representatives, "doc_id")
-    loads = pin(housed.withColumn("load", F.greatest("size", F.lit(_SHINGLES_PER_BLOCK // block_size))))
-    part = F.pmod(F.hash("doc_id"), F.ceil(F.col("home_load") / _SHINGLES_PER_BLOCK))
-    dealt = with_group_total(loads, "load", ["home"], "home_load")
-    return pin(dealt.select("doc_id", "text_key", "copies", F.xxhash64("home", part).alias("block")))
+    load = F.greatest("size", F.lit(_SHINGLES_PER_BLOCK // block_size)).alias("load")
+    return pin(housed.select("doc_id", "text_key", "copies", "home", load, F.lit(False).alias("in_core")))
 
 
-def _fill_blocks(texts: DataFrame, assigned: DataFrame) -> DataFrame:
-    wanted = texts.where(may_be_in(assigned, "doc_id")).join(assigned, ["doc_id", "text_key"])
-    return pin(wanted.groupBy("block").agg(F.collect_set(F.struct("doc_id", "copies", "text")).alias("members")))
+def _dealt(housed: DataFrame) -> DataFrame:
+    """Deal the core of each home, and the rest of it, into as many `parts` as their loads need."""
+    loaded = with_group_total(housed, "load", ["home", "in_core"], "parts")
+    parts = F.ceil(F.col("parts") / _SHINGLES_PER_BLOCK)
+    return loaded.withColumns({"parts": parts, "part": F.pmod(F.hash("doc_id"), parts)})
+
+
+def _place(texts: DataFrame, housed: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """Give the housed documents their `text`, a `block`, and a `group` whose blocks need not face each other.
+
+    The core of a crowded home is one group: the documents so near a central one that their links, or
+    if links are not counted their common class, are certain. Any other block is a group of its own.
+    """
+    members = pin(texts.where(may_be_in(housed, "doc_id")).join(_dealt(housed), ["doc_id", "text_key"]).distinct())
+    crowded = members.where("parts > 1")
+    samples = crowded.where("part = 0").groupBy("home").agg(F.sort_array(F.collect_list("text")).alias("texts"))
+    most_central = F.arrow_udf(forest.most_central, "string")
+    paired = null_safe_join(crowded, samples.select("home", most_central("texts").alias("pivot")), ["home"])
+    is_near = text_function(partial(forest.is_near, count_links), "boolean")("text", or_empty("pivot"))
+    cored = pin(paired.withColumn("in_core", F.col("pivot").isNotNull() & is_near).drop("pivot", "parts", "part"))
+
+    block = F.xxhash64("home", "in_core", "part")
+    names = {"block": block, "group": F.when(F.col("in_core"), F.col("home")).otherwise(block)}
+    return members.where("parts = 1").unionByName(_dealt(cored)).withColumns(names)
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """The `anchor` and `n_links` that each document has inside its core, which follow from the core's size."""
+    cores = placed.where("in_core").select("doc_id", "copies", "home")
+    totals = cores.groupBy("home").agg(F.min("doc_id").alias("anchor"), F.sum("copies").alias("total"))
+    return null_safe_join(cores, totals, ["home"]).selectExpr("doc_id", "anchor", "total - copies AS n_links")
 
 
 def _tiles(blocks: DataFrame, block_paths: DataFrame, depth: int) -> DataFrame:
-    """Each block alone, and every two blocks that share a node at `depth`."""
-    nodes = block_paths.select(_node(depth), "block").distinct()
-    facing = nodes.join(nodes.withColumnRenamed("block", "other"), "node").where("block < other")
-    pairs = facing.select("block", "other").distinct()
-    both = pairs.join(blocks, "block").join(blocks.toDF("other", "others"), "other")
+    """Each block outside the cores alone, and every two blocks of different groups that share a node at `depth`."""
+    nodes = block_paths.select(_node(depth), "group", "block").distinct()
+    opposite = nodes.toDF("node", "other_group", "other")
+    facing = nodes.join(opposite.drop("other").distinct(), "node").where("group < other_group")
+    pairs = facing.join(opposite, ["node", "other_group"]).select("block", "other").distinct()
+    both = pairs.join(blocks, "block").join(blocks.selectExpr("block AS other", "members AS others"), "other")
     across = both.select(F.concat("members", "others").alias("members"), F.size("members").alias("split"))
-    return blocks.select("members", F.lit(0).alias("split")).unionByName(across)
+    return blocks.where("NOT in_core").select("members", F.lit(0).alias("split")).unionByName(across)
 
 
 def _weakest_links(links: DataFrame, forest: Forest) -> dict[float, int]:
@@ -82,19 +111,26 @@ def _weakest_links(links: DataFrame, forest: Forest) -> dict[float, int]:
     return dict(links.groupBy("doc_id").agg(rounded.alias("similarity")).groupBy("similarity").count().collect())
 
 
-def _find_links(blocks: DataFrame, block_paths: DataFrame, forest: Forest) -> DataFrame:
+def _find_links(placed: DataFrame, paths: DataFrame, forest: Forest) -> DataFrame:
     """Shorten the matched prefix until the recall suffices. No pair is verified at two depths."""
+    members = F.collect_list(F.struct("doc_id", "copies", "text")).alias("members")
+    blocks = pin(placed.groupBy("block", "in_core").agg(members))
+    block_paths = pin(paths.join(placed, "doc_id").select("group", "block", "path").distinct())
+
     passes, depths = [], range(forest.height, forest.height + 1)
     while depths:
         tiles = _tiles(blocks, block_paths, depths.start)
         passes.append(pin(tiles.mapInArrow(partial(forest.verify, depths), LINK_SUMMARY)))
         links = reduce(DataFrame.unionByName, passes)
         depths = range(forest.sufficient_depth(_weakest_links(links, forest), depths.start), depths.start)
-    return links
+    return links.drop("weakest").unionByName(pin(_core_links(placed)))
 
 
-def _classify(docs: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Each `doc_id` with its `class_id`, `n_links`, number of `rows` and the `text_key` of the row that counts."""
+def _classify(docs: DataFrame, forest: Forest, block_size: int, count_links: bool) -> DataFrame:
+    """Each `doc_id` with its `class_id`, `n_links`, number of `rows` and the `text_key` of the row that counts.
+
+    Without `count_links`, more verification is skipped and `n_links` means nothing.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), _text_key().alias("text_key"), or_empty("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
     sketched = texts.select("doc_id", "text_key", text_function(forest.sketch, SKETCH)("text").alias("sketch"))
@@ -107,9 +143,8 @@ def _classify(docs: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     signatures = sketches.select("digest", "signature").dropDuplicates(["digest"]).join(representatives, "digest")
 
     paths = _shared_paths(signatures, forest)
-    assigned = _assign_blocks(paths, representatives, forest, block_size)
-    block_paths = pin(paths.join(assigned, "doc_id").select("block", "path").distinct())
-    links = _find_links(_fill_blocks(texts, assigned), block_paths, forest)
+    placed = _place(texts, _house(paths, representatives, forest, block_size), forest, count_links)
+    links = _find_links(placed, paths, forest)
 
     components = connected_components(links.selectExpr("doc_id AS a", "anchor AS b"))
     degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
@@ -132,7 +167,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_size: int = 2
     equal texts; null counts as empty. Rows with one `doc_id` are one document, whose text is the one
     that hashes lowest. Rows without a `doc_id` are left out. An empty table gives an empty table.
     """
-    return _classify(docs, forest, block_size).select("doc_id", "class_id", "n_links")
+    return _classify(docs, forest, block_size, count_links=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_size: int = 256) -> DataFrame:
@@ -141,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_size:
     Rows without a `doc_id` all stay. Only the rows of copies and of repeated ids are shuffled.
     """
     class_id, text_key = unused_name(docs, "_class_id"), unused_name(docs, "_text_key")
-    classified = _classify(docs, forest, block_size).where("class_id <> doc_id OR rows > 1")
+    classified = _classify(docs, forest, block_size, count_links=False).where("class_id <> doc_id OR rows > 1")
     own_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
     surplus = pin(classified.select(own_id, "class_id", "text_key").toDF("doc_id", class_id, text_key))
     in_doubt = F.col("doc_id").isNotNull() & may_be_in(surplus, "doc_id")

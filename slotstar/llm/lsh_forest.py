@@ -78,6 +78,31 @@ class Forest:
             follows_sibling = np.concatenate([[True], (prefixes[1:] == prefixes[:-1]).all(axis=1), [True]])
             yield batch.filter(follows_sibling[:-1] | follows_sibling[1:])
 
+    def most_central(self, text_lists: pa.Array) -> pa.Array:
+        """From each list of texts, the one that is most similar to all the others."""
+
+        def central(texts: pa.Array) -> str:
+            similarity = ShingleSets.of(texts, self.shingle_words).similarities()
+            return texts[(similarity.sum(axis=1) - similarity.diagonal()).argmax()].as_py()
+
+        return pa.array([central(texts.values) for texts in text_lists], pa.string())
+
+    def is_near(self, mutually: bool, texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        """Whether each text is linked to its pivot or, if `mutually`, so near it that any two such texts are linked.
+
+        Two texts that lack m and m' of the pivot's p shingles and add a and a' of their own have a
+        similarity of at least (p - m - m') / (p + a + a'). Each may use up half of the slack.
+        """
+        distinct = pivots.dictionary_encode()
+        sets, centres = (ShingleSets.of(some, self.shingle_words) for some in (texts, distinct.dictionary))
+        own = [centres[at : at + 1].values for at in distinct.indices.to_pylist()]
+        held = [np.isin(sets[at : at + 1].values, centre, assume_unique=True) for at, centre in enumerate(own)]
+        common, pivot_sizes = np.array([flags.sum() for flags in held]), np.array([len(centre) for centre in own])
+        missing, added = pivot_sizes - common, sets.sizes - common
+        if mutually:
+            return pa.array(2 * (missing + self.threshold * added) < (1 - self.threshold) * pivot_sizes)
+        return pa.array(common / (pivot_sizes + added) >= self.threshold)
+
     def _matched_depths(self, signatures: np.ndarray) -> np.ndarray:
         """For every two signatures, their longest common prefix in any tree."""
         agreeing = np.ones((self.trees, len(signatures), len(signatures)), bool)

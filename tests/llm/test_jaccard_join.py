@@ -60,6 +60,21 @@ def test_classes_and_link_counts_match_brute_force(spark, texts, block_size):
         assert_same_rows(jaccard_join(documents(spark, texts.items()), block_size=block_size), brute_force(texts))
 
 
+def test_the_first_of_each_class_stays_when_crowds_are_not_compared_in_full(spark, texts):
+    kept = drop_near_duplicates(documents(spark, texts.items()), block_size=7).select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id, class_id, _ in brute_force(texts) if doc_id == class_id])
+
+
+def test_a_tight_crowd_is_counted_exactly_without_comparing_its_pairs(spark):
+    class NoPairs(Forest):
+        def verify(self, depths, batches):
+            assert not list(batches)
+            yield from ()
+
+    crowd = spark.range(5000).selectExpr("id AS doc_id", f"concat('{prose(1, 200)} ', id) AS text")
+    assert jaccard_join(crowd, NoPairs()).groupBy("class_id", "n_links").count().collect() == [(0, 4999, 5000)]
+
+
 def test_the_report_matches_brute_force(spark, larger_dir, corpus):
     assert_same_rows(near_duplicate_classes(spark, larger_dir), brute_force(corpus))
 
