@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ FILTER_BYTES = 128 * 2**20
 
 _HASHES_PER_WORD = 4
 _HASHES_PER_SHARD = _HASHES_PER_WORD * 2**20
+_HASHES_AT_ONCE = 4096
 _SPARSE_BITS_PER_WORD = 8
 
 
@@ -65,23 +67,25 @@ def seen_filter(hashes: DataFrame, twice: bool, max_bytes: int = FILTER_BYTES) -
     width = 2 ** (total // shards // _HASHES_PER_WORD).bit_length()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each value once per batch, which keeps a very frequent one from flooding its shard."""
+        """Send a value at most twice per batch, which keeps a very frequent one from flooding its shard."""
         for batch in batches:
-            values, counts = np.unique(batch[0].to_numpy().view(np.uint64), return_counts=True)
-            shard, sizes = np.unique(_shard_of(values, shards), return_counts=True)
-            packed = [shard, lists_of(values.view(np.int64), sizes), lists_of(counts > 1, sizes)]
-            yield pa.record_batch(packed, ["shard", "hashes", "repeated"])
+            distinct, counts = np.unique(batch[0].to_numpy().view(np.uint64), return_counts=True)
+            sent = np.repeat(distinct, np.minimum(counts, 2))
+            shard, sizes = np.unique(_shard_of(sent, shards), return_counts=True)
+            yield pa.record_batch({"shard": shard, "hashes": lists_of(sent.view(np.int64), sizes)})
 
     def fill(packs: pa.Table) -> pa.Table:
         once_seen, twice_seen = (BloomFilter(np.zeros((1, width), np.uint64)) for _ in range(2))
-        for packed, repeated in zip(packs["hashes"].to_numpy(), packs["repeated"].to_numpy()):
-            twice_seen.add(packed[repeated | once_seen.may_hold(packed)])
-            once_seen.add(packed)
+        received = pc.list_flatten(packs["hashes"]).to_numpy()
+        for at in range(0, len(received), _HASHES_AT_ONCE):
+            distinct, counts = np.unique(received[at : at + _HASHES_AT_ONCE], return_counts=True)
+            twice_seen.add(distinct[(counts > 1) | once_seen.may_hold(distinct)])
+            once_seen.add(distinct)
         wanted = twice_seen if twice else once_seen
         wanted.shrink(max_bytes // 8 // shards)
         return pa.table({"shard": packs["shard"][:1], "words": [wanted.words.tobytes()]})
 
-    packs = hashes.mapInArrow(pack, "shard int, hashes array<bigint>, repeated array<boolean>")
+    packs = hashes.mapInArrow(pack, "shard int, hashes array<bigint>")
     filled = packs.groupBy("shard").applyInArrow(fill, "shard int, words binary").collect()
     words = np.zeros((shards, max((len(row["words"]) // 8 for row in filled), default=1)), np.uint64)
     for shard, own in filled:
