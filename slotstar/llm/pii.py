@@ -100,37 +100,35 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _row_key() -> Column:
-    """Equal only for repeated rows, but for clashes, which merely add terms that a text does not hold."""
-    return F.xxhash64("doc_id", "text")
+    """Equal only for repeated rows, also where the id is null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _replacements_by_row(docs: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each row key, a map from the revealing terms in its text to their replacements."""
+    """For each row key, the `term_no` and `replacement` of every revealing term in its text, in order."""
     bucket = F.pmod(F.xxhash64("term"), F.lit(_BUCKETS)).alias("bucket")
-    held = docs.select(_row_key().alias("key"), "text").select("key", F.explode(_terms(F.col("text"))).alias("term"))
+    numbered = F.posexplode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("term_no", "term")
+    held = docs.select(_row_key().alias("key"), "text").select("key", numbered).withColumn("term", F.lower("term"))
     screened = held.select("*", bucket).join(F.broadcast(revealing.select(bucket).distinct()), "bucket", "semi")
-    entries = F.collect_set(F.struct("term", "replacement"))
-    by_row = screened.join(revealing, "term").groupBy("key").agg(F.map_from_entries(entries).alias("replacements"))
+    replacements = F.sort_array(F.collect_set(F.struct("term_no", "replacement"))).alias("replacements")
+    by_row = screened.join(revealing, "term").groupBy("key").agg(replacements)
     # A written table has a known size, so Spark can spare the texts a shuffle when it is small.
     return OutputFolder(docs.sparkSession).save("replacements", by_row)
 
 
 def _spans(text: Column, replacements: Column, policy: Policy) -> Column:
-    def described(places: Column, kind: str, replace: Callable[[Column], Column]) -> Column:
-        return F.transform(
-            places,
-            lambda place: F.struct(
-                F.lit(kind).alias("kind"),
-                place["start"].alias("start"),
-                place["end"].alias("end"),
-                replace(place["match"]).alias("replacement"),
-            ),
-        )
-
-    masked = [described(kind.spans(text), kind.name, lambda _: F.lit(f"[{kind.name}]")) for kind in policy.kinds]
-    terms = described(locate_all(text, F.lit(_TERM)), TERM_KIND, lambda term: replacements[F.lower(term)])
-    replaced = F.when(replacements.isNotNull(), F.filter(terms, lambda span: span["replacement"].isNotNull()))
-    return F.concat(*masked, replaced.otherwise(F.array()))
+    def span(kind: str, place: Column, replacement: Column | str) -> Column:
+        fields = {"kind": kind, "start": place["start"], "end": place["end"], "replacement": replacement}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def masked(kind: EntityKind) -> Column:
+        return F.transform(kind.spans(text), lambda place: span(kind.name, place, f"[{kind.name}]"))
+
+    def replaced(terms: Column) -> Column:
+        return F.transform(replacements, lambda hit: span(TERM_KIND, terms[hit["term_no"]], hit["replacement"]))
+
+    revealing = F.when(replacements.isNotNull(), let(locate_all(text, F.lit(_TERM)), replaced)).otherwise(F.array())
+    return F.concat(*map(masked, policy.kinds), revealing)
 
 
 def _rewritten(text: Column, spans: Column) -> Column:

@@ -12,7 +12,7 @@ from slotstar.llm.identifiers import protected_words
 from slotstar.llm.pii import Policy, revealing_terms, sanitise
 from slotstar.llm.queries import personal_data_report
 from slotstar.session import settings
-from tests.llm.support import ODD_TEXTS, by_id, documents, with_extra_columns
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_extra_columns
 from tests.support import AS_IF_LARGE, physical_plan
 
 
@@ -67,7 +67,8 @@ def test_identifiers_match_the_plain_patterns(spark):
 
 
 def test_long_runs_and_many_mentions_take_neither_the_stack_nor_quadratic_time(spark):
-    texts = ["1 " * 300_000, "a" * 500_000 + " @", "x@" + "a." * 100_000 + "b", "é 10.0.0.1, " * 30_000]
+    directory = "".join(f"{prose(n, 3)} 10.0.0.1, " for n in range(30_000))
+    texts = ["1 " * 300_000, "a" * 500_000 + " @", "x@" + "a." * 100_000 + "b", directory]
     found = sanitise(documents(spark, enumerate(texts))).selectExpr("doc_id", "spans.kind", "sanitised")
     counts = [(row.kind.count("email"), row.sanitised.count("[ip]")) for _, row in sorted(by_id(found).items())]
     assert counts == [(0, 0), (0, 0), (1, 0), (0, 30_000)]
