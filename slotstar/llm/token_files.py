@@ -186,6 +186,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's `doc_id`, its `start` among all ids, and its `ids` with the end id.
 
     The ids are packed as little-endian unsigned 32-bit integers, which Spark moves as one value.
+    Spark takes the result to be as small as the manifest, so write it as a table before a join.
     """
     stored = OutputFolder(spark, filesystem.qualified(spark, folder))
     manifest = task_files.one_task_each(stored.read(_MANIFEST))
