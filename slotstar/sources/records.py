@@ -99,7 +99,8 @@ def _read_ranges(encoding: str, line_breaks: bool, batches: Iterator[pa.RecordBa
         with task_files.open_file(part["path"]) as source:
             header_start = _find(source, rb"[^\r\n]", 0)
             header_end = _find(source, rb"[\r\n]", header_start)
-            header = b"".join(_blocks(source, header_start, header_end)).decode(encoding, "replace").lstrip("﻿")
+            first_line = b"".join(_blocks(source, header_start, header_end))
+            header = first_line.removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
             start, end = (_find(source, rb"[\r\n]", max(part[edge], header_end)) for edge in ("start", "end"))
             for records in filter(None, _cut(_blocks(source, start, end), encoding, line_breaks)):
                 yield pa.record_batch({"file_name": [part["file_name"]], "header": [header], "records": [records]})
