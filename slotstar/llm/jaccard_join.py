@@ -2,6 +2,7 @@
 
 1. Documents with equal shingle sets are reduced to one representative.
 2. The paths of an LSH forest are range-sorted into tries, and paths without company are dropped.
+   Nodes crowded by boilerplate are split by their documents' rarest shingles, which loses no link.
 3. Documents that share trie nodes are packed into blocks of bounded size. Only their texts are shuffled.
    In a crowd, those close to one central text are known to be linked, and are not compared further.
 4. Blocks that share a node form a tile, in which one task verifies the candidates exactly. The search
@@ -9,7 +10,8 @@
 5. Classes are the connected components of the tiles' spanning links.
 
 No pair of documents is ever a row, and a crowded node is spread over as many tiles as it needs. Work is
-quadratic only in the documents of a crowd that are neither copies nor close to its centre.
+quadratic only in the documents of a crowd that are neither copies nor close to its centre, and yet
+have so little text of their own that the crowd's common shingles alone could reach the threshold.
 """
 
 from functools import partial, reduce
@@ -21,6 +23,7 @@ from slotstar.llm.batches import text_function
 from slotstar.llm.bloom import may_be_in
 from slotstar.llm.columns import or_empty, unused_name
 from slotstar.llm.lsh_forest import LABEL_BYTES, LINK_SUMMARY, SKETCH, Forest
+from slotstar.llm.prefix_filter import rare_prefixes
 from slotstar.operators.components import connected_components
 from slotstar.operators.joins import null_safe_join, with_group_total
 from slotstar.session import pin
@@ -48,6 +51,36 @@ def _shared_paths(signatures: DataFrame, forest: Forest) -> DataFrame:
     return pin(tries.mapInArrow(forest.prune, "doc_id bigint, path binary"))
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add its `text` to each row's `doc_id` and `text_key`. Few other texts enter the shuffle."""
+    return pin(texts.where(may_be_in(rows, "doc_id")).join(rows, ["doc_id", "text_key"]).distinct())
+
+
+def _split_crowds(
+    paths: DataFrame, texts: DataFrame, representatives: DataFrame, forest: Forest, block_size: int
+) -> DataFrame:
+    """Swap the paths of the distinctive documents in nodes larger than a block for their rare shingles.
+
+    All documents that share any node with such a crowd gain their rare shingles as paths too. So each
+    link that the tries would find still has both its documents below one node, at every depth.
+    """
+    entries = paths.select("doc_id", _node(forest.shallowest))
+
+    def below(nodes: DataFrame) -> DataFrame:
+        return null_safe_join(entries, nodes, ["node"], "semi").select("doc_id").distinct()
+
+    crowd = pin(below(entries.groupBy("node").count().where(F.col("count") > block_size)))
+    if crowd.isEmpty():
+        return paths
+    around = below(entries.join(crowd, "doc_id").select("node").distinct()).join(representatives, "doc_id")
+    compared = _with_texts(pin(around.select("doc_id", "text_key", "size")), texts)
+    prefixes = pin(rare_prefixes(compared, forest, block_size))
+
+    staying = paths.join(prefixes.where("distinctive").join(crowd, "doc_id"), "doc_id", "anti")
+    shingles = prefixes.select("doc_id", F.explode("shared").alias("shingle"))
+    return pin(staying.unionByName(shingles.select("doc_id", F.unhex(F.hex("shingle")).alias("path"))))
+
+
 def _house(paths: DataFrame, representatives: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     """The representatives that share a node, each with the `load` that it puts on a block and its `home`.
 
@@ -74,7 +107,7 @@ def _place(texts: DataFrame, housed: DataFrame, forest: Forest, count_links: boo
     The core of a crowded home is one group: the documents so near a central one that their links, or
     if links are not counted their common class, are certain. Any other block is a group of its own.
     """
-    members = pin(texts.where(may_be_in(housed, "doc_id")).join(_dealt(housed), ["doc_id", "text_key"]).distinct())
+    members = _with_texts(pin(_dealt(housed)), texts)
     crowded = members.where("parts > 1")
     samples = crowded.where("part = 0").groupBy("home").agg(F.sort_array(F.collect_list("text")).alias("texts"))
     most_central = F.arrow_udf(forest.most_central, "string")
@@ -142,7 +175,7 @@ def _classify(docs: DataFrame, forest: Forest, block_size: int, count_links: boo
     representatives = pin(members.groupBy("digest").agg(*first, F.count("*").alias("copies")))
     signatures = sketches.select("digest", "signature").dropDuplicates(["digest"]).join(representatives, "digest")
 
-    paths = _shared_paths(signatures, forest)
+    paths = _split_crowds(_shared_paths(signatures, forest), texts, representatives, forest, block_size)
     placed = _place(texts, _house(paths, representatives, forest, block_size), forest, count_links)
     links = _find_links(placed, paths, forest)
 

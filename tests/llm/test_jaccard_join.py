@@ -8,9 +8,11 @@ import pytest
 from slotstar.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from slotstar.llm.lsh_forest import Forest
 from slotstar.llm.minhash import ShingleSets
+from slotstar.llm.prefix_filter import rare_prefixes
 from slotstar.llm.queries import near_duplicate_classes
 from slotstar.session import settings
-from tests.llm.support import ODD_TEXTS, documents, folded_words, prose, with_extra_columns
+from slotstar.sources.inline import inline_table
+from tests.llm.support import ODD_TEXTS, by_id, documents, folded_words, prose, with_extra_columns
 from tests.support import AS_IF_LARGE, assert_same_rows
 
 
@@ -47,6 +49,8 @@ def texts():
         *(" ".join(border[:length]) for length in (44, 54, 55)),
         *(edited(prose(3, 150), rng, rng.randint(0, 3)) for _ in range(120)),
         *(f"{prose(4, 70)} {prose(100 + n, 30)}" for n in range(60)),
+        *(f"{prose(4, 70)} {prose(100 + n, length)}" for n in range(4) for length in (5, 10, 11, 17, 29, 54, 55)),
+        prose(4, 70),
         *[prose(5, 30), prose(5, 30).upper().replace("É", "é") + "!"] * 20,
         *(edited(prose(6, 30_000), rng, 100) for _ in range(2)),
     ]
@@ -75,6 +79,34 @@ def test_a_tight_crowd_is_counted_exactly_without_comparing_its_pairs(spark):
     assert jaccard_join(crowd, NoPairs()).groupBy("class_id", "n_links").count().collect() == [(0, 4999, 5000)]
 
 
+def test_a_shared_template_does_not_make_its_documents_candidates(spark):
+    verified = spark.sparkContext.accumulator(0)
+
+    class Counting(Forest):
+        def verify(self, depths, batches):
+            for batch in batches:
+                verified.add(len(batch["members"].flatten()))
+                yield from Forest.verify(self, depths, [batch])
+
+    # Every tenth page has a near copy; all others share only the template.
+    pages = [f"{prose(0, 70)} {prose(1 + n - (n % 10 == 1), 30)} {n}" for n in range(4000)]
+    expected = [(n, n - (n % 10 == 1), int(n % 10 < 2)) for n in range(4000)]
+    assert_same_rows(jaccard_join(documents(spark, enumerate(pages)), Counting()), expected)
+    assert verified.value < len(pages)
+
+
+@pytest.mark.parametrize("max_holders", [2, 20])
+def test_the_rare_prefixes_of_a_link_meet_if_either_is_distinctive(spark, texts, max_holders):
+    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    rows = [(doc_id, text, len(sets[doc_id])) for doc_id, text in texts.items()]
+    docs = inline_table(spark, rows, "doc_id bigint, text string, size bigint")
+    prefixes = by_id(rare_prefixes(docs, Forest(), max_holders))
+    distinctive = [doc_id for doc_id, row in prefixes.items() if row.distinctive]
+    pairs = ((a, b, len(sets[a] & sets[b])) for a in distinctive for b in sets if a != b)
+    links = [(a, b) for a, b, common in pairs if 9 * common >= 4 * (len(sets[a]) + len(sets[b]))]
+    assert links and all(set(prefixes[a].shared) & set(prefixes[b].shared) for a, b in links)
+
+
 def test_the_report_matches_brute_force(spark, larger_dir, corpus):
     assert_same_rows(near_duplicate_classes(spark, larger_dir), brute_force(corpus))
 
