@@ -85,7 +85,7 @@ def seen_filter(hashes: DataFrame, twice: bool, max_bytes: int = FILTER_BYTES) -
         wanted.shrink(max_bytes // 8 // shards)
         return pa.table({"shard": packs["shard"][:1], "words": [wanted.words.tobytes()]})
 
-    packs = hashes.mapInArrow(pack, "shard int, hashes array<bigint>")
+    packs = hashes.coalesce(shards).mapInArrow(pack, "shard int, hashes array<bigint>")
     filled = packs.groupBy("shard").applyInArrow(fill, "shard int, words binary").collect()
     words = np.zeros((shards, max((len(row["words"]) // 8 for row in filled), default=1)), np.uint64)
     for shard, own in filled:

@@ -26,7 +26,7 @@ from slotstar.llm.lsh_forest import LABEL_BYTES, LINK_SUMMARY, SKETCH, Forest
 from slotstar.llm.prefix_filter import rare_prefixes
 from slotstar.operators.components import connected_components
 from slotstar.operators.joins import null_safe_join, with_group_total
-from slotstar.session import pin
+from slotstar.session import pin, shuffle_width
 
 _SHINGLES_PER_BLOCK = 500_000
 _SIMILARITY_STEPS = 200
@@ -42,6 +42,11 @@ def _node(depth: int) -> Column:
     return F.xxhash64(F.substring("path", 1, depth * LABEL_BYTES)).alias("node")
 
 
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """Unions add up their inputs' partitions. Merge them again, as even an empty Python task takes time."""
+    return rows.coalesce(shuffle_width(rows.sparkSession))
+
+
 def _shared_paths(signatures: DataFrame, forest: Forest) -> DataFrame:
     """The (`doc_id`, `path`) entries of all trees that may share a node with another document."""
     path_bytes = forest.height * LABEL_BYTES
@@ -78,7 +83,7 @@ def _split_crowds(
 
     staying = paths.join(prefixes.where("distinctive").join(crowd, "doc_id"), "doc_id", "anti")
     shingles = prefixes.select("doc_id", F.explode("shared").alias("shingle"))
-    return pin(staying.unionByName(shingles.select("doc_id", F.unhex(F.hex("shingle")).alias("path"))))
+    return pin(_narrowed(staying.unionByName(shingles.select("doc_id", F.unhex(F.hex("shingle")).alias("path")))))
 
 
 def _house(paths: DataFrame, representatives: DataFrame, forest: Forest, block_size: int) -> DataFrame:
@@ -152,11 +157,11 @@ def _find_links(placed: DataFrame, paths: DataFrame, forest: Forest) -> DataFram
 
     passes, depths = [], range(forest.height, forest.height + 1)
     while depths:
-        tiles = _tiles(blocks, block_paths, depths.start)
+        tiles = _narrowed(_tiles(blocks, block_paths, depths.start))
         passes.append(pin(tiles.mapInArrow(partial(forest.verify, depths), LINK_SUMMARY)))
         links = reduce(DataFrame.unionByName, passes)
         depths = range(forest.sufficient_depth(_weakest_links(links, forest), depths.start), depths.start)
-    return links.drop("weakest").unionByName(pin(_core_links(placed)))
+    return _narrowed(links.drop("weakest").unionByName(pin(_core_links(placed))))
 
 
 def _classify(docs: DataFrame, forest: Forest, block_size: int, count_links: bool) -> DataFrame:
