@@ -1,5 +1,7 @@
 """One report per operator, over a folder of corpus tables. Texts and ids are summed up by counts and digests."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,18 @@ from slotstar.llm.jaccard_join import jaccard_join
 from slotstar.llm.license_rules import RULES
 from slotstar.llm.licenses import scan_licenses
 from slotstar.llm.line_dedup import dedup_lines
+from slotstar.llm.list_digests import list_digests
 from slotstar.llm.lsh_forest import Forest
 from slotstar.llm.pii import sanitise
+from slotstar.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from slotstar.llm.quality import judge_quality, learn_quality_rules
-from slotstar.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from slotstar.llm.sharding import shuffle_into_shards
+from slotstar.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from slotstar.llm.token_files import read_token_files, write_token_files
 from slotstar.llm.url_filter import ALLOW, BLOCK, build_rule_index, judge_urls
+from slotstar.llm.vector_codes import Quantisation, train_codebooks
+from slotstar.operators.joins import hot_keys, salted_join
+from slotstar.session import pin
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 
@@ -151,3 +159,43 @@ def shared_line_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many lines each document loses for being shared with others, and a digest of what remains."""
     deduplicated = dedup_lines(DOCUMENTS.read(spark, input_dir))
     return deduplicated.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """Each node's counts, and a digest of the conversations that end at it."""
+    digests = list_digests(trie.ends, "node_id", "conv_id")
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    return trie.nodes.join(digests, "node_id", "left").select("conv_id", "depth", "parent_conv_id", *counts, ends)
+
+
+def shared_prefix_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every sequence of turns that a conversation starts with, and what computing it only once would save."""
+    return describe_trie(build_prefix_trie(CONVERSATIONS.read(spark, input_dir)))
+
+
+def shard_assignment(spark: SparkSession, input_dir: str, shards: int = 16, seed: int = 0) -> DataFrame:
+    """Shuffle all documents into shards of equal row counts: each one's place, size and checksum."""
+    text = or_empty("text")
+    return shuffle_into_shards(DOCUMENTS.read(spark, input_dir), shards, seed).select(
+        "doc_id",
+        (F.octet_length(text).cast("bigint") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        # A shuffle is drawn anew for another number of shards, so no place in a grown set is known.
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_code_report(spark: SparkSession, input_dir: str, quantisation: Quantisation = Quantisation()) -> DataFrame:
+    """Each usable embedding's code, its own and its label's squared error, and a digest of the codebooks."""
+    vectors = EMBEDDINGS.read(spark, input_dir)
+    codebooks = train_codebooks(vectors, quantisation)
+    coded = pin(codebooks.compress(vectors).where("code IS NOT NULL").drop("embedding"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return salted_join(coded, by_label, ["label"], hot_keys(coded, ["label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
