@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from slotstar.operators.numbering import number_rows
 from slotstar.session import map_concurrently
-from slotstar.sources import csv_tables, deliveries, filesystem, landing, tables
-from slotstar.sources.csv_tables import Dialect
+from slotstar.sources import csv_tables, deliveries, filesystem, inference, landing, tables
+from slotstar.sources.csv_tables import USUAL_DIALECTS, Dialect
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes
 from slotstar.sources.inline import inline_table
 from slotstar.sources.outputs import OutputFolder
 
@@ -20,6 +21,10 @@ from slotstar.sources.outputs import OutputFolder
 UNNAMED_EXPORT = "delivered"
 
 _SUMMARY_SCHEMA = "table_name string, imported bigint, quarantined bigint, origin string"
+_COLUMN_SCHEMA = "table_name string, column_name string, data_type string, position int, records bigint, missing bigint"
+
+# The separators that a file of unknown layout is tried for, the least likely to stand in a name first.
+_ANY_SEPARATOR = ("\t", ";", "|", ",")
 
 # The input table keeps the order date as the supplier wrote it.
 _RAW_WHOLESALE_EXPORT = replace(
@@ -37,13 +42,6 @@ _DELIVERIES = {
     tables.STORE_RETURNS: (deliveries.RETURNS_EXPORT, (tables.EXPORT_FILES,)),
 }
 
-# The tables that are regularly delivered as CSV files, and how their suppliers write them.
-_CSV_DIALECTS = {
-    tables.STORE_ORDER_LINES: Dialect(separator=";"),
-    tables.COURSE_TEACHERS_NL: Dialect(),
-    tables.BIRTHS: Dialect(encoding="UTF-8"),
-}
-
 
 def _output_folder(spark: SparkSession, input_dir: str, output_dir: str | None) -> OutputFolder:
     output = OutputFolder(spark, output_dir)
@@ -69,18 +67,22 @@ def _export_lines(records: DataFrame, unnamed_export: str, first_line_no: int =
 
 
 def yearly_exports_import(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, separator: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = "",
+    sizes: ReadSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """Append the timetable exports of several years to the returned table `uni_activities`, split by export year.
 
     A file belongs to the school year in its name. Without a `separator`, it is read with semicolons if
-    its header holds one, and else with commas. Of two files with one name, that in the yearly landing
-    area counts.
+    its first non-empty line holds one, and else with commas. Of two files with one name, that in the
+    yearly landing area counts.
     """
     output, table = _output_folder(spark, input_dir, output_dir), tables.UNI_ACTIVITIES
     layout, areas = _DELIVERIES[table]
     layout = replace(layout, separators=(separator,)) if separator else layout
-    records, rejects = landing.decode(landing.files_across(spark, input_dir, areas, layout.kind), layout)
+    records, rejects = landing.decode(landing.files_across(spark, input_dir, areas, layout.kind), layout, sizes)
     output.save(f"quarantine/{table.name}", rejects)
     return output.save(f"{table.name}.parquet", _export_lines(records, UNNAMED_EXPORT), partition_by=["export_year"])
 
@@ -91,6 +93,7 @@ def delivered_tables_import(
     output_dir: str | None = None,
     export_year: str = UNNAMED_EXPORT,
     first_line_no: int = 1,
+    sizes: ReadSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """Turn the landed exports and workbooks into a complete input folder, and count each table's rows.
 
@@ -101,7 +104,7 @@ def delivered_tables_import(
     output = _output_folder(spark, input_dir, output_dir)
 
     def load(table: tables.Table, files: DataFrame, layout: landing.Layout) -> tuple:
-        rows, rejects = landing.decode(files, layout)
+        rows, rejects = landing.decode(files, layout, sizes)
         rows = rows.withColumnRenamed("order_date", "order_date_day")
         if table == tables.UNI_ACTIVITIES:
             rows = _export_lines(rows, export_year, first_line_no)
@@ -124,6 +127,15 @@ def delivered_tables_import(
     return inline_table(spark, filter(None, summary), _SUMMARY_SCHEMA)
 
 
+def _csv_files(spark: SparkSession, input_dir: str) -> tuple[DataFrame, list[str]]:
+    """The files of the landing area `csv_files`, or without one those below `<input_dir>/<kind>/`, and their kinds."""
+    if landing.has_area(spark, input_dir, tables.CSV_FILES):
+        files = landing.landed_files(spark, input_dir, tables.CSV_FILES)
+    else:
+        files = landing.list_folder(spark, input_dir).where("kind <> file_name")
+    return files, sorted(kind for (kind,) in files.select("kind").dropna().distinct().collect())
+
+
 def csv_tables_import(
     spark: SparkSession,
     input_dir: str,
@@ -131,26 +143,58 @@ def csv_tables_import(
     separator: str = "",
     encoding: str = "",
     line_breaks: bool = False,
-    range_bytes: int = csv_tables.RANGE_BYTES,
+    sizes: ReadSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """Turn the CSV files below each `<input_dir>/<table>/` into that table, and return all stored rows.
 
-    Order lines, Dutch course teachers and births are always written; any other table is if it has a
-    folder. `separator` and `encoding` replace the suppliers' usual ones. In the result, `table_name`
-    says where a row is stored, and the columns of the other tables are null.
+    The files may also lie in a landing area `csv_files`. Order lines, Dutch course teachers and births
+    are always written; any other table is if it has files. `separator` and `encoding` replace the
+    suppliers' usual ones. In the result, `table_name` says where a row is stored, and the columns of
+    the other tables are null.
     """
     output = _output_folder(spark, input_dir, output_dir)
-    files, kinds = landing.list_folder(spark, input_dir), filesystem.subfolders(spark, input_dir)
+    files, kinds = _csv_files(spark, input_dir)
 
     def load(table: tables.Table) -> DataFrame:
-        usual = _CSV_DIALECTS.get(table, Dialect())
-        dialect = Dialect(separator or usual.separator, encoding or usual.encoding, line_breaks=line_breaks)
-        parsed = csv_tables.parse_table(files.where(files["kind"] == table.name), table, dialect, range_bytes)
-        records = output.stage(table.name, parsed)
-        rows, rejects = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
-        output.save(f"quarantine/{table.name}", rejects.select("file_name", "reason", "record"))
-        stored = output.save(f"{table.name}.parquet", rows.select(*table.fields))
+        usual = USUAL_DIALECTS.get(table, Dialect())
+        dialect = Dialect((separator,) if separator else usual.separators, encoding or usual.encoding, line_breaks)
+        stored = output.save(f"{table.name}.parquet", csv_tables.read_table(files, table, output, dialect, sizes))
         return stored.select(F.lit(table.name).alias("table_name"), "*")
 
-    wanted = dict.fromkeys([*_CSV_DIALECTS, *(table for table in tables.DATA_TABLES if table.name in kinds)])
+    wanted = dict.fromkeys([*USUAL_DIALECTS, *(table for table in tables.DATA_TABLES if table.name in kinds)])
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map_concurrently(spark, load, wanted))
+
+
+def inferred_tables_import(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = "",
+    encoding: str = "",
+    line_breaks: bool = True,
+    sizes: ReadSizes = DEFAULT_SIZES,
+) -> DataFrame:
+    """Turn each kind of CSV file into a table of the columns and types that its records show, and list those.
+
+    The files lie as for `csv_tables_import`, but their kind may be any name that starts with a letter or
+    digit. Files of one kind are appended by column name, each split at its own separator. A kind
+    without any well-formed record gives no table.
+    """
+    output = _output_folder(spark, input_dir, output_dir)
+    files, kinds = _csv_files(spark, input_dir)
+    usual = {table.name: dialect for table, dialect in USUAL_DIALECTS.items()}
+
+    def load(kind: str) -> list[tuple]:
+        separators = (separator,) if separator else _ANY_SEPARATOR
+        dialect = Dialect(separators, encoding or usual.get(kind, Dialect()).encoding, line_breaks)
+        found = inference.infer_columns(files, kind, dialect, sizes).collect()
+        columns = sorted(found, key=lambda column: (column.position, column.column_name))
+        types = {column.column_name: column.data_type for column in columns}
+        # Without any column there is still a quarantine to write.
+        rows = inference.read_as(files, kind, types or {"nothing": "string"}, output, dialect, sizes)
+        if types:
+            output.save(f"{kind}.parquet", rows)
+        return [(kind, *column) for column in columns]
+
+    loaded = map_concurrently(spark, load, (kind for kind in kinds if kind[:1].isalnum() and "/" not in kind))
+    return inline_table(spark, (column for columns in loaded for column in columns), _COLUMN_SCHEMA)

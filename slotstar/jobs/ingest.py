@@ -7,30 +7,43 @@ from pyspark.sql import functions as F
 
 from slotstar.session import map_concurrently
 from slotstar.sources import deliveries, filesystem, landing
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes
 from slotstar.sources.outputs import OutputFolder
 
 _TIMETABLE_LAYOUTS = (deliveries.ACTIVITY_EXPORT, deliveries.TEACHER_WORKBOOK, deliveries.COLLEGE_WORKBOOK)
 
 
-def _read(spark: SparkSession, input_dir: str, output_dir: str | None, layout: landing.Layout) -> DataFrame:
-    rows, rejects = landing.decode(landing.files_of(spark, input_dir, layout), layout)
+def _read(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    layout: landing.Layout,
+    sizes: ReadSizes = DEFAULT_SIZES,
+) -> DataFrame:
+    rows, rejects = landing.decode(landing.files_of(spark, input_dir, layout), layout, sizes)
     OutputFolder(spark, output_dir).save(f"quarantine/{layout.kind}", rejects)
     return rows
 
 
-def read_activity_exports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_activity_exports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sizes: ReadSizes = DEFAULT_SIZES
+) -> DataFrame:
     """The records of the delivered timetable exports; malformed ones go to `quarantine/activities`."""
-    return _read(spark, input_dir, output_dir, deliveries.ACTIVITY_EXPORT)
+    return _read(spark, input_dir, output_dir, deliveries.ACTIVITY_EXPORT, sizes)
 
 
-def read_wholesale_exports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_wholesale_exports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sizes: ReadSizes = DEFAULT_SIZES
+) -> DataFrame:
     """The typed records of the delivered sales files; malformed ones go to `quarantine/wholesale`."""
-    return _read(spark, input_dir, output_dir, deliveries.WHOLESALE_EXPORT)
+    return _read(spark, input_dir, output_dir, deliveries.WHOLESALE_EXPORT, sizes)
 
 
-def read_returns_exports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_returns_exports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sizes: ReadSizes = DEFAULT_SIZES
+) -> DataFrame:
     """The typed records of the delivered returns lists; malformed ones go to `quarantine/returns`."""
-    return _read(spark, input_dir, output_dir, deliveries.RETURNS_EXPORT)
+    return _read(spark, input_dir, output_dir, deliveries.RETURNS_EXPORT, sizes)
 
 
 def read_teacher_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +56,7 @@ def read_college_workbooks(spark: SparkSession, input_dir: str, output_dir: str
     return _read(spark, input_dir, output_dir, deliveries.COLLEGE_WORKBOOK)
 
 
-def _append_new_files(output: OutputFolder, files: DataFrame, layout: landing.Layout) -> None:
+def _append_new_files(output: OutputFolder, files: DataFrame, layout: landing.Layout, sizes: ReadSizes) -> None:
     """Load the files that no finished load has taken, as the next `load_no` partition of their table.
 
     A load is finished when its ledger, the list of its files, is committed. After a stop the same
@@ -59,12 +72,14 @@ def _append_new_files(output: OutputFolder, files: DataFrame, layout: landing.La
     if finished:
         names = names.join(spark.read.schema(names.schema).parquet(*finished), "file_name", "anti")
     names = output.save(f"{ledger}/{partition}", names)
-    rows, rejects = landing.decode(files.join(names, "file_name", "semi") if finished else files, layout)
+    rows, rejects = landing.decode(files.join(names, "file_name", "semi") if finished else files, layout, sizes)
     output.save_all({f"{layout.kind}/{partition}": rows, f"quarantine/{layout.kind}/{partition}": rejects})
     filesystem.commit(spark, output.path(f"{ledger}/{partition}"))
 
 
-def timetable_sources_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def timetable_sources_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sizes: ReadSizes = DEFAULT_SIZES
+) -> DataFrame:
     """Append new timetable deliveries to the tables `activities`, `teachers` and `college`.
 
     Files are known by name and loaded once. Returns the rows that the tables hold of each landed file.
@@ -73,7 +88,7 @@ def timetable_sources_load(spark: SparkSession, input_dir: str, output_dir: str
 
     def load(layout: landing.Layout) -> DataFrame:
         files = landing.files_of(spark, input_dir, layout)
-        _append_new_files(output, files, layout)
+        _append_new_files(output, files, layout, sizes)
         table = output.read(layout.kind, "file_name string")
         stored = table.groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
         return files.join(stored, "file_name", "left").select("kind", "file_name", "rows_loaded").fillna(0)

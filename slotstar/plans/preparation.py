@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotstar.operators.components import connected_components
 from slotstar.operators.numbering import first_rows
 from slotstar.plans import inputs
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes
 from slotstar.sources.delimited import audit_files
 from slotstar.sources.deliveries import TEXT_EXPORTS
 from slotstar.sources.landing import landed_files
@@ -16,9 +17,9 @@ _TIMES = ("session_date", "year", "start_ts", "end_ts", "hours")
 _TYPED_COLUMNS = ("activity_type", "programme", *_TIMES, "group_size", "room")
 
 
-def export_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def export_file_audit(spark: SparkSession, input_dir: str, sizes: ReadSizes = DEFAULT_SIZES) -> DataFrame:
     """Accepted and rejected records of every delivered text file, and the files that were sent twice."""
-    return audit_files(landed_files(spark, input_dir, EXPORT_FILES), TEXT_EXPORTS)
+    return audit_files(landed_files(spark, input_dir, EXPORT_FILES), TEXT_EXPORTS, sizes)
 
 
 def activity_export_preview(spark: SparkSession, input_dir: str, lines: int = 6) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whole tables in CSV files of any size, with the columns of each file found by its own header."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,71 +9,100 @@ from pyspark.sql import functions as F
 from slotstar.functions.constants import constant
 from slotstar.functions.evaluation import evaluated_once
 from slotstar.functions.text import matches
-from slotstar.sources.delimited import field_texts
-from slotstar.sources.records import parallel_runs
-from slotstar.sources.tables import Table
+from slotstar.sources import tables
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes, Syntax
+from slotstar.sources.delimited import field_texts, malformation
+from slotstar.sources.outputs import OutputFolder
+from slotstar.sources.records import RecordReader
 
-# The columns that other headers stand for, once those are in lower case with underscores for spaces.
+# Per table, the columns that other headers stand for, once those are in lower case with underscores for spaces.
 HEADER_ALIASES = {
-    "sales": "sales_amount",
-    "region": "sales_region",
-    "product_sub-category": "product_subcategory",
-    "name": "full_name",
-    "leeftijd": "age",
-    "sekse": "sex",
+    tables.STORE_ORDER_LINES: {
+        "sales": "sales_amount",
+        "region": "sales_region",
+        "product_sub-category": "product_subcategory",
+    },
+    tables.UNI_PROGRAMMES: {"name": "full_name"},
+    tables.CHOLESTEROL_EXAMS: {"leeftijd": "age", "sekse": "sex"},
 }
 
 # A record without one of these cannot be told apart or joined, and is rejected.
 REQUIRED_IDS = ("row_id", "order_id", "birth_id", "exam_id", "line_no")
 
-RANGE_BYTES = 64 * 2**20
-
 
 @dataclass(frozen=True)
-class Dialect:
-    """How the files are written. With `line_breaks` allowed inside quotes, a file cannot be split over tasks."""
+class Dialect(Syntax):
+    """How the files are written. Allowing `line_breaks` inside quotes costs one more pass over a large file."""
 
-    separator: str = ","
-    encoding: str = "ISO-8859-1"
-    missing_values: tuple[str, ...] = ("", "NA")
     line_breaks: bool = False
+    missing_values: tuple[str, ...] = ("", "NA")
+
+
+# The tables that are regularly delivered as CSV files, and how their suppliers write them.
+USUAL_DIALECTS = {
+    tables.STORE_ORDER_LINES: Dialect(separators=(";",)),
+    tables.COURSE_TEACHERS_NL: Dialect(),
+    tables.BIRTHS: Dialect(encoding="UTF-8"),
+}
+
 
+def headed_runs(files: DataFrame, kind: str, dialect: Dialect, sizes: ReadSizes = DEFAULT_SIZES) -> DataFrame:
+    """The runs of one kind of file, with the `names` in its header in lower case with underscores for spaces."""
+    runs = RecordReader({kind: dialect}, sizes, numbered=False).runs(files)
+    headers = field_texts(F.col("header"), dialect.separators, missing_values=())
+    return runs.withColumn("names", F.transform(headers, lambda header: F.translate(F.lower(header), " ", "_")))
 
-def _column_names(dialect: Dialect) -> Column:
-    def named(header: Column) -> Column:
-        name = F.translate(F.lower(header), " ", "_")
-        return F.coalesce(F.try_element_at(constant(HEADER_ALIASES, "map<string,string>"), name), name)
 
-    return F.transform(field_texts(F.col("header"), dialect.separator, dialect.missing_values), named)
+def split_runs(runs: DataFrame, dialect: Dialect, *kept: str) -> DataFrame:
+    """Each `record` of `headed_runs` with its `file_name`, its `fields`, any `reason` to reject it, and `kept`."""
+    widths = runs.withColumn("width", F.size("names"))
+    records = widths.select("file_name", "separator", "too_long", "width", *kept, F.explode("records").alias("record"))
+    fields = field_texts(F.col("record"), dialect.separators, dialect.missing_values)
+    split = records.withColumn("fields", evaluated_once(fields))
+    return split.withColumn("reason", evaluated_once(malformation(dialect.separators, F.col("width"))))
 
 
 def _typed(text: Column, data_type: str) -> Column:
     """Whole numbers and amounts must be plain digits, so that nothing is rounded or guessed."""
-    if data_type in ("string", "double"):
+    if data_type not in ("int", "bigint", "decimal(18,2)"):
         return text.try_cast(data_type)
     cents = r"(\.[0-9]{1,2})?" if data_type.startswith("decimal") else ""
     return F.when(matches(text, f"-?[0-9]+{cents}"), text.try_cast(data_type))
 
 
-def parse_table(files: DataFrame, table: Table, dialect: Dialect, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of files on storage in the table's declared schema, with any `reason` to reject them.
+def typed_records(runs: DataFrame, dialect: Dialect, types: Mapping[str, str]) -> DataFrame:
+    """As `split_runs`, with the columns that have `types` as a struct `row`.
 
-    Unknown columns are ignored. A missing column, or a value that does not fit its type, is null. A
-    rejected row also has its `file_name` and its raw `record`.
+    Unknown columns are ignored. A missing column, or a value that does not fit its type, is null.
     """
-    runs = parallel_runs(files, dialect.encoding, dialect.line_breaks, range_bytes)
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in table.fields))
-    headed = runs.withColumn("names", _column_names(dialect)).withColumns({"places": places, "width": F.size("names")})
-    records = headed.select("file_name", "places", "width", F.explode("records").alias("record"))
-    fields = field_texts(F.col("record"), dialect.separator, dialect.missing_values)
-    values = {
-        name: _typed(F.get("fields", F.col("places")[place]), data_type)
-        for place, (name, data_type) in enumerate(table.fields.items())
-    }
-    typed = records.withColumn("fields", evaluated_once(fields)).withColumns(values)
-
-    reason = F.when(F.size("fields") != F.col("width"), "wrong_field_count")
-    for name in (name for name in REQUIRED_IDS if name in values):
-        reason = reason.when(F.col(name).isNull(), f"unreadable_{name}")
-    source = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("file_name", "record"))
-    return typed.select(*values, reason.alias("reason"), *source)
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in types))
+    values = (
+        _typed(F.get("fields", F.col("places")[place]), data_type).alias(name)
+        for place, (name, data_type) in enumerate(types.items())
+    )
+    return split_runs(runs.withColumn("places", places), dialect, "places").withColumn("row", F.struct(*values))
+
+
+def sort_out(output: OutputFolder, name: str, records: DataFrame) -> DataFrame:
+    """Parse `typed_records` once, put the rejected ones in `quarantine/<name>`, and return the others' rows."""
+    source = (F.when(records["reason"].isNotNull(), records[own]).alias(own) for own in ("file_name", "record"))
+    staged = output.stage(name, records.select("row", "reason", *source))
+    output.save(f"quarantine/{name}", staged.where("reason IS NOT NULL").select("file_name", "reason", "record"))
+    return staged.where("reason IS NULL").select("row.*")
+
+
+def read_table(
+    files: DataFrame,
+    table: tables.Table,
+    output: OutputFolder,
+    dialect: Dialect | None = None,
+    sizes: ReadSizes = DEFAULT_SIZES,
+) -> DataFrame:
+    """The accepted records of the landed files of a table's kind, in its schema. The others go to quarantine."""
+    dialect = dialect or USUAL_DIALECTS.get(table, Dialect())
+    aliases = constant(HEADER_ALIASES.get(table, {}), "map<string,string>")
+    known = F.transform("names", lambda name: F.coalesce(F.try_element_at(aliases, name), name))
+    runs = headed_runs(files, table.name, dialect, sizes).withColumn("names", known)
+    required = (name for name in REQUIRED_IDS if name in table.fields)
+    reason = F.coalesce("reason", *(F.when(F.col("row")[name].isNull(), f"unreadable_{name}") for name in required))
+    return sort_out(output, table.name, typed_records(runs, dialect, table.fields).withColumn("reason", reason))

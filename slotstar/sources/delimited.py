@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
+from slotstar.functions.text import matches
 from slotstar.operators.joins import null_safe_join
 from slotstar.session import pin
-from slotstar.sources.records import numbered_runs
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes, Syntax
+from slotstar.sources.records import DIGEST_WORDS, RecordReader
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
@@ -24,8 +26,8 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 class DelimitedFormat:
     """The declared layout of one kind of file. Fields go by position; the header is skipped unread.
 
-    A file is split at the first of the `separators` that its header holds, or else at the last.
-    `parsers` type some columns, and a record is rejected when a `required` one comes out null.
+    A file is split at the first of the `separators` that its first non-empty line holds, or else at the
+    last. `parsers` type some columns, and a record is rejected when a `required` one comes out null.
     """
 
     kind: str
@@ -42,37 +44,52 @@ def _by_kind(layouts: Sequence[DelimitedFormat], expression: Callable[[Delimited
     return F.coalesce(*(F.when(F.col("kind") == layout.kind, expression(layout)) for layout in layouts))
 
 
-def field_texts(record: Column, separator: str, missing_values: Sequence[str]) -> Column:
+def _by_separator(separators: Sequence[str], expression: Callable[[str], Column]) -> Column:
+    """An expression that follows each row's own `separator`, so that its patterns stay constants."""
+    return F.coalesce(*(F.when(F.col("separator") == separator, expression(separator)) for separator in separators))
+
+
+def field_texts(record: Column, separators: Sequence[str], missing_values: Sequence[str]) -> Column:
     """The fields of a record without their quotes; null where they spell a missing value."""
-    one_field = f"({_QUOTED_FIELD}|[^{re.escape(separator)}]*+){re.escape(separator)}"
     missing = [spelling for value in missing_values for spelling in (value, f'"{value}"')]
 
+    def raw_fields(separator: str) -> Column:
+        one_field = f"({_QUOTED_FIELD}|[^{re.escape(separator)}]*+){re.escape(separator)}"
+        return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(one_field), 1)
+
     def text_of(raw: Column) -> Column:
         inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.isin(missing), None).when(raw.like('"%"'), inside).otherwise(raw)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(one_field), 1), text_of)
+    return F.transform(_by_separator(separators, raw_fields), text_of)
 
 
-def _separator(layout: DelimitedFormat) -> Column:
-    held = (F.when(F.col("header").contains(separator), separator) for separator in layout.separators)
-    return F.coalesce(*held, F.lit(layout.separators[-1]))
+def malformation(separators: Sequence[str], width: Column | int) -> Column:
+    """Why a `record` with its `fields` is not one of `width` fields, or null.
 
+    A quote inside a plain field is text, as in `5" disk`. One that starts a field and does not end it is stray.
+    """
+    record = F.col("record")
 
-def _fields(layout: DelimitedFormat) -> Column:
-    def split_at(separator: str) -> Column:
-        return F.when(F.col("separator") == separator, field_texts(F.col("record"), separator, layout.missing_values))
+    def is_well_quoted(separator: str) -> Column:
+        one_field = f'(?:{_QUOTED_FIELD}|(?!")[^{re.escape(separator)}]*+)'
+        return matches(record, f"{one_field}(?:{re.escape(separator)}{one_field})*+")
 
-    return F.coalesce(*map(split_at, layout.separators))
+    return (
+        F.when(F.col("too_long"), "record_too_long")
+        .when(record.contains('"') & ~_by_separator(separators, is_well_quoted), "stray_quote")
+        .when(F.size("fields") != width, "wrong_field_count")
+    )
 
 
-def _split(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
-    """Every `record` after the header, with its `record_no` and `fields`, and each file's row without a record."""
-    runs = numbered_runs(files, {layout.kind: layout.encoding for layout in layouts})
-    separated = runs.withColumn("separator", _by_kind(layouts, _separator))
-    records = separated.select("*", F.posexplode_outer("records").alias("place", "record"))
+def _split(files: DataFrame, layouts: Sequence[DelimitedFormat], sizes: ReadSizes, with_digests: bool) -> DataFrame:
+    """Every `record` after the header, with its `record_no` and `fields`. A row with a digest has no record."""
+    syntaxes = {layout.kind: Syntax(layout.separators, layout.encoding) for layout in layouts}
+    runs = RecordReader(syntaxes, sizes, with_digests=with_digests).runs(files)
+    records = runs.select("*", F.posexplode_outer("records").alias("place", "record"))
     numbered = records.withColumn("record_no", records["first_no"] + records["place"])
-    return numbered.withColumn("fields", evaluated_once(_by_kind(layouts, _fields)))
+    fields = _by_kind(layouts, lambda layout: field_texts(F.col("record"), layout.separators, layout.missing_values))
+    return numbered.withColumn("fields", evaluated_once(fields))
 
 
 def _value(layout: DelimitedFormat, name: str) -> Column:
@@ -82,19 +99,19 @@ def _value(layout: DelimitedFormat, name: str) -> Column:
 
 def _rejection(layout: DelimitedFormat) -> Column:
     """Why a record is rejected, or null."""
-    reason = F.when(F.size("fields") != len(layout.columns), "wrong_field_count")
+    reason = malformation(layout.separators, len(layout.columns))
     for name in layout.required:
         reason = reason.when(_value(layout, name).isNull(), f"unreadable_{name}")
     return reason
 
 
-def parse_records(files: DataFrame, layout: DelimitedFormat) -> DataFrame:
+def parse_records(files: DataFrame, layout: DelimitedFormat, sizes: ReadSizes = DEFAULT_SIZES) -> DataFrame:
     """The records of one kind of file, parsed once into a checkpoint.
 
     Has their place and declared columns, and the `reason` and raw `record` of those that are rejected.
     """
     values = (_value(layout, name).alias(name) for name in layout.columns)
-    judged = _split(files, [layout]).where("record IS NOT NULL").withColumn("reason", _rejection(layout))
+    judged = _split(files, [layout], sizes, with_digests=False).withColumn("reason", _rejection(layout))
     raw = F.when(judged["reason"].isNotNull(), judged["record"]).alias("record")
     return pin(judged.select("file_name", "record_no", *values, raw, "reason"))
 
@@ -105,24 +122,24 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The other records, unchanged, with their place and reason."""
+    """The other records with their place and reason; unchanged, but for those that are too long."""
     return records.where("reason IS NOT NULL").select("file_name", "record_no", "reason", "record")
 
 
-def audit_files(files: DataFrame, layouts: Sequence[DelimitedFormat]) -> DataFrame:
+def audit_files(files: DataFrame, layouts: Sequence[DelimitedFormat], sizes: ReadSizes = DEFAULT_SIZES) -> DataFrame:
     """Size and record counts of each file, and the first file with the same bytes if it is a copy.
 
-    Files are compared by SHA-256 digest, so their bytes are never shuffled.
+    Files are compared by the SHA-256 digests of their ranges, so their bytes are never shuffled.
     """
     reason = F.when(F.col("record").isNotNull(), _by_kind(layouts, _rejection))
-    verdicts = _split(files, layouts).withColumn("reason", reason)
+    verdicts = _split(files, layouts, sizes, with_digests=True).withColumn("reason", reason)
     listed = pin(
         verdicts.groupBy("file_name", "kind").agg(
-            F.expr("max(size_bytes) AS size_bytes"),
+            F.expr("sum(size_bytes) AS size_bytes"),
             F.expr("count(record) AS records"),
             F.expr("count(record) - count(reason) AS accepted"),
             F.expr("count(reason) AS rejected"),
-            F.expr("max(digest) AS digest"),
+            F.array(*(F.bit_xor(F.get("digest", word)) for word in range(DIGEST_WORDS))).alias("digest"),
         )
     )
     audited = null_safe_join(listed, listed.groupBy("digest").agg(F.min("file_name").alias("original")), ["digest"])

@@ -1,35 +1,56 @@
-"""Undecoded deliveries, as rows of `file_name`, `kind`, and either the `file_bytes` or a `path` to them."""
+"""Undecoded deliveries, as rows of `file_name`, `kind`, and either `file_bytes` or their `path` and `size_bytes`."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotstar.session import pin, shuffle_width
 from slotstar.sources import delimited, filesystem, task_files, workbooks
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes
 from slotstar.sources.inline import inline_table
 from slotstar.sources.tables import EXPORT_FILES, WORKBOOK_FILES, Table
 
 Layout = delimited.DelimitedFormat | workbooks.SheetFormat
 
-_LANDED = "file_name string, kind string, file_bytes binary, path string"
+_LANDED = "file_name string, kind string, file_bytes binary, path string, size_bytes bigint"
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file anywhere below `<folder>/<kind>/`, named by its path from `<kind>` on, with its `size_bytes`."""
+def _require(spark: SparkSession, folder: str) -> None:
     if not filesystem.exists(spark, folder):
         raise ValueError(f"Path does not exist: {folder}")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file anywhere below `<folder>/<kind>/`, named by its path from `<kind>` on.
+
+    Tasks list the folders of one depth at a time, so the list never passes through the driver.
+    """
+    _require(spark, folder)
     root = filesystem.qualified(spark, folder)
-    sizes = task_files.sizes_below(root)
-    rows = ((name, name.partition("/")[0], None, f"{root}/{name}", size) for name, size in sizes.items())
-    return inline_table(spark, rows, f"{_LANDED}, size_bytes bigint")
+    folders, count, depths = inline_table(spark, [(root,)], "path string"), 1, []
+    while count:
+        dealt = folders.repartition(min(count, shuffle_width(spark)))
+        depths.append(pin(dealt.mapInArrow(task_files.list_folders, "path string, size_bytes bigint")))
+        folders = depths[-1].where("size_bytes IS NULL")
+        count = folders.count()
+
+    name = F.substr("path", F.length(F.lit(root)) + 2)
+    described = {"file_name": name, "kind": F.substring_index(name, "/", 1), "file_bytes": F.lit(None).cast("binary")}
+    return reduce(DataFrame.union, depths).where("size_bytes IS NOT NULL").withColumns(described)
+
+
+def has_area(spark: SparkSession, input_dir: str, area: Table) -> bool:
+    return any(filesystem.exists(spark, path) for path in (area.path(input_dir), f"{input_dir}/{area.name}"))
 
 
 def landed_files(spark: SparkSession, input_dir: str, area: Table) -> DataFrame:
     """A landing area: the Parquet table of its files if there is one, else the plain folder of that name."""
     if filesystem.exists(spark, area.path(input_dir)):
         area.check(spark, input_dir)
-        return area.read(spark, input_dir).withColumn("path", F.lit(None).cast("string"))
-    return list_folder(spark, f"{input_dir}/{area.name}").drop("size_bytes")
+        return area.read(spark, input_dir).selectExpr("*", "string(NULL) AS path", "bigint(NULL) AS size_bytes")
+    return list_folder(spark, f"{input_dir}/{area.name}")
 
 
 def files_of(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
@@ -40,18 +61,19 @@ def files_of(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
 
 def files_across(spark: SparkSession, input_dir: str, areas: Sequence[Table], kind: str) -> DataFrame:
     """The files of one kind in those of the areas that exist. Of two with one name, the earlier area's counts."""
+    _require(spark, input_dir)
     files = inline_table(spark, [], _LANDED)
     for area in areas:
-        if any(filesystem.exists(spark, path) for path in (area.path(input_dir), f"{input_dir}/{area.name}")):
+        if has_area(spark, input_dir, area):
             own = landed_files(spark, input_dir, area).where(F.col("kind") == kind)
             files = files.unionByName(own.join(files.select("file_name"), "file_name", "anti"))
     return files
 
 
-def decode(files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+def decode(files: DataFrame, layout: Layout, sizes: ReadSizes = DEFAULT_SIZES) -> tuple[DataFrame, DataFrame]:
     """The files' typed rows, and the records or whole files that belong in quarantine."""
     if isinstance(layout, delimited.DelimitedFormat):
-        records = delimited.parse_records(files, layout)
+        records = delimited.parse_records(files, layout, sizes)
         return delimited.accepted(records), delimited.rejected(records)
     sheets = workbooks.parse_sheets(files, layout)
     return workbooks.accepted(sheets), workbooks.unreadable(sheets)

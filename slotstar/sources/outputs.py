@@ -56,7 +56,9 @@ class OutputFolder:
         """
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.save(self.path(name), self._format, **_FORMAT_OPTIONS[self._format])
-        return self.read(name, rows.schema).select(*rows.columns)
+        stored = self.read(name, rows.schema)
+        # Spark lists partition columns last.
+        return stored.select(*rows.columns) if partition_by else stored
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save a working table, at a fixed place that the next run overwrites."""

@@ -1,119 +1,160 @@
-"""Cutting text files into runs of records, a block at a time, so that no task holds a whole file.
+"""Reading text files as runs of records, a large file by many tasks at once.
 
-Only the cutting happens in Python. The runs are dealt out over the cluster, and the JVM splits them
-into fields.
+Only the cutting happens in Python; the JVM splits the records into fields. To number the records of a
+file that has several ranges takes three steps, none of which moves any text:
+
+1. Each range but the last counts its records, for either parity of the quotes before it.
+2. Those counts are chained per file, which tells each range where its first record lies and its number.
+3. Each range reads the records that begin in it.
 """
 
-import codecs
 import hashlib
-import re
+import math
+import struct
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from slotstar.session import shuffle_width
 from slotstar.sources import task_files
+from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes, Syntax, TextFile
+
+DIGEST_WORDS = 4
 
-BLOCK_BYTES = 256 * 2**10
+_ROWS_PER_BATCH = 10_000
 
-# Each pair finds the finished records at the start of a text, and each single record.
-# Text between quotes may hold line breaks. A quote that is never closed is an ordinary character.
-_QUOTED_RECORDS = re.compile(r'(?:(?:[^"\r\n]++|"[^"]*+")*+[\r\n])*+'), re.compile(r'(?:[^"\r\n]++|"[^"]*+"|")++')
-_PLAIN_LINES = re.compile(r"(?:[^\r\n]*+[\r\n])*+"), re.compile(r"[^\r\n]++")
+# Opening a file counts like reading this much, so that no task gets very many small files.
+_OPENING_BYTES = 2**20
 
-_NUMBERED_RUN = pa.schema(
+_FILE = {"file_name": pa.string(), "kind": pa.string()}
+_RANGE = {**_FILE, "path": pa.string(), **dict.fromkeys(("size_bytes", "start", "end"), pa.int64())}
+_COUNTED = pa.schema({**_RANGE, "outcomes": pa.map_(pa.int64(), pa.list_(pa.int64()))})
+_PLACED = pa.schema({**_RANGE, "entry": pa.int64(), "first_no": pa.int64()})
+_RUN = pa.schema(
     {
-        "file_name": pa.string(),
-        "kind": pa.string(),
+        **_FILE,
+        "separator": pa.string(),
         "header": pa.string(),
         "first_no": pa.int64(),
         "records": pa.list_(pa.string()),
+        "too_long": pa.bool_(),
         "size_bytes": pa.int64(),
-        "digest": pa.string(),
+        "digest": pa.list_(pa.int64()),
     }
 )
 
 
-def _blocks(source: pa.NativeFile, start: int, end: int, size: int = BLOCK_BYTES) -> Iterator[bytes]:
-    return (source.read_at(min(size, end - at), at) for at in range(start, end, size))
-
-
-def _cut(blocks: Iterable[bytes], encoding: str, line_breaks: bool) -> Iterator[list[str]]:
-    """The records that end in each block. Empty lines are not records."""
-    finished, record = _QUOTED_RECORDS if line_breaks else _PLAIN_LINES
-    waiting = ""
-    for text in codecs.iterdecode(blocks, encoding, "replace"):
-        waiting += text
-        end = finished.match(waiting).end()
-        yield record.findall(waiting, 0, end)
-        waiting = waiting[end:]
-    yield record.findall(waiting)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
-def _numbered_runs(source: pa.NativeFile, encoding: str, block_bytes: int) -> Iterator[dict]:
-    digest, header, first_no = hashlib.sha256(), None, 1
+def _batches(rows: Iterable[dict], schema: pa.Schema, size: int = _ROWS_PER_BATCH) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
-    def digested(block: bytes) -> bytes:
-        digest.update(block)
-        return block
-
-    for records in _cut(map(digested, _blocks(source, 0, source.size(), block_bytes)), encoding, line_breaks=True):
-        if records and header is None:
-            header = records.pop(0)
-        if records:
-            yield {"header": header, "first_no": first_no, "records": records}
-            first_no += len(records)
-    yield {"size_bytes": source.size(), "digest": digest.hexdigest()}
 
+@dataclass(frozen=True)
+class RecordReader:
+    """Reads landed files of the kinds that have one of the `syntaxes`.
 
-def numbered_runs(files: DataFrame, encodings: Mapping[str, str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Read each landed file once, in the encoding of its kind.
-
-    A row has the file's `header` and a run of the `records` after it, from number `first_no` on. One
-    further row per file has only its `size_bytes` and SHA-256 `digest`.
+    Records that need not be `numbered` and hold no line breaks are read without counting them first.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_name, kind, source in task_files.open_landed(batches):
-            for run in _numbered_runs(source, encodings[kind], block_bytes):
-                yield pa.RecordBatch.from_pylist([{"file_name": file_name, "kind": kind, **run}], _NUMBERED_RUN)
-
-    runs = files.where(files["kind"].isin(list(encodings))).mapInArrow(read, from_arrow_schema(_NUMBERED_RUN))
-    return runs.repartition("file_name", "first_no")
-
-
-def _find(source: pa.NativeFile, one_byte: bytes, start: int) -> int:
-    """The first place from `start` on whose byte fits a pattern, or the end of the file."""
-    for block in _blocks(source, start, source.size()):
-        if found := re.search(one_byte, block):
-            return start + found.start()
-        start += len(block)
-    return source.size()
-
-
-def _read_ranges(encoding: str, line_breaks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (row for batch in batches for row in batch.to_pylist()):
-        with task_files.open_file(part["path"]) as source:
-            header_start = _find(source, rb"[^\r\n]", 0)
-            header_end = _find(source, rb"[\r\n]", header_start)
-            first_line = b"".join(_blocks(source, header_start, header_end))
-            header = first_line.removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
-            start, end = (_find(source, rb"[\r\n]", max(part[edge], header_end)) for edge in ("start", "end"))
-            for records in filter(None, _cut(_blocks(source, start, end), encoding, line_breaks)):
-                yield pa.record_batch({"file_name": [part["file_name"]], "header": [header], "records": [records]})
-
-
-def parallel_runs(files: DataFrame, encoding: str, line_breaks: bool, range_bytes: int) -> DataFrame:
-    """Runs of unnumbered `records` with their `file_name` and `header`, from files on storage.
+    syntaxes: Mapping[str, Syntax]
+    sizes: ReadSizes = DEFAULT_SIZES
+    numbered: bool = True
+    with_digests: bool = False
+
+    def _open(self, source: pa.NativeFile, kind: str) -> TextFile:
+        return TextFile(source, self.syntaxes[kind], self.sizes)
+
+    def _cut(self, text: TextFile, part: dict) -> Iterator[dict]:
+        file, encoding = {name: part[name] for name in _FILE}, self.syntaxes[part["kind"]].encoding
+        layout = {**file, "separator": text.separator, "header": text.header.decode(encoding, "replace")}
+        entry = part["entry"] if "entry" in part else next(text.entries(part["start"], part["end"]))
+        first_no = part.get("first_no", 1)
+        for run in text.runs(entry, part["end"]):
+            records = [record.decode(encoding, "replace") for record in run.records]
+            yield {**layout, "first_no": first_no, "records": records, "too_long": run.too_long}
+            first_no += len(records)
 
-    Each range of `range_bytes` is read by a task of its own, from line end to line end. If quoted
-    fields may hold `line_breaks`, a file can only be read from its start, by one task.
-    """
-    length = files["size_bytes"] if line_breaks else F.lit(range_bytes).cast("bigint")
-    starts = F.explode(F.sequence(F.lit(0), files["size_bytes"] - 1, length))
-    ranges = files.where("size_bytes > 0").withColumn("start", starts).withColumn("end", F.col("start") + length)
-    read = partial(_read_ranges, encoding, line_breaks)
-    return task_files.one_task_each(ranges).mapInArrow(read, "file_name string, header string, records array<string>")
+        for start in range(part["start"], max(part["end"], 1), self.sizes.range_bytes) if self.with_digests else ():
+            end, digest = min(start + self.sizes.range_bytes, text.size), hashlib.sha256(start.to_bytes(8))
+            for block in text.blocks(start, end):
+                digest.update(block)
+            yield {**file, "size_bytes": end - start, "digest": struct.unpack(f">{DIGEST_WORDS}q", digest.digest())}
+
+    def _count_ranges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(part: dict) -> dict:
+            with task_files.open_file(part["path"]) as source:
+                text = self._open(source, part["kind"])
+                entries = set(text.entries(part["start"], part["end"]))
+                return {**part, "outcomes": [(entry, text.count(entry, part["end"])) for entry in entries]}
+
+        return _batches(map(counted, _rows(batches)), _COUNTED)
+
+    def _follow(self, parts: Iterator[dict]) -> Iterator[dict]:
+        """From the counted ranges of one file in order, the range after each with its `entry` and `first_no`."""
+        entry, first_no = 0, 1
+        for part in parts:
+            outcome = (0, entry) if entry >= part["end"] else dict(part["outcomes"]).get(entry)
+            if outcome is None:
+                # A record that ran into the size limit can end where neither parity would have it end.
+                with task_files.open_file(part["path"]) as source:
+                    outcome = self._open(source, part["kind"]).count(entry, part["end"])
+            first_no, entry = first_no + outcome[0], outcome[1]
+            end = min(part["end"] + self.sizes.range_bytes, part["size_bytes"])
+            yield {**part, "start": part["end"], "end": end, "entry": entry, "first_no": first_no}
+
+    def _chain_ranges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = groupby(_rows(batches), itemgetter("path"))
+        return _batches((placed for _, parts in files for placed in self._follow(parts)), _PLACED)
+
+    def _read_ranges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _rows(batches):
+            with task_files.open_file(part["path"]) as source:
+                yield from _batches(self._cut(self._open(source, part["kind"]), part), _RUN, 1)
+
+    def _runs_of_stored(self, files: DataFrame) -> DataFrame:
+        length = F.lit(self.sizes.range_bytes).cast("bigint")
+        starts = F.explode(F.sequence(F.lit(0), F.greatest(files["size_bytes"] - 1, F.lit(0)), length))
+        ranges = files.withColumn("start", starts).withColumn("end", F.least(F.col("start") + length, "size_bytes"))
+        ranges = ranges.select(*_RANGE)
+        count, followers, load = ranges.selectExpr("count(*)", "count_if(start > 0)", "sum(end - start)").first()
+        by_load = math.ceil((load + count * _OPENING_BYTES) / DEFAULT_SIZES.range_bytes)
+        tasks = min(count, max(by_load, shuffle_width(files.sparkSession)))
+
+        if followers and (self.numbered or any(syntax.line_breaks for syntax in self.syntaxes.values())):
+            leading = ranges.where("end < size_bytes").repartition(min(tasks, followers))
+            counted = leading.mapInArrow(self._count_ranges, from_arrow_schema(_COUNTED))
+            in_order = counted.repartition("path").sortWithinPartitions("path", "start")
+            firsts = ranges.where("start = 0").selectExpr("*", "0L AS entry", "1L AS first_no")
+            ranges = firsts.unionByName(in_order.mapInArrow(self._chain_ranges, from_arrow_schema(_PLACED)))
+        return ranges.repartition(tasks).mapInArrow(self._read_ranges, from_arrow_schema(_RUN))
+
+    def _runs_of_held(self, files: DataFrame) -> DataFrame:
+        """A file that is one value of a table is cut where it is scanned, and its runs are dealt out."""
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file_name, kind, source in task_files.open_landed(batches):
+                whole = {"file_name": file_name, "kind": kind, "start": 0, "end": source.size()}
+                yield from _batches(self._cut(self._open(source, kind), whole), _RUN, 1)
+
+        return files.mapInArrow(read, from_arrow_schema(_RUN)).repartition("file_name", "first_no")
+
+    def runs(self, files: DataFrame) -> DataFrame:
+        """Rows with a file's `separator` and `header` and a run of the `records` after that, from number `first_no`.
+
+        A run that is `too_long` is the excerpt of one record. `with_digests`, each range of every file gives
+        one more row, with only its `size_bytes` and the SHA-256 `digest` of its offset and bytes.
+        """
+        known = files.where(files["kind"].isin(list(self.syntaxes)))
+        stored, runs = known.where("path IS NOT NULL"), self._runs_of_held(known.where("file_bytes IS NOT NULL"))
+        return runs if stored.isEmpty() else self._runs_of_stored(stored).unionByName(runs)

@@ -99,6 +99,7 @@ WORKBOOK_FILES = Table("workbook_files", _UNDECODED)
 # Further landing areas, which the imports also look in.
 YEARLY_EXPORT_FILES = Table("yearly_export_files", _UNDECODED)
 PROGRAMME_FILES = Table("programme_files", _UNDECODED)
+CSV_FILES = Table("csv_files", _UNDECODED)
 
 DATA_TABLES = (
     UNI_ACTIVITIES,

@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+_LISTED = (fs.FileType.File, fs.FileType.Directory)
+
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for a path with a scheme, as Spark spells it, and the path in its terms."""
@@ -46,15 +48,19 @@ def open_landed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, p
                 yield name.as_py(), kind.as_py(), source
 
 
-def sizes_below(folder: str) -> dict[str, int]:
-    """The size of every file anywhere below a folder, by its path from there.
+def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `path` and `size_bytes` of everything directly inside each `path`. A folder has no size.
 
     Unlike Spark's readers, this also lists empty files and names that start with an underscore or a dot.
     Only the checksum files that Hadoop keeps beside local files are left out.
     """
-    system, location = _resolve(folder)
-    files = (entry for entry in system.get_file_info(fs.FileSelector(location, recursive=True)) if entry.is_file)
-    return {file.path[len(location) + 1 :]: file.size for file in files if not fnmatch(file.base_name, ".*.crc")}
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, location = _resolve(folder)
+        entries = system.get_file_info(fs.FileSelector(location))
+        kept = [own for own in entries if own.type in _LISTED and not fnmatch(own.base_name, ".*.crc")]
+        paths = pa.array([f"{folder}/{entry.base_name}" for entry in kept], pa.string())
+        sizes = pa.array([entry.size if entry.is_file else None for entry in kept], pa.int64())
+        yield pa.record_batch({"path": paths, "size_bytes": sizes})
 
 
 def one_task_each(listing: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ import pytest
 from slotstar.jobs import ingest
 from slotstar.plans.preparation import export_file_audit
 from slotstar.sources import filesystem
+from slotstar.sources.cutting import ReadSizes, Syntax
 from slotstar.sources.landing import landed_files
 from slotstar.sources.outputs import OutputFolder
-from slotstar.sources.records import numbered_runs
+from slotstar.sources.records import RecordReader
 from slotstar.sources.tables import EXPORT_FILES, WORKBOOK_FILES
 from tests.support import assert_same_rows, read_rows, rows_of, write_table
 from tests.workbook_builder import workbook, workbook_from_xml
@@ -121,8 +122,8 @@ def test_empty_and_underscored_files_of_a_folder_are_audited_and_loaded(spark, t
 def test_records_leave_a_file_in_runs_no_longer_than_a_block_allows(spark, tmp_path, block_bytes):
     records = [f'{n};"é\r\n""{n}"""' for n in range(40)]
     folder = land(tmp_path, EXPORT_FILES, "returns", file="\r\n\n".join(["", "header", *records]).encode())
-    runs = numbered_runs(landed_files(spark, folder, EXPORT_FILES), {"returns": "UTF-8"}, block_bytes)
-    runs = runs.where("header = 'header'").collect()
+    reader = RecordReader({"returns": Syntax((";",), "UTF-8")}, ReadSizes(block_bytes=block_bytes))
+    runs = reader.runs(landed_files(spark, folder, EXPORT_FILES)).where("header = 'header'").collect()
     assert max(len(run.records) for run in runs) <= block_bytes // 15 + 1
     assert dict(pair for run in runs for pair in enumerate(run.records, run.first_no)) == dict(enumerate(records, 1))
 

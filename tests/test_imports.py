@@ -10,6 +10,7 @@ from slotstar.jobs import ingest
 from slotstar.jobs.imports import csv_tables_import, delivered_tables_import, yearly_exports_import
 from slotstar.plans.preparation import cohort_sessions
 from slotstar.sources import tables
+from slotstar.sources.cutting import ReadSizes
 from slotstar.sources.outputs import OutputFolder
 from slotstar.timetable.activities import EXPORT_FIELDS
 from slotstar.warehouse import wholesale
@@ -111,6 +112,28 @@ def test_csv_columns_go_by_each_files_header_and_bad_records_are_set_aside(spark
 @pytest.mark.parametrize("range_bytes", [1, 11, 1000])
 def test_a_csv_file_gives_each_record_once_wherever_its_ranges_end(spark, tmp_path, range_bytes):
     text = "\r\nbirth_id,urban,age\r\n1,é漢,2147483648\r\n\n2,\"a,b\",-3\r2,\"a,b\",-3\n4,,1.5"
-    stored = csv_tables_import(spark, deliver(tmp_path, tables.BIRTHS, file=text.encode()), range_bytes=range_bytes)
+    folder = deliver(tmp_path, tables.BIRTHS, file=text.encode())
+    stored = csv_tables_import(spark, folder, sizes=ReadSizes(range_bytes))
     expected = [(1, "é漢", None), (2, "a,b", -3), (2, "a,b", -3), (4, None, None)]
     assert_same_rows(stored.select("birth_id", "urban", "age"), expected)
+
+
+def test_a_header_stands_for_a_column_only_in_its_own_table(spark, tmp_path):
+    file = {"file_name": "births.csv", "kind": "births", "file_bytes": b"birth_id,Leeftijd,age\n1,99,30"}
+    write_table(tmp_path, tables.CSV_FILES, [file])
+    assert rows_of(csv_tables_import(spark, str(tmp_path)).select("birth_id", "age")) == [(1, 30)]
+
+
+def test_only_the_first_line_of_a_header_decides_the_separator(spark, tmp_path):
+    content = b'\r\n"name\nof; activity",b\n1,2,3,4,5,6,7,8,9,x;y'
+    write_table(tmp_path, tables.EXPORT_FILES, [{"file_name": "a", "kind": "activities", "file_bytes": content}])
+    assert rows_of(yearly_exports_import(spark, str(tmp_path)).select("record_no", "room")) == [(1, "x;y")]
+
+
+def test_a_csv_file_with_line_breaks_in_fields_is_split_too_and_a_stray_quote_costs_one_record(spark, tmp_path):
+    # The stray quote is made up for the test.
+    lines = ["birth_id,urban", *(f'{n},"{n}\n{n},x\n"' for n in range(50)), '50,"stray', "51,plain"]
+    folder, output = deliver(tmp_path, tables.BIRTHS, file="\n".join(lines).encode()), OutputFolder(spark)
+    stored = csv_tables_import(spark, folder, output.root, line_breaks=True, sizes=ReadSizes(range_bytes=23))
+    assert_same_rows(stored.select("birth_id", "urban"), [*((n, f"{n}\n{n},x\n") for n in range(50)), (51, "plain")])
+    assert rows_of(output.read("quarantine/births")) == [("births/file", "stray_quote", '50,"stray')]
