@@ -58,11 +58,13 @@ def export_line(line_no: int, **changes) -> dict:
 def sql_result(folder: str, name: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for one of the library's SQL statements."""
     with duckdb.connect() as connection:
-        for table in tables.ALL_TABLES:
+        for table in (*tables.ALL_TABLES, tables.YEARLY_EXPORT_FILES, tables.CSV_FILES):
             path = Path(table.path(str(folder)))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+            else:
+                connection.execute(f"CREATE TABLE {table.name} ({table.schema})")
         result = connection.execute(catalog.duckdb_sql(name))
         return [column[0] for column in result.description], result.fetchall()
 
