@@ -1,14 +1,21 @@
 """A two-class tree on categories (Breiman, Friedman, Olshen and Stone, 1984), grown from class counts.
 
-The tree grows by one Spark job per depth, which counts per node and category and returns only each
-node's best split. Ordering a factor's categories by event rate and cutting that order finds the best
-of all their subsets, so every split is exact. Spark ML's two-class tree can miss that subset.
+Each depth takes one Spark aggregate, which counts the classes per growing node and category. Ordering a
+factor's categories by event rate and cutting that order finds the best of all their subsets, so every
+split is exact. Spark ML's two-class tree can miss that subset.
+
+The result is the tree that growing in full and then pruning would give, but most of that tree is never
+grown. The minority of each cell is an error that no split can remove. A node is left alone if pruning
+would cut it off even after an ideal split, one that removed all its other errors at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotstar.functions.constants import constant
@@ -16,6 +23,9 @@ from slotstar.functions.evaluation import evaluated_once
 
 ROOT = 1
 
+# A wider depth takes several aggregates, so none returns more than this many rows per category.
+NODES_PER_JOB = 256
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -87,27 +97,54 @@ def _leaf_of_cell(tree: Tree, factors: Sequence[str], depth: int) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(ROOT).cast("bigint"), descend)
 
 
-def _best_splits(cells: DataFrame, factors: Sequence[str], min_leaf_rows: int) -> DataFrame:
-    """Per `node`: the `factor` and `left_levels` that lower Gini impurity most, and the left child's classes.
+class _Counts(NamedTuple):
+    """The rows of each class in some cells, and how many of them are in the minority of their own cell."""
 
-    The windows run over one row per level of a factor in a node.
-    """
-    stacked = cells.select("node", "events", "others", F.posexplode(F.array(*factors)).alias("factor", "level"))
-    counts = stacked.groupBy("node", "factor", "level").agg(F.sum("events").alias("e"), F.sum("others").alias("o"))
-    whole = Window.partitionBy("node", "factor")
-    by_rate = whole.orderBy(F.expr("e / (e + o)").desc(), "level")
-    left = {"cut": F.row_number().over(by_rate), "events": F.sum("e").over(by_rate), "others": F.sum("o").over(by_rate)}
-    cuts = counts.where("e + o > 0").repartition("node").withColumns(left)
-
-    events, others = F.col("events"), F.col("others")
-    sides = [(events, others), (F.sum("e").over(whole) - events, F.sum("o").over(whole) - others)]
-    impurity = sum(F.try_divide(2.0 * e * o, e + o) for e, o in sides)
-    is_allowed = F.least(*(e + o for e, o in sides)) >= max(min_leaf_rows, 1)
-    rated = cuts.withColumn("split", F.when(is_allowed, F.struct(impurity, "factor", "cut", "events", "others")))
-    chosen = rated.withColumn("best", F.min("split").over(Window.partitionBy("node")))
-    going_left = chosen.where("factor = best.factor AND cut <= best.cut")
-    listed = going_left.groupBy("node", "best").agg(F.sort_array(F.collect_list("level")).alias("left_levels"))
-    return listed.select("node", "best.factor", "left_levels", "best.events", "best.others")
+    events: int = 0
+    others: int = 0
+    unavoidable: int = 0
+
+    def __add__(self, more: "_Counts") -> "_Counts":
+        return _Counts(*(own + other for own, other in zip(self, more)))
+
+    def __sub__(self, part: "_Counts") -> "_Counts":
+        return _Counts(*(own - other for own, other in zip(self, part)))
+
+    @property
+    def rows(self) -> int:
+        return self.events + self.others
+
+    @property
+    def impurity(self) -> float:
+        return 2.0 * self.events * self.others / self.rows
+
+
+# Per factor of one node, the counts of each level.
+_Histogram = Sequence[Mapping[str, _Counts]]
+
+
+def _histograms(cells: DataFrame, factors: Sequence[str], tree: Tree, leaves: Sequence[int]) -> dict[int, _Histogram]:
+    """The histograms of some leaves, from one scan and one shuffle of partial sums."""
+    depth = max(leaves).bit_length() - 1
+    placed = cells.withColumn("node", evaluated_once(_leaf_of_cell(tree, factors, depth)))
+    wanted = placed.where(F.array_contains(constant(leaves, "array<bigint>"), F.col("node")))
+    stacked = wanted.select("node", "events", "others", F.posexplode(F.array(*factors)).alias("factor", "level"))
+    sums = (F.expr(f"sum({count})") for count in ("events", "others", "least(events, others)"))
+    counted = stacked.where("events + others > 0").groupBy("node", "factor", "level").agg(*sums)
+
+    histograms = defaultdict(lambda: [{} for _ in factors])
+    for node_id, factor, level, *counts in counted.collect():
+        histograms[node_id][factor][level] = _Counts(*counts)
+    return histograms
+
+
+def _splits(histogram: _Histogram, whole: _Counts, min_leaf_rows: int) -> Iterator[tuple]:
+    """The allowed cuts as (Gini impurity, factor, cut, the factor's ordered levels, left child's counts)."""
+    for factor, counts in enumerate(histogram):
+        levels = [level for _, level in sorted((-own.events / own.rows, level) for level, own in counts.items())]
+        for cut, left in enumerate(accumulate(map(counts.get, levels)), 1):
+            if min(left.rows, whole.rows - left.rows) >= max(min_leaf_rows, 1):
+                yield left.impurity + (whole - left).impurity, factor, cut, levels, left
 
 
 def _errors(tree: Tree, per_leaf: float = 0.0) -> float:
@@ -124,26 +161,70 @@ def _prune(tree: Tree, per_leaf: float, node_id: int = ROOT) -> Tree:
     return branch if _errors(branch, per_leaf) < _errors(leaf, per_leaf) else leaf
 
 
+class _Sapling:
+    """A partly grown `tree`. Its `untried` leaves may yet be split, and each has its unavoidable errors."""
+
+    def __init__(self, cells: DataFrame, factors: Sequence[str], growth: Growth):
+        self._cells, self._factors, self._growth = cells, factors, growth
+        self.tree: dict[int, Node] = {}
+        self.untried: dict[int, int] = {}
+        histogram = _histograms(cells, factors, self.tree, [ROOT])[ROOT]
+        self._add_leaf(ROOT, sum(histogram[0].values(), _Counts()))
+        if self.untried:
+            self._split(ROOT, histogram)
+
+    def _add_leaf(self, node_id: int, counts: _Counts) -> None:
+        leaf = self.tree[node_id] = Node(counts.events, counts.others)
+        may_split = leaf.rows >= self._growth.min_split_rows and node_id < 2**self._growth.max_depth
+        if may_split and leaf.errors > counts.unavoidable:
+            self.untried[node_id] = counts.unavoidable
+
+    def _split(self, node_id: int, histogram: _Histogram) -> None:
+        node = self.tree[node_id]
+        whole = _Counts(node.events, node.others, self.untried.pop(node_id))
+        if best := min(_splits(histogram, whole, self._growth.min_leaf_rows), default=None):
+            _, factor, cut, levels, left = best
+            self.tree[node_id] = replace(node, factor=self._factors[factor], left_levels=tuple(sorted(levels[:cut])))
+            self._add_leaf(2 * node_id, left)
+            self._add_leaf(2 * node_id + 1, whole - left)
+
+    def grow(self, leaves: Sequence[int]) -> None:
+        """Give each of some untried leaves its best split, if it has one."""
+        for some in (leaves[at : at + NODES_PER_JOB] for at in range(0, len(leaves), NODES_PER_JOB)):
+            histograms = _histograms(self._cells, self._factors, self.tree, some)
+            for node_id in some:
+                self._split(node_id, histograms[node_id])
+
+    def at_best(self) -> Tree:
+        """The tree with an ideal split in every untried leaf. No way of growing on has fewer errors or leaves."""
+        ideal = dict(self.tree)
+        for node_id, unavoidable in self.untried.items():
+            ideal[node_id] = replace(ideal[node_id], factor="")
+            ideal[2 * node_id], ideal[2 * node_id + 1] = Node(unavoidable, unavoidable), Node(0, 0)
+        return ideal
+
+    def promising(self, per_leaf: float) -> list[int]:
+        """The untried leaves whose ideal split would survive pruning. Without any, growing on changes nothing."""
+        surviving = _prune(self.at_best(), per_leaf)
+        return [node_id for node_id in self.untried if 2 * node_id in surviving]
+
+
 def fit_tree(cells: DataFrame, factors: Sequence[str], growth: Growth = DEFAULT_GROWTH) -> Tree:
-    """Grow and prune a tree on *cells*: non-null text `factors`, with their `events` and `others`."""
-    tree = {ROOT: Node(*(total or 0 for total in cells.agg(F.sum("events"), F.sum("others")).first()))}
-    for depth in range(growth.max_depth):
-        frontier = [
-            node_id
-            for node_id, node in tree.items()
-            if node_id >= 2**depth and node.rows >= growth.min_split_rows and node.errors
-        ]
-        if not frontier:
-            break
-        placed = cells.withColumn("node", evaluated_once(_leaf_of_cell(tree, factors, depth)))
-        splitting = placed.where(F.array_contains(constant(frontier, "array<bigint>"), F.col("node")))
-        for node_id, factor, levels, events, others in _best_splits(splitting, factors, growth.min_leaf_rows).collect():
-            node = tree[node_id] = replace(tree[node_id], factor=factors[factor], left_levels=tuple(levels))
-            tree[2 * node_id] = Node(events, others)
-            tree[2 * node_id + 1] = Node(node.events - events, node.others - others)
-
-    per_leaf = growth.complexity * tree[ROOT].errors
-    tolerated = _errors(tree) + growth.max_accuracy_loss * tree[ROOT].rows
-    while _errors(pruned := _prune(tree, per_leaf)) > tolerated:
-        per_leaf /= 2
-    return pruned
+    """Grow and prune a tree on *cells*: non-null text `factors`, with their `events` and `others`.
+
+    A combination of levels may be spread over several cells. The tree is the same, but takes longer to find.
+    """
+    sapling = _Sapling(cells, factors, growth)
+    per_leaf = growth.complexity * sapling.tree[ROOT].errors
+    slack = growth.max_accuracy_loss * sapling.tree[ROOT].rows
+    while True:
+        while leaves := sapling.promising(per_leaf):
+            sapling.grow(leaves)
+        # The errors of the full tree lie between those at best and those so far.
+        pruned = _prune(sapling.tree, per_leaf)
+        if _errors(pruned) <= _errors(sapling.at_best()) + slack:
+            return pruned
+        if _errors(pruned) > _errors(sapling.tree) + slack:
+            per_leaf /= 2
+        else:
+            sapling.grow(list(sapling.untried))
