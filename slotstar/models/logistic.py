@@ -2,6 +2,9 @@
 
 The input is a table of *cells*: non-null text factors, with their `events` and `others`. Each step
 is one Spark aggregate over the cells, and advances the fits of all samples together.
+
+The first step starts from each cell's own observed log-odds (McCullagh and Nelder, 1989, section 4.4),
+and also finds the levels. With well-filled cells it lands so near the optimum that three more suffice.
 """
 
 import math
@@ -24,6 +27,9 @@ from slotstar.session import pin
 _CONVERGED = 1e-9
 MAX_STEPS = 200
 
+# A step that moves no coefficient further than this is taken without looking at the cells again.
+_NEGLIGIBLE_STEP = 1e-9
+
 # No coefficient moves further in one step, so none jumps to where the likelihood is too flat to return.
 _LONGEST_STEP = 3.0
 
@@ -76,6 +82,12 @@ def _terms_of_row(factors: Sequence[str]) -> list[Column]:
     return [F.lit(INTERCEPT), *(F.concat(F.lit(term_name(factor, "")), factor) for factor in factors)]
 
 
+def _symmetric(sums: pd.DataFrame, name: str, size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[sums["i"], sums["j"]] = matrix[sums["j"], sums["i"]] = sums[name]
+    return matrix
+
+
 class _Likelihood(NamedTuple):
     deviance: float
     score: np.ndarray
@@ -84,14 +96,28 @@ class _Likelihood(NamedTuple):
     @classmethod
     def of(cls, sums: pd.DataFrame, size: int) -> "_Likelihood":
         """From one sample's rows of `_sum_over_cells`."""
-        score, information, diagonal = np.zeros(size), np.zeros((size, size)), sums[sums["i"] == sums["j"]]
-        score[diagonal["i"]] = diagonal["residual"]
-        information[sums["i"], sums["j"]] = information[sums["j"], sums["i"]] = sums["weight"]
-        return cls(float(diagonal["deviance"][diagonal["i"] == 0].sum()), score, information)
+        deviance = float(sums["deviance"][sums["j"] == 0].sum())
+        return cls(deviance, np.diag(_symmetric(sums, "residual", size)), _symmetric(sums, "weight", size))
+
+
+def _sum_by_pair(cells: DataFrame, **values: str) -> pd.DataFrame:
+    """Sum some values of the cells per `sample` and per pair `i` <= `j` of their `terms`."""
+    named = cells.selectExpr("sample", "terms", *(f"{value} AS {name}" for name, value in values.items()))
+    pairs = named.selectExpr("*", "explode(terms) AS i").selectExpr("*", "explode(terms) AS j").where("i <= j")
+    sums = (F.expr(f"sum({name}) AS {name}") for name in values)
+    return pairs.groupBy("sample", "i", "j").agg(*sums).toArrow().to_pandas()
+
+
+def _sum_at_observed_odds(cells: DataFrame) -> pd.DataFrame:
+    """The sums for a weighted regression of the cells' own log-odds. Half a row per class keeps those finite."""
+    weight = "(events + others) * (events + 0.5D) * (others + 0.5D) / pow(events + others + 1, 2)"
+    residual = "(events - others) / (2 * (events + others + 1))"
+    response = f"{weight} * ln((events + 0.5D) / (others + 0.5D)) + {residual}"
+    return _sum_by_pair(cells, weight=weight, response=response, events="events", others="others")
 
 
 def _sum_over_cells(coded: DataFrame, width: int, coefficients: Sequence[list[float] | None]) -> pd.DataFrame:
-    """The likelihood's sums per sample that has coefficients, and per pair `i` <= `j` of terms."""
+    """The likelihood's sums for each sample that has coefficients."""
     log_odds = " + ".join(f"own[terms[{place}]]" for place in range(width))
     scored = coded.withColumn("own", constant(coefficients, "array<array<double>>")[F.col("sample")]).selectExpr(
         "*",
@@ -99,34 +125,44 @@ def _sum_over_cells(coded: DataFrame, width: int, coefficients: Sequence[list[fl
         "least(log_odds, 0) - log1p(exp(-abs(log_odds))) AS log_p",
         "least(-log_odds, 0) - log1p(exp(-abs(log_odds))) AS log_q",
     )
-    pairs = scored.where("own IS NOT NULL").withColumn("i", F.explode("terms")).withColumn("j", F.explode("terms"))
-    sums = (
-        F.expr("sum((events + others) * exp(log_p + log_q)) AS weight"),
-        F.expr("sum(events * exp(log_q) - others * exp(log_p)) AS residual"),
-        F.expr("-2 * sum(events * log_p + others * log_q) AS deviance"),
+    return _sum_by_pair(
+        scored.where("own IS NOT NULL"),
+        weight="(events + others) * exp(log_p + log_q)",
+        residual="events * exp(log_q) - others * exp(log_p)",
+        deviance="-2 * (events * log_p + others * log_q)",
     )
-    return pairs.where("i <= j").groupBy("sample", "i", "j").agg(*sums).toArrow().to_pandas()
 
 
 def _newton(
-    levels: Mapping[str, Sequence[str]], places: Mapping[str, int], max_steps: int
+    observed: pd.DataFrame, levels: Mapping[str, Sequence[str]], places: Mapping[str, int], max_steps: int
 ) -> Generator[np.ndarray, _Likelihood, LogisticModel]:
-    """One sample's fit. It yields coefficients to try, and is sent the likelihood at them."""
-    coefficients = np.zeros(len(places))
-    deviance, score, information = yield coefficients
-
-    # At even odds every row adds a quarter to the information, and plus or minus a half to the score.
-    rows = 4 * np.diag(information)
-    classes = [round(rows[0] / 2 + sign * score[0]) for sign in (1, -1)]
-    held = {f: [level for level in own if rows[places[term_name(f, level)]]] for f, own in levels.items()}
+    """One sample's fit from its `observed` sums. It yields coefficients to try, and is sent the likelihood at them."""
+    size = len(places)
+    classes = [int(observed[name][observed["i"] + observed["j"] == 0].sum()) for name in ("events", "others")]
+    null_deviance = float(2 * sum(count * math.log(sum(classes) / count) for count in classes if count))
+    rows = _symmetric(observed, "events", size) + _symmetric(observed, "others", size)
+    held = {f: [level for level in own if rows[0, places[term_name(f, level)]]] for f, own in levels.items()}
     candidates = [places[term] for term in (INTERCEPT, *Indicators(held).terms)]
-    used = [candidates[place] for place in independent_terms(information[np.ix_(candidates, candidates)])]
+    used = [candidates[place] for place in independent_terms(rows[np.ix_(candidates, candidates)])]
 
-    for _ in range(max_steps):
-        step = np.zeros(len(places))
-        step[used] = invert(information[np.ix_(used, used)]) @ score[used]
-        expected_gain = score @ step
-        step /= max(np.abs(step).max() / _LONGEST_STEP, 1)
+    def solve(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        solution = np.zeros(size)
+        solution[used] = invert(products[np.ix_(used, used)]) @ targets[used]
+        return solution
+
+    coefficients = solve(_symmetric(observed, "weight", size), _symmetric(observed, "response", size)[0])
+    deviance, score, information = yield coefficients
+    if deviance > null_deviance + 1:
+        # Cells that contradict each other can make the observed odds a worse start than even ones.
+        deviance, score, information = yield (coefficients := np.zeros(size))
+
+    for _ in range(1, max_steps):
+        step = solve(information, score)
+        expected_gain, length = score @ step, np.abs(step).max()
+        if length < _NEGLIGIBLE_STEP:
+            coefficients = coefficients + step
+            break
+        step /= max(length / _LONGEST_STEP, 1)
         # A step that overshoots is halved until the deviance no longer rises beyond rounding.
         while (trial := (yield coefficients + step)).deviance > deviance * (1 + 1e-12):
             step /= 2
@@ -143,7 +179,7 @@ def _newton(
         estimates={terms[place]: float(coefficients[place]) for place in used},
         std_errors={terms[place]: math.sqrt(max(variance, 0)) for place, variance in zip(used, variances)},
         deviance=deviance,
-        null_deviance=float(2 * sum(count * math.log(sum(classes) / count) for count in classes if count)),
+        null_deviance=null_deviance,
     )
 
 
@@ -151,14 +187,17 @@ def fit_samples(
     cells: DataFrame, factors: Sequence[str], samples: int, max_steps: int = MAX_STEPS
 ) -> list[LogisticModel]:
     """One unpenalised fit per `sample`, numbered from 0, on an intercept and the levels that the sample holds."""
-    found = cells.unpivot([], list(factors), "factor", "level").distinct().collect()
-    levels = {factor: sorted(level for own, level in found if own == factor) for factor in factors}
+    named = cells.select("sample", "events", "others", F.array(*_terms_of_row(factors)).alias("terms"))
+    observed = _sum_at_observed_odds(named)
+    found, prefixes = sorted(set(observed["i"])), {factor: term_name(factor, "") for factor in factors}
+    levels = {f: [term.removeprefix(own) for term in found if term.startswith(own)] for f, own in prefixes.items()}
     names = [INTERCEPT, *(term_name(factor, level) for factor in factors for level in levels[factor])]
     places = {name: place for place, name in enumerate(names)}
-    terms = F.array(*(constant(places, "map<string,int>")[term] for term in _terms_of_row(factors)))
-    coded = pin(cells.select("sample", "events", "others", terms.alias("terms")))
+    observed = observed.assign(**{side: observed[side].map(places).astype(int) for side in "ij"})
+    numbers = constant(places, "map<string,int>")
+    coded = pin(named.withColumn("terms", F.transform("terms", lambda term: numbers[term])))
 
-    fits = {sample: _newton(levels, places, max_steps) for sample in range(samples)}
+    fits = {n: _newton(observed[observed["sample"] == n], levels, places, max_steps) for n in range(samples)}
     trials, models = [next(fit).tolist() for fit in fits.values()], {}
     while unfinished := fits.keys() - models.keys():
         sums = _sum_over_cells(coded, len(factors) + 1, trials)
