@@ -30,6 +30,7 @@ _MODULES = (
     "jobs.dashboards",
     "jobs.merges",
     "jobs.studies",
+    "jobs.scoring",
     "streaming.timetable",
     "streaming.orders",
 )
@@ -50,11 +51,21 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 
 @cache
-def queries() -> dict[str, Query]:
+def entry_points() -> dict[str, Query]:
     """The timetable, sales and model queries and jobs."""
     return queries_in(*(import_module(f"slotstar.{path}") for path in _MODULES))
 
 
+@cache
+def queries() -> dict[str, Query]:
+    """The entry points that need nothing but an input folder."""
+
+    def required(query: Query) -> int:
+        return sum(parameter.default is parameter.empty for parameter in inspect.signature(query).parameters.values())
+
+    return {name: query for name, query in entry_points().items() if required(query) == 2}
+
+
 @cache
 def _statements() -> dict[str, str]:
     files = (file for folder in _SQL_FOLDERS for file in resources.files("slotstar").joinpath(folder).iterdir())

@@ -18,7 +18,9 @@ from slotstar.sources.outputs import OutputFolder
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     """An option of its default's type. Settings objects such as `Limits` give one option per field."""
     flag = f"--{name.replace('_', '-')}"
-    if dataclasses.is_dataclass(default):
+    if default is inspect.Parameter.empty:
+        parser.add_argument(flag, required=True)
+    elif dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_option(parser, field, value)
     elif isinstance(default, bool):
@@ -79,7 +81,7 @@ def _run(query: catalog.Query, options: argparse.Namespace) -> None:
 
 def main(arguments: Sequence[str] | None = None, queries: Mapping[str, catalog.Query] | None = None) -> None:
     """Run one of `queries`, by default those of the catalog."""
-    queries = queries or catalog.queries()
+    queries = queries or catalog.entry_points()
     options = build_parser(queries).parse_args(arguments)
     try:
         _run(queries[options.name], options)

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotstar.functions.constants import constant
 from slotstar.models.logistic import LogisticModel, fit_logistic, fit_samples, log_odds_by_sample
 from slotstar.models.metrics import Confusion, confusion_counts
+from slotstar.models.storage import Classifiers
+from slotstar.models.terms import term_name
 from slotstar.models.tree import DEFAULT_GROWTH, Growth, Tree, fit_tree, predicts_event
 from slotstar.operators.sampling import lottery_number, never_drawn, stratified_split, times_drawn
 from slotstar.session import pin
@@ -56,20 +59,16 @@ def train_and_test(recoded: DataFrame, name: str, seed: int = SEED) -> tuple[Dat
     return marked.where(marked[name] == "train"), marked.where(marked[name] == "test")
 
 
-def _count_cells(rows: DataFrame, *counts: Column) -> DataFrame:
-    """The one scan of a fit: complete rows reduced to `counts` per label and combination of predictors."""
-    return pin(rows.groupBy(*PREDICTORS, "home").agg(*counts))
-
-
-def _by_class(cells: DataFrame, event: str) -> DataFrame:
-    """Tell each cell's `births` apart as `events` or `others`."""
-    events = F.when(cells["home"] == event, cells["births"]).otherwise(0)
-    return cells.withColumns({"events": events, "others": cells["births"] - events})
+def _cells(rows: DataFrame, event: str, births: str = "1", *also_by: str) -> DataFrame:
+    """The one scan of a fit: complete rows reduced to their `events` and `others` per combination of predictors."""
+    events = F.expr(f"sum(if(home = '{event}', {births}, 0)) AS events")
+    others = F.expr(f"sum(if(home = '{event}', 0, {births})) AS others")
+    return pin(rows.groupBy(*also_by, *PREDICTORS).agg(events, others))
 
 
 def fit_place_of_birth(training: DataFrame) -> LogisticModel:
     """Model the log-odds of *not* giving birth at home, `home` being the label's baseline level."""
-    return fit_logistic(_by_class(_count_cells(training, F.count("*").alias("births")), NOT_HOME), PREDICTORS)
+    return fit_logistic(_cells(training, NOT_HOME), PREDICTORS)
 
 
 def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
@@ -78,12 +77,19 @@ def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     return inline_table(spark, rows, _COEFFICIENT_SCHEMA)
 
 
+def _home_probability(model: LogisticModel) -> Column:
+    return 1 / (1 + F.exp(model.log_odds()))
+
+
+def _class_of(at_home: Column) -> Column:
+    return F.when(at_home, HOME).when(~at_home, NOT_HOME)
+
+
 def logistic_predictions(recoded: DataFrame, model: LogisticModel) -> DataFrame:
     """Each birth's probability of being at home and predicted class; null for an incomplete row."""
-    probability = F.when(recoded["complete"], 1 / (1 + F.exp(model.log_odds())))
+    probability = F.when(recoded["complete"], _home_probability(model))
     scored = recoded.select("birth_id", recoded["home"].alias("actual"), probability.alias("home_probability"))
-    likely = scored["home_probability"] > 0.5
-    return scored.withColumn("predicted", F.when(likely, HOME).when(~likely, NOT_HOME))
+    return scored.withColumn("predicted", _class_of(scored["home_probability"] > 0.5))
 
 
 def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
@@ -96,9 +102,10 @@ def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed:
         F.struct(F.sum(times_drawn(lottery)).alias("births"), F.count_if(never_drawn(lottery)).alias("left_out"))
         for lottery in lotteries
     )
-    counted = _count_cells(training.withColumns(lotteries), F.count("*").alias("rows"), F.array(*counts).alias("draws"))
+    by_cell = training.withColumns(lotteries).groupBy(*PREDICTORS, "home")
+    counted = pin(by_cell.agg(F.count("*").alias("rows"), F.array(*counts).alias("draws")))
     cells = counted.select("*", F.posexplode("draws").alias("sample", "draw")).select("*", "draw.*")
-    models = fit_samples(_by_class(cells, NOT_HOME), PREDICTORS, resamples)
+    models = fit_samples(_cells(cells, NOT_HOME, "births", "sample"), PREDICTORS, resamples)
 
     scored = cells.withColumn("said_home", log_odds_by_sample(models, PREDICTORS) < 0)
     outcomes = confusion_counts(scored["said_home"], scored["home"] == HOME, scored["left_out"])
@@ -112,7 +119,7 @@ def bootstrap_validation(training: DataFrame, resamples: int = RESAMPLES, seed:
 
 def fit_home_tree(training: DataFrame, growth: Growth = DEFAULT_GROWTH) -> Tree:
     """Grow the tree for `home`."""
-    return fit_tree(_by_class(_count_cells(training, F.count("*").alias("births")), HOME), PREDICTORS, growth)
+    return fit_tree(_cells(training, HOME), PREDICTORS, growth)
 
 
 def node_table(spark: SparkSession, tree: Tree) -> DataFrame:
@@ -135,3 +142,33 @@ def tree_predictions(complete: DataFrame, tree: Tree) -> DataFrame:
     """The class of the leaf that each birth reaches."""
     predicted = F.when(predicts_event(tree), HOME).otherwise(NOT_HOME)
     return complete.select("birth_id", complete["home"].alias("actual"), predicted.alias("predicted"))
+
+
+def fit_classifiers(recoded: DataFrame, seed: int = SEED) -> Classifiers:
+    """The logistic model of all complete births, and the tree of its own training rows."""
+    training, _ = train_and_test(recoded, TREE_SPLIT, seed)
+    return Classifiers(fit_place_of_birth(recoded.where("complete")), fit_home_tree(training))
+
+
+def category_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
+    """Every `category` that a model has seen of each `predictor`. A baseline has no `estimate`."""
+    levels = model.indicators.levels
+    rows = [(name, level, model.estimates.get(term_name(name, level))) for name in PREDICTORS for level in levels[name]]
+    return inline_table(spark, rows, "predictor string, category string, estimate double")
+
+
+def score(recoded: DataFrame, models: Classifiers) -> DataFrame:
+    """What both models say of each birth, and whether it has a category that is new to them.
+
+    All of that is null for an incomplete row. The row's own label plays no part.
+    """
+    levels = models.logistic.indicators.levels
+    known = (F.array_contains(constant(levels[name], "array<string>"), recoded[name]) for name in PREDICTORS)
+    probability = _home_probability(models.logistic)
+    scores = {
+        "unseen_category": ~F.least(*known),
+        "home_probability": probability,
+        "logistic_class": _class_of(probability > 0.5),
+        "tree_class": _class_of(predicts_event(models.tree)),
+    }
+    return recoded.select("birth_id", *(F.when(recoded["complete"], own).alias(name) for name, own in scores.items()))
