@@ -67,9 +67,14 @@ def fact_rows(lines: DataFrame, strays: DataFrame) -> DataFrame:
     return lines.unionByName(strays, allowMissingColumns=True)
 
 
+def listed_returns(returns: DataFrame) -> DataFrame:
+    """Each listed `order_id` once, with the first of its statuses in sorted order."""
+    return returns.groupBy("order_id").agg(F.min("status").alias("status"))
+
+
 def with_return_status(rows: DataFrame, returns: DataFrame) -> DataFrame:
     """Add the order's `return_status`: the first in sorted order, however often the order is listed."""
-    statuses = returns.groupBy("order_id").agg(F.min("status").alias("return_status"))
+    statuses = listed_returns(returns).withColumnRenamed("status", "return_status")
     return null_safe_join(rows, statuses, ["order_id"]).fillna({"return_status": NOT_RETURNED})
 
 
