@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers do not offer, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -53,3 +55,17 @@ def commit(spark: SparkSession, folder: str) -> None:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether `commit` was reached for this folder; if not, it may hold part of a stopped write."""
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as sink:
+        sink.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as source:
+        return source.readAllBytes().decode()

@@ -5,11 +5,15 @@ row. Nothing committed is ever rewritten, so a job that stops at any point leave
 after its last whole batch. There is one writer at a time.
 
     <path>/changes/<version>-<batch digest>/part_no=<n>/    the rows that one batch added or replaced
-    <path>/snapshots/<version>/part_no=<n>/                 a whole partition, which keeps its reads short
+    <path>/snapshots/<version>/part_no=<n>/                 the newest layers of a partition, merged
+
+Merging keeps reads short. It takes in an older layer only when the newer ones add up to a good part of
+its size, so over n batches a row is rewritten about log n times, and the bulk of a large table rarely.
 """
 
 import hashlib
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,17 +27,34 @@ from slotstar.sources.inline import inline_table
 
 LAYERS_PER_PARTITION = 16
 
+# A layer is left alone while it is over this many times as large as all newer ones together.
+_SIZE_RATIO = 2
+
+# In a snapshot, the first version that it replaces of each partition. Without the file it replaces all.
+_SINCE_FILE = "_since.json"
+
 
 def _digest(batch: str) -> str:
     """A batch's name in a form that is safe in any path."""
     return hashlib.sha256(batch.encode()).hexdigest()[:16]
 
 
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """Of layers with these sizes, oldest first, the place from which on they are similar enough to merge."""
+    return next((at for at, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[at + 1 :])), len(sizes))
+
+
 class _Layer(NamedTuple):
+    """A committed folder. Each of its `partitions` has the first version that it stands for."""
+
     version: int
     is_snapshot: bool
     folder: str
-    partitions: list[int]
+    partitions: Mapping[int, int]
+
+
+# The folders that make up one partition, oldest first, by the first version that each stands for.
+_Stack = dict[int, str]
 
 
 class UpsertTable:
@@ -60,30 +81,49 @@ class UpsertTable:
 
     def _layer(self, folder: str) -> _Layer:
         *_, area, name = folder.split("/")
-        partitions = [int(part.removeprefix("part_no=")) for part in filesystem.subfolders(self._spark, folder)]
-        return _Layer(int(name.partition("-")[0]), area == "snapshots", folder, partitions)
-
-    def _write(self, name: str, version: int, rows: DataFrame) -> None:
+        version, is_snapshot, listed = int(name.partition("-")[0]), area == "snapshots", {}
+        if is_snapshot and filesystem.exists(self._spark, f"{folder}/{_SINCE_FILE}"):
+            listed = json.loads(filesystem.read_text(self._spark, f"{folder}/{_SINCE_FILE}"))
+        numbers = (part.removeprefix("part_no=") for part in filesystem.subfolders(self._spark, folder))
+        since = {int(number): listed.get(number, 0) if is_snapshot else version for number in numbers}
+        return _Layer(version, is_snapshot, folder, since)
+
+    def _write(self, name: str, version: int, rows: DataFrame, since: Mapping[int, int] | None = None) -> None:
+        folder = f"{self._path}/{name}"
         placed = rows.withColumns({"version_no": F.lit(version), "part_no": self._partition})
-        placed.hint("rebalance", "part_no").write.parquet(f"{self._path}/{name}", "overwrite", "part_no")
-        filesystem.commit(self._spark, f"{self._path}/{name}")
-        self._layers.append(self._layer(f"{self._path}/{name}"))
-
-    def _folders_by_partition(self, version: int) -> dict[int, list[str]]:
-        """What must be read of each partition: its last snapshot and the changes since."""
-        folders = {}
+        placed.hint("rebalance", "part_no").write.parquet(folder, "overwrite", "part_no")
+        if since:
+            filesystem.write_text(self._spark, f"{folder}/{_SINCE_FILE}", json.dumps(since))
+        filesystem.commit(self._spark, folder)
+        self._layers.append(self._layer(folder))
+
+    def _folders_by_partition(self, version: int) -> dict[int, _Stack]:
+        """What must be read of each partition: the layers that no snapshot up to `version` has replaced."""
+        stacks = {}
         for layer in (layer for layer in self._layers if layer.version <= version):
-            for partition in layer.partitions:
-                beneath = [] if layer.is_snapshot else folders.get(partition, [])
-                folders[partition] = [*beneath, f"{layer.folder}/part_no={partition}"]
-        return folders
-
-    def _merge(self, stacks: Iterable[list[str]], matching: DataFrame | None = None) -> DataFrame:
+            for partition, since in layer.partitions.items():
+                beneath = {first: folder for first, folder in stacks.get(partition, {}).items() if first < since}
+                stacks[partition] = {**beneath, since: f"{layer.folder}/part_no={partition}"}
+        return stacks
+
+    def _compact(self, version: int) -> None:
+        """Merge the newest layers of each partition that has too many."""
+        tops = {}
+        for partition, stack in self._folders_by_partition(version).items():
+            if len(stack) > self._layers_per_partition:
+                first = first_to_merge([filesystem.stored_bytes(self._spark, folder) for folder in stack.values()])
+                if top := dict(list(stack.items())[first:]):
+                    tops[partition] = top
+        if tops:
+            since = {partition: min(top) for partition, top in tops.items()}
+            self._write(f"snapshots/{version:010d}", version, self._merge(tops.values()), since)
+
+    def _merge(self, stacks: Iterable[_Stack | None], matching: DataFrame | None = None) -> DataFrame:
         stacks = [stack for stack in stacks if stack]
         if not stacks:
             return inline_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(StructType(list(self._schema)).add("version_no", "integer"))
-        rows = reader.parquet(*(folder for stack in stacks for folder in stack))
+        rows = reader.parquet(*(folder for stack in stacks for folder in stack.values()))
         if matching is not None:
             rows = null_safe_join(rows, matching, matching.columns, "semi")
         if max(map(len, stacks)) > 1:
@@ -122,13 +162,11 @@ class UpsertTable:
         if self.version_of(batch) is None:
             version = self.version + 1
             self._write(f"changes/{version:010d}-{_digest(batch)}", version, rows)
-            stacks = self._folders_by_partition(version).values()
-            if too_deep := [stack for stack in stacks if len(stack) > self._layers_per_partition]:
-                self._write(f"snapshots/{version:010d}", version, self._merge(too_deep))
+            self._compact(version)
         return self.version_of(batch)
 
     def superseded_snapshots(self) -> list[str]:
         """The folders that a later snapshot has replaced. A retention job may remove them between runs."""
-        in_use = {folder for stack in self._folders_by_partition(self.version).values() for folder in stack}
+        in_use = {folder for stack in self._folders_by_partition(self.version).values() for folder in stack.values()}
         snapshots = (layer for layer in self._layers if layer.is_snapshot)
         return sorted({f"{layer.folder}/part_no={part}" for layer in snapshots for part in layer.partitions} - in_use)

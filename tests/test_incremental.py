@@ -1,10 +1,13 @@
 """Upserts and streams give the batch result, however they are stopped and whenever their input comes."""
 
 import itertools
+import math
+import random
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from slotstar.jobs import merges
 from slotstar.sources import filesystem
 from slotstar.sources.inline import inline_table
 from slotstar.sources.tables import STORE_ORDER_LINES, STORE_RETURNS, UNI_ACTIVITIES, UNI_PROGRAMMES
-from slotstar.sources.upserts import UpsertTable
+from slotstar.sources.upserts import LAYERS_PER_PARTITION, UpsertTable, first_to_merge
 from slotstar.streaming.orders import stream_store_returns
 from slotstar.streaming.runner import Pace
 from slotstar.streaming.timetable import stream_cohort_day_hours, stream_room_occupancy
@@ -71,6 +74,32 @@ def test_only_the_partitions_that_keep_changing_are_compacted(spark, tmp_path):
     assert_same_rows(table.read(), [(0, 0), (1, 2), (3, 0)])
 
 
+@pytest.mark.parametrize("spread", [0, 2], ids=["equal_batches", "uneven_batches"])
+def test_over_thousands_of_batches_a_row_is_rewritten_a_logarithmic_number_of_times(spread):
+    rng, batches, sizes, rewrites = random.Random(0), 20_000, [], []
+    for _ in range(batches):
+        sizes, rewrites = [*sizes, rng.lognormvariate(0, spread)], [*rewrites, 0]
+        if len(sizes) > LAYERS_PER_PARTITION:
+            first = first_to_merge(sizes)
+            sizes[first:], rewrites[first:] = [sum(sizes[first:])], [max(rewrites[first:]) + 1]
+        assert len(sizes) <= LAYERS_PER_PARTITION
+    assert max(rewrites) < 2 * math.log2(batches)
+
+
+def test_small_batches_are_merged_with_each_other_and_leave_a_large_table_alone(spark, tmp_path):
+    def reopened():
+        return UpsertTable(spark, str(tmp_path), "key bigint, value string", ["key"], layers_per_partition=2)
+
+    expected = {}
+    for batch, keys in enumerate([range(40_000), *(range(n * 250, n * 250 + 300) for n in range(12))]):
+        rows = spark.range(keys.start, keys.stop).selectExpr("id AS key", f"md5(string(id * 99 + {batch})) AS value")
+        reopened().upsert(str(batch), rows)
+        expected |= dict(rows.collect())
+    rewritten = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("snapshots/*/*/*.parquet"))
+    assert 0 < rewritten < 12 * 300 * math.log2(12)
+    assert len(reopened().read().inputFiles()) <= 4 and dict(reopened().read().collect()) == expected
+
+
 @pytest.mark.parametrize("job", ["cohort_sessions_upsert", "stream_cohort_day_hours"])
 def test_a_batch_of_one_day_reads_only_its_own_month(spark, tmp_path, monkeypatch, job):
     run, read, opened = catalog.queries()[job], UpsertTable.read, set()
