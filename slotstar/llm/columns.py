@@ -1,6 +1,7 @@
 """Column expressions that several operators share. All of them run in the JVM."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def or_empty(text: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case. `lower` would fold all of Unicode, and turn the Kelvin sign into a k."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {name.lower() for name in rows.columns}
@@ -46,6 +52,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int")), own, widen))
 
 
+def bisect(ordered: Column, wanted: Column) -> Column:
+    """How many values of a sorted array lie before `wanted`, by binary search. Both should be bound by `let`."""
+
+    def advance(before: Column, level: Column) -> Column:
+        further = before + F.pow(F.lit(2), level).cast("int")
+        return F.when(F.get(ordered, further - 1) < wanted, further).otherwise(before)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
 def locate_all(text: Column, pattern: Column, width: Callable[[Column], Column] = F.length) -> Column:
     """The leftmost non-overlapping matches as (start, end, match), counted from 0 in units of `width`."""
 

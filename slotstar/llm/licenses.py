@@ -11,7 +11,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.llm.columns import let, locate_all, or_empty, running, with_fields
+from slotstar.llm.columns import ascii_lower, let, locate_all, or_empty, running, with_fields
 from slotstar.llm.license_rules import RULES, LicenseRule
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -28,8 +28,16 @@ def _word_count(spaced: Column) -> Column:
     return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _matches(words: Column, rules: Sequence[LicenseRule]) -> Column:
-    """Every match of every rule that its keyword lets run."""
+    """Every match of every rule that its keyword lets run.
+
+    The gate sees `words` with all of Unicode in lower case, which is faster and lets no fewer rules run.
+    The rules see only A to Z folded.
+    """
 
     def matches_of(rule: Column, spaced: Column) -> Column:
         described = [rule[name].alias(name) for name in ("rule", "label", "score")]
@@ -38,7 +46,7 @@ def _matches(words: Column, rules: Sequence[LicenseRule]) -> Column:
 
     def run_rules(present: Column) -> Column:
         gated = F.filter(_rule_table(rules), lambda rule: F.array_contains(present, rule["keyword"]))
-        text = F.concat(F.array_join(words, " "), F.lit(" "))
+        text = F.concat(F.array_join(_words(ascii_lower(F.col("text"))), " "), F.lit(" "))
         found = let(text, lambda spaced: F.flatten(F.transform(gated, lambda rule: matches_of(rule, spaced))))
         return F.when(F.size(present) > 0, found).otherwise(F.array())
 
@@ -86,7 +94,7 @@ def _not_outranked(matches: Column) -> Column:
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> DataFrame:
     """Add the licence notices found in each `text`.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters. Added are:
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Added are:
 
     - `n_words`, and all `matches`: `start` and exclusive `end` in words, the `rule`'s position in
       `rules`, its `label` and its `score`;
@@ -94,15 +102,15 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
       rule. Of matches at the very same place, the earliest rule's stays;
     - `labels`, sorted and distinct, and the highest `score` of the detections (0 without any).
 
-    A null or empty text has no words. Every row is scanned alone and nothing is shuffled, so null
-    ids and repeated rows make no difference. An empty table gives an empty table.
+    A null or empty text has no words, and a very long one is scanned whole. Every row is scanned alone and
+    nothing is shuffled, so null ids and repeated rows make no difference. An empty table gives an empty table.
     """
 
     def scan(words: Column) -> Column:
         matches = _in_reading_order(_matches(words, rules))
         return F.struct(F.size(words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
-    matched = with_fields(docs, let(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0), scan))
+    matched = with_fields(docs, let(_words(F.lower(or_empty("text"))), scan))
     detected = matched.withColumn("detections", let(_not_contained(F.col("matches")), _not_outranked))
     labels = F.sort_array(F.array_distinct("detections.label"))
     return detected.withColumns({"labels": labels, "score": F.coalesce(F.array_max("detections.score"), F.lit(0.0))})

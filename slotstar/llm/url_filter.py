@@ -18,20 +18,15 @@ from pyspark.sql import functions as F
 
 from slotstar.functions.evaluation import evaluated_once
 from slotstar.llm.batches import offsets_of, owners, ranges, records_of
-from slotstar.llm.columns import or_empty, with_fields
+from slotstar.llm.columns import ascii_lower, or_empty, with_fields
 from slotstar.session import pin
 from slotstar.sources import filesystem, task_files
 
 ALLOW, BLOCK = "allow", "block"
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, _CAPITALS, _CAPITALS.lower())
-
-
 @dataclass(frozen=True)
 class RuleIndex:
     """The shard files in digest order, each one's first digest, and the shapes of rule that a URL is tried for."""
@@ -60,7 +55,7 @@ def build_rule_index(
     host, with a slash in it, or with a path that starts otherwise than with one. A rule that is listed
     with both verdicts blocks, and any other verdict raises `ValueError`.
     """
-    host, path = _ascii_lower(F.col("host")).alias("host"), or_empty("path").alias("path")
+    host, path = ascii_lower(F.col("host")).alias("host"), or_empty("path").alias("path")
     can_fit = F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")
     usable = rules.select(host, path, or_empty("verdict").alias("verdict")).where(can_fit)
     known = F.min(F.col("verdict").isin(ALLOW, BLOCK)).alias("known")
@@ -135,7 +130,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, otherwise: str = ALLOW) -> Da
     gets the verdict `otherwise`. Every row is judged alone, and an empty table gives an empty table.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
-    located = with_fields(pages, F.struct(_ascii_lower(host).alias("host"), path.alias("path")))
+    located = with_fields(pages, F.struct(ascii_lower(host).alias("host"), path.alias("path")))
     tried = located.withColumn("rule", evaluated_once(_candidates(index)))
     judged = with_fields(tried, _first_rule(F.col("rule"), index))
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))

@@ -100,3 +100,9 @@ def test_the_report_keeps_base_phrases_that_a_longer_notice_suppresses(spark, tm
         first, last, names = min(places, default=None), max(places, default=None), sorted({*places.values()})
         assert row[1:6] == (len(words), len(places), first, last, ",".join(names))
         assert set(names) <= set(row.labels.split(","))
+
+
+def test_only_a_to_z_are_folded(spark):
+    name = "Creative Commons Attribution-ShareAli{}e 4.0 International"
+    found = by_id(scan_licenses(documents(spark, enumerate(map(name.format, "K\u212a")))))
+    assert ["cc-by-sa-4.0" in found[doc_id].labels for doc_id in (0, 1)] == [True, False]
