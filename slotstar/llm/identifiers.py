@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotstar.llm.columns import let, locate_all
+from slotstar.llm.columns import locate_all
 
 
 def _digits(match: Column) -> Column:
@@ -36,36 +36,30 @@ def _is_phone_number(match: Column) -> Column:
 class EntityKind:
     """Mentions are the leftmost non-overlapping matches of `pattern` that are valid; a failed match is not retried.
 
-    `entity` gives the spellings of one entity one name. Texts without `trigger` are not searched.
+    `entity` gives the spellings of one entity one name. If there are `triggers`, a text
+    without any of those characters is not searched.
     """
 
     name: str
     pattern: str
-    trigger: str = ""
+    triggers: str = ""
     is_valid: Callable[[Column], Column] = F.isnotnull
     entity: Callable[[Column], Column] = F.lower
 
+    def _if_triggered(self, text: Column, found: Column) -> Column:
+        triggered = F.greatest(F.lit(False), *(text.contains(trigger) for trigger in self.triggers or [""]))
+        return F.when(triggered, found).otherwise(F.array())
+
     def spans(self, text: Column) -> Column:
         """The mentions as (start, end, match), in characters."""
         valid = F.filter(locate_all(text, F.lit(self.pattern)), lambda span: self.is_valid(span["match"]))
-        return F.when(text.contains(self.trigger), valid).otherwise(F.array())
-
-    def contexts(self, text: Column, words: int) -> Column:
-        """The mentions as (entity, context): up to `words` words on either side, as far as the next match."""
-
-        def describe(match: Column, at: Column, gaps: Column) -> Column:
-            sides = F.substring_index(gaps[at], " ", -words - 1), F.substring_index(gaps[at + 1], " ", words + 1)
-            entity = F.concat(F.lit(f"{self.name}:"), self.entity(match))
-            mention = F.struct(entity.alias("entity"), F.concat_ws(" ", *sides).alias("context"))
-            return F.when(self.is_valid(match), mention)
+        return self._if_triggered(text, valid)
 
-        def mentions(matches: Column) -> Column:
-            spaced = F.transform(F.split(text, self.pattern), lambda gap: F.regexp_replace(gap, r"\s+", " "))
-            described = let(spaced, lambda gaps: F.transform(matches, lambda match, at: describe(match, at, gaps)))
-            return F.when(F.size(matches) > 0, F.filter(described, F.isnotnull))
-
-        found = F.when(text.contains(self.trigger), let(F.regexp_extract_all(text, F.lit(self.pattern), 0), mentions))
-        return F.coalesce(found, F.array())
+    def entities(self, text: Column) -> Column:
+        """The distinct entities that a text mentions, each with the name of its kind."""
+        valid = F.filter(F.regexp_extract_all(text, F.lit(self.pattern), 0), lambda match: self.is_valid(match))
+        named = F.transform(valid, lambda match: F.concat(F.lit(f"{self.name}:"), self.entity(match)))
+        return self._if_triggered(text, F.array_distinct(named))
 
 
 def protected_words(name: str, words: Iterable[str]) -> EntityKind:
@@ -82,3 +76,10 @@ CARD_NUMBER = EntityKind("card", r"[0-9](?:[ -]?+[0-9])++", "", _is_card_number,
 PHONE_NUMBER = EntityKind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", _is_phone_number, _digits)
 
 IDENTIFIERS = (EMAIL, IP_ADDRESS, CARD_NUMBER, PHONE_NUMBER)
+
+# A long value that is assigned to one of the usual names for a credential.
+SECRET = EntityKind(
+    "secret",
+    r"""(?i)(?:token|secret|password|(?:api|access)[_-]?key)["']?[ \t]*+[=:][ \t]*+["']?[A-Z0-9/+_=-]{16,}+["']?""",
+    "=:",
+)

@@ -1,119 +1,104 @@
 """Information-theoretic sanitisation (Sánchez and Batet, "C-sanitized", 2016), in DataFrame functions only.
 
-Masking an identifier is not enough if the words around it still point to its owner. A term t reveals
-PMI(c; t) = log p(c | t) / p(c) of the -log p(c) that there is to know about an entity c. Both are
-estimated from the whole corpus. A term that reveals too large a share about any entity is replaced
-wherever it stands: by a broader form if that is safe, and otherwise by a placeholder.
+Masking an identifier is not enough if other words still point to its owner. How much a term reveals about
+each protected entity is estimated from the whole corpus; see `disclosure`. A term that reveals too large a
+share about any entity is replaced wherever it stands: by the narrowest of its broader classes that is
+safe by the same measure, and otherwise by a placeholder.
+
+The documents are scanned three times: once for their terms and entities, once for those that need no
+term replaced, and once for the others, which alone are shuffled.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.llm.columns import let, locate_all, or_empty, running, unused_name, with_fields
-from slotstar.llm.identifiers import IDENTIFIERS, EntityKind
+from slotstar.functions.constants import constant
+from slotstar.llm.columns import bisect, let, locate_all, or_empty, running, unused_name, with_fields
+from slotstar.llm.disclosure import TERM_SEPARATOR, disclosures, each_term
+from slotstar.llm.identifiers import IDENTIFIERS, SECRET, EntityKind
+from slotstar.llm.screens import screened
+from slotstar.llm.taxonomy import BROADER, ancestry
 from slotstar.operators.joins import null_safe_join
 from slotstar.session import pin
-from slotstar.sources.outputs import OutputFolder
+from slotstar.sources.inline import inline_table
 
 TERM_KIND = "term"
 REMOVED = "[removed]"
 
 _TERM = r"[\p{L}\p{M}]++"
 
-# Terms are hashed into this many buckets, which bounds the broadcast that screens them.
-_BUCKETS = 2**22
-
 # The UTF-32 decoder drops a leading byte order mark. It is given this one, so that it spares the text's own.
 _BYTE_ORDER = b"\x00\x00\xfe\xff"
 
 
-def stem(term: Column) -> Column:
-    """Generalises a term to all those that begin with the same three letters."""
-    return F.concat(F.substring(term, 1, 3), F.lit("*"))
-
-
 @dataclass(frozen=True)
 class Policy:
     """What to protect and how strictly.
 
-    A term co-occurs with an entity if it stands within `context_words` of a mention. It may reveal
-    less than `max_disclosure` of any entity's information. `generalise` gives a term's broader form,
-    or null if it has none; a lookup in a taxonomy fits here.
+    A term may reveal less than `max_disclosure` of any entity's information. The `taxonomy` gives words
+    and classes, in lower case, their next broader class. A document holds a class if it holds a word of it.
     """
 
-    kinds: Sequence[EntityKind] = IDENTIFIERS
-    context_words: int = 10
+    kinds: Sequence[EntityKind] = (*IDENTIFIERS, SECRET)
     max_disclosure: float = 0.95
-    generalise: Callable[[Column], Column] = stem
+    taxonomy: Mapping[str, str] = field(default_factory=BROADER.copy)
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention: its document's `row_no`, `entity`, a hash of its `context`, and the `terms` in that."""
-    found = F.concat(*(kind.contexts(F.col("text"), policy.context_words) for kind in policy.kinds))
-    mentions = texts.withColumn("row_no", F.monotonically_increasing_id()).select("row_no", F.inline(found))
-    terms = _terms(F.col("context"))
-    forms = F.array_compact(F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term))))
-    return pin(mentions.select("row_no", "entity", F.xxhash64("context").alias("context"), forms.alias("terms")))
+def _row_key() -> Column:
+    """Rows that clash in it only get each other's revealing terms, which they are right to replace too."""
+    return F.xxhash64("doc_id", "text")
 
 
-def _document_counts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """How many documents hold each `term`. A broader form counts as its commonest term, which errs on the safe side."""
-    counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    forms = counts.select(F.explode(F.array("term", policy.generalise(F.col("term")))).alias("term"), "count")
-    return forms.groupBy("term").agg(F.max("count").alias("holders"))
+def _profiles(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each row's `key` and what `disclosures` needs of it. Its terms include their classes."""
+    text, classes = or_empty("text"), ancestry(policy.taxonomy)
 
+    def with_classes(terms: Column) -> Column:
+        classified = F.array_intersect(terms, constant(list(classes), "array<string>"))
+        above = F.transform(classified, lambda term: constant(classes, "map<string,array<string>>")[term])
+        return F.array_join(F.array_union(terms, F.flatten(above)), TERM_SEPARATOR)
 
-def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each `term` that reveals too much, with its highest `disclosure` (up to 1) and its `replacement`.
+    entities = F.concat(*(kind.entities(text) for kind in policy.kinds))
+    profile = docs.select(_row_key(), F.xxhash64(text), entities, let(_terms(text), with_classes))
+    return pin(profile.toDF("key", "document", "entities", "terms"))
 
-    Equal contexts of an entity are one piece of evidence, so copying a document proves nothing. An
-    entity that every document mentions holds no information, and no term reveals it.
-    """
-    texts = docs.select(or_empty("text").alias("text"))
-    mentions = _mentions(texts, policy)
 
-    def evidence(rows: DataFrame, *keys: str) -> DataFrame:
-        documents = F.count_distinct("row_no")
-        return rows.groupBy(*keys).agg(documents, F.least(documents, F.count_distinct("context")))
+def _revealing(profiles: DataFrame, policy: Policy) -> DataFrame:
+    revealing = pin(disclosures(profiles).where(F.col("disclosure") >= policy.max_disclosure))
+    classes = inline_table(profiles.sparkSession, zip(set(policy.taxonomy.values())), "term string")
+    unsafe = {row["term"] for row in revealing.join(classes, "term", "semi").collect()}
+    safe = [
+        (word, next((name for name in above if name not in unsafe), None))
+        for word, above in ancestry(policy.taxonomy).items()
+    ]
+    generalised = inline_table(profiles.sparkSession, safe, "term string, replacement string")
+    return revealing.join(generalised, "term", "left").fillna({"replacement": REMOVED})
 
-    entities = evidence(mentions, "entity").toDF("entity", "documents", "distinct")
-    prior = F.col("distinct") / (F.col("distinct") + texts.count() - F.col("documents"))
-    together = evidence(mentions.withColumn("term", F.explode("terms")), "entity", "term")
-    pairs = together.toDF("entity", "term", "documents", "distinct")
-    pairs = null_safe_join(pairs, entities.select("entity", prior.alias("prior")), ["entity"], "inner")
-    pairs = null_safe_join(pairs, _document_counts(texts, policy), ["term"], "inner")
 
-    posterior = F.col("distinct") / (F.col("distinct") + F.greatest(F.col("holders") - F.col("documents"), F.lit(0)))
-    disclosure = F.max(1 - F.try_divide(F.log(posterior), F.log("prior"))).alias("disclosure")
-    revealing = pin(pairs.groupBy("term").agg(disclosure).where(F.col("disclosure") >= policy.max_disclosure))
+def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Each `term` or class that reveals too much, with its highest `disclosure` (up to 1) and its `replacement`."""
+    return _revealing(_profiles(docs, policy), policy).select("term", "disclosure", "replacement")
 
-    unsafe = revealing.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("instead"))
-    weighed = revealing.withColumn("broader", policy.generalise(F.col("term"))).join(unsafe, "broader", "left")
-    return weighed.select("term", "disclosure", F.coalesce("instead", "broader", F.lit(REMOVED)).alias("replacement"))
 
+def _replacements_by_row(profiles: DataFrame, revealing: DataFrame) -> DataFrame:
+    """For each row `key`, the `term` and `replacement` of its distinct revealing terms, sorted.
 
-def _row_key() -> Column:
-    """Equal only for repeated rows, also where the id is null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    Most documents mention no entity, and few revealing terms stand there, so those get a screen of their own.
+    """
 
+    def suspects(condition: str, terms: DataFrame) -> DataFrame:
+        return screened(profiles.where(condition).select("key", each_term()), terms, "term")[0]
 
-def _replacements_by_row(docs: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each row key, the `term_no` and `replacement` of every revealing term in its text, in order."""
-    bucket = F.pmod(F.xxhash64("term"), F.lit(_BUCKETS)).alias("bucket")
-    numbered = F.posexplode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("term_no", "term")
-    held = docs.select(_row_key().alias("key"), "text").select("key", numbered).withColumn("term", F.lower("term"))
-    screened = held.select("*", bucket).join(F.broadcast(revealing.select(bucket).distinct()), "bucket", "semi")
-    replacements = F.sort_array(F.collect_set(F.struct("term_no", "replacement"))).alias("replacements")
-    by_row = screened.join(revealing, "term").groupBy("key").agg(replacements)
-    # A written table has a known size, so Spark can spare the texts a shuffle when it is small.
-    return OutputFolder(docs.sparkSession).save("replacements", by_row)
+    held = suspects("size(entities) > 0", revealing).union(suspects("size(entities) = 0", revealing.where("elsewhere")))
+    found = null_safe_join(held, revealing.select("term", "replacement"), ["term"], "inner")
+    return pin(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("term", "replacement")))))
 
 
 def _spans(text: Column, replacements: Column, policy: Policy) -> Column:
@@ -124,10 +109,16 @@ def _spans(text: Column, replacements: Column, policy: Policy) -> Column:
     def masked(kind: EntityKind) -> Column:
         return F.transform(kind.spans(text), lambda place: span(kind.name, place, f"[{kind.name}]"))
 
-    def replaced(terms: Column) -> Column:
-        return F.transform(replacements, lambda hit: span(TERM_KIND, terms[hit["term_no"]], hit["replacement"]))
+    def replaced(listed: Column) -> Column:
+        def looked_up(term: Column, place: Column) -> Column:
+            def if_listed(entry: Column) -> Column:
+                return F.when(entry["term"] == term, span(TERM_KIND, place, entry["replacement"]))
+
+            return let(F.get(replacements, bisect(listed, term)), if_listed)
+
+        return F.array_compact(F.zip_with(_terms(text), locate_all(text, F.lit(_TERM)), looked_up))
 
-    revealing = F.when(replacements.isNotNull(), let(locate_all(text, F.lit(_TERM)), replaced)).otherwise(F.array())
+    revealing = F.when(replacements.isNotNull(), let(replacements["term"], replaced)).otherwise(F.array())
     return F.concat(*map(masked, policy.kinds), revealing)
 
 
@@ -162,11 +153,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     are ordered by kind, as the policy lists them with revealing terms last, and then by start. Spans
     of different kinds may overlap. A term is a run of letters, in any case.
 
-    A null or empty text has no spans and stays as it is. Every row counts as a document, also one
-    that is repeated or has a null id. An empty table gives an empty table.
+    A null or empty text has no spans and stays as it is. A very long one counts whole, however far its
+    terms are from its entities. Null ids make no difference, and repeated rows are all returned. Copies of
+    a text with an entity are one piece of evidence, but near copies are not, so drop those first. An empty
+    table gives an empty table.
     """
-    key, replacements = unused_name(docs, "_key"), unused_name(docs, "_replacements")
-    by_row = _replacements_by_row(docs, revealing_terms(docs, policy)).toDF(key, replacements)
-    informed = docs.withColumn(key, _row_key()).join(by_row, key, "left")
+    key, replacements, profiles = unused_name(docs, "_key"), unused_name(docs, "_replacements"), _profiles(docs, policy)
+    by_row = _replacements_by_row(profiles, _revealing(profiles, policy)).toDF(key, replacements)
+    touched, untouched = screened(docs.withColumn(key, _row_key()), by_row, key)
+    informed = untouched.unionByName(touched.join(by_row, key, "left"), allowMissingColumns=True)
     spanned = with_fields(informed, F.struct(_spans(or_empty("text"), F.col(replacements), policy).alias("spans")))
     return spanned.drop(key, replacements).withColumn("sanitised", _rewritten(F.col("text"), F.col("spans")))

@@ -4,16 +4,19 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from slotstar.llm.identifiers import protected_words
 from slotstar.llm.pii import Policy, revealing_terms, sanitise
 from slotstar.llm.queries import personal_data_report
+from slotstar.llm.screens import screened
+from slotstar.llm.taxonomy import BROADER, ancestry
 from slotstar.session import settings
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_extra_columns
-from tests.support import AS_IF_LARGE, physical_plan
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, plans_run_by
 
 
 def digits(text):
@@ -44,9 +47,9 @@ def brute_force(text):
 
 @pytest.fixture(scope="module")
 def village(spark):
-    """Quillby and its lighthouse give one address away. Many other words begin like the second."""
+    """Quillby and its lighthouse give one address away. Many other documents name another building."""
     around = ["write to {} at the quillby lighthouse", "the Quillby lighthouse: {}", "{} at quillby", "to {} quillby"]
-    everyday = [f"write to the light at {n}" for n in range(60)]
+    everyday = [f"write to the light windmill at {n}" for n in range(60)]
     return documents(spark, enumerate([*(text.format("ada@x.example") for text in around), "at QUILLBY!", *everyday]))
 
 
@@ -77,26 +80,96 @@ def test_long_runs_and_many_mentions_take_neither_the_stack_nor_quadratic_time(s
 def test_disclosure_is_mutual_information_over_information_content(village):
     found = {term: rest for term, *rest in revealing_terms(village, Policy(max_disclosure=0.9)).collect()}
     assert found["quillby"] == [pytest.approx(math.log((4 / 5) / (4 / 65)) / -math.log(4 / 65)), "[removed]"]
-    assert found["lighthouse"] == [1.0, "lig*"]
+    assert found["lighthouse"] == [1.0, "building"]
     assert not {"write", "to", "the", "at", "light"} & set(found)
 
 
 def test_revealing_terms_are_replaced_also_where_the_entity_is_absent(spark, village):
     with settings(spark, AS_IF_LARGE):
         found = by_id(sanitise(village, Policy(max_disclosure=0.9)))
-    assert found[1].sanitised == "the [removed] lig*: [email]"
+    assert found[1].sanitised == "the [removed] building: [email]"
     assert found[4].sanitised == "at [removed]!" and found[4].spans == [("term", 3, 10, "[removed]")]
     assert all(row.sanitised == row.text for doc_id, row in found.items() if doc_id > 4)
 
 
+def plain_disclosures(texts, policy):
+    """The revealing terms, from counting every pair of an entity and a term in every document."""
+    classes, profiles = ancestry(policy.taxonomy), []
+    for text in [*set(filter(brute_force, texts)), *(text for text in texts if not brute_force(text))]:
+        terms = set(re.findall(r"[^\W\d_]+", text.lower()))
+        entities = {text[start:end] for _, start, end in brute_force(text)}
+        profiles.append((entities, terms.union(*(classes.get(term, ()) for term in terms))))
+    mentions, holders = (Counter(value for profile in profiles for value in profile[side]) for side in (0, 1))
+    worst = Counter()
+    for (entity, term), together in Counter(pair for profile in profiles for pair in product(*profile)).items():
+        prior = mentions[entity] / len(profiles)
+        worst[term] = max(worst[term], math.log(together / holders[term] / prior) / -math.log(prior))
+
+    def replacement(term):
+        return [*(name for name in classes.get(term, ()) if worst[name] < policy.max_disclosure), "[removed]"][0]
+
+    return {term: (share, replacement(term)) for term, share in worst.items() if share >= policy.max_disclosure}
+
+
+def test_disclosures_and_spans_equal_those_of_counting_all_pairs(spark):
+    rng, words, policy = random.Random(2), [*prose(0, 300).split(), *BROADER], Policy(max_disclosure=0.61)
+    people = [(f"10.0.{n}.1", *rng.sample(words, 4)) for n in range(25)]
+
+    def document():
+        named = rng.sample(people[: rng.choice([4, 25])], rng.choice([0, 0, 1, 1, 3]))
+        parts = [part for person in named for part in person if rng.random() < 0.8]
+        parts += rng.choices(words, k=rng.choice([1, 5, 40]))
+        return " ".join(rng.choice([part, part.upper()]) for part in rng.sample(parts, len(parts)))
+
+    texts = [document() for _ in range(200)] + ["10.1.1.1 10.1.1.2 twins", "10.1.1.2 twins 10.1.1.1", "twins"]
+    texts += texts[:20]
+    expected, docs = plain_disclosures(texts, policy), documents(spark, enumerate(texts))
+    assert 20 < len(expected) < 300 and len({replacement for _, replacement in expected.values()}) > 3
+    assert_same_rows(revealing_terms(docs, policy), [(term, *own) for term, own in expected.items()])
+    for doc_id, row in by_id(sanitise(docs, policy)).items():
+        terms = ((*term.span(), expected.get(term[0].lower())) for term in re.finditer(r"[^\W\d_]+", texts[doc_id]))
+        assert [span[1:] for span in row.spans if span.kind == "term"] == [(*at, own[1]) for *at, own in terms if own]
+
+
+def test_a_name_goes_whole_however_far_from_its_identifier_and_a_class_only_if_safe(spark):
+    filler = "and so on " * 17
+    texts = {
+        "Quillby aged 42 pays with card 4111111111111111": "[removed] aged 42 pays with card [card]",
+        "mail Eve eve77@x.example": "mail [removed] [email]",
+        f"Zorvath {filler}10.0.0.7": f"[removed] {filler}[ip]",
+        'mail oncologist token = "0123456789abcdef0123"': "mail worker [secret]",
+    }
+    everyday = [f"nurse aged {n} pays with card and so on, mail" for n in range(9)]
+    found = by_id(sanitise(documents(spark, enumerate([*texts, *everyday]))))
+    assert [found[doc_id].sanitised for doc_id in sorted(found)] == [*texts.values(), *everyday]
+
+
+def test_a_directory_of_people_with_pages_of_their_own_is_not_paired_word_by_person(spark):
+    names = ["".join(letters) for letters in product("bcdfghjklmnp", repeat=4)]
+    pages = [f"{name} 10.{n // 250}.{n % 250}.1" for n, name in enumerate(names)]
+    found = revealing_terms(documents(spark, enumerate([" ".join(pages), *pages])))
+    assert found.groupBy("disclosure").count().collect() == [(1.0, len(names))]
+
+
+@pytest.mark.parametrize(("max_words", "most_passing"), [(2**22, 5100), (2, 50_000)])
+def test_a_screen_is_sharp_while_it_can_grow_and_never_loses_a_partner(spark, max_words, most_passing):
+    passing, others = screened(spark.range(50_000), spark.range(0, 50_000, 10), "id", max_words)
+    assert passing.where("id % 10 = 0").count() == 5000 <= 50_000 - others.count() == passing.count() <= most_passing
+
+
+def test_the_documents_are_scanned_three_times_and_never_by_python(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = plans_run_by(lambda: personal_data_report(spark, sample_dir))
+    assert plans.count("/documents.parquet]") == 3 and not re.search("Python|Arrow", plans)
+
+
 def test_copies_of_one_document_are_no_evidence(spark):
     texts = ["harbour 10.0.0.1"] * 200 + [f"harbour {n}" for n in range(3)] + ["calm"] * 50
     assert revealing_terms(documents(spark, enumerate(texts))).collect() == []
 
 
 def test_own_entities_and_a_taxonomy(spark):
-    taxonomy = F.create_map(F.lit("zorvex"), F.lit("medicine"))
-    policy = Policy([protected_words("illness", ["Blue pox"])], generalise=lambda term: taxonomy[term])
+    policy = Policy([protected_words("illness", ["Blue pox"])], taxonomy={"zorvex": "medicine"})
     docs = documents(spark, enumerate(["takes Zorvex for blue POX", *["takes medicine for colds"] * 9]))
     assert by_id(sanitise(docs, policy))[0].sanitised == "takes medicine for [illness]"
 
