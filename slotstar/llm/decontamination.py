@@ -1,105 +1,221 @@
 """Finding benchmark passages in training documents with suffix arrays.
 
 Each task cuts its documents into shards of bounded size and sorts the word suffixes of one shard at
-a time. Every suffix of every benchmark item is binary-searched in every shard. The documents are
-never shuffled, and the benchmark is read in blocks from shared storage, so it may have any size.
+a time. Every suffix of every benchmark item is binary-searched in every shard, unless a Bloom filter
+proves its first window absent there. The documents are never shuffled, and the benchmark is read in
+blocks from shared storage, so it may have any size.
+
+Suffixes that start with the same window find the same range of the array, and are handled as one *phrase*.
+An instruction that many items and many documents share thus costs their sum, and not their product.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from urllib.parse import unquote
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotstar.llm.batches import count_per_run, covered, lists_of, offsets_of, records_of, text_function
+from slotstar.llm.batches import (
+    count_per_run,
+    covered,
+    lists_of,
+    offsets_of,
+    owners,
+    pieces,
+    ranges,
+    records_of,
+    text_function,
+)
+from slotstar.llm.benchmark_blocks import ItemBlock, StoredBenchmark, window_hashes
+from slotstar.llm.bloom import BloomFilter
 from slotstar.llm.columns import or_empty, with_fields
-from slotstar.llm.suffix_array import SuffixArray
-from slotstar.llm.words import FOLDED_ALPHANUMERIC, Words, split_words
-from slotstar.sources.outputs import OutputFolder
-from slotstar.sources.task_files import open_file
+from slotstar.llm.suffix_array import Extensions, SuffixArray
+from slotstar.llm.words import FOLDED_ALPHANUMERIC, split_words
+
+SHARD_BYTES = 8 * 2**20
 
-_ITEMS_PER_BLOCK = 4096
+_MATCHES_PER_BATCH = 100_000
 
 # Stands for the end of an item and for words that the shard lacks, so it matches nothing.
 _NO_WORD = -1
 
-_FINDINGS = """
-    n_words bigint, n_hit bigint,
-    matches array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"""
-
-
-def _item_blocks(item_files: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for path in item_files:
-        with open_file(path) as source:
-            yield from pq.ParquetFile(source).iter_batches(_ITEMS_PER_BLOCK, use_threads=False)
-
-
-def _search(index: SuffixArray, shard: Words, items: pa.RecordBatch, window: int) -> Iterator[pa.StructArray]:
-    """The matches of one block of items, with `start` counted through the whole shard."""
-    words = split_words(items["text"], FOLDED_ALPHANUMERIC)
-    in_shard = pc.index_in(words.vocabulary, shard.vocabulary).fill_null(_NO_WORD).to_numpy()
-    test = np.insert(in_shard[words.ids], words.offsets[1:], _NO_WORD)
-    min_lengths = np.repeat(np.clip(words.counts, 1, window), words.counts + 1)
-    if found := list(index.maximal_matches(test, min_lengths)):
-        test_start, start, length = np.concatenate(found).T
-        bounds = offsets_of(words.counts + 1)
-        item = np.searchsorted(bounds, test_start, "right") - 1
-        item_id = items["item_id"].take(item)
-        yield records_of(start=start, length=length, item_id=item_id, item_start=test_start - bounds[item])
-
-
-def _examine_shard(item_files: Sequence[str], window: int, texts: pa.Array) -> pa.Array:
-    shard = split_words(texts, FOLDED_ALPHANUMERIC)
-    # Each document ends in a symbol of its own, so no match runs on into the next.
-    index = SuffixArray(np.insert(shard.ids, shard.offsets[1:], len(shard.vocabulary) + np.arange(len(texts))))
-    bounds = offsets_of(shard.counts + 1)
-
-    none = np.empty(0, np.int64)
-    found = [records_of(start=none, length=none, item_id=pa.array([], pa.string()), item_start=none)]
-    for items in _item_blocks(item_files):
-        found.extend(_search(index, shard, items, window))
-    start, length, item_id, item_start = pa.concat_arrays(found).sort(by="start").flatten()
-
-    start = start.to_numpy()
-    text_no = np.searchsorted(bounds, start, "right") - 1
-    matches = records_of(start=start - bounds[text_no], length=length, item_id=item_id, item_start=item_start)
+_FINDINGS = """n_words bigint, n_hit bigint, passages array<struct<start: bigint, end: bigint>>,
+    n_items bigint, items_sha256 string, longest_match bigint"""
+_MATCHES = "doc_id bigint, start bigint, length bigint, item_id string, item_start bigint"
+
+
+class _Shard:
+    """Texts end to end. Each ends in a symbol of its own, so no match runs on into the next."""
+
+    def __init__(self, texts: pa.Array, window: int):
+        self.words = words = split_words(texts, FOLDED_ALPHANUMERIC)
+        self.bounds = offsets_of(words.counts + 1)
+        self.index = SuffixArray(np.insert(words.ids, words.offsets[1:], len(words.vocabulary) + np.arange(len(texts))))
+        self.windows = BloomFilter(np.zeros((1, 2 ** (len(words.ids) // 4).bit_length()), np.uint64))
+        self.windows.add(window_hashes(words, window))
+
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+
+def _alike(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+    """From pairs of small integers, each distinct sorted set of a key's values, after the keys that have it."""
+    keys, values = np.divmod(np.unique(keys << 32 | values), 2**32)
+    distinct, firsts = np.unique(keys, return_index=True)
+    holders = defaultdict(list)
+    for key, own in zip(distinct.tolist(), np.split(values, firsts[1:])):
+        holders[own.tobytes()].append(key)
+    return ((own_keys, np.frombuffer(own, np.int64)) for own, own_keys in holders.items())
+
+
+class _Occurrences:
+    """The windows of a block of items that occur in a shard: at `starts` in the block, and at `places` in the shard."""
+
+    def __init__(self, shard: _Shard, block: ItemBlock, window: int):
+        self._shard, self._item_ids, words = shard, block.item_ids, block.words
+        in_shard = pc.index_in(words.vocabulary, shard.words.vocabulary).fill_null(_NO_WORD).to_numpy()
+        self._test = np.insert(in_shard[words.ids], words.offsets[1:], _NO_WORD)
+
+        sizes, counts = np.minimum(words.counts, window), np.clip(words.counts - window + 1, words.counts > 0, None)
+        firsts, items = ranges(words.offsets[:-1], counts), owners(offsets_of(counts))
+        possible = (sizes[items] < window) | shard.windows.may_hold(block.hashes[firsts])
+        starts, items = (firsts + items)[possible], items[possible]
+        low, high = shard.index.find(self._test, starts, sizes[items])
+
+        self.starts, self._items, self._window = starts[low < high], items[low < high], window
+        self._item_starts = self.starts - self._items - words.offsets[self._items]
+        self._start_sizes = sizes[self._items]
+        found = np.stack([low, high - low, sizes[items]])[:, low < high]
+        (lows, spans, phrase_sizes), self._start_phrases = np.unique(found, axis=1, return_inverse=True)
+        self.places, self._place_phrases = shard.index.order[ranges(lows, spans)], owners(offsets_of(spans))
+        self._place_sizes = phrase_sizes[self._place_phrases]
+
+    @cached_property
+    def _extensions(self) -> Extensions:
+        symbols = self._shard.index.symbols
+        return Extensions(symbols, self.places, self._place_sizes, self._test, self.starts, self._start_sizes)
+
+    def longest(self) -> np.ndarray:
+        """For each of the places, the length of the longest match that begins with its phrase."""
+        lengths, whole = self._place_sizes.copy(), self._place_sizes == self._window
+        if whole.any():
+            starts = self.starts[self._start_sizes == self._window]
+            lengths[whole] = self._extensions.longest(self.places[whole], starts)
+        return lengths
+
+    def quoted_items(self) -> Iterator[tuple[list[int], pa.Array]]:
+        """Texts that quote the same items, and the distinct ids of those in order."""
+        sources, source_of = [], np.empty(len(self.starts), np.int64)
+        for phrases, items in _alike(self._start_phrases, self._items):
+            source_of[phrases] = len(sources)
+            sources.append(items)
+        for texts, own in _alike(self._shard.text_at(self.places), source_of[self._place_phrases]):
+            items = np.unique(np.concatenate([sources[source] for source in own]))
+            if len(item_ids := self._item_ids.take(items).drop_null().unique()):
+                yield texts, item_ids
+
+    def matches(self, doc_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The pairs of a start and a place that extend neither way. Those after equal words are skipped unseen."""
+        before = self._place_phrases << 32 | self._shard.index.symbols[self.places - 1] - _NO_WORD
+        order, phrase = np.argsort(before), self._start_phrases << 32
+        same = phrase | self._test[self.starts - 1] - _NO_WORD
+        edges = np.searchsorted(before[order], np.stack([phrase, same, same + 1, phrase + 2**32], axis=1))
+        firsts, ends = edges.reshape(-1, 2).T
+        for run in pieces(ends - firsts, _MATCHES_PER_BATCH):
+            counts = (ends - firsts)[run]
+            places, own = self.places[order[ranges(firsts[run], counts)]], (run.start + owners(offsets_of(counts))) // 2
+            texts, lengths = self._shard.text_at(places), self._extensions.lengths(places, self.starts[own])
+            located = {"doc_id": doc_ids.take(texts), "start": places - self._shard.bounds[texts], "length": lengths}
+            sourced = {"item_id": self._item_ids.take(self._items[own]), "item_start": self._item_starts[own]}
+            yield pa.record_batch(located | sourced)
+
+
+def _search(shard: _Shard, benchmark: StoredBenchmark) -> Iterator[_Occurrences]:
+    searched = (_Occurrences(shard, block, benchmark.window) for block in benchmark.blocks())
+    return (occurrences for occurrences in searched if len(occurrences.starts))
+
+
+class _ItemDigest:
+    """The `count` and running SHA-256 `state` of distinct ids that arrive in order."""
+
+    def __init__(self) -> None:
+        self.count, self.state, self._last = 0, hashlib.sha256(), None
+
+    def add(self, item_ids: pa.Array, joined: bytes) -> None:
+        """Take more ids, also `joined` by commas. The first may repeat the last one before."""
+        repeated = item_ids[0].as_py() == self._last
+        self.state.update(joined.removeprefix(self._last.encode()) if repeated else b"," * bool(self.count) + joined)
+        self.count, self._last = self.count + len(item_ids) - repeated, item_ids[-1].as_py()
+
+
+def _examine_shard(benchmark: StoredBenchmark, texts: pa.Array) -> pa.Array:
+    shard, digests = _Shard(texts, benchmark.window), defaultdict(_ItemDigest)
+    lengths = np.zeros(shard.bounds[-1], np.int64)
+    for occurrences in _search(shard, benchmark):
+        np.maximum.at(lengths, occurrences.places, occurrences.longest())
+        for quoting, item_ids in occurrences.quoted_items():
+            joined = pc.binary_join(lists_of(item_ids, [len(item_ids)]), ",")[0].as_py().encode()
+            for text_no in quoting:
+                digests[text_no].add(item_ids, joined)
+
+    begins, nothing = np.flatnonzero(lengths), _ItemDigest()
+    hit = covered(begins, begins + lengths[begins], len(lengths))
+    start, end = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
+    owner, listed = shard.text_at(start), [digests.get(text_no, nothing) for text_no in range(len(texts))]
+    passages = records_of(start=start - shard.bounds[owner], end=end - shard.bounds[owner])
     return records_of(
-        n_words=shard.counts,
-        n_hit=count_per_run(covered(start, start + length.to_numpy(), bounds[-1]), bounds),
-        matches=lists_of(matches, np.bincount(text_no, minlength=len(texts))),
+        n_words=shard.words.counts,
+        n_hit=count_per_run(hit, shard.bounds),
+        passages=lists_of(passages, np.bincount(owner, minlength=len(texts))),
+        n_items=pa.array([digest.count for digest in listed], pa.int64()),
+        items_sha256=pa.array([digest.state.hexdigest() for digest in listed], pa.string()),
+        longest_match=np.maximum.reduceat(lengths, shard.bounds[:-1]),
     )
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, shard_bytes: int = 8 * 2**20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Add the verbatim matches of each `text` with `benchmark` (`item_id`, `text`), and a verdict.
+    """Add what each `text` quotes from `benchmark` (`item_id`, `text`), and a verdict.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
     match is a longest common run of `window` words or more, or all of a shorter item. Added are:
 
-    - `matches`: each one's `start` and `length` in words, its `item_id` as text and its `item_start`;
-    - `n_words`, `n_hit` (words inside a match), `longest_match`, and the sorted distinct `item_ids`;
+    - `n_words`, `n_hit` (words inside a match), and the length of the `longest_match`;
+    - `passages`: each run of hit words, by its `start` and exclusive `end` in words;
+    - `n_items` and `items_sha256`: the matching items' distinct ids, sorted as text and joined by commas;
     - `contaminated`: there is a hit, and the hits are at least `min_percent` of the words.
 
     Null and empty texts have no words and match nothing, on either side. An item without an id hits
-    but is not listed in `item_ids`. Every row is examined alone, so null ids and repeated rows make
-    no difference. A text longer than `shard_bytes` makes its shard that much larger. An empty
-    benchmark contaminates nothing, and an empty table gives an empty table.
+    but is not counted. Every row is examined alone, so null ids and repeated rows make no difference.
+    A very long text or item is searched whole, and makes its shard or block that much larger. Neither a
+    long quote nor a passage that many items share takes quadratic memory. An empty benchmark
+    contaminates nothing, and an empty table gives an empty table.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text")).distinct()
-    stored = OutputFolder(docs.sparkSession).save("benchmark", items.hint("rebalance"))
-    examine = partial(_examine_shard, [unquote(uri) for uri in stored.inputFiles()], window)
-    return with_fields(docs, text_function(examine, _FINDINGS, shard_bytes)("text")).withColumns(
-        {
-            "matches": F.sort_array("matches"),
-            "longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)),
-            "item_ids": F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
-            "contaminated": (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")),
-        }
-    )
+    examine = partial(_examine_shard, StoredBenchmark.of(benchmark, window))
+    examined = with_fields(docs, text_function(examine, _FINDINGS, shard_bytes)("text"))
+    return examined.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
+
+
+def locate_matches(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """One row per match of `find_contamination`: `doc_id`, `start`, `length`, `item_id` and `item_start`, in words.
+
+    A passage gives a row for every two places that hold it, so this is for looking into the documents that
+    were found. The rows leave their task in batches of bounded size. Other columns are ignored.
+    """
+    stored = StoredBenchmark.of(benchmark, window)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in pieces(pc.binary_length(batch["text"]).to_numpy(), shard_bytes):
+                for occurrences in _search(_Shard(batch["text"][run], window), stored):
+                    yield from occurrences.matches(batch["doc_id"][run])
+
+    return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text")).mapInArrow(locate, _MATCHES)

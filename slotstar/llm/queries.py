@@ -17,7 +17,7 @@ from slotstar.llm.licenses import scan_licenses
 from slotstar.llm.line_dedup import dedup_lines
 from slotstar.llm.list_digests import list_digests
 from slotstar.llm.lsh_forest import Forest
-from slotstar.llm.pii import sanitise
+from slotstar.llm.pii import TERM_KIND, sanitise
 from slotstar.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from slotstar.llm.quality import judge_quality, learn_quality_rules
 from slotstar.llm.sharding import shuffle_into_shards
@@ -77,15 +77,8 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
-    return find_contamination(DOCUMENTS.read(spark, input_dir), BENCHMARK.read(spark, input_dir)).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
-        "longest_match",
-    )
+    examined = find_contamination(DOCUMENTS.read(spark, input_dir), BENCHMARK.read(spark, input_dir))
+    return examined.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "longest_match")
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_file: str = "") -> DataFrame:
@@ -107,7 +100,7 @@ def token_file_export(
 
 
 def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Where each document holds identifiers, and terms that would give their owners away."""
+    """Where each document holds identifiers and secrets, and terms that would give their owners away."""
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
@@ -121,6 +114,7 @@ def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spelled(of_kinds(*kinds)), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(of_kinds(TERM_KIND))).cast("bigint").alias("n_private"),
         F.sha2(or_empty("sanitised"), 256).alias("sanitised_sha256"),
     )
 

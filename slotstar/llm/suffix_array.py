@@ -1,10 +1,8 @@
 """A suffix array over the word ids of one shard, and the search of many test suffixes in it at once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from slotstar.llm.batches import ranges
+from slotstar.llm.batches import covered
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -51,24 +49,64 @@ class SuffixArray:
             searching = searching[low[searching] < high[searching]]
         return low
 
-    def maximal_matches(self, test: np.ndarray, min_lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield rows of (start in `test`, start in the symbols, length) for matches that extend neither way.
+    def find(self, test: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix of `test` at `starts`, the range of the array that shares its first `sizes` symbols.
 
-        The suffix of `test` at `i` reports matches of `min_lengths[i]` or more. The last symbol of
-        `test` must not occur among the symbols. Every test suffix narrows its range of the array by one
-        binary search per symbol; what falls out of the range at some depth matches exactly that far.
+        Every suffix narrows its range by one binary search per symbol, until the range is empty.
         """
-        starts = np.arange(len(test))
-        low, high = np.zeros(len(test), np.int64), np.full(len(test), len(self.order))
-        depth = 0
-        while len(starts):
-            first = self._bisect(low, high, depth, test[starts + depth])
-            last = self._bisect(first, high, depth, test[starts + depth] + 1)
-            for at in np.flatnonzero((depth >= min_lengths[starts]) & (last - first < high - low)):
-                fallen = ranges(np.array([low[at], last[at]]), np.array([first[at] - low[at], high[at] - last[at]]))
-                places = self.order[fallen]
-                places = places[self.symbols[places - 1] != test[starts[at] - 1]]
-                yield np.stack(np.broadcast_arrays(starts[at], places, depth), axis=1)
-            matching = first < last
-            starts, low, high = starts[matching], first[matching], last[matching]
-            depth += 1
+        low, high, live = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order)), np.arange(len(starts))
+        for depth in range(sizes.max(initial=0)):
+            live = live[(depth < sizes[live]) & (low[live] < high[live])]
+            wanted = test[starts[live] + depth]
+            low[live] = self._bisect(low[live], high[live], depth, wanted)
+            high[live] = self._bisect(low[live], high[live], depth, wanted + 1)
+        return low, high
+
+
+class Extensions:
+    """How far the matches go on that `find` has begun, exactly and in logarithmic time each.
+
+    A match consists of windows that were found. So only those are kept of either side, each with the
+    symbol after it, and their runs of 1, 2, 4, ... symbols are ranked (Karp, Miller and Rosenberg, 1972).
+    """
+
+    def __init__(
+        self,
+        symbols: np.ndarray,
+        places: np.ndarray,
+        place_sizes: np.ndarray,
+        test: np.ndarray,
+        starts: np.ndarray,
+        start_sizes: np.ndarray,
+    ):
+        self._test_offset, both = len(symbols), np.concatenate([symbols, test])
+        firsts = np.concatenate([places, starts + self._test_offset])
+        self._kept = np.flatnonzero(covered(firsts, firsts + np.concatenate([place_sizes, start_sizes]) + 1, len(both)))
+        own, other = self._among_kept(places, starts)
+
+        self._ranks, keys = [], both[self._kept]
+        while not self._ranks or np.isin(self._ranks[-1][own], self._ranks[-1][other]).any():
+            ranks, width = np.unique(keys, return_inverse=True)[1], 2 ** len(self._ranks)
+            self._ranks.append(ranks.astype(np.int32))
+            keys = ranks * (len(ranks) + 1)
+            keys[:-width] += ranks[width:] + 1
+
+    def _among_kept(self, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.searchsorted(self._kept, places), np.searchsorted(self._kept, starts + self._test_offset)
+
+    def _agreement(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        lengths = np.zeros(len(own), np.int64)
+        for level, ranks in reversed(list(enumerate(self._ranks))):
+            lengths += (ranks[own + lengths] == ranks[other + lengths]) * 2**level
+        return lengths
+
+    def lengths(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many symbols each of the places has in common with its own start."""
+        return self._agreement(*self._among_kept(places, starts))
+
+    def longest(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The most that each place has in common with any start: with one of its two neighbours in sorted order."""
+        own, other = self._among_kept(places, starts)
+        other = other[np.argsort(self._ranks[-1][other])]
+        after = np.searchsorted(self._ranks[-1][other], self._ranks[-1][own])
+        return np.maximum(*(self._agreement(own, other.take(at, mode="clip")) for at in (after - 1, after)))

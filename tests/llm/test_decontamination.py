@@ -1,14 +1,19 @@
 import hashlib
 import random
+import time
+import tracemalloc
 from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotstar.llm.decontamination import find_contamination
+from slotstar.llm import benchmark_blocks, decontamination
+from slotstar.llm.benchmark_blocks import StoredBenchmark
+from slotstar.llm.decontamination import find_contamination, locate_matches
 from slotstar.llm.queries import contamination_report
 from slotstar.llm.suffix_array import SuffixArray
 from slotstar.llm.tables import BENCHMARK
@@ -16,6 +21,12 @@ from slotstar.sources.inline import inline_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, folded_words, prose, with_extra_columns
 from tests.support import assert_same_rows, physical_plan, read_rows
 
+FINDINGS = ("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def listed(item_ids):
+    return len(item_ids), hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
 
 def brute_force(texts, items):
     """Look every run of words up among the items' windows."""
@@ -32,7 +43,7 @@ def brute_force(texts, items):
                 if holders := windows.get(tuple(words[at : at + width])):
                     hit |= set(range(at, at + width))
                     quoted |= holders
-        yield doc_id, len(words), len(hit), sorted(map(str, quoted - {None})), bool(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), len(hit), *listed(quoted - {None}), bool(hit) and 20 * len(hit) >= len(words)
 
 
 @settings(database=None, deadline=None)
@@ -55,35 +66,69 @@ def test_hits_match_brute_force_however_the_shards_fall(spark, shard_bytes):
     ]
     benchmark = inline_table(spark, items, BENCHMARK.schema)
     found = find_contamination(documents(spark, enumerate(texts)), benchmark, shard_bytes=shard_bytes)
-    names = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
-    assert_same_rows(found.select(*names), brute_force(enumerate(texts), items))
+    assert_same_rows(found.select(*FINDINGS), brute_force(enumerate(texts), items))
 
 
 def test_every_longest_match_is_located(spark):
     rng = random.Random(4)
     texts, items = ([rng.choices("ab", k=length) for length in lengths] for lengths in ([60] * 8, [25] * 4))
     texts.append(["a"] * 60)
-    items.append(["a"] * 25)
+    items += [["a"] * 25, [*"abb"], [*"abbab"]]
     benchmark = inline_table(spark, enumerate(map(" ".join, items)), BENCHMARK.schema)
-    found = by_id(find_contamination(documents(spark, enumerate(map(" ".join, texts))), benchmark, window=6))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found, matches = by_id(find_contamination(docs, benchmark, window=6)), locate_matches(docs, benchmark, 6).collect()
     for doc_id, words in enumerate(texts):
         expected = []
         for start, (item_id, item), item_start in product(range(60), enumerate(items), range(25)):
             length = [*map(str.__eq__, words[start:], item[item_start:]), False].index(False)
-            if length >= 6 and not (start and item_start and words[start - 1] == item[item_start - 1]):
+            if length >= min(6, len(item)) and not (start and item_start and words[start - 1] == item[item_start - 1]):
                 expected.append((start, length, str(item_id), item_start))
-        assert found[doc_id].matches == sorted(expected)
+        assert sorted(match[1:] for match in matches if match.doc_id == doc_id) == sorted(expected)
+        hit = {word for start, length, *_ in expected for word in range(start, start + length)}
+        assert [word for passage in found[doc_id].passages for word in range(*passage)] == sorted(hit)
         assert found[doc_id].longest_match == max(match[1] for match in expected)
 
 
 def test_a_benchmark_of_several_blocks_is_searched_whole(spark):
     benchmark = spark.range(10_000).selectExpr("id AS item_id", "concat('question number ', id) AS text")
     docs = documents(spark, [(1, " ".join(f"question number {n}" for n in range(0, 10_000, 10)))])
-    assert len(find_contamination(docs, benchmark).first().item_ids) == 1000
+    assert find_contamination(docs, benchmark).select(*FINDINGS[3:5]).first() == listed(range(0, 10_000, 10))
+
+
+def test_an_id_that_spans_blocks_counts_once(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_blocks, "BLOCK_BYTES", 30)
+    items = [(n // 5 or None, f"item {n}") for n in range(60)]
+    texts = list(enumerate(" ".join(text for _, text in items[::step]) for step in (1, 2, 7, 99)))
+    found = find_contamination(documents(spark, texts), inline_table(spark, items, BENCHMARK.schema))
+    assert_same_rows(found.select(*FINDINGS), brute_force(texts, items))
+
+
+def examined_here(spark, texts, items):
+    """The findings of one shard, with the seconds of CPU and the peak bytes of Python and NumPy that they take."""
+    stored = StoredBenchmark.of(inline_table(spark, enumerate(items), BENCHMARK.schema), 13)
+    started = time.thread_time()
+    tracemalloc.start()
+    findings = decontamination._examine_shard(stored, pa.array(texts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return findings.to_pylist(), time.thread_time() - started, peak + findings.nbytes
+
+
+def test_an_instruction_that_all_items_and_documents_share_takes_little_memory(spark):
+    items, texts = ([f"{prose(0, 30)} {prose(first + n, 20)}" for n in range(4000)] for first in (1, 5000))
+    findings, _, peak = examined_here(spark, texts, items)
+    assert {(found["n_items"], found["items_sha256"]) for found in findings} == {listed(range(4000))}
+    assert peak < 100 * 2**20
+
+
+@pytest.mark.parametrize("quote", [prose(1, 40_000), "la " * 40_000], ids=["prose", "one_word"])
+def test_a_very_long_quote_is_matched_in_full_and_quickly(spark, quote):
+    (found,), seconds, _ = examined_here(spark, [f"before {quote} after"], [quote])
+    assert (found["longest_match"], found["passages"]) == (40_000, [{"start": 1, "end": 40_001}]) and seconds < 5
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
-    docs = with_extra_columns(documents(spark, [(None, "a quote")] * 2), "matches", "contaminated", "item_id")
+    docs = with_extra_columns(documents(spark, [(None, "a quote")] * 2), "passages", "contaminated", "item_id")
     benchmark = inline_table(spark, [(1, "A quote.")], BENCHMARK.schema)
     assert find_contamination(docs, benchmark).select("contaminated", "item_id").collect() == [(True, "extra")] * 2
     assert find_contamination(docs, benchmark.limit(0)).where("contaminated").collect() == []
@@ -92,10 +137,7 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 
 def test_the_report_matches_brute_force_without_a_shuffle(spark, larger_dir, corpus):
     items = [(row["item_id"], row["text"]) for row in read_rows(larger_dir, BENCHMARK)]
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
-        for *counts, ids, contaminated in brute_force(corpus.items(), items)
-    ]
+    expected = list(brute_force(corpus.items(), items))
     report = contamination_report(spark, larger_dir).drop("longest_match")
     assert any(row[-1] for row in expected) and "Exchange" not in physical_plan(report)
     assert_same_rows(report, expected)
