@@ -165,7 +165,7 @@ def read_warc(listing: DataFrame) -> DataFrame:
 
     The listing comes from `write_warc` or `list_files`. Files are streamed, so only a single record
     must fit in memory. Spark takes the result to be as small as the listing, so write it as a table
-    before joining it with another.
+    before joining it with another. Damage fails the job; `salvage_warc` reads past it.
     """
     paths = task_files.one_task_each(listing.select("path"))
     return paths.mapInArrow(_read_files, "path string, record_no bigint, head binary, payload binary")

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ from slotstar.llm import warc
 from slotstar.llm.content_archive import ContentArchive
 from slotstar.llm.queries import web_archive_export
 from slotstar.llm.tables import PAGES
+from slotstar.llm.warc_salvage import salvage_warc
 from slotstar.session import settings
 from slotstar.sources.inline import inline_table
+from slotstar.sources.outputs import OutputFolder
 from tests.llm.support import ODD_TEXTS, prose, with_extra_columns
 from tests.support import AS_IF_LARGE, assert_same_rows, read_rows, write_table
 
@@ -93,3 +96,25 @@ def test_a_damaged_payload_fails_the_read(spark, tmp_path):
 def test_damaged_files_are_refused(data):
     with pytest.raises(ValueError):
         list(warc.parse_records(io.BytesIO(data)))
+
+
+def test_damage_goes_to_quarantine_and_reading_resumes_at_the_next_record(spark, tmp_path):
+    # All the damage is made up for the test.
+    large, packed = record("resource", "text/plain", prose(1, 30_000).encode()), gzip.compress(FOREIGN[1], mtime=0)
+    wrong_lengths = [FOREIGN[1].replace(b"length: ", b"length: " + digits) for digits in (b"1", b"9" * 20)]
+    files = {
+        "a.warc": (bytes, [*wrong_lengths, b"junk", FOREIGN[2][:-6]]),
+        "a.warc.gz": (gzip.compress, [gzip.compress(wrong_lengths[0]), packed[:-8] + bytes(8), b"junk", packed[:-3]]),
+    }
+    sound, kept, skipped = [FOREIGN[0], large, FOREIGN[2], FOREIGN[1]], [], []
+    for name, (pack, damaged) in files.items():
+        parts = [part for pair in zip(map(pack, sound), damaged) for part in pair]
+        (tmp_path / name).write_bytes(b"".join(parts))
+        ends = list(accumulate(map(len, parts)))
+        kept += [(name, 2 * number, whole[:-4]) for number, whole in enumerate(sound)]
+        skipped += [(name, *stretch) for stretch in zip(ends[::2], ends[1::2])]
+
+    output, name = OutputFolder(spark), "substring_index(path, '/', -1)"
+    found = salvage_warc(warc.list_files(spark, str(tmp_path)), output)
+    assert_same_rows(found.selectExpr(name, "record_no", "concat(head, payload)"), kept)
+    assert_same_rows(output.read("quarantine/warc").selectExpr(name, "offset", "end"), skipped)
