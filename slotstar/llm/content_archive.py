@@ -62,7 +62,8 @@ class ContentArchive:
         """Replace the archive by these records (`record_no`, `head`, `payload`); other columns are ignored.
 
         Only payloads whose digest may repeat are shuffled, and the bytes under such a digest are
-        checked to be equal. A null payload is empty. Repeated rows stay as separate records.
+        checked to be equal. A null payload is empty, and a very long one is stored whole, as one value.
+        Repeated rows stay as separate records.
         """
         payload = F.coalesce("payload", F.lit(b""))
         number = F.col("record_no").cast("bigint")

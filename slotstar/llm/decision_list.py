@@ -90,6 +90,9 @@ def learn_rules(
 
     Learning stops at the first rule that covers fewer than `min_cover` positive examples, or that is
     right less often than `min_precision` on the examples held out for pruning.
+
+    Of thresholds with equal gain the first is taken: by feature, `<=` before `>`, and then by value.
+    Of equally good prunings the shortest is.
     """
 
     def surplus(rule: Rule) -> float:

@@ -87,7 +87,8 @@ def dedup_lines(
 
     A null or empty text is one empty line and stays as it is. A text that loses every line becomes
     empty. Rows with one `doc_id` count as one document and are all returned. Rows without a `doc_id`
-    are not counted and not changed. An empty table gives an empty table.
+    are not counted and not changed. Very long texts and lines are compared whole. An empty table gives
+    an empty table.
     """
     if min_documents < 2:
         raise ValueError("A shared line is one that at least two documents hold.")

@@ -68,7 +68,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the text statistics, `base_failed` (a fixed rule rejects), `kept`, and the `reason` for a rejection.
 
     Every row is judged alone and nothing is shuffled, so null ids and repeated rows make no
-    difference. A null or empty text is too short. An empty table gives an empty table.
+    difference. A null or empty text is too short, and a very long one is measured whole. An empty
+    table gives an empty table.
     """
     reason = F.coalesce(_fixed_reason(), first_match(rules, _features()))
     verdict = {"base_failed": _fixed_reason().isNotNull(), "kept": reason.isNull(), "reason": reason}

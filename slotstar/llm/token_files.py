@@ -126,8 +126,8 @@ def write_token_files(
 
     The manifest is written last and replaces that of an earlier run, whose files then go unlisted.
     A null or empty text gives the end id alone. Rows without a `doc_id` come first. Repeated ids are
-    all written, in the order of their texts' hashes. Other columns are ignored, and an empty table
-    gives no files.
+    all written, in the order of their texts' hashes. A very long text is encoded whole and runs on over
+    the sequences of one file. Other columns are ignored, and an empty table gives no files.
     """
     output = OutputFolder(docs.sparkSession, filesystem.qualified(docs.sparkSession, folder))
     definition = Path(tokenizer_file).read_text("utf-8")

@@ -127,7 +127,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, otherwise: str = ALLOW) -> Da
     rule's. The longest rule wins, and of two that are equally long, that with the longer host.
 
     A null URL, or one without "://", has an empty host and path. Like any URL that no rule fits, it
-    gets the verdict `otherwise`. Every row is judged alone, and an empty table gives an empty table.
+    gets the verdict `otherwise`. A very long URL keeps its whole host and path. Every row is judged
+    alone, and an empty table gives an empty table.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     located = with_fields(pages, F.struct(ascii_lower(host).alias("host"), path.alias("path")))

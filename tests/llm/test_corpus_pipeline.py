@@ -40,7 +40,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, plant
 def test_each_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, planted_dir, stage, rows_left):
     rows = [*enumerate(ODD_TEXTS, 100), *[(200, prose(1, 50_000))] * 2, (None, prose(2, 50))]
     docs = inline_table(spark, [(*row, None, None, None) for row in rows], DOCUMENTS.schema)
-    docs = with_extra_columns(docs, "kept", "n_dropped", "class_id", "contaminated", "ids", "quality")
+    docs = with_extra_columns(docs, "kept", "n_dropped", "class_id", "contaminated", "ids", "decoded", "quality")
     apply = dict(corpus_pipeline.STAGES)[stage]
     assert len(apply(spark, docs, planted_dir).collect()) == rows_left
     assert apply(spark, docs.limit(0), planted_dir).collect() == []

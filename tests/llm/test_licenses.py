@@ -76,6 +76,15 @@ def test_every_match_of_a_rule_holds_its_keyword(score, data):
         assert rule.keyword in data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" "), rule
 
 
+def test_every_rule_matches_texts_made_from_it_in_the_jvm_too(spark):
+    texts = []
+    for rule in RULES:
+        drawing = settings(max_examples=2, deadline=None, database=None, derandomize=True)
+        drawing(given(st.from_regex(rule.pattern, fullmatch=True))(lambda text: texts.append(text)))()
+    assert_like_brute_force(spark, texts, RULES)
+    assert {match[2] for text in texts for match in brute_force(text, RULES)[0]} == set(range(len(RULES)))
+
+
 def test_a_long_text_full_of_notices_is_scanned_to_its_end(spark):
     scanned = scan_licenses(documents(spark, [(1, "GNU General Public License v3. " * 20_000)]))
     assert scanned.selectExpr("size(detections)", "element_at(detections, -1).end").first() == (20_000, 100_000)

@@ -1,10 +1,12 @@
+import math
 import re
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
 
-from slotstar.llm.decision_list import first_match, learn_rules
+from slotstar.llm.decision_list import Threshold, _best_threshold, first_match, learn_rules
 from slotstar.llm.quality import judge_quality, learn_quality_rules
 from slotstar.llm.queries import quality_report
 from slotstar.llm.tables import DOCUMENTS, LABELS
@@ -45,6 +47,18 @@ def test_the_report_matches_brute_force(spark, larger_dir, corpus):
     assert not any(row.kept and row.base_failed for row in report.values())
 
 
+def test_the_best_threshold_is_the_first_of_those_with_the_highest_gain():
+    for rng in map(np.random.default_rng, range(200)):
+        features, positive = pd.DataFrame(rng.integers(0, 5, (12, 2)), columns=["a", "b"]), rng.permutation(12) < 5
+        features["twin"] = features["a"]
+        gains = {}
+        for name, above in product(features, (False, True)):
+            for threshold in (Threshold(name, above, sum(pair) / 2) for pair in pairwise(sorted(set(features[name])))):
+                covered = positive[threshold.holds(features)]
+                gains[threshold] = covered.sum() and covered.sum() * math.log2(covered.mean() / positive.mean())
+        assert _best_threshold(features, positive) == max(gains, key=gains.get)
+
+
 def test_learning_recovers_planted_conjunctions_through_label_noise(spark):
     rng = np.random.default_rng(1)
     train, test = (pd.DataFrame(rng.random((4000, 4)), columns=list("abcd")) for _ in range(2))
