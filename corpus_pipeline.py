@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept, and the input folder for its side tables.
-What a stage does with nulls, empty texts and repeated rows is stated by its operator. Columns other
-than those of `documents` are dropped, and an empty table stays empty.
+What a stage does with nulls, empty texts and repeated rows is stated by its operator. Every stage
+works on whole texts, however long. Columns other than those of `documents` are dropped, whatever
+their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
