@@ -15,7 +15,7 @@ from slotstar.sources import csv_tables, deliveries, filesystem, inference, land
 from slotstar.sources.csv_tables import USUAL_DIALECTS, Dialect
 from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes
 from slotstar.sources.inline import inline_table
-from slotstar.sources.outputs import OutputFolder
+from slotstar.sources.outputs import STAGING, OutputFolder
 
 # The export year of a file whose name holds none.
 UNNAMED_EXPORT = "delivered"
@@ -178,10 +178,14 @@ def inferred_tables_import(
 
     The files lie as for `csv_tables_import`, but their kind may be any name that starts with a letter or
     digit. Files of one kind are appended by column name, each split at its own separator. A kind
-    without any well-formed record gives no table.
+    without any well-formed record gives no table. As the files name the tables, none is ever replaced.
     """
     output = _output_folder(spark, input_dir, output_dir)
     files, kinds = _csv_files(spark, input_dir)
+    kinds = [kind for kind in kinds if kind[:1].isalnum() and "/" not in kind]
+    for name in (name for kind in kinds for name in (f"{kind}.parquet", f"quarantine/{kind}", f"{STAGING}/{kind}")):
+        if filesystem.exists(spark, output.path(name)):
+            raise ValueError(f"{output.path(name)} already exists; import into a new folder.")
     usual = {table.name: dialect for table, dialect in USUAL_DIALECTS.items()}
 
     def load(kind: str) -> list[tuple]:
@@ -196,5 +200,5 @@ def inferred_tables_import(
             output.save(f"{kind}.parquet", rows)
         return [(kind, *column) for column in columns]
 
-    loaded = map_concurrently(spark, load, (kind for kind in kinds if kind[:1].isalnum() and "/" not in kind))
+    loaded = map_concurrently(spark, load, kinds)
     return inline_table(spark, (column for columns in loaded for column in columns), _COLUMN_SCHEMA)

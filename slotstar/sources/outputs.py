@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from slotstar.session import map_concurrently, scratch_path
 from slotstar.sources import filesystem
 
+STAGING = "_staging"
+
 # Reader and writer options per format. Those for CSV keep outer spaces, quotes and line breaks,
 # and tell empty text from null.
 _FORMAT_OPTIONS = {
@@ -62,7 +64,7 @@ class OutputFolder:
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save a working table, at a fixed place that the next run overwrites."""
-        return self.save(f"_staging/{name}", rows, partition_by)
+        return self.save(f"{STAGING}/{name}", rows, partition_by)
 
     def save_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Save tables that do not depend on each other, at the same time."""

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from slotstar.jobs.imports import csv_tables_import, inferred_tables_import
 from slotstar.sources.cutting import ReadSizes
 from slotstar.sources.outputs import OutputFolder
@@ -41,6 +43,8 @@ def test_the_last_of_many_values_still_decides_the_type(spark, tmp_path):
     text = "\n".join(["n,m", *(f"{n},{n}" for n in range(20_000)), "0.5,x"])
     listed, _ = import_files(spark, tmp_path, {"counts/a": text}, sizes=ReadSizes(range_bytes=30_000))
     assert rows_of(listed) == [("counts", "m", "string", 2, 20_001, 0), ("counts", "n", "double", 1, 20_001, 0)]
+    with pytest.raises(ValueError, match="already exists"):
+        import_files(spark, tmp_path, {})
 
 
 def test_files_are_appended_by_name_and_repeated_or_empty_names_are_told_apart(spark, tmp_path):
