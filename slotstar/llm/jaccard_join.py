@@ -11,7 +11,8 @@
 
 No pair of documents is ever a row, and a crowded node is spread over as many tiles as it needs. Work is
 quadratic only in the documents of a crowd that are neither copies nor close to its centre, and yet
-have so little text of their own that the crowd's common shingles alone could reach the threshold.
+have so little text of their own (under a ninth, at a threshold of 0.8) that the crowd's common shingles
+alone could link two of them.
 """
 
 from functools import partial, reduce
@@ -68,6 +69,9 @@ def _split_crowds(
 
     All documents that share any node with such a crowd gain their rare shingles as paths too. So each
     link that the tries would find still has both its documents below one node, at every depth.
+
+    A path that can link its document only to smaller ones is not `active`. Such a path meets no other
+    like it, and only those active ones whose `size` is within its `reach`.
     """
     entries = paths.select("doc_id", _node(forest.shallowest))
 
@@ -76,25 +80,36 @@ def _split_crowds(
 
     crowd = pin(below(entries.groupBy("node").count().where(F.col("count") > block_size)))
     if crowd.isEmpty():
-        return paths
+        return paths.selectExpr("*", "true AS active", "bigint(NULL) AS size", "bigint(NULL) AS reach")
     around = below(entries.join(crowd, "doc_id").select("node").distinct()).join(representatives, "doc_id")
     compared = _with_texts(pin(around.select("doc_id", "text_key", "size")), texts)
     prefixes = pin(rare_prefixes(compared, forest, block_size))
 
-    staying = paths.join(prefixes.where("distinctive").join(crowd, "doc_id"), "doc_id", "anti")
-    shingles = prefixes.select("doc_id", F.explode("shared").alias("shingle"))
-    return pin(_narrowed(staying.unionByName(shingles.select("doc_id", F.unhex(F.hex("shingle")).alias("path")))))
+    roles = prefixes.drop("shared", "reaches").join(crowd.withColumn("crowded", F.lit(True)), "doc_id", "left")
+    staying = paths.join(roles, "doc_id", "left").where("(crowded AND distinctive) IS NOT TRUE")
+    staying = staying.selectExpr("doc_id", "path", "(crowded AND reach < size) IS NOT TRUE AS active", "size", "reach")
+    shingles = prefixes.select("doc_id", "size", F.inline(F.arrays_zip("shared", "reaches")).alias("shingle", "reach"))
+    rare = shingles.selectExpr("doc_id", "unhex(hex(shingle)) AS path", "reach >= size AS active", "size", "reach")
+    return pin(_narrowed(staying.unionByName(rare)))
 
 
 def _house(paths: DataFrame, representatives: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     """The representatives that share a node, each with the `load` that it puts on a block and its `home`.
 
     The home is the lowest hash of any id that it shares a node with, so neighbours mostly have the same.
+    Documents without an active path there get a home of their own, lest their blocks face each other.
     """
-    entries = paths.select("doc_id", _node(forest.shallowest))
-    nodes = entries.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("home"), F.count("*").alias("entries"))
-    homes = null_safe_join(entries, nodes.where("entries > 1"), ["node"], "inner")
-    housed = homes.groupBy("doc_id").agg(F.min("home").alias("home")).join(representatives, "doc_id")
+    entries = paths.select("doc_id", _node(forest.shallowest), "active", "size", "reach")
+    nodes = entries.groupBy("node").agg(
+        F.expr("min(xxhash64(doc_id)) FILTER (WHERE active) AS home"),
+        F.expr("count_if(active) AS actives"),
+        F.expr("min(size) FILTER (WHERE active) AS smallest"),
+        F.expr("max(reach) FILTER (WHERE NOT active) AS furthest"),
+    )
+    shared = null_safe_join(entries, nodes.where("actives > 1 OR smallest <= furthest"), ["node"], "inner")
+    homes = shared.where("if(active, actives > 1 OR size <= furthest, smallest <= reach)").groupBy("doc_id")
+    home = F.expr("coalesce(min(home) FILTER (WHERE active), xxhash64(min(home))) AS home")
+    housed = homes.agg(home).join(representatives, "doc_id")
     load = F.greatest("size", F.lit(_SHINGLES_PER_BLOCK // block_size)).alias("load")
     return pin(housed.select("doc_id", "text_key", "copies", "home", load, F.lit(False).alias("in_core")))
 
@@ -133,11 +148,13 @@ def _core_links(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(blocks: DataFrame, block_paths: DataFrame, depth: int) -> DataFrame:
-    """Each block outside the cores alone, and every two blocks of different groups that share a node at `depth`."""
-    nodes = block_paths.select(_node(depth), "group", "block").distinct()
-    opposite = nodes.toDF("node", "other_group", "other")
-    facing = nodes.join(opposite.drop("other").distinct(), "node").where("group < other_group")
-    pairs = facing.join(opposite, ["node", "other_group"]).select("block", "other").distinct()
+    """Each block outside the cores alone, and every two blocks of different groups that meet in a node at `depth`."""
+    nodes = block_paths.select(_node(depth), "group", "active", "block").distinct()
+    opposite = nodes.toDF("node", "other_group", "other_active", "other")
+    facing = nodes.where("active").join(opposite.drop("other").distinct(), "node")
+    facing = facing.where("if(other_active, group < other_group, group <> other_group)")
+    pairs = facing.join(opposite, ["node", "other_group", "other_active"])
+    pairs = pairs.selectExpr("least(block, other) AS block", "greatest(block, other) AS other").distinct()
     both = pairs.join(blocks, "block").join(blocks.selectExpr("block AS other", "members AS others"), "other")
     across = both.select(F.concat("members", "others").alias("members"), F.size("members").alias("split"))
     return blocks.where("NOT in_core").select("members", F.lit(0).alias("split")).unionByName(across)
@@ -153,7 +170,7 @@ def _find_links(placed: DataFrame, paths: DataFrame, forest: Forest) -> DataFram
     """Shorten the matched prefix until the recall suffices. No pair is verified at two depths."""
     members = F.collect_list(F.struct("doc_id", "copies", "text")).alias("members")
     blocks = pin(placed.groupBy("block", "in_core").agg(members))
-    block_paths = pin(paths.join(placed, "doc_id").select("group", "block", "path").distinct())
+    block_paths = pin(paths.join(placed, "doc_id").select("group", "block", "path", "active").distinct())
 
     passes, depths = [], range(forest.height, forest.height + 1)
     while depths:
@@ -202,8 +219,9 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_size: int = 2
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
     text shorter than a shingle matches those with the same words, and one without words matches only
-    equal texts; null counts as empty. Rows with one `doc_id` are one document, whose text is the one
-    that hashes lowest. Rows without a `doc_id` are left out. An empty table gives an empty table.
+    equal texts; null counts as empty. A very long text is compared whole, in a block of its own. Rows
+    with one `doc_id` are one document, whose text is the one that hashes lowest. Rows without a
+    `doc_id` are left out. An empty table gives an empty table.
     """
     return _classify(docs, forest, block_size, count_links=True).select("doc_id", "class_id", "n_links")
 

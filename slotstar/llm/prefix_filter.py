@@ -3,13 +3,18 @@
 Put all shingles in one order, rarest first. A set of n shingles shares at least t * n of them with any set
 that is t similar to it, so the first shingle that the two share is among the first n - t * n + 1 of each.
 A document whose prefix of that length is rare throughout can only be linked to the few that hold a part of it.
+
+Sizes tell more (Xiao, Wang, Lin and Yu, WWW 2008). Sets of n and m shingles must share t * (n + m) / (1 + t).
+If the first shingle that they share leaves the first set only r, itself included, then m is at most that
+shingle's *reach*, r * (1 + t) / t - n. So two sets cannot first meet where both their reaches fall short of
+their own sizes. For most pages of one template, that holds of every shingle that is not theirs alone.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotstar.llm.batches import lists_of, text_function
@@ -17,6 +22,9 @@ from slotstar.llm.lsh_forest import Forest
 from slotstar.llm.minhash import ShingleSets
 from slotstar.operators.numbering import first_rows
 
+# Keeps a reach that is exactly whole from being rounded down below itself.
+_ROUNDING = 1e-6
+
 
 def _shingles(width: int, texts: pa.Array) -> pa.Array:
     sets = ShingleSets.of(texts, width)
@@ -40,8 +48,8 @@ def rare_prefixes(docs: DataFrame, forest: Forest, max_holders: int) -> DataFram
 
     A shingle is rare if at most `max_holders` of the documents hold it. `shared` lists the rare shingles
     of the prefix that another document holds too, and a document is `distinctive` if its whole prefix is
-    rare. If one of two linked documents is distinctive, their lists meet. Documents without any rare
-    shingle are left out.
+    rare. `reaches` are those of the listed shingles, and `reach` is that of the first common one. The lists
+    of two linked documents meet if one is distinctive, or has a `reach` below the other's `size`.
     """
     ranked = F.when(F.col("holders") > 1, F.struct("holders", "shingle"))
     own = F.count_if(F.col("holders") == 1).alias("private"), F.sort_array(F.collect_list(ranked)).alias("ranked")
@@ -49,6 +57,12 @@ def rare_prefixes(docs: DataFrame, forest: Forest, max_holders: int) -> DataFram
 
     prefix_length = F.col("size") - F.floor(F.col("size") * forest.threshold) + 1
     room = F.greatest(prefix_length - F.col("private"), F.lit(0)).cast("int")
-    shared, distinctive = F.slice("ranked.shingle", 1, room), F.size("ranked") >= room
-    sized = rare.join(docs.select("doc_id", "size"), "doc_id")
-    return sized.select("doc_id", shared.alias("shared"), distinctive.alias("distinctive"))
+    shared, distinctive = F.slice("ranked.shingle", 1, room), F.coalesce(F.array_size("ranked") >= room, F.lit(False))
+
+    def reach_after(passed: Column) -> Column:
+        return F.floor((F.col("size") - passed) * (1 + 1 / forest.threshold) + _ROUNDING) - F.col("size")
+
+    reaches = F.transform(shared, lambda _, place: reach_after(F.col("private") + place))
+    reach = reach_after(F.coalesce(F.col("private") + F.array_size("ranked"), F.lit(0)))
+    described = {"shared": shared, "distinctive": distinctive, "reaches": reaches, "reach": reach}
+    return docs.select("doc_id", "size").join(rare, "doc_id", "left").withColumns(described).drop("private", "ranked")

@@ -51,6 +51,7 @@ def texts():
         *(f"{prose(4, 70)} {prose(100 + n, 30)}" for n in range(60)),
         *(f"{prose(4, 70)} {prose(100 + n, length)}" for n in range(4) for length in (5, 10, 11, 17, 29, 54, 55)),
         prose(4, 70),
+        *(f"{prose(7, rng.randint(150, 170))} {prose(200 + n // 3, rng.randint(0, 45))}" for n in range(90)),
         *[prose(5, 30), prose(5, 30).upper().replace("É", "é") + "!"] * 20,
         *(edited(prose(6, 30_000), rng, 100) for _ in range(2)),
     ]
@@ -79,7 +80,8 @@ def test_a_tight_crowd_is_counted_exactly_without_comparing_its_pairs(spark):
     assert jaccard_join(crowd, NoPairs()).groupBy("class_id", "n_links").count().collect() == [(0, 4999, 5000)]
 
 
-def test_a_shared_template_does_not_make_its_documents_candidates(spark):
+def counting_forest(spark):
+    """A forest, and the number of texts that it is sent to verify."""
     verified = spark.sparkContext.accumulator(0)
 
     class Counting(Forest):
@@ -88,10 +90,24 @@ def test_a_shared_template_does_not_make_its_documents_candidates(spark):
                 verified.add(len(batch["members"].flatten()))
                 yield from Forest.verify(self, depths, [batch])
 
+    return Counting(), verified
+
+
+@pytest.mark.parametrize("with_template", [False, True], ids=["pages_alone", "with_the_bare_template"])
+def test_pages_that_are_mostly_template_are_not_compared_with_each_other(spark, with_template):
+    forest, verified = counting_forest(spark)
+    pages = [f"{prose(0, 170)} {prose(1 + n, 30)}" for n in range(6000)] + [prose(0, 170)] * with_template
+    expected = [(n, 0, 1 if n < 6000 else 6000) if with_template else (n, n, 0) for n in range(len(pages))]
+    assert_same_rows(jaccard_join(documents(spark, enumerate(pages)), forest), expected)
+    assert verified.value <= 5 * len(pages) * with_template
+
+
+def test_a_shared_template_does_not_make_its_documents_candidates(spark):
+    forest, verified = counting_forest(spark)
     # Every tenth page has a near copy; all others share only the template.
     pages = [f"{prose(0, 70)} {prose(1 + n - (n % 10 == 1), 30)} {n}" for n in range(4000)]
     expected = [(n, n - (n % 10 == 1), int(n % 10 < 2)) for n in range(4000)]
-    assert_same_rows(jaccard_join(documents(spark, enumerate(pages)), Counting()), expected)
+    assert_same_rows(jaccard_join(documents(spark, enumerate(pages)), forest), expected)
     assert verified.value < len(pages)
 
 
