@@ -39,14 +39,14 @@ def stratified_split(
 
     A stratum of n rows gets exactly ceil(train_share * n) training rows: those with the lowest
     lottery numbers. Only that cut-off is searched for, so the rows are never sorted or shuffled.
+    It lies within about sqrt(n) rows of where it is expected, which halves the number of scans.
     `row_id` must be a unique integer, and the strata (text) must be few.
     """
     numbers = {name: lottery_number(row_id, seed, name) for name in names}
     lotteries = {name: F.concat_ws("/", F.lit(str(place)), stratum) for place, name in enumerate(names)}
     tickets = [F.struct(lotteries[name].alias("lottery"), numbers[name].alias("number")) for name in names]
-    selections = select_positions(
-        rows.select(F.inline(F.array(*tickets))), "lottery", "number", lambda size: [math.ceil(train_share * size)]
-    )
+    drawn, expected = rows.select(F.inline(F.array(*tickets))), float(train_share * 2**64 - 2**63)
+    selections = select_positions(drawn, "lottery", "number", lambda size: [math.ceil(train_share * size)], expected)
     entries = [(lottery, *selection.values.values()) for lottery, selection in selections.items()]
     cutoffs = F.create_map(*map(F.lit, itertools.chain(*entries))).cast("map<string,bigint>")
     in_training = {name: numbers[name] <= F.try_element_at(cutoffs, lotteries[name]) for name in names}

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The first pass knows no range, so it bins by magnitude: this many bins per factor of e.
+# The first pass knows no range, so it bins by distance from a guess: this many bins per factor of e.
 _BINS_PER_MAGNITUDE = 128
 _BINS_PER_SPLIT = 4096
 
@@ -44,7 +44,7 @@ def _histograms(binned: DataFrame) -> dict[Hashable, list[tuple]]:
     """Per `parent`, the (low, high, size) of its non-empty bins in ascending order."""
     histograms = defaultdict(list)
     counted = binned.groupBy("parent", "bin").agg(F.min("value"), F.max("value"), F.count("*"))
-    for parent, _, *extent in counted.collect():
+    for parent, _, *extent in zip(*counted.toArrow().to_pydict().values()):
         histograms[parent].append(tuple(extent))
     return {parent: sorted(bins) for parent, bins in histograms.items()}
 
@@ -75,15 +75,17 @@ def _split(values: DataFrame, parents: Sequence[_Bin]) -> dict[_Bin, list[tuple]
 
 
 def select_positions(
-    rows: DataFrame, group: str, value: str, positions: Callable[[int], Iterable[int]]
+    rows: DataFrame, group: str, value: str, positions: Callable[[int], Iterable[int]], guess: float = 0.0
 ) -> dict[Hashable, Selection]:
     """For each group, the values at chosen places of its ascending order, counted from 1.
 
     `positions` maps a group's size to the places wanted. Groups may be of any size but must be few,
     since their bin counts are collected. Values must be finite numbers, and `rows` deterministic.
+    The nearer the wanted values are to the `guess`, the fewer passes it takes.
     """
     values = rows.select(F.col(group).alias("group"), F.col(value).alias("value"))
-    magnitude = f"signum(value) * floor(log1p(abs(double(value))) * {_BINS_PER_MAGNITUDE})"
+    distance = f"double(value) - {guess!r}D"
+    magnitude = f"signum({distance}) * floor(log1p(abs({distance})) * {_BINS_PER_MAGNITUDE})"
     histograms = _histograms(values.selectExpr("`group` AS parent", f"{magnitude} AS bin", "value"))
     found = {key: Selection(sum(size for _, _, size in bins), {}) for key, bins in histograms.items()}
     searches = [
