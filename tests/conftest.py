@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from slotstar.session import build_session
-from slotstar.sources.tables import ALL_TABLES
+from slotstar.sources.tables import ALL_TABLES, CSV_FILES
 from tests import odd_data
 from tests.support import write_table
 
@@ -57,7 +57,7 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for table in ALL_TABLES:
+    for table in (*ALL_TABLES, CSV_FILES):
         write_table(folder, table, [])
     return str(folder)
 
