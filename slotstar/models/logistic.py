@@ -193,7 +193,7 @@ def fit_samples(
     levels = {f: [term.removeprefix(own) for term in found if term.startswith(own)] for f, own in prefixes.items()}
     names = [INTERCEPT, *(term_name(factor, level) for factor in factors for level in levels[factor])]
     places = {name: place for place, name in enumerate(names)}
-    observed = observed.assign(**{side: observed[side].map(places).astype(int) for side in "ij"})
+    observed = observed.assign(**{side: np.array([places[term] for term in observed[side]], int) for side in "ij"})
     numbers = constant(places, "map<string,int>")
     coded = pin(named.withColumn("terms", F.transform("terms", lambda term: numbers[term])))
 

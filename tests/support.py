@@ -121,3 +121,11 @@ def plans_run_by(job: Callable[[], DataFrame]) -> str:
 
 # Makes small inputs take the paths of large ones: no broadcasts, and no merging of small partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# Makes a few thousand rows of one key count as skew.
+AS_IF_SKEWED = {
+    **AS_IF_LARGE,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}

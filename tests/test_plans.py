@@ -15,18 +15,10 @@ from slotstar.plans import sales, students
 from slotstar.session import settings
 from slotstar.timetable import dimensions, teachers
 from slotstar.warehouse import store
-from tests.support import AS_IF_LARGE, physical_plan, plans_run_by
+from tests.support import AS_IF_LARGE, AS_IF_SKEWED, physical_plan, plans_run_by
 
 BATCH_QUERIES = [name for name in catalog.queries() if not name.startswith("stream_")]
 
-# Makes a few thousand rows of one key count as skew.
-AS_IF_SKEWED = {
-    **AS_IF_LARGE,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
 
 def final_plan_of(rows) -> str:
     rows.collect()
