@@ -84,7 +84,7 @@ def _revealing(profiles: DataFrame, policy: Policy) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `term` or class that reveals too much, with its highest `disclosure` (up to 1) and its `replacement`."""
-    return _revealing(_profiles(docs, policy), policy).select("term", "disclosure", "replacement")
+    return _revealing(_profiles(docs, policy), policy).where("term <> ''").select("term", "disclosure", "replacement")
 
 
 def _replacements_by_row(profiles: DataFrame, revealing: DataFrame) -> DataFrame:
