@@ -1,8 +1,8 @@
 """Finding the records in a stretch of a delimited text file, in linear time and bounded memory.
 
 A quote opens a field only at the field's start, and only if the next quote that is not doubled stands at
-a field's end. Any other quote is an ordinary character. So a stray quote hides no line break: it spoils
-at most its own record, and the next line is read as if nothing had happened.
+a field's end. Any other quote is an ordinary character and hides no line break. So a stray quote spoils
+only its own record, unless the next quote happens to stand where it would close a field.
 
 Where a record ends depends on nothing but its own first `max_record_bytes`. Whoever knows where one
 record starts can therefore read on from there, and finds the same records as a reader of the whole file.
