@@ -1,8 +1,9 @@
 """Removing lines that many documents share, such as menus, footers and notices.
 
 Two Bloom filters, of the line hashes seen once and seen twice, single out the suspected repeats.
-Only their text is shuffled, to be counted exactly and to choose the document that keeps each of
-them. Only the documents that lose a line are shuffled to be rewritten.
+These are counted by hash first. Only the text of those that may be frequent enough is shuffled, to be
+counted exactly and to choose the document that keeps each of them. Only the documents that lose a
+line are shuffled to be rewritten.
 """
 
 from functools import partial
@@ -57,6 +58,13 @@ def _without_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
     return pa.array(rewritten, _REWRITTEN)
 
 
+def _possibly_shared(suspects: DataFrame, min_documents: int) -> DataFrame:
+    """The suspects without most of those that are too rare. A count by hash can only be too high."""
+    hashed = pin(suspects).withColumn("hash", F.xxhash64("key"))
+    frequent = hashed.groupBy("hash").count().where(F.col("count") >= min_documents)
+    return hashed.where(may_be_in(frequent, "hash")).drop("hash")
+
+
 def _losses(docs: DataFrame, min_length: int, min_documents: int, newest_first: bool, filter_bytes: int) -> DataFrame:
     """Each `doc_id` that loses lines, with their keys. The list is never longer than the document itself."""
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -64,7 +72,8 @@ def _losses(docs: DataFrame, min_length: int, min_documents: int, newest_first:
     twice_seen = seen_filter(named.select(F.explode(hashes("text"))), twice=True, max_bytes=filter_bytes)
 
     suspected = text_function(partial(_suspected_keys, min_length, twice_seen), "array<string>")
-    suspects = pin(named.select("doc_id", F.explode(suspected("text")).alias("key")).distinct())
+    repeats = named.select("doc_id", F.explode(suspected("text")).alias("key"))
+    suspects = pin(_possibly_shared(repeats, min_documents).distinct())
     first = F.max("doc_id") if newest_first else F.min("doc_id")
     confirmed = suspects.groupBy("key").agg(first.alias("keeper"), F.count("*").alias("holders"))
     shared = null_safe_join(suspects, confirmed.where(F.col("holders") >= min_documents), ["key"], "inner")

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from slotstar.llm.line_dedup import dedup_lines
+from slotstar.llm.line_dedup import _possibly_shared, dedup_lines
 from slotstar.llm.queries import shared_line_report
 from slotstar.session import settings
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, with_extra_columns
@@ -51,6 +51,13 @@ def test_the_smallest_id_can_keep_the_line(spark, rows):
     assert_same_rows(dedup_lines(documents(spark, rows), newest_first=False), brute_force(rows, min))
 
 
+def test_lines_with_too_few_holders_are_screened_out_before_their_text_is_shuffled(spark):
+    suspects = spark.range(9000).selectExpr("id AS doc_id", "if(id < 1000, -1 - id div 5, id div 4) || '' AS key")
+    passed = _possibly_shared(suspects, 5).selectExpr("count_if(doc_id < 1000)", "count_if(doc_id >= 1000)")
+    in_five, in_four = passed.first()
+    assert in_five == 1000 and in_four < 800
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = with_extra_columns(documents(spark, enumerate([FOOTER] * 5)), "n_lines", "_lost", "key")
     found = dedup_lines(docs).select("n_lines", "n_dropped", "_lost", "key")
