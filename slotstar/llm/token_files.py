@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from slotstar.llm.batches import PIECE_BYTES, cut_bytes, lists_of, pieces
 from slotstar.llm.bulk_tokenizer import BulkTokenizer, can_cut_texts
 from slotstar.llm.columns import or_empty
+from slotstar.llm.sized_ranges import sort_into_ranges
 from slotstar.sources import filesystem, task_files
 from slotstar.sources.outputs import OutputFolder
 
@@ -124,6 +125,7 @@ def write_token_files(
 ) -> DataFrame:
     """Write the documents' ids below `folder` and return the manifest, which has one row per file.
 
+    A file's texts exceed `text_bytes_per_file` by at most its last document and any repeats of that row.
     The manifest is written last and replaces that of an earlier run, whose files then go unlisted.
     A null or empty text gives the end id alone. Rows without a `doc_id` come first. Repeated ids are
     all written, in the order of their texts' hashes. A very long text is encoded whole and runs on over
@@ -136,9 +138,8 @@ def write_token_files(
     writer = _FileWriter(output.root, definition, can_cut_texts(definition), end_id, id_type, sequence_length)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(math.ceil(text_bytes / text_bytes_per_file), *order).sortWithinPartitions(*order)
+    order, size = F.struct("doc_id", F.xxhash64("text").alias("hash")), F.octet_length("text").cast("bigint") + 1
+    ordered = sort_into_ranges(texts, order, size, text_bytes_per_file)
 
     so_far = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = {f"first_{unit}": F.sum(f"n_{unit}s").over(so_far) - F.col(f"n_{unit}s") for unit in ("token", "sequence")}
