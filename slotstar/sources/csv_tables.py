@@ -56,7 +56,7 @@ def headed_runs(files: DataFrame, kind: str, dialect: Dialect, sizes: ReadSizes
 def split_runs(runs: DataFrame, dialect: Dialect, *kept: str) -> DataFrame:
     """Each `record` of `headed_runs` with its `file_name`, its `fields`, any `reason` to reject it, and `kept`."""
     widths = runs.withColumn("width", F.size("names"))
-    records = widths.select("file_name", "separator", "too_long", "width", *kept, F.explode("records").alias("record"))
+    records = widths.select("file_name", "separator", "fault", "width", *kept, F.explode("records").alias("record"))
     fields = field_texts(F.col("record"), dialect.separators, dialect.missing_values)
     split = records.withColumn("fields", evaluated_once(fields))
     return split.withColumn("reason", evaluated_once(malformation(dialect.separators, F.col("width"))))

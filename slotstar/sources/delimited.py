@@ -76,7 +76,7 @@ def malformation(separators: Sequence[str], width: Column | int) -> Column:
         return matches(record, f"{one_field}(?:{re.escape(separator)}{one_field})*+")
 
     return (
-        F.when(F.col("too_long"), "record_too_long")
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(record.contains('"') & ~_by_separator(separators, is_well_quoted), "stray_quote")
         .when(F.size("fields") != width, "wrong_field_count")
     )
@@ -130,6 +130,7 @@ def audit_files(files: DataFrame, layouts: Sequence[DelimitedFormat], sizes: Rea
     """Size and record counts of each file, and the first file with the same bytes if it is a copy.
 
     Files are compared by the SHA-256 digests of their ranges, so their bytes are never shuffled.
+    A compressed file is measured and compared by its text. A damaged one counts as one rejected record.
     """
     reason = F.when(F.col("record").isNotNull(), _by_kind(layouts, _rejection))
     verdicts = _split(files, layouts, sizes, with_digests=True).withColumn("reason", reason)

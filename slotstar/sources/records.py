@@ -6,12 +6,15 @@ file that has several ranges takes three steps, none of which moves any text:
 1. Each range but the last counts its records, for either parity of the quotes before it.
 2. Those counts are chained per file, which tells each range where its first record lies and its number.
 3. Each range reads the records that begin in it.
+
+A compressed file is first unpacked, and then read like any other.
 """
 
 import hashlib
 import math
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from slotstar.session import shuffle_width
-from slotstar.sources import task_files
+from slotstar.sources import task_files, unpacking
 from slotstar.sources.cutting import DEFAULT_SIZES, ReadSizes, Syntax, TextFile
 
 DIGEST_WORDS = 4
@@ -33,7 +36,8 @@ _ROWS_PER_BATCH = 10_000
 _OPENING_BYTES = 2**20
 
 _FILE = {"file_name": pa.string(), "kind": pa.string()}
-_RANGE = {**_FILE, "path": pa.string(), **dict.fromkeys(("size_bytes", "start", "end"), pa.int64())}
+_STORED = {**_FILE, "path": pa.string(), "damage": pa.string()}
+_RANGE = {**_STORED, **dict.fromkeys(("size_bytes", "start", "end"), pa.int64())}
 _COUNTED = pa.schema({**_RANGE, "outcomes": pa.map_(pa.int64(), pa.list_(pa.int64()))})
 _PLACED = pa.schema({**_RANGE, "entry": pa.int64(), "first_no": pa.int64()})
 _RUN = pa.schema(
@@ -43,7 +47,7 @@ _RUN = pa.schema(
         "header": pa.string(),
         "first_no": pa.int64(),
         "records": pa.list_(pa.string()),
-        "too_long": pa.bool_(),
+        "fault": pa.string(),
         "size_bytes": pa.int64(),
         "digest": pa.list_(pa.int64()),
     }
@@ -75,16 +79,25 @@ class RecordReader:
     def _open(self, source: pa.NativeFile, kind: str) -> TextFile:
         return TextFile(source, self.syntaxes[kind], self.sizes)
 
-    def _cut(self, text: TextFile, part: dict) -> Iterator[dict]:
-        file, encoding = {name: part[name] for name in _FILE}, self.syntaxes[part["kind"]].encoding
-        layout = {**file, "separator": text.separator, "header": text.header.decode(encoding, "replace")}
+    def _record_runs(self, text: TextFile, part: dict) -> Iterator[dict]:
+        encoding = self.syntaxes[part["kind"]].encoding
+        layout = {"separator": text.separator, "header": text.header.decode(encoding, "replace")}
         entry = part["entry"] if "entry" in part else next(text.entries(part["start"], part["end"]))
         first_no = part.get("first_no", 1)
         for run in text.runs(entry, part["end"]):
             records = [record.decode(encoding, "replace") for record in run.records]
-            yield {**layout, "first_no": first_no, "records": records, "too_long": run.too_long}
+            fault = "record_too_long" if run.too_long else None
+            yield {**layout, "first_no": first_no, "records": records, "fault": fault}
             first_no += len(records)
 
+    def _cut(self, text: TextFile, part: dict) -> Iterator[dict]:
+        file = {name: part[name] for name in _FILE}
+        if not part["damage"]:
+            yield from ({**file, **run} for run in self._record_runs(text, part))
+        elif part["start"] == 0:
+            notice = {"first_no": 1, "records": [part["damage"]], "fault": "damaged_archive"}
+            yield {**file, "separator": text.separator, "header": "", **notice}
+
         for start in range(part["start"], max(part["end"], 1), self.sizes.range_bytes) if self.with_digests else ():
             end, digest = min(start + self.sizes.range_bytes, text.size), hashlib.sha256(start.to_bytes(8))
             for block in text.blocks(start, end):
@@ -141,20 +154,24 @@ class RecordReader:
 
     def _runs_of_held(self, files: DataFrame) -> DataFrame:
         """A file that is one value of a table is cut where it is scanned, and its runs are dealt out."""
+        folder = unpacking.new_folder(files.sparkSession)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file_name, kind, source in task_files.open_landed(batches):
-                whole = {"file_name": file_name, "kind": kind, "start": 0, "end": source.size()}
-                yield from _batches(self._cut(self._open(source, kind), whole), _RUN, 1)
+                size, path, damage = unpacking.unpack(file_name, source, folder)
+                whole = {"file_name": file_name, "kind": kind, "damage": damage, "start": 0, "end": size}
+                with task_files.open_file(path) if path else nullcontext(source) as content:
+                    yield from _batches(self._cut(self._open(content, kind), whole), _RUN, 1)
 
         return files.mapInArrow(read, from_arrow_schema(_RUN)).repartition("file_name", "first_no")
 
     def runs(self, files: DataFrame) -> DataFrame:
         """Rows with a file's `separator` and `header` and a run of the `records` after that, from number `first_no`.
 
-        A run that is `too_long` is the excerpt of one record. `with_digests`, each range of every file gives
-        one more row, with only its `size_bytes` and the SHA-256 `digest` of its offset and bytes.
+        A run with a `fault` holds the excerpt of a record that is too long, or what is wrong with a compressed
+        file. `with_digests`, each range of every file's unpacked text gives one more row, with only its
+        `size_bytes` and the SHA-256 `digest` of its offset and bytes.
         """
         known = files.where(files["kind"].isin(list(self.syntaxes)))
         stored, runs = known.where("path IS NOT NULL"), self._runs_of_held(known.where("file_bytes IS NOT NULL"))
-        return runs if stored.isEmpty() else self._runs_of_stored(stored).unionByName(runs)
+        return runs if stored.isEmpty() else self._runs_of_stored(unpacking.unpack_stored(stored)).unionByName(runs)
