@@ -103,6 +103,26 @@ def test_every_line_is_a_session_or_in_quarantine_unchanged(spark, odd_dir, tmp_
     assert_same_rows(OutputFolder(spark, tmp_path).read("quarantine").drop("outcome"), dropped)
 
 
+def test_each_dropped_line_has_its_own_reason_however_the_lines_are_numbered(spark, tmp_path):
+    numbers = [-(2**63), *range(-130, 130), *range(10**12, 10**12 + 64 * 20, 64), 2**63 - 1]
+    flaws = [
+        ("kept", {}),
+        ("no_course_code", {"hostkey_1": "#1", "hostkey_2": None}),
+        ("no_cohort", {"activity_name": "AB Signals"}),
+        ("no_date", {"activity_date": "30-2-2015"}),
+        ("duplicate", {}),
+    ]
+    lines, dropped = [], []
+    for place, number in enumerate(numbers):
+        outcome, flaw = flaws[place % len(flaws)]
+        lines.append(export_line(number, activity_name=f"P{place // len(flaws)} B1 Signals") | flaw)
+        if outcome != "kept":
+            dropped.append((*lines[-1].values(), outcome))
+    write_table(tmp_path, UNI_ACTIVITIES, lines[::-1])
+    audits.activity_reject_audit(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(OutputFolder(spark, tmp_path / "out").read("quarantine"), dropped)
+
+
 def test_invalid_codes_are_stored_apart(spark, odd_dir, tmp_path):
     summary = audits.course_code_validation(spark, odd_dir, str(tmp_path))
     for status, valid in (("valid", True), ("quarantine", False)):

@@ -11,11 +11,12 @@ from slotstar import catalog
 from slotstar.jobs.ingest import timetable_sources_load
 from slotstar.operators.numbering import number_rows
 from slotstar.operators.star import Dimension, Star
-from slotstar.plans import sales, students
+from slotstar.plans import inputs, sales, students
 from slotstar.session import settings
-from slotstar.timetable import dimensions, teachers
+from slotstar.sources.tables import UNI_ACTIVITIES
+from slotstar.timetable import dimensions, quality, teachers
 from slotstar.warehouse import store
-from tests.support import AS_IF_LARGE, AS_IF_SKEWED, physical_plan, plans_run_by
+from tests.support import AS_IF_LARGE, AS_IF_SKEWED, export_line, physical_plan, plans_run_by, write_table
 
 BATCH_QUERIES = [name for name in catalog.queries() if not name.startswith("stream_")]
 
@@ -115,3 +116,24 @@ def test_numbering_spreads_a_hot_leading_key_evenly(spark):
         numbered = number_rows(hot_rows(spark, "key"), ["key", "id"], "number")
         sizes = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 30_000 / 4
+
+
+def repeats_of_one_session(spark, folder):
+    """The 6,399 dropped lines of a table that holds the same booking 6,400 times."""
+    write_table(folder, UNI_ACTIVITIES, map(export_line, range(6400)))
+    return quality.dropped_lines(UNI_ACTIVITIES.read(spark, str(folder)), inputs.uni_parsed(spark, str(folder)))
+
+
+def test_dropped_lines_are_never_sorted_and_stay_with_their_neighbours(spark, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        dropped = repeats_of_one_session(spark, tmp_path)
+        assert "Sort" not in final_plan_of(dropped)
+        task_of = dict(dropped.select("line_no", F.spark_partition_id()).collect())
+    assert sorted(task_of) == list(range(1, 6400))
+    assert sum(task_of[line_no] != task_of[line_no + 1] for line_no in range(1, 6399)) < 100
+    assert max(Counter(task_of.values()).values()) < 6400 / 4
+
+
+def test_more_lines_are_judged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "_LINES_PER_TASK", 500)
+    assert repeats_of_one_session(spark, tmp_path).rdd.getNumPartitions() == 13
