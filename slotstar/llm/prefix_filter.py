@@ -38,7 +38,7 @@ def _rare_shingles(docs: DataFrame, width: int, max_holders: int) -> DataFrame:
     """
     shingles = text_function(partial(_shingles, width), "array<bigint>")
     held = docs.select("doc_id", F.explode(shingles("text")).alias("shingle"))
-    witnesses = first_rows(held, ["shingle"], "doc_id", max_holders + 1, "holders")
+    witnesses = first_rows(held, ["shingle"], "doc_id", max_holders + 1, "holders", few_groups=False)
     counted = witnesses.withColumn("holders", F.max("holders").over(Window.partitionBy("shingle")))
     return counted.where(F.col("holders") <= max_holders)
 

@@ -9,6 +9,9 @@ from slotstar.functions.constants import constant
 from slotstar.operators.joins import null_safe_join
 from slotstar.session import pin
 
+# Only this many of the largest groups get a bound, so that Spark knows in advance that it can broadcast the bounds.
+_BOUNDED_GROUPS = 1000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number the rows from `start` without gaps. Names in `order` sort ascending with nulls last.
@@ -48,13 +51,47 @@ def rank_rows(rows: DataFrame, measure: str, label: str, within: Sequence[str] =
     return null_safe_join(placed, ties, [*within, measure])
 
 
-def first_rows(rows: DataFrame, within: Sequence[str], order: Column | str, count: int, name: str) -> DataFrame:
+def _placed(rows: DataFrame, within: Sequence[str], order: Column | str, descending: bool, name: str) -> DataFrame:
+    window = Window.partitionBy(*within).orderBy(F.desc(order) if descending else order)
+    return rows.withColumn(name, F.row_number().over(window))
+
+
+def _contenders(rows: DataFrame, within: Sequence[str], order: str, descending: bool, count: int) -> DataFrame:
+    """The rows less those that are sure to come after the first `count` of a large group.
+
+    An aggregate deals each group into lanes and keeps each lane's best value. At least `count` rows
+    reach the `count`-th best of these values, so no row beyond that bound is needed.
+    """
+    best = F.max(order) if descending else F.min(order)
+    lanes = rows.groupBy(*within, F.pmod(F.hash(order), 4 * count + 1))
+    bests = lanes.agg(best.alias("_bound"), F.count("*").alias("_size"))
+    bounds = _placed(bests, within, "_bound", descending, "_lane_no").where(F.col("_lane_no") == count)
+    largest = bounds.orderBy(F.desc("_size")).limit(_BOUNDED_GROUPS).select(*within, "_bound")
+    beyond = F.col(order) < F.col("_bound") if descending else F.col(order) > F.col("_bound")
+    return null_safe_join(rows, largest, within).where(~F.coalesce(beyond, F.lit(False))).drop("_bound")
+
+
+def first_rows(
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Column | str,
+    count: int,
+    name: str,
+    descending: bool = False,
+    few_groups: bool = True,
+) -> DataFrame:
     """The first `count` rows of each group, numbered in `name`.
 
-    Spark applies the limit inside every task before the shuffle, so large groups cost nothing extra.
+    Spark applies the limit inside every task before the shuffle, but only after sorting all of the
+    task's rows. So a first pass over `within` and `order` bounds the large groups, and only rows within
+    the bounds are sorted. That needs `order` to be a column's name, as a sort expression hides its direction.
+
+    Pass `few_groups=False` if most groups are smaller than `count`: they get no bound, and the first
+    pass would shuffle about as many rows as they hold.
     """
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(order)))
-    return numbered.where(F.col(name) <= count)
+    if within and few_groups and isinstance(order, str):
+        rows = _contenders(rows, within, order, descending, count)
+    return _placed(rows, within, order, descending, name).where(F.col(name) <= count)
 
 
 def top_with_ties(rows: DataFrame, measure: str, within: Sequence[str], count: int) -> DataFrame:
@@ -62,6 +99,6 @@ def top_with_ties(rows: DataFrame, measure: str, within: Sequence[str], count: i
 
     The cut-off is found first and joined back, so even a tie among all rows stays spread out.
     """
-    leaders = first_rows(rows, within, F.desc_nulls_last(measure), count, "_place")
+    leaders = first_rows(rows, within, measure, count, "_place", descending=True)
     cutoffs = leaders.groupBy(*within).agg(F.min(measure).alias("_cutoff"))
     return null_safe_join(rows, cutoffs, within).where(F.col(measure) >= F.col("_cutoff")).drop("_cutoff")

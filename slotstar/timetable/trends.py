@@ -83,7 +83,7 @@ def top_programmes(months: DataFrame, places: int = TOP_PLACES) -> DataFrame:
 
 
 def top_programme_trend(months: DataFrame, places: int = TOP_PLACES) -> DataFrame:
-    """`programme_trend` for the programmes of each top list. Reads `months` three times, so pin it first."""
+    """`programme_trend` for the programmes of each top list. Reads `months` four times, so pin it first."""
     listed = programme_trend(months).join(top_programmes(months, places), ["source", "programme"])
     return listed.select("top_list", "programme", "month", "year", "mean_hours", "mean_size")
 

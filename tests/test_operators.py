@@ -92,6 +92,32 @@ def test_ranks_hold_across_partitions_when_most_rows_tie(spark):
     assert_same_rows(top, [row for row in scores if places(*row)[0] <= 20])
 
 
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("count", [1, 6])
+def test_first_rows_are_exact_with_ties_nulls_and_groups_that_get_no_bound(spark, monkeypatch, count, descending):
+    monkeypatch.setattr(numbering, "_BOUNDED_GROUPS", 4)
+    rng = random.Random(3)
+    groups = {
+        None: range(-200, 200),
+        "strided": range(0, 25_000, 25),
+        "tied": [rng.randrange(12) for _ in range(300)],
+        "gappy": [None, None, *range(300)],
+        "blank": [None] * 9,
+        "short": [7, None, 3],
+        **{f"small {n}": rng.sample(range(1000), 20) for n in range(5)},
+    }
+    scores = [(group, score) for group, values in groups.items() for score in values]
+    rows = inline_table(spark, rng.sample(scores, len(scores)), "league string, score bigint")
+
+    expected = []
+    for group, values in groups.items():
+        ordered = sorted(values, key=lambda score: (score is not None, score), reverse=descending)
+        expected += [(group, score, place) for place, score in enumerate(ordered[:count], start=1)]
+    assert_same_rows(numbering.first_rows(rows, ["league"], "score", count, "place", descending), expected)
+    expression = F.desc("score") if descending else F.asc("score")
+    assert_same_rows(numbering.first_rows(rows, ["league"], expression, count, "place"), expected)
+
+
 def test_rates_count_only_where_a_rule_applies(spark):
     rows = inline_table(spark, [("a", True), ("a", False), ("a", None), ("c", True)], "part string, broken boolean")
     rates = violation_rates(rows, {"rule": "broken"}, per=("part", ["a", "b"]))

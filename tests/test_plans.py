@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from slotstar import catalog
 from slotstar.jobs.ingest import timetable_sources_load
-from slotstar.operators.numbering import number_rows
+from slotstar.operators.numbering import number_rows, top_with_ties
 from slotstar.operators.star import Dimension, Star
-from slotstar.plans import inputs, sales, students
+from slotstar.plans import inputs, preparation, sales, students
 from slotstar.session import settings
 from slotstar.sources.tables import UNI_ACTIVITIES
 from slotstar.timetable import dimensions, quality, teachers
@@ -137,3 +137,27 @@ def test_dropped_lines_are_never_sorted_and_stay_with_their_neighbours(spark, tm
 def test_more_lines_are_judged_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(quality, "_LINES_PER_TASK", 500)
     assert repeats_of_one_session(spark, tmp_path).rdd.getNumPartitions() == 13
+
+
+def most_rows_sorted(rows) -> int:
+    """Run a plan that is not adaptive, and give the largest number of rows that one of its sorts was fed."""
+
+    def fed(step, below_sort: bool) -> list[int]:
+        counted = below_sort and step.metrics().contains("numOutputRows")
+        own = [step.metrics().apply("numOutputRows").value()] if counted else []
+        children = [step.children().apply(place) for place in range(step.children().size())]
+        below_sort = step.nodeName() == "Sort" or (below_sort and not counted)
+        return own + [size for child in children for size in fed(child, below_sort)]
+
+    rows.collect()
+    return max(fed(rows._jdf.queryExecution().executedPlan(), False))
+
+
+def test_the_leading_rows_of_large_groups_are_found_by_sorting_only_a_few(spark, tmp_path):
+    write_table(tmp_path, UNI_ACTIVITIES, (export_line(n, export_year=f"201{n % 3}") for n in range(9000, 0, -1)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        preview = preparation.activity_export_preview(spark, str(tmp_path))
+        latest = top_with_ties(UNI_ACTIVITIES.read(spark, str(tmp_path)), "line_no", ["export_year"], 6)
+        assert most_rows_sorted(preview) < 100 and most_rows_sorted(latest) < 100
+    assert sorted(row["line_no"] for row in preview.collect()) == list(range(1, 19))
+    assert sorted(row["line_no"] for row in latest.collect()) == list(range(8983, 9001))
